@@ -53,7 +53,7 @@ def _leaderboard(counts: DataFrame, period: str, subject: str, k: int, output: s
     return updating(counts, board, update, mode="update")
 
 
-def top_products(transactions: DataFrame, catalog: DataFrame, output: str, k: int = 3) -> StreamJob:
+def top_products(transactions: DataFrame, entries: DataFrame, output: str, k: int = 3) -> StreamJob:
     """Keep each category's ``k`` highest-revenue products current as sales and entries arrive.
 
     A refund or a move to another category can demote a leader in favour of any other product. So
@@ -65,7 +65,7 @@ def top_products(transactions: DataFrame, catalog: DataFrame, output: str, k: in
     changes = (
         transactions.where(present("product_id", "revenue"))
         .select("product_id", F.col("revenue").alias("total_revenue"))
-        .unionByName(catalog.select("product_id", "entry_id", *DETAILS), allowMissingColumns=True)
+        .unionByName(entries.select("product_id", "entry_id", *DETAILS), allowMissingColumns=True)
         .withColumn("bucket", id_bucket("product_id"))
     )
 
