@@ -13,9 +13,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
+from tillroll.operators.skew import HOT_KEY_ROWS
 
 FIRST_DAY = date(2024, 1, 1)
 
+# Under these, small tables are treated like large ones: nothing is broadcast, shuffles keep all
+# their partitions, and a key with a few rows can be hot.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "6",
+    HOT_KEY_ROWS: "3",
+}
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table of a folder."""
@@ -89,9 +99,10 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | Path) -> None:
     """A result has the columns, types and rows that DuckDB gets from a statement."""
-    actual, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = connect(data_dir).sql(sql).to_arrow_table()
     assert [(column.name, column.type) for column in actual.schema] == [
         (column.name, column.type) for column in expected.schema
     ], f"{actual.schema} != {expected.schema}"

@@ -10,6 +10,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def crosscheck_names() -> set[str]:
+    """The names of all statements, among them those that only serve to be included."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def crosscheck_sql(name: str) -> str:
     """The statement called ``name``, over views named after the tables."""
     path = next(_PACKAGE.glob(f"*/sql/{name}.sql"), None)

@@ -14,7 +14,10 @@ from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, Stru
 
 from tillroll.storage.scratch import materialize_measured
 
-_SAMPLE_SHARE = 0.01
+# The session setting for the number of rows below which a key is never worth splitting.
+HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
+
+_DEFAULT_HOT_KEY_ROWS = "20000"
 _MIN_SAMPLED_ROWS = 100
 
 
@@ -46,10 +49,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     which decides only where rows are processed and never what is computed.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
-    sample = rows.sample(_SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
+    share = min(1.0, _MIN_SAMPLED_ROWS / least_rows)
+    sample = rows.sample(share, seed=0).select(F.xxhash64(*keys).alias("hash"))
     largest = sample.rollup("hash").count().orderBy(F.desc("count")).limit(most + 1)
     counts = dict(largest.collect())
-    floor = max(_MIN_SAMPLED_ROWS, counts.pop(None, 0) / most)
+    floor = max(share * least_rows, counts.pop(None, 0) / most)
     return HotKeys(keys, sorted(value for value, count in counts.items() if count >= floor))
 
 

@@ -57,3 +57,12 @@ CATALOG = (
 LINES = (
     StructType().add("line_id", LongType()).add("file_name", StringType()).add("line", StringType())
 )
+
+TABLES = {
+    "user_activity": ACTIVITY,
+    "shop_transactions": TRANSACTIONS,
+    "product_catalog": CATALOG,
+    "activity_lines": LINES,
+    "transaction_lines": LINES,
+    "product_lines": LINES,
+}

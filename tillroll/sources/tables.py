@@ -5,17 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll import schemas
 from tillroll.errors import BadInputError
-
-_SCHEMAS = {
-    "user_activity": schemas.ACTIVITY,
-    "shop_transactions": schemas.TRANSACTIONS,
-    "product_catalog": schemas.CATALOG,
-    "activity_lines": schemas.LINES,
-    "transaction_lines": schemas.LINES,
-    "product_lines": schemas.LINES,
-}
+from tillroll.schemas import TABLES
 
 
 @dataclass(frozen=True)
@@ -30,7 +21,7 @@ class Shop:
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(self.path(table))
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
     @property
     def activity(self) -> DataFrame:
