@@ -39,19 +39,30 @@ def product_conversion(activity: DataFrame, transactions: DataFrame) -> DataFram
     return conversion_of(combine_product_totals(partial_product_totals(activity, transactions)))
 
 
-def category_conversion(activity: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Conversion per category, as a ratio of sums.
+def conversion_of_summed_sales(activity: DataFrame, sales: DataFrame) -> DataFrame:
+    """`product_conversion` for ``sales`` that are already summed per product and category."""
+    interactions = activity.groupBy("product_id").agg(F.count("*").alias("interactions"))
+    partials = interactions.unionByName(sales, allowMissingColumns=True)
+    return conversion_of(combine_product_totals(partials))
 
-    Activity names no category, so all of a product's rows count where `product_conversion` puts it.
-    """
+
+def conversion_per_category(products: DataFrame) -> DataFrame:
+    """`product_conversion` rolled up to categories, as a ratio of sums."""
     return (
-        product_conversion(activity, transactions)
-        .groupBy("category")
+        products.groupBy("category")
         .agg(*summed_totals())
         .select("category", "interactions", "sales", conversion_rate())
     )
 
 
+def category_conversion(activity: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The conversion rate of every category.
+
+    Activity names no category, so all of a product's rows count where `product_conversion` puts it.
+    """
+    return conversion_per_category(product_conversion(activity, transactions))
+
+
 def category_scorecard(
     activity: DataFrame, transactions: DataFrame, catalog: DataFrame
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.catalog import current_categories
 from tillroll.analytics.facts import fact_totals, summed_totals, tagged_facts
-from tillroll.functions.clock import microseconds
+from tillroll.functions.clock import time_slot
 from tillroll.functions.keys import present
 from tillroll.functions.measures import (
     conversion_rate,
@@ -17,8 +17,8 @@ from tillroll.functions.measures import (
     total,
 )
 from tillroll.operators.ranking import running_totals, top_k, top_k_per_group
-from tillroll.operators.skew import join_lookup, per_key
-from tillroll.operators.timeline import overlapping_slices
+from tillroll.operators.skew import join_lookup
+from tillroll.operators.timeline import in_slices
 from tillroll.schemas import ADD_TO_CART, BROWSE, PURCHASE
 from tillroll.sources.tables import Shop
 
@@ -154,31 +154,30 @@ def burst_users(
 
     A span includes its start and not its end. ``peak_start`` is the start of the earliest fullest.
     """
-    in_slice = Window.partitionBy("user_id", "slice").orderBy("instant")
-
-    def rows_until(offset: int) -> Column:
-        return F.sum("count").over(in_slice.rangeBetween(Window.unboundedPreceding, offset))
-
-    # Two growing frames cost one pass each; a sliding frame would be summed anew for every row.
-    in_span = rows_until(span // timedelta.resolution - 1) - rows_until(0) + F.col("count")
-
-    def peaks(rows: DataFrame) -> DataFrame:
-        moments = rows.groupBy("user_id", "activity_ts").count()
-        return (
-            overlapping_slices(moments, "activity_ts", span)
-            .withColumn("instant", microseconds(F.col("activity_ts")))
-            .withColumn("in_span", in_span)
-            .where(~F.col("is_copy"))
-            .groupBy("user_id")
-            .agg(
-                F.max("in_span").alias("peak_interactions"),
-                F.min_by("activity_ts", F.struct(-F.col("in_span"), "instant")).alias("peak_start"),
-                F.sum("count").alias("interactions"),
-            )
-        )
+    tick = timedelta.resolution
+    in_order = Window.partitionBy("user_id", "slice").orderBy("instant")
+
+    def rows_before(offset: timedelta) -> Column:
+        frame = in_order.rangeBetween(Window.unboundedPreceding, offset // tick - 1)
+        return F.coalesce(F.sum("repeats").over(frame), F.lit(0))
 
     timed = activity.where(present("user_id", "activity_ts")).select("user_id", "activity_ts")
-    return per_key(timed, ["user_id"], peaks).where(F.col("peak_interactions") >= threshold)
+    return (
+        in_slices(timed, "user_id", "activity_ts", span)
+        .withColumn("instant", time_slot(F.col("activity_ts"), tick))
+        # Two growing frames cost one pass each; a sliding one would be summed anew for every row.
+        .withColumn("in_span", rows_before(span) - rows_before(timedelta(0)))
+        .where(~F.col("is_borrowed"))
+        .groupBy("user_id", "in_span")
+        .agg(F.min("activity_ts").alias("start"), F.sum("repeats").alias("interactions"))
+        .groupBy("user_id")
+        .agg(
+            F.max("in_span").alias("peak_interactions"),
+            F.max_by("start", "in_span").alias("peak_start"),
+            F.sum("interactions").alias("interactions"),
+        )
+        .where(F.col("peak_interactions") >= threshold)
+    )
 
 
 def top_users_distinct_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:

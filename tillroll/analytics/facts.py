@@ -35,7 +35,7 @@ def fact_totals() -> list[Column]:
 
 def summed_totals() -> list[Column]:
     """Aggregates that roll `fact_totals` up to a coarser key."""
-    return [F.sum(name).alias(name) for name in ("interactions", "sales", "total_revenue")]
+    return [total(name).alias(name) for name in ("interactions", "sales", "total_revenue")]
 
 
 def tagged_product_events(activity: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -16,13 +16,16 @@ from tillroll.storage.scratch import materialize
 
 
 def product_revenue(transactions: DataFrame, *also_by: str) -> DataFrame:
-    """Each product's ``sales`` that have a revenue, their total and their average per sale."""
-    return (
-        transactions.groupBy("product_id", *also_by)
-        .agg(F.count("revenue").alias("sales"), F.sum("revenue").alias("total_revenue"))
-        .where(F.col("sales") > 0)
-        .withColumn("avg_revenue", ratio("total_revenue", "sales"))
+    """Each product's ``sales`` that have a revenue, their total and their average."""
+    totals = transactions.groupBy("product_id", *also_by).agg(
+        F.count("revenue").alias("sales"), F.sum("revenue").alias("total_revenue")
     )
+    return with_average_revenue(totals.where(F.col("sales") > 0))
+
+
+def with_average_revenue(product_totals: DataFrame) -> DataFrame:
+    """Add ``avg_revenue``, which is per sale and not per unit."""
+    return product_totals.withColumn("avg_revenue", ratio("total_revenue", "sales"))
 
 
 def best_sellers(product_totals: DataFrame, k: int, *also_by: str) -> DataFrame:

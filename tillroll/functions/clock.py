@@ -20,15 +20,9 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("long")
 
 
-def microseconds(moment: Column) -> Column:
-    """A time as a whole number, for range frames."""
-    return ((moment - wall_clock(date.min)).cast("decimal(18,6)") * 1_000_000).cast("long")
-
-
 def time_slot(moment: Column, width: timedelta) -> Column:
     """The number of the slot that holds ``moment`` when time is cut into equal slots."""
-    seconds = seconds_between(wall_clock(date.min), moment)
-    return F.call_function("div", seconds, F.lit(int(width.total_seconds())))
+    return F.call_function("div", moment - wall_clock(date.min), F.lit(width))
 
 
 def week_start(moment: Column | str) -> Column:

@@ -15,7 +15,8 @@ _QUOTED_PART_AND_REST = rf'(?s)^"({_INSIDE_QUOTES})"?(.*)'
 
 def plain_fields(line: Column) -> Column:
     """Split at every comma and drop trailing empty fields. Quotes are ordinary characters."""
-    return F.split(F.rtrim(line, F.lit(",")), ",")
+    # Trimming costs as much as splitting, so only the few lines that need it pay for it.
+    return F.split(F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line), ",")
 
 
 def quoted_fields(line: Column) -> Column:

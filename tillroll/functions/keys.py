@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ID_RUN_BITS = 22
+_ID_RUN_BITS = 28
 _ID_BUCKETS = 1024
 
 
@@ -16,7 +16,7 @@ def present(*names: str) -> Column:
 
 
 def id_bucket(name: str) -> Column:
-    """A storage partition for an integer id: runs of four million ids, dealt to 1,024 buckets.
+    """A storage partition for an integer id: runs of 268 million ids, dealt to 1,024 buckets.
 
     Ids are mostly issued in sequence, so a delivery touches a few of these buckets, where it would
     touch every hash bucket. Scattered ids still give no more than 1,024.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.paths import co_views
 from tillroll.functions.clock import wall_clock
 from tillroll.functions.keys import present
+from tillroll.functions.measures import total
 from tillroll.operators.graph import transition_shares
 from tillroll.operators.ranking import running_totals, top_k_per_group
 from tillroll.operators.skew import join_lookup, materialize_sized
@@ -20,6 +21,7 @@ _DOUBT = 10
 _LEAST_AFFINITY = 0.02
 _POPULARITY_WEIGHT = 2.0
 _PLACES_PER_ROW = 1000
+_POINTS = 1e15
 
 
 def recommend_products(activity: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
@@ -52,13 +54,12 @@ def recommend_products(activity: DataFrame, cutoff: date, k: int = 10) -> DataFr
         .unionByName(join_lookup(_places(users, k), popular, ["place"], size=popular_size), True)
         .unionByName(touched, allowMissingColumns=True)
     )
-    affinity = F.zeroifnull(F.sum(F.col("taste") * F.col("affinity")))
+    # Whole numbers add up to the same score in any order, so a rerun cannot reorder a tie.
+    points = (F.col("taste") * F.col("affinity") * _POINTS).cast("long")
+    score = total(points) / _POINTS + _POPULARITY_WEIGHT * F.max("popularity")
     scores = (
         candidates.groupBy("user_id", "product_id")
-        .agg(
-            F.round(affinity + _POPULARITY_WEIGHT * F.max("popularity"), 12).alias("score"),
-            F.count("interest").alias("touches"),
-        )
+        .agg(score.alias("score"), F.count("interest").alias("touches"))
         .where(F.col("touches") == 0)
     )
     best = top_k_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], k)

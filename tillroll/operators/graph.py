@@ -26,12 +26,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     however small, which a bound on the total change would not.
     """
     # A weightless loop on every node keeps it in each step and carries its previous score along.
-    loops = edges.select(F.explode(F.array("source", "target")).alias("source")).select(
-        "source", F.col("source").alias("target"), F.lit(0).alias("weight")
+    loops = (
+        F.struct(F.col(end).alias("source"), F.col(end).alias("target"), F.lit(0).alias("weight"))
+        for end in ("source", "target")
     )
     is_loop = F.col("source") == F.col("target")
     looped, size = materialize_measured(
-        edges.unionByName(loops).groupBy("source", "target").agg(F.sum("weight").alias("weight")),
+        edges.select(F.inline(F.array(F.struct("source", "target", "weight"), *loops)))
+        .groupBy("source", "target")
+        .agg(F.sum("weight").alias("weight")),
         nodes=F.count_if(is_loop),
     )
     moves = materialize(transition_shares(looped).select("source", "target", "share"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructType
 
+from tillroll.session import shuffle_partitions
 from tillroll.storage.scratch import materialize_measured
 
 # The session setting for the number of rows below which a key is never worth splitting.
@@ -37,9 +38,12 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(*self.hashes) if self else F.lit(False)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle over all partitions, for work that is far larger than the bytes that it reads.
+
+    Left to itself, Spark would size the tasks by those bytes.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

@@ -1,9 +1,7 @@
 """All four standing reports from the loaded tables, in one run that can be restarted."""
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from tillroll.analytics.conversion import product_conversion
 from tillroll.analytics.engagement import top_users_distinct_counts
 from tillroll.analytics.revenue import top_products_by_category
 from tillroll.analytics.timing import peak_purchase_hour
+from tillroll.session import side_by_side
 from tillroll.sources.tables import Shop, read_checked
 from tillroll.storage import files
 from tillroll.storage.scratch import scratch_output
@@ -43,7 +42,6 @@ def run_all_reports(
         "top_products": top_products_by_category(sales, entries),
     }
 
-    @inheritable_thread_target(spark)
     def finish(name: str) -> DataFrame:
         folder = f"{output}/{name}"
         if not files.exists(spark, folder):
@@ -51,8 +49,7 @@ def run_all_reports(
                 reports[name].write.parquet(draft)
         return spark.read.schema(reports[name].schema).parquet(folder)
 
-    with ThreadPoolExecutor(len(reports)) as pool:
-        return dict(zip(reports, pool.map(finish, reports)))
+    return dict(zip(reports, side_by_side(spark, *(partial(finish, name) for name in reports))))
 
 
 def headlines(reports: dict[str, DataFrame]) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.reports import Report
+from tillroll.schemas import RESULT_COLUMNS
+from tillroll.session import side_by_side
 from tillroll.sinks.export import export_csv
 from tillroll.sinks.quarantine import set_aside
 from tillroll.sinks.reports import result_line, write_report
-from tillroll.sources.results import RESULT_COLUMNS, read_results
+from tillroll.sources.results import read_results
 from tillroll.storage.files import new_output
+from tillroll.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +39,14 @@ def merge_result_files(
     Damaged lines are counted and quarantined. Lines are only ever decoded as JSON.
     """
     with new_output(spark, output) as draft:
-        lines = read_results(spark, results)
+        lines = materialize(read_results(spark, results))
         intact = lines.where(~F.col("damaged")).select(*RESULT_COLUMNS)
-        export_csv(intact, draft, _result_order(), single_file)
-        damaged = set_aside(lines.where("damaged").withColumn("reason", F.lit(DAMAGED_LINE)), draft)
+        rejects = lines.where("damaged").withColumn("reason", F.lit(DAMAGED_LINE))
+        _, damaged = side_by_side(
+            spark,
+            lambda: export_csv(intact, draft, _result_order(), single_file),
+            lambda: set_aside(rejects, draft),
+        )
     if damaged:
         log.warning("skipped %d damaged lines in %s", damaged, results)
     return Report(intact, {"damaged_lines": damaged})

@@ -19,6 +19,7 @@ from tillroll.analytics.conversion import (
 from tillroll.functions.keys import id_bucket, present
 from tillroll.functions.measures import money_as_double, total
 from tillroll.schemas import MONEY_TOTAL, TRANSACTIONS
+from tillroll.session import side_by_side
 from tillroll.sources.deliveries import delivery_dates, in_loads
 from tillroll.sources.tables import Shop
 from tillroll.storage.files import new_output
@@ -104,7 +105,8 @@ def backfill_daily_sales(transactions: DataFrame, table: str) -> DataFrame:
     `undated_sales`.
     """
     spark = transactions.sparkSession
-    daily, undated = VersionedTable(spark, table, "sale_date"), undated_sales(spark, table)
+    daily = VersionedTable(spark, table, "sale_date", small_partitions=True)
+    undated = undated_sales(spark, table)
 
     def restate(rows: DataFrame) -> DataFrame:
         return rows.groupBy("sale_date", "category").agg(
@@ -129,8 +131,11 @@ def backfill_daily_sales(transactions: DataFrame, table: str) -> DataFrame:
     def quarantine(progress: dict, new: DataFrame) -> None:
         undated.append(new, progress)
 
-    _apply_once(undated, quarantine, transactions.where(~present("transaction_ts")))
-    _apply_once(daily, add, transactions)
+    side_by_side(
+        spark,
+        lambda: _apply_once(undated, quarantine, transactions.where(~present("transaction_ts"))),
+        lambda: _apply_once(daily, add, transactions),
+    )
     return daily.read()
 
 

@@ -14,12 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import money_as_double
 from tillroll.sinks.quarantine import QUARANTINE_COLUMNS, fail_on_any, read_quarantine, set_aside
 from tillroll.sources import records
-from tillroll.sources.lines import (
-    read_ordered_lines,
-    restore_files,
-    restore_ordered_files,
-    stream_lines,
-)
+from tillroll.sources.archive import restore_files, restore_ordered_files
+from tillroll.sources.lines import read_ordered_lines, stream_lines
 from tillroll.sources.records import ACCEPTED, BAD_PRICE, HEADER, SHORT_LINE
 from tillroll.sources.tables import Shop
 from tillroll.storage.files import new_output

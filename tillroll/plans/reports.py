@@ -1,7 +1,7 @@
 """The four standing reports, from raw CSV files to text files.
 
-Each job refuses an output folder that exists, and its own appears only when it is complete. Every
-input path may be a file, a folder or a glob.
+Each job reads its fact files once. It refuses an output folder that exists, and its own appears
+only when it is complete. Every input path may be a file, a folder or a glob.
 """
 
 import logging
@@ -10,23 +10,21 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.analytics.conversion import product_conversion
-from tillroll.analytics.engagement import top_users_distinct_counts
+from tillroll.analytics.conversion import conversion_of_summed_sales
+from tillroll.analytics.engagement import top_engaged_users, top_users_distinct_counts
 from tillroll.analytics.quality import fatal_lines
 from tillroll.analytics.revenue import best_sellers
 from tillroll.analytics.timing import peak_purchase_hour
 from tillroll.functions.measures import money_as_double, total
+from tillroll.session import side_by_side
 from tillroll.sinks import reports
 from tillroll.sinks.export import export_csv
 from tillroll.sinks.quarantine import fail_on_any, set_aside
 from tillroll.sources import records
-from tillroll.sources.lines import (
-    read_lines,
-    read_ordered_lines,
-    restore_files,
-    restore_ordered_files,
-)
+from tillroll.sources.archive import restore_files, restore_ordered_files
+from tillroll.sources.lines import read_lines, read_ordered_lines
 from tillroll.sources.records import BAD_PRICE, BAD_REVENUE, SHORT_LINE
+from tillroll.sources.results import read_report
 from tillroll.sources.tables import Shop
 from tillroll.storage.files import new_output
 from tillroll.storage.scratch import materialize, materialize_measured, scratch_output
@@ -42,12 +40,20 @@ class Report:
     counters: dict[str, int] = field(default_factory=dict)
 
 
-def run_engaged_users(spark: SparkSession, activity: str, output: str, k: int = 10) -> Report:
-    """Report one user for each of the ``k`` highest interaction counts, highest first."""
+def run_engaged_users(
+    spark: SparkSession, activity: str, output: str, k: int = 10, keep_ties: bool = False
+) -> Report:
+    """Report one user for each of the ``k`` highest interaction counts, highest first.
+
+    With ``keep_ties`` it lists the top ``k`` users instead, of whom several may share a count.
+    """
+    leaders = top_engaged_users if keep_ties else top_users_distinct_counts
     with new_output(spark, output) as draft:
-        users = materialize(top_users_distinct_counts(records.read_activity(spark, activity), k))
-        reports.write_report(users, draft, reports.engagement_line(), [F.desc("interactions")])
-    return Report(users)
+        users = leaders(records.read_activity(spark, activity), k)
+        order = [F.desc("interactions"), "user_id"]
+        reports.write_report(users, draft, reports.engagement_line(), order)
+    columns = {"user_id": "string", "interactions": "long"}
+    return Report(read_report(spark, output, reports.ENGAGEMENT_FORMAT, columns))
 
 
 def run_product_conversion(
@@ -63,24 +69,33 @@ def run_product_conversion(
     A sale whose revenue is not an amount fails a strict run, and is quarantined by a lenient one.
     """
     with new_output(spark, output) as draft:
-        actions = records.read_activity(spark, activity, min_fields=4)
-        sales = records.read_transactions(spark, transactions)
-        bad_sales = records.rejected(sales, BAD_REVENUE)
-        if strict:
-            fail_on_any(bad_sales)
-        products = materialize(product_conversion(actions, records.accepted(sales)))
-        reports.write_report(products, draft, reports.conversion_line(revenue_label), ["product_id"])
-        quarantined = 0 if strict else set_aside(bad_sales, draft)
+        products, bad_sales = convert_files(spark, activity, transactions, strict)
+        line = reports.conversion_line(revenue_label)
+        reports.write_report(products, draft, line, ["product_id"])
+        quarantined = 0 if strict else set_aside(bad_sales, draft, copies="sales")
     return Report(products, {"quarantined_sales": quarantined})
 
 
+def convert_files(
+    spark: SparkSession, activity: str, transactions: str, strict: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Each product's conversion figures from raw files, and the sales whose revenue is bad."""
+    lines = records.read_transactions(spark, transactions)
+    sales = materialize(records.summed_sales(lines, "product_id", "category"))
+    bad_sales = records.rejected(sales, BAD_REVENUE)
+    if strict:
+        fail_on_any(bad_sales)
+    actions = records.read_activity(spark, activity, min_fields=4)
+    return materialize(conversion_of_summed_sales(actions, records.accepted(sales))), bad_sales
+
+
 def run_peak_hours(spark: SparkSession, transactions: str, output: str) -> Report:
     """Report each category's busiest hour, in order of category. Bad lines are skipped."""
     with new_output(spark, output) as draft:
-        purchases = records.read_transactions(spark, transactions).where(records.is_timed_purchase())
-        peaks = materialize(peak_purchase_hour(purchases))
+        peaks = peak_purchase_hour(records.read_timed_purchases(spark, transactions))
         reports.write_report(peaks, draft, reports.peak_hour_line(), ["category"])
-    return Report(peaks)
+    columns = {"category": "string", "peak_hour": "int", "purchases": "long"}
+    return Report(read_report(spark, output, reports.PEAK_HOUR_FORMAT, columns))
 
 
 def run_top_products(
@@ -93,33 +108,42 @@ def run_top_products(
 ) -> Report:
     """Report each category's ``k`` highest-revenue products, as JSON part files and as one CSV.
 
-    They go to ``parts`` and ``export`` in the output folder. Transaction lines that do not parse are
-    counted. A bad catalog line fails a strict run, and is quarantined by a lenient one.
+    They go to ``parts`` and ``export`` in the output folder. Transaction lines that do not parse
+    are counted. A bad catalog line fails a strict run, and is quarantined by a lenient one.
     """
+    order = ["category", "rank"]
     with new_output(spark, output) as draft:
         entries = records.parse_products(read_ordered_lines(spark, catalog))
         bad_entries = records.rejected(entries, SHORT_LINE, BAD_PRICE)
         if strict:
             fail_on_any(bad_entries)
-        # Grouping by verdict as well gets the revenue and the count of bad lines from one scan.
-        totals, counters = materialize_measured(
-            records.read_transactions(spark, transactions, quoted=True)
-            .groupBy("verdict", "product_id")
-            .agg(F.count("*").alias("lines"), F.sum("revenue").alias("total_revenue")),
-            parse_errors=total(F.when(F.col("verdict").isin(SHORT_LINE, BAD_REVENUE), F.col("lines"))),
+        (sold, parse_errors), products, quarantined = side_by_side(
+            spark,
+            lambda: sum_revenue(spark, transactions),
+            lambda: materialize(records.latest_products(entries)),
+            lambda: 0 if strict else set_aside(bad_entries, draft),
         )
-        listed = records.accepted(totals).join(records.latest_products(entries), "product_id")
-        best = materialize(
-            best_sellers(listed, k).select(
-                "category", "rank", "product_id", "product_name", "total_revenue", "price"
-            )
+        ranked = best_sellers(sold.join(products, "product_id"), k)
+        details = "product_id", "product_name", "total_revenue", "price"
+        best = materialize(ranked.select(*order, *details))
+        side_by_side(
+            spark,
+            lambda: reports.write_report(best, f"{draft}/parts", reports.result_line(), order),
+            lambda: export_csv(best, f"{draft}/export", order),
         )
-        reports.write_report(best, f"{draft}/parts", reports.result_line(), ["category", "rank"])
-        export_csv(best, f"{draft}/export", ["category", "rank"])
-        quarantined = 0 if strict else set_aside(bad_entries, draft)
-    if counters["parse_errors"]:
-        log.warning("%d transaction lines failed to parse", counters["parse_errors"])
-    return Report(best, {**counters, "quarantined_entries": quarantined})
+    return Report(best, {"parse_errors": parse_errors, "quarantined_entries": quarantined})
+
+
+def sum_revenue(spark: SparkSession, transactions: str) -> tuple[DataFrame, int]:
+    """Each product's sales and revenue from quoted files, and the count of unparsable lines."""
+    lines = records.read_transactions(spark, transactions, quoted=True)
+    failed = F.col("verdict").isin(SHORT_LINE, BAD_REVENUE)
+    sales, counted = materialize_measured(
+        records.summed_sales(lines, "product_id"), errors=total(F.when(failed, F.col("sales")))
+    )
+    if counted["errors"]:
+        log.warning("%d transaction lines failed to parse", counted["errors"])
+    return records.accepted(sales).select("product_id", "sales", "total_revenue"), counted["errors"]
 
 
 def check_input(
@@ -132,17 +156,24 @@ def check_input(
     return fatal.drop("line_id")
 
 
+def restore_fact_files(shop: Shop) -> list[str]:
+    """The folders of a shop's archived activity and transaction files, restored as text."""
+    return side_by_side(
+        shop.spark,
+        lambda: restore_files(shop.activity_lines),
+        lambda: restore_files(shop.transaction_lines),
+    )
+
+
 def engaged_users_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engagement report of the archived activity files."""
     activity = restore_files(Shop(spark, data_dir).activity_lines)
-    report = run_engaged_users(spark, activity, scratch_output(spark))
-    return report.rows.withColumn("report_line", reports.engagement_line())
+    return run_engaged_users(spark, activity, scratch_output(spark)).rows
 
 
 def product_conversion_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lenient conversion report of the archived activity and transaction files."""
-    shop = Shop(spark, data_dir)
-    inputs = restore_files(shop.activity_lines), restore_files(shop.transaction_lines)
+    inputs = restore_fact_files(Shop(spark, data_dir))
     report = run_product_conversion(spark, *inputs, scratch_output(spark), strict=False)
     return money_as_double(report.rows)
 
@@ -150,13 +181,16 @@ def product_conversion_job_query(spark: SparkSession, data_dir: str) -> DataFram
 def peak_hour_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak-hour report of the archived transaction files."""
     transactions = restore_files(Shop(spark, data_dir).transaction_lines)
-    report = run_peak_hours(spark, transactions, scratch_output(spark))
-    return report.rows.withColumn("report_line", reports.peak_hour_line())
+    return run_peak_hours(spark, transactions, scratch_output(spark)).rows
 
 
 def top_products_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lenient top-products report of the archived transaction and catalog files."""
     shop = Shop(spark, data_dir)
-    inputs = restore_files(shop.transaction_lines), restore_ordered_files(shop.product_lines)
+    inputs = side_by_side(
+        spark,
+        lambda: restore_files(shop.transaction_lines),
+        lambda: restore_ordered_files(shop.product_lines),
+    )
     report = run_top_products(spark, *inputs, scratch_output(spark), strict=False)
     return money_as_double(report.rows)

@@ -19,6 +19,9 @@ PURCHASE = "Purchase"
 ACTIVITY_HEADER = "LogID"
 TRANSACTION_HEADER = "TransactionID"
 
+# What a saved product result consists of, in part files and in their CSV export.
+RESULT_COLUMNS = ("category", "product_name", "total_revenue", "price")
+
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(38, 2)
 

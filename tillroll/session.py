@@ -1,8 +1,11 @@
-"""The Spark session that the command line uses. The library works with any session."""
+"""The Spark session that the command line uses, and helpers that work with any session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -22,6 +25,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change runtime settings for the length of a block."""
@@ -36,3 +44,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once, so that each fills the executors that the others leave idle.
+
+    Their results come in order. A failure is raised only after all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [run.result() for run in runs]

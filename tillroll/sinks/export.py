@@ -3,36 +3,35 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.functions.formatting import csv_record
-from tillroll.sources.results import RESULT_COLUMNS
+from tillroll.schemas import RESULT_COLUMNS
 from tillroll.storage import files
 
-# The header line that readers of the export expect.
+# The header line and line end that readers of the export expect.
 EXPORT_HEADER = "Category,ProductName,TotalRevenue,Price"
+LINE_END = "\r\n"
+
 EXPORT_FILE = "results.csv"
 
 
 def export_csv(
     results: DataFrame, folder: str, order_by: Sequence[Column | str], single_file: bool = True
 ) -> None:
-    """Write results in order to `EXPORT_FILE` in a new folder.
+    """Write results in order to `EXPORT_FILE` in a folder.
 
-    One file can only have one writer, so records are encoded in parallel and a last task merely
-    sorts and writes them. For an export too large for that, ``single_file=False`` sorts in parallel
-    and leaves part files which, joined in name order, are the same bytes.
+    All tasks share the sorting, encoding and writing, and their finished pieces are then joined.
+    ``single_file=False`` leaves the pieces, which in name order are the same bytes.
     """
     spark = results.sparkSession
-    header = spark.range(1).select(F.lit(True).alias("is_header"), F.lit(EXPORT_HEADER).alias("csv"))
-    records = results.withColumns({"is_header": F.lit(False), "csv": csv_record(*RESULT_COLUMNS)})
-    lines = records.unionByName(header, allowMissingColumns=True)
-    order = [F.desc("is_header"), *order_by]
-    if not single_file:
-        lines.orderBy(*order).select("csv").write.text(folder, lineSep="\r\n")
-        return
-    lines.repartition(1).sortWithinPartitions(*order).select("csv").write.option(
-        "maxRecordsPerFile", 0
-    ).text(folder, lineSep="\r\n")
-    (part,) = (name for name in files.list_names(spark, folder) if name.startswith("part-"))
-    files.rename(spark, f"{folder}/{part}", f"{folder}/{EXPORT_FILE}")
+
+    def write_pieces(pieces: str) -> None:
+        records = results.orderBy(*order_by).select(csv_record(*RESULT_COLUMNS))
+        records.write.text(pieces, lineSep=LINE_END)
+        files.create_text(spark, f"{pieces}/header.txt", EXPORT_HEADER + LINE_END)
+
+    if single_file:
+        with files.joined_output(spark, f"{folder}/{EXPORT_FILE}") as draft:
+            write_pieces(draft)
+    else:
+        write_pieces(folder)

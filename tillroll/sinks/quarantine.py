@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import BadInputError
+from tillroll.functions.measures import total
 
 QUARANTINE_COLUMNS = ("file_name", "reason", "line")
 
@@ -18,15 +19,19 @@ def fail_on_any(rejects: DataFrame) -> None:
         raise BadInputError(f"{example.reason} in {example.file_name}: {example.line!r}")
 
 
-def set_aside(rejects: DataFrame, output: str) -> int:
-    """Keep rejected lines inside a job's output folder, and return their number."""
+def set_aside(rejects: DataFrame, output: str, copies: str | None = None) -> int:
+    """Keep rejected lines inside a job's output folder, and return their number.
+
+    Where a row stands for several equal lines, ``copies`` names the column that counts them.
+    """
     written = Observation()
-    lines = rejects.select(*QUARANTINE_COLUMNS).observe(written, F.count("*").alias("lines"))
-    lines.write.parquet(f"{output}/{_FOLDER}")
+    count = F.col(copies) if copies else F.lit(1)
+    lines = rejects.select(*QUARANTINE_COLUMNS, count.cast("long").alias("copies"))
+    lines.observe(written, total("copies").alias("lines")).write.parquet(f"{output}/{_FOLDER}")
     return written.get["lines"]
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    """The lines that a lenient run set aside in its output folder."""
-    schema = ", ".join(f"{name} string" for name in QUARANTINE_COLUMNS)
-    return spark.read.schema(schema).parquet(f"{output}/{_FOLDER}")
+    """The lines that a lenient run set aside in its output folder, with their ``copies``."""
+    columns = [*(f"{name} string" for name in QUARANTINE_COLUMNS), "copies long"]
+    return spark.read.schema(", ".join(columns)).parquet(f"{output}/{_FOLDER}")

@@ -43,3 +43,8 @@ def write_report(
 ) -> None:
     """Write one line per row to a new folder whose part files, taken by name, are in order."""
     rows.orderBy(*order_by).select(line).write.text(folder)
+
+
+def write_columns(rows: DataFrame, folder: str, order_by: Sequence[Column | str]) -> None:
+    """Like `write_report`, where a line is all the columns with tabs between them."""
+    write_report(rows, folder, F.concat_ws("\t", *rows.columns), order_by)

@@ -1,16 +1,14 @@
-"""Raw text files as tables of lines, and the way back from an archived table to files.
+"""Raw text files as tables of lines.
 
 A table of lines has ``file_name`` and ``line``, and where order matters an orderable ``line_id``.
 A file is either an ordinary file, named by its path, or a large one cut into pieces that lie in
 folders called ``file_name=<name>``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.storage.scratch import materialize, scratch_folder
-
-_PIECE_BITS = 20
+from tillroll.storage.scratch import materialize
 
 
 def _file_name(text: DataFrame) -> Column:
@@ -46,31 +44,3 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     return materialize(
         text.select(line_id.alias("line_id"), _file_name(text), F.col("value").alias("line"))
     )
-
-
-def restore_files(archive: DataFrame) -> str:
-    """Write archived lines back to text files in scratch space, in any order, with no shuffle."""
-    folder = scratch_folder(archive.sparkSession, "files")
-    archive.select("file_name", "line").write.mode("append").partitionBy("file_name").text(folder)
-    return folder
-
-
-def restore_ordered_files(archive: DataFrame) -> str:
-    """Like `restore_files`, so that `read_ordered_lines` meets the lines in ``line_id`` order.
-
-    A piece holds consecutive lines of one file, about a million at most, so no task has to write a
-    whole file. Its folder is named after its first line, in a form that sorts as text.
-    """
-    block = Window.partitionBy(F.shiftright("line_id", _PIECE_BITS)).orderBy("line_id")
-    starts_piece = ~F.col("file_name").eqNullSafe(F.lag("file_name").over(block))
-    first_line = F.max(F.when(F.col("starts_piece"), F.col("line_id"))).over(block)
-    unsigned = first_line.bitwiseXOR(F.lit(-(2**63)))
-    pieces = (
-        archive.withColumn("starts_piece", starts_piece)
-        .withColumn("piece", F.concat(F.lit("x"), F.lpad(F.hex(unsigned), 16, "0")))
-        .sortWithinPartitions("piece", "file_name", "line_id")
-        .select("piece", "file_name", "line")
-    )
-    folder = scratch_folder(archive.sparkSession, "files")
-    pieces.write.mode("append").partitionBy("piece", "file_name").text(folder)
-    return folder

@@ -8,6 +8,7 @@ One shared cleaning pass would change the answers. Ids stay exact text, so ``01`
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.evaluation import once_per_row
 from tillroll.functions.fields import field, plain_fields, quoted_fields, unquote
 from tillroll.functions.parsing import parse_money, parse_quantity, parse_timestamp
 from tillroll.schemas import ACTIVITY_HEADER, TRANSACTION_HEADER
@@ -43,8 +44,7 @@ _PARSERS = {
 
 def _parse(lines: DataFrame, names: tuple[str, ...], quoted: bool) -> DataFrame:
     split = quoted_fields if quoted else plain_fields
-    # Filters cannot move below a generator. Without one, each would split the line over again.
-    fields = lines.withColumn("fields", F.explode(F.array(split(F.col("line")))))
+    fields = lines.withColumn("fields", once_per_row(split(F.col("line"))))
     columns = {}
     for number, name in enumerate(names, start=1):
         text = field(F.col("fields"), number)
@@ -109,6 +109,18 @@ def rejected(records: DataFrame, *reasons: str) -> DataFrame:
     return records.where(F.col("verdict").isin(*reasons)).withColumnRenamed("verdict", "reason")
 
 
+def summed_sales(records: DataFrame, *keys: str) -> DataFrame:
+    """Transaction records counted as ``sales`` and summed as ``total_revenue``, by key and verdict.
+
+    Unusable records also keep their file and line, so one scan yields the totals and the rejects.
+    """
+    is_unusable = F.col("verdict") != ACCEPTED
+    origin = (F.when(is_unusable, F.col(name)).alias(name) for name in ("file_name", "line"))
+    return records.groupBy(*keys, "verdict", *origin).agg(
+        F.count("*").alias("sales"), F.sum("revenue").alias("total_revenue")
+    )
+
+
 def latest_products(entries: DataFrame) -> DataFrame:
     """One row per product from `parse_products`: the last accepted line wins."""
     details = F.max_by(F.struct("product_name", "category", "price"), "line_id")
@@ -125,3 +137,8 @@ def read_transactions(spark: SparkSession, path: str, quoted: bool = False) -> D
     """Every line of raw transaction files as a record, with its `revenue_verdict`."""
     records = parse_transactions(read_lines(spark, path), quoted)
     return records.withColumn("verdict", revenue_verdict())
+
+
+def read_timed_purchases(spark: SparkSession, path: str) -> DataFrame:
+    """The records of raw transaction files that pass `is_timed_purchase`."""
+    return parse_transactions(read_lines(spark, path)).where(is_timed_purchase())

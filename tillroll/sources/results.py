@@ -1,15 +1,31 @@
-"""Saved product results, read back from part files or from their CSV export."""
+"""What the jobs wrote, read back: text reports, result part files and their CSV export."""
+
+import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schemas import MONEY_TOTAL
-
-RESULT_COLUMNS = ("category", "product_name", "total_revenue", "price")
+from tillroll.schemas import MONEY_TOTAL, RESULT_COLUMNS
 
 _NUMBER_TYPES = "BIGINT|DECIMAL|DOUBLE"
 
 
+def read_report(
+    spark: SparkSession, folder: str, line_format: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """Each ``report_line`` of a text report, with the value of every ``%s`` of its format.
+
+    ``columns`` gives the names and types of these values, in order.
+    """
+    pattern = "(?s)^" + "(.*)".join(map(re.escape, line_format.split("%s"))) + r"\z"
+    values = (
+        F.regexp_extract("value", pattern, group).cast(kind).alias(name)
+        for group, (name, kind) in enumerate(columns.items(), start=1)
+    )
+    return spark.read.text(folder).select(*values, F.col("value").alias("report_line"))
+
+
 def _has_type(value: Column, types: str) -> Column:
     return F.schema_of_variant(value).rlike(f"^(?:{types})")
 

@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,22 +48,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all."""
     with new_output(spark, path) as draft:
         file_system, location = _locate(spark, draft)
-        stream = file_system.create(location, False)
-        try:
+        with closing(file_system.create(location, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
 
 @contextmanager
@@ -71,15 +65,53 @@ def new_output(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a draft path to write to, and rename it to ``path`` once the block succeeds.
 
     An existing ``path`` is refused before any work is done, and a block that fails leaves nothing
-    at ``path``. The draft's name starts with an underscore, which hides it from Spark's readers.
+    at ``path``.
     """
     if exists(spark, path):
         raise FileExistsError(f"{path} already exists")
+    with _draft_beside(spark, path) as draft:
+        yield draft
+        rename(spark, draft, path)
+
+
+@contextmanager
+def joined_output(spark: SparkSession, path: str) -> Iterator[str]:
+    """Like `new_output`, but yield a folder whose files, in name order, become one file.
+
+    A file system that can, such as HDFS, links their blocks without moving any data. On others the
+    bytes are streamed through a small buffer.
+    """
+    with new_output(spark, path) as draft, _draft_beside(spark, path) as folder:
+        yield folder
+        file_system, location = _locate(spark, folder)
+        found = (status.getPath() for status in file_system.listStatus(location) if status.getLen())
+        pieces = sorted((piece for piece in found if piece.getName()[0] not in "_."), key=str)
+        can_link = file_system.hasPathCapability(location, "fs.capability.paths.concat")
+        (_link if can_link and len(pieces) > 1 else _copy)(spark, pieces, draft)
+
+
+def _link(spark: SparkSession, pieces: list, path: str) -> None:
+    first, *others = pieces
+    rest = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(others))
+    rest[:] = others
+    _locate(spark, path)[0].concat(first, rest)
+    rename(spark, str(first), path)
+
+
+def _copy(spark: SparkSession, pieces: list, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as joined:
+        for piece in pieces:
+            with closing(file_system.open(piece)) as stream:
+                stream.transferTo(joined)
+
+
+@contextmanager
+def _draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path that is gone again after the block. Its underscore hides it from readers."""
     draft = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
     try:
         yield draft
-        rename(spark, draft, path)
-    except Exception:
+    finally:
         file_system, location = _locate(spark, draft)
         file_system.delete(location, True)
-        raise

@@ -2,14 +2,21 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.session import shuffle_partitions
 from tillroll.storage import files
 
+# Rebalancing merges these shares while they are tiny, and splits them further when they are large.
+_WRITERS_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -18,12 +25,14 @@ class VersionedTable:
     Overwriting Parquet in place breaks the table if the job stops halfway. So every load goes to a
     new ``load=<id>`` folder, and counts only once a small file under ``_versions`` lists it. That
     file also holds the job's ``progress``, so data and bookkeeping cannot drift apart. Partition
-    values must be dates or integers, never null.
+    values must be dates or integers, never null. ``small_partitions`` says that one file is always
+    enough for a partition.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    small_partitions: bool = False
 
     def exists(self) -> bool:
         """Whether any load has finished."""
@@ -76,8 +85,7 @@ class VersionedTable:
             "folders": folders,
             "progress": progress or {},
         }
-        name = f"{self.path}/_versions/{version['number']:012d}.json"
-        files.create_text(self.spark, name, json.dumps(version))
+        files.create_text(self.spark, self._version_file(version["number"]), json.dumps(version))
 
     def merge(
         self,
@@ -105,14 +113,29 @@ class VersionedTable:
         if self.partition_by is None:
             rows.write.parquet(target)
             return {"": load}
-        # Rebalancing gathers small partitions into one file each and splits large ones.
-        rows.hint("rebalance", self.partition_by).write.parquet(target, partitionBy=self.partition_by)
+        self._gathered(rows).write.parquet(target, partitionBy=self.partition_by)
         names = files.list_names(self.spark, target)
         return {name.partition("=")[2]: f"{load}/{name}" for name in names if "=" in name}
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a partition gets neither a file from every task nor one huge one."""
+        if self.small_partitions:
+            return rows.repartition(shuffle_partitions(self.spark), self.partition_by)
+        share = F.pmod(F.xxhash64(*rows.columns), F.lit(_WRITERS_PER_PARTITION))
+        shared_out = rows.withColumn("_share", share)
+        return shared_out.hint("rebalance", self.partition_by, "_share").drop("_share")
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
+
     def _latest(self) -> dict:
-        folder = f"{self.path}/_versions"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+        """Versions are numbered without gaps, so a binary search replaces listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        if not number:
             return {"number": 0, "folders": {}, "progress": {}}
-        return json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}"))
+        return json.loads(files.read_text(self.spark, self._version_file(number)))

@@ -25,14 +25,14 @@ def distinct_activity(activity: DataFrame, output: str) -> StreamJob:
     a row to one task.
     """
     table = VersionedTable(activity.sparkSession, output, "bucket")
-    same_action = [F.col(f"new.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in ACTIVITY_FIELDS]
 
     def update(batch: DataFrame, progress: dict) -> None:
-        new = batch.distinct()
+        rows = batch.withColumn("is_new", F.lit(True))
         if table.exists():
             seen = table.read(table.partitions_of(batch))
-            new = new.alias("new").join(seen.alias("seen"), same_action, "left_anti")
-        table.append(new, progress)
+            rows = rows.unionByName(seen.withColumn("is_new", F.lit(False)))
+        distinct = rows.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+        table.append(distinct.where("is_new").drop("is_new"), progress)
 
     bucketed = activity.select(*ACTIVITY_FIELDS, id_bucket("log_id").alias("bucket"))
     return updating(bucketed, table, update)

@@ -1,6 +1,8 @@
 """Live rankings of users and products."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.catalog import DETAILS
@@ -25,13 +27,30 @@ def top_users(activity: DataFrame, output: str, k: int = 10) -> StreamJob:
 
 
 def trending_products(
-    activity: DataFrame, output: str, k: int = 5, length: str = "24 hours", slide: str = "6 hours"
+    activity: DataFrame, output: str, k: int = 5, hours: int = 24, slides: int = 4
 ) -> StreamJob:
-    """Keep the ``k`` products with the most interactions in each sliding window current."""
+    """Keep the ``k`` products with the most interactions in each sliding window current.
+
+    A window lasts ``hours``, and ``slides`` windows start in that time. These share one row of state
+    per product, so the shuffle and the state do not grow with the number of slides.
+    """
+    length, first_start = timedelta(hours=hours), F.col("first_start")
+    age = F.col("activity_ts") - first_start
+
+    def window(delay: timedelta) -> Column:
+        interactions = F.count_if((age >= delay) & (age < delay + length))
+        return F.struct(
+            (first_start + delay).alias("window_start"), interactions.alias("interactions")
+        )
+
+    stretch = F.window("activity_ts", f"{2 * hours} hours", f"{hours} hours")
     counts = (
         activity.where(present("product_id", "activity_ts"))
-        .groupBy(F.window("activity_ts", length, slide)["start"].alias("window_start"), "product_id")
-        .agg(F.count("*").alias("interactions"))
+        .withColumn("first_start", stretch["start"])
+        .groupBy("first_start", "product_id")
+        .agg(F.array(*(window(length * n / slides) for n in range(slides))).alias("windows"))
+        .select("product_id", F.inline("windows"))
+        .where(F.col("interactions") > 0)
     )
     return _leaderboard(counts, "window_start", "product_id", k, output)
 

@@ -10,10 +10,10 @@ from tillroll.analytics.facts import fact_totals, summed_totals, tagged_facts
 from tillroll.analytics.timing import hourly_purchases, mark_peak_hours
 from tillroll.functions.keys import present
 from tillroll.functions.measures import conversion_rate, money_as_double
-from tillroll.sources.lines import restore_files, stream_lines
-from tillroll.sources.records import is_timed_purchase, parse_transactions, read_transactions
+from tillroll.sources.lines import stream_lines
+from tillroll.sources.records import is_timed_purchase, parse_transactions
 from tillroll.sources.tables import Shop
-from tillroll.storage.scratch import materialize, scratch_output
+from tillroll.storage.scratch import materialize, scratch_folder, scratch_output
 from tillroll.storage.versioned import VersionedTable
 from tillroll.streaming.runner import StreamJob, replay, updating
 
@@ -66,13 +66,14 @@ def category_conversion(
 
 
 def stream_peak_hour_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly purchases and peak hours, after the archived files have streamed in as two batches."""
-    folder = restore_files(Shop(spark, data_dir).transaction_lines)
-    if not spark.read.text(folder).inputFiles():
-        return mark_peak_hours(hourly_purchases(read_transactions(spark, folder)))
-    half = (len(spark.read.text(folder).inputFiles()) + 1) // 2
-    job = peak_hours(stream_lines(spark, folder, files_per_batch=half), scratch_output(spark))
-    return job.catch_up()
+    """Hourly purchases and peak hours, after the archived files have landed in two loads."""
+    archive, folder = Shop(spark, data_dir).transaction_lines, scratch_folder(spark, "landing")
+    job = peak_hours(stream_lines(spark, folder), scratch_output(spark))
+    lands_first = F.hash("file_name") < 0
+    for load in (lands_first, ~lands_first):
+        archive.where(load).select("line").write.mode("append").text(folder)
+        job.start().awaitTermination()
+    return job.result()
 
 
 def stream_category_conversion_query(spark: SparkSession, data_dir: str) -> DataFrame:

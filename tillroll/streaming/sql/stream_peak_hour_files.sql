@@ -1,7 +1,2 @@
 SELECT *, row_number() OVER (PARTITION BY category ORDER BY purchases DESC, hour) = 1 AS is_peak
-FROM (
-    SELECT f[3] AS category, hour(transaction_ts)::INT AS hour, count(*) AS purchases
-    FROM (${plain_transactions})
-    WHERE len(f) = 7 AND transaction_ts IS NOT NULL
-    GROUP BY ALL
-)
+FROM (${hourly_purchases_job})
