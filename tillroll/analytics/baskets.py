@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.keys import present
 from tillroll.operators.cooccurrence import (
+    ORDINARY_SIZE,
     PAIR,
     Baskets,
     BulkBaskets,
@@ -27,12 +28,12 @@ _FIRST_PARTNERS = 32
 _WIDENING = 4
 
 
-def daily_baskets(transactions: DataFrame, ordinary_rows: int = 64) -> Baskets:
-    """The baskets of the transactions. ``ordinary_rows`` affects speed only, never a result."""
+def daily_baskets(transactions: DataFrame, ordinary_size: int = ORDINARY_SIZE) -> Baskets:
+    """The baskets of the transactions. ``ordinary_size`` affects speed only, never a result."""
     rows = transactions.where(present("user_id", "product_id", "transaction_ts")).select(
         F.struct("user_id", F.to_date("transaction_ts").alias("day")).alias("basket"), "product_id"
     )
-    return Baskets.of(rows, ordinary_rows)
+    return Baskets.of(rows, ordinary_size)
 
 
 def bought_together(baskets: Baskets, k: int = 3) -> DataFrame:
@@ -62,22 +63,28 @@ def _best_partners(pairs: DataFrame, k: int) -> DataFrame:
 def _in_bulk(bulk: BulkBaskets, k: int) -> Iterator[DataFrame]:
     """Yield candidates that include each product's best ``k`` partners by bulk baskets alone.
 
-    Ties go to the least id, so baskets are searched from their least ids on, in widening passes. A
-    product is settled once ``k`` partners share all its bulk baskets, as no later id can beat them.
+    Ties go to the least id, so a partner that is met once can only win from a basket's first
+    places. Products that recur are searched from their least ids on, in widening passes. One is
+    settled once ``k`` partners share all its bulk baskets, as no later id can beat them.
     """
-    unsettled, width = bulk.items, _FIRST_PARTNERS
-    while True:
-        partners = top_k_per_group(bulk.items, ["basket"], ["product_id"], width)
-        best = materialize(_best_partners(count_shared(unsettled, partners), k))
+
+    def best_of_first(width: int, items: DataFrame, partners: DataFrame) -> DataFrame:
+        first = top_k_per_group(partners, ["basket"], ["product_id"], width)
+        return _best_partners(count_shared(items, first), k)
+
+    yield best_of_first(k + 1, bulk.items, bulk.items)
+    unsettled = recurring = bulk.items.where(F.col("bulk_baskets") > 1)
+    (widest,) = recurring.groupBy("basket").count().agg(F.max("count")).first()
+    width, any_unsettled = _FIRST_PARTNERS, widest is not None
+    while any_unsettled:
+        best = materialize(best_of_first(width, unsettled, recurring))
         yield best
-        if width >= bulk.most_rows:
+        if width >= widest:
             return
         settled = best.where((F.col("rank") == k) & (F.col("baskets") == F.col("bulk_baskets")))
-        unsettled, remaining = materialize_sized(
+        unsettled, any_unsettled = materialize_sized(
             join_lookup(unsettled, settled.select(PAIR[0]), [PAIR[0]], "left_anti", bulk.size)
         )
-        if not remaining:
-            return
         width *= _WIDENING
 
 

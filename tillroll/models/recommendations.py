@@ -11,7 +11,8 @@ from tillroll.functions.keys import present
 from tillroll.functions.measures import total
 from tillroll.operators.graph import transition_shares
 from tillroll.operators.ranking import running_totals, top_k_per_group
-from tillroll.operators.skew import join_lookup, materialize_sized
+from tillroll.operators.skew import count_off, join_lookup, materialize_sized
+from tillroll.session import side_by_side
 from tillroll.sources.tables import Shop
 from tillroll.storage.scratch import materialize
 
@@ -20,7 +21,6 @@ _DOUBT = 10
 # A weaker tie than this says nothing that popularity does not, so a product has at most 50 ties.
 _LEAST_AFFINITY = 0.02
 _POPULARITY_WEIGHT = 2.0
-_PLACES_PER_ROW = 1000
 _POINTS = 1e15
 
 
@@ -32,9 +32,11 @@ def recommend_products(activity: DataFrame, cutoff: date, k: int = 10) -> DataFr
     catalog by that score: a product with no affinity can only win on popularity, and enough of the
     most popular are scored that ``k`` remain after the user's own are struck out.
     """
-    past = activity.where(present("user_id", "product_id") & (F.col("activity_ts") < wall_clock(cutoff)))
-    touched = materialize(
-        past.groupBy("user_id", "product_id").agg(F.log1p(F.count("*")).alias("interest"))
+    is_past = F.col("activity_ts") < wall_clock(cutoff)
+    past = activity.where(present("user_id", "product_id") & is_past)
+    interests = past.groupBy("user_id", "product_id").agg(F.log1p(F.count("*")).alias("interest"))
+    touched, affinities = side_by_side(
+        activity.sparkSession, lambda: materialize(interests), lambda: _affinities(past)
     )
     users, users_size = materialize_sized(
         touched.groupBy("user_id").agg(
@@ -48,10 +50,12 @@ def recommend_products(activity: DataFrame, cutoff: date, k: int = 10) -> DataFr
         F.col("product_id").alias("source"),
         (F.col("interest") / F.col("all_interest")).alias("taste"),
     )
-    ties = join_lookup(_affinities(past), popular.drop("place"), ["product_id"], size=popular_size)
+    ties = join_lookup(affinities, popular.drop("place"), ["product_id"], size=popular_size)
+    places = count_off(users, F.col("products") + k, "place")
+    favourites = join_lookup(places, popular, ["place"], size=popular_size)
     candidates = (
         join_lookup(tastes, ties, ["source"])
-        .unionByName(join_lookup(_places(users, k), popular, ["place"], size=popular_size), True)
+        .unionByName(favourites, allowMissingColumns=True)
         .unionByName(touched, allowMissingColumns=True)
     )
     # Whole numbers add up to the same score in any order, so a rerun cannot reorder a tie.
@@ -86,15 +90,6 @@ def _affinities(activity: DataFrame) -> DataFrame:
     )
 
 
-def _places(users: DataFrame, k: int) -> DataFrame:
-    """Per user, the places 1 to ``k`` plus their products, made in runs to keep each array small."""
-    last = F.col("products") + k
-    end_of_run = F.least(F.col("run") + _PLACES_PER_ROW - 1, last)
-    return users.withColumn(
-        "run", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW)))
-    ).select("user_id", F.explode(F.sequence("run", end_of_run)).alias("place"))
-
-
 def recommend_products_query(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 6, 3)
 ) -> DataFrame:

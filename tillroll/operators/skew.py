@@ -20,6 +20,7 @@ HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = "20000"
 _MIN_SAMPLED_ROWS = 100
+_SHORTEST_RUN = 1000
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,14 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def count_off(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row with the numbers from 1 to ``last``; many tasks share a long count."""
+    run = F.greatest(F.ceil(F.sqrt(last)), F.lit(_SHORTEST_RUN))
+    runs = rows.withColumn(name, F.explode(F.sequence(F.lit(1), last, run)))
+    numbers = F.sequence(name, F.least(F.col(name) + run - 1, last))
+    return spread_out(runs, *runs.columns).withColumn(name, F.explode(numbers))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The key values that would each fill over half of an average shuffle partition.
 

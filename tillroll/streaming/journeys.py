@@ -5,16 +5,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.analytics.facts import ACTION, SALE, tagged_facts
 from tillroll.analytics.journeys import SESSION_GAP, USER_AND_PRODUCT, actions, payments
 from tillroll.functions.clock import time_slot, week_start
 from tillroll.functions.keys import id_bucket, present
 from tillroll.functions.measures import money_as_double
 from tillroll.operators.sessions import merge_spans
+from tillroll.operators.skew import count_off
 from tillroll.schemas import ADD_TO_CART, PURCHASE
 from tillroll.sources.records import ACTIVITY_FIELDS
 from tillroll.sources.tables import Shop
 from tillroll.storage.versioned import VersionedTable
-from tillroll.streaming.runner import StreamJob, appending, replay, updating
+from tillroll.streaming.runner import StreamJob, has_reached, replay, updating
+
+CHECKOUT_TIME = timedelta(hours=1)
 
 
 def distinct_activity(activity: DataFrame, output: str) -> StreamJob:
@@ -67,30 +71,59 @@ def user_sessions(activity: DataFrame, output: str, gap: timedelta = SESSION_GAP
 
 
 def cart_purchases(
-    activity: DataFrame, transactions: DataFrame, output: str, within: timedelta = timedelta(hours=1)
+    activity: DataFrame, transactions: DataFrame, output: str, within: timedelta = CHECKOUT_TIME
 ) -> StreamJob:
     """Append each pair of a cart addition and a transaction for it, whichever arrives first.
 
-    The time slot is part of the join key, so a row is compared only with those close to it in time
-    and a very busy user and product spread over many tasks.
+    Rows wait for their partners in a table partitioned by week, equal ones as a single row with a
+    count. A stream-stream join would put every copy of a row through one task and its state.
     """
-    cart_slot = time_slot(F.col("event_ts"), within)
-    carts = actions(activity, ADD_TO_CART).select(
-        "log_id", *USER_AND_PRODUCT, F.col("event_ts").alias("cart_ts"), cart_slot.alias("slot")
+    spark, moment = activity.sparkSession, F.col("event_ts")
+    pairs = VersionedTable(spark, output)
+    arrived = VersionedTable(spark, f"{output}/arrived", "week")
+    events = tagged_facts(actions(activity, ADD_TO_CART), payments(transactions)).select(
+        "source", "log_id", "transaction_id", *USER_AND_PRODUCT, moment, "revenue"
+    )
+    weeks_in_reach = F.sequence(
+        week_start(moment - within), week_start(moment + within), F.lit(timedelta(weeks=1))
     )
-    sales = payments(transactions).select(
-        "transaction_id",
-        *USER_AND_PRODUCT,
-        F.col("event_ts").alias("transaction_ts"),
-        "revenue",
-        F.explode(F.array(cart_slot, cart_slot - 1)).alias("slot"),
+
+    def update(batch: DataFrame, progress: dict) -> None:
+        if not has_reached(arrived, progress):
+            counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+            labels = {"batch": F.lit(progress["batch"]), "week": week_start(moment)}
+            arrived.append(counted.withColumns(labels), progress)
+        weeks = arrived.partitions_of(batch.select(F.explode(weeks_in_reach).alias("week")))
+        near, is_new = arrived.read(weeks), F.col("batch") == progress["batch"]
+        new, old = near.where(is_new), near.where(~is_new)
+        found = _paid_carts(new, near, within).union(_paid_carts(old, new, within))
+        pairs.append(count_off(found, F.col("copies"), "copy").drop("copies", "copy"), progress)
+
+    return updating(events, pairs, update)
+
+
+def _paid_carts(with_carts: DataFrame, with_sales: DataFrame, within: timedelta) -> DataFrame:
+    """The time slot is in the join key, so a very busy user and product spread over many tasks."""
+    slot = time_slot(F.col("event_ts"), within)
+    carts = with_carts.where(F.col("source") == ACTION).withColumn("slot", slot)
+    sales = with_sales.where(F.col("source") == SALE).withColumn(
+        "slot", F.explode(F.array(slot, slot - 1))
     )
-    pairs = (
-        carts.join(sales, [*USER_AND_PRODUCT, "slot"])
-        .where(F.col("transaction_ts").between(F.col("cart_ts"), F.col("cart_ts") + within))
-        .select("log_id", "transaction_id", *USER_AND_PRODUCT, "cart_ts", "transaction_ts", "revenue")
+    carted_at, paid_at = F.col("cart.event_ts"), F.col("sale.event_ts")
+    return (
+        carts.alias("cart")
+        .join(sales.alias("sale"), [*USER_AND_PRODUCT, "slot"])
+        .where(paid_at.between(carted_at, carted_at + within))
+        .select(
+            "cart.log_id",
+            "sale.transaction_id",
+            *USER_AND_PRODUCT,
+            carted_at.alias("cart_ts"),
+            paid_at.alias("transaction_ts"),
+            "sale.revenue",
+            (F.col("cart.copies") * F.col("sale.copies")).alias("copies"),
+        )
     )
-    return appending(pairs, output)
 
 
 def stream_dedup_activity_query(spark: SparkSession, data_dir: str) -> DataFrame:
