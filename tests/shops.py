@@ -75,8 +75,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     random = Random(seed)
     activity, transactions = _facts(random)
     quantities = ["1", "2", "-1", "+3", "two", "1.5", " 1", "2147483648", ""]
+    types = ["Browse", "Purchase", ""]
     fields = {
-        "activity_lines": [_ID_TEXTS, _ID_TEXTS, ["Browse", "Purchase", ""], _ID_TEXTS, _TIME_TEXTS],
+        "activity_lines": [_ID_TEXTS, _ID_TEXTS, types, _ID_TEXTS, _TIME_TEXTS],
         "transaction_lines": [
             *(_ID_TEXTS, _ID_TEXTS, _CATEGORY_TEXTS, _ID_TEXTS),
             *(quantities, _AMOUNT_TEXTS, _TIME_TEXTS),
@@ -118,7 +119,8 @@ def _delivered(random: Random, records: list[tuple]) -> list[tuple]:
         record_id = random.choice([number, number, number << 30, 0])
         day = (record[-1] or datetime(2024, 1, 1)).date()
         for _ in range(random.choice([1, 1, 1, 1, 2, 3])):
-            rows.append((record_id, *record, day + timedelta(random.choice([0, 0, 0, 1, 25, 90, -1]))))
+            delay = timedelta(random.choice([0, 0, 0, 1, 25, 90, -1]))
+            rows.append((record_id, *record, day + delay))
     random.shuffle(rows)
     return rows
 

@@ -1,19 +1,22 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.operators.skew import HOT_KEY_ROWS
+from tillroll.storage import files
 
 FIRST_DAY = date(2024, 1, 1)
 
@@ -27,6 +30,36 @@ LARGE_DATA_SETTINGS = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed halfway."""
+
+
+@contextmanager
+def stopped_before_commit(stored: Path, error: type[Exception] = Stopped) -> Iterator[None]:
+    """Stop the block when a load of ``stored`` has written its rows but does not count yet."""
+    create_text = files.create_text
+
+    def create_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if Path(path).parents[1] == stored:
+            raise Stopped("stopped on purpose")
+        create_text(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(error, match="stopped on purpose"):
+        patch.setattr(files, "create_text", create_or_stop)
+        yield
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def report_lines(folder: str | Path) -> list[str]:
+    """The lines of a report's part files, taken in name order."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table of a folder."""
     connection = duckdb.connect()
@@ -38,13 +71,17 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def arrow_table(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
     """Rows as an Arrow table; times, dates and amounts may be given as text."""
-    parsers = {"timestamp_ntz": datetime.fromisoformat, "date": date.fromisoformat, "decimal": Decimal}
+    parsers = {
+        "timestamp_ntz": datetime.fromisoformat,
+        "date": date.fromisoformat,
+        "decimal": Decimal,
+    }
 
     def typed(value, kind: str):
         return parsers[kind](value) if isinstance(value, str) and kind in parsers else value
 
     records = [
-        {column.name: typed(value, column.dataType.typeName()) for column, value in zip(schema, row)}
+        {field.name: typed(value, field.dataType.typeName()) for field, value in zip(schema, row)}
         for row in rows
     ]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -79,7 +116,7 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
         result = zip(*(column.to_pylist() for column in result.columns))
 
     def order(row: tuple) -> tuple:
-        exact = [(1, value) if value is not None and not isinstance(value, float) else (0,) for value in row]
+        exact = [() if value is None or isinstance(value, float) else (value,) for value in row]
         return exact, [value for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, result), key=order)

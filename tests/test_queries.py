@@ -6,7 +6,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pytest
 
-from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, plan_of
 from tillroll.crosscheck import crosscheck_names, crosscheck_sql
 from tillroll.queries import all_queries
 from tillroll.session import session_settings
@@ -33,7 +33,7 @@ def outcome_of(spark, shop, awkward_shop, request):
         session = spark.newSession()
         with session_settings(session, LARGE_DATA_SETTINGS if shop == awkward_shop else {}):
             result = QUERIES[name](session, shop)
-            return Outcome(result.toArrow(), result._jdf.queryExecution().executedPlan().toString())
+            return Outcome(result.toArrow(), plan_of(result))
 
     calls = (item.callspec for item in request.session.items if item.module is request.module)
     with ThreadPoolExecutor(6) as pool:

@@ -145,7 +145,9 @@ def frequent_baskets(baskets: Baskets, min_baskets: int = 5) -> DataFrame:
         in_bulk = count_shared(recurring, recurring).where(F.col(PAIR[0]) < F.col(PAIR[1]))
         pairs = pairs.union(in_bulk.select(*PAIR, "baskets"))
     is_frequent = F.col("baskets") >= min_baskets
-    pairs = materialize(pairs.where(is_frequent).groupBy(*PAIR).agg(F.max("baskets").alias("baskets")))
+    pairs = materialize(
+        pairs.where(is_frequent).groupBy(*PAIR).agg(F.max("baskets").alias("baskets"))
+    )
     steps = materialize(baskets.holding(pairs))
 
     found = [pairs.select(F.array(*PAIR).alias("products"), "baskets")]

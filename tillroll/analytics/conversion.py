@@ -18,7 +18,8 @@ def partial_product_totals(activity: DataFrame, transactions: DataFrame) -> Data
     Grouping by the category too keeps the pass over the facts a hash aggregate. Taking the greatest
     text right away would make Spark sort them.
     """
-    return tagged_facts(activity, transactions).groupBy("product_id", "category").agg(*fact_totals())
+    facts = tagged_facts(activity, transactions)
+    return facts.groupBy("product_id", "category").agg(*fact_totals())
 
 
 def combine_product_totals(partials: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ def repeat_purchase_gaps(transactions: DataFrame) -> DataFrame:
         )
     )
     in_category = Window.partitionBy("category")
-    past_half = 2 * F.sum("gaps").over(in_category.orderBy("days")) - F.sum("gaps").over(in_category)
+    up_to_here = F.sum("gaps").over(in_category.orderBy("days"))
+    past_half = 2 * up_to_here - F.sum("gaps").over(in_category)
     lower_middle = F.min(F.when(F.col("past_half") >= 0, F.col("days")))
     upper_middle = F.min(F.when(F.col("past_half") > 0, F.col("days")))
     return (

@@ -76,7 +76,7 @@ def approx_revenue_quantiles(transactions: DataFrame, accuracy: int = 10_000) ->
     return (
         transactions.where(present("revenue"))
         .groupBy("category")
-        .agg(F.count("*").alias("sales"), *(found[at].alias(name) for at, name in enumerate(shares)))
+        .agg(F.count("*").alias("sales"), *(found[n].alias(name) for n, name in enumerate(shares)))
     )
 
 
@@ -84,7 +84,7 @@ def approx_heavy_hitters(activity: DataFrame, share: float = 0.002) -> DataFrame
     """The users and products that hold ``share`` of the rows or more, with estimated counts.
 
     None under half that share appears. A frequent-items sketch is off by at most a sixteenth of the
-    share, and the cut is made at three quarters of it. Sketches are merged in two stages, so that no
+    share, and the cut is made at three quarters of it. Sketches are merged in two stages, so no
     task has to take one from every split of the input.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(32 / share)
@@ -111,7 +111,7 @@ def approx_heavy_hitters(activity: DataFrame, share: float = 0.002) -> DataFrame
 def approx_audience_overlap(transactions: DataFrame) -> DataFrame:
     """For every two categories, the estimated number of buyers in both and in either.
 
-    Buyers are never paired: each category shrinks to one theta sketch, and the only pairs formed are
+    Buyers are never paired: each category shrinks to one theta sketch, and the only pairs made are
     the rows of the result.
     """
     sketches = materialize(

@@ -37,7 +37,7 @@ def with_list_price(product_days: DataFrame, catalog: DataFrame) -> DataFrame:
 def list_price_variance(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each product's revenue against its units' worth at the list price on the day of sale.
 
-    A sale is unpriced, and left out of the amounts, if the product had no entry yet or a null price.
+    A sale is unpriced, and left out of the amounts, if the product had no entry yet or no price.
     """
     daily = (
         transactions.where(present("product_id", "quantity", "revenue", "transaction_ts"))

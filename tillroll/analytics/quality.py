@@ -33,9 +33,10 @@ def transaction_parse_errors(transaction_lines: DataFrame) -> DataFrame:
 
 
 def fatal_lines(transaction_lines: DataFrame, product_lines: DataFrame) -> DataFrame:
-    """Every line that would stop a strict conversion or top-products report, with its ``reason``."""
+    """Every line that would stop a strict conversion or top-products report, and the reason."""
     sales = records.parse_transactions(transaction_lines)
-    bad_sales = records.rejected(sales.withColumn("verdict", records.revenue_verdict()), BAD_REVENUE)
+    judged = sales.withColumn("verdict", records.revenue_verdict())
+    bad_sales = records.rejected(judged, BAD_REVENUE)
     bad_entries = records.rejected(records.parse_products(product_lines), SHORT_LINE, BAD_PRICE)
     return bad_sales.select(
         F.lit("transactions").alias("source"), "reason", *transaction_lines.columns

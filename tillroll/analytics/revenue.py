@@ -72,7 +72,8 @@ def revenue_cube(transactions: DataFrame) -> DataFrame:
     """
     grains = F.lit(["category_month", "category", "month", "all"])
     return (
-        transactions.groupBy("category", month_start("transaction_ts").alias("month_start"), "user_id")
+        transactions.withColumn("month_start", month_start("transaction_ts"))
+        .groupBy("category", "month_start", "user_id")
         .agg(
             F.count("*").alias("sales"),
             F.sum("quantity").alias("units"),

@@ -9,20 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 from tillroll.errors import BadInputError
-from tillroll.plans import all_reports, export, incremental, ingest, reports
+from tillroll.plans import all_reports, breakdowns, export, incremental, ingest, reports
 from tillroll.queries import all_queries
 from tillroll.session import build_session
+from tillroll.sources.arrivals import stream_table
 from tillroll.sources.lines import stream_lines
 from tillroll.sources.tables import read_checked
 from tillroll.storage.files import new_output
+from tillroll.storage.versioned import VersionedTable
 from tillroll.streaming import journeys, leaderboards, sales
-from tillroll.streaming.runner import StreamJob, stream_table
+from tillroll.streaming.runner import StreamJob
 
 _JOBS = {
     "engaged-users": reports.run_engaged_users,
     "product-conversion": reports.run_product_conversion,
     "peak-hours": reports.run_peak_hours,
     "top-products": reports.run_top_products,
+    "category-conversion": breakdowns.run_category_conversion,
+    "hourly-purchases": breakdowns.run_hourly_purchases,
+    "product-revenue": breakdowns.run_product_revenue,
     "all-reports": all_reports.run_all_reports,
     "check-input": reports.check_input,
     "merge-results": export.merge_result_files,
@@ -60,10 +65,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in sorted(all_queries().items()):
             print(f"{name:32}{_summary(query)}")
         return 0
-    spark = spark or build_session(options.master)
     try:
-        (_run_query if options.command == "query" else _run_job)(spark, options)
-    except (BadInputError, FileExistsError) as error:
+        options.run(spark or build_session(options.master), options)
+    except (BadInputError, FileExistsError, FileNotFoundError) as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
     return 0
@@ -73,18 +77,27 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Shop analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("queries", help="List the named queries.")
-    query = commands.add_parser("query", help="Run a named query on a folder of Parquet tables.")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="a new Parquet folder; without it the first rows are shown")
+
     for name, job in _JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        command = commands.add_parser(name, help=_summary(job), description=_description(job))
+        command.set_defaults(run=_run_job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation is not SparkSession:
                 _add_argument(command, parameter)
         if _is_stream(job):
             command.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
+            command.add_argument("--files-per-batch", type=int, help="default: all new files")
+
+    commands.add_parser("queries", help="List the named queries.")
+    query = commands.add_parser("query", help="Run a named query on a folder of Parquet tables.")
+    query.set_defaults(run=_run_query)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name")
+    query.add_argument("data_dir")
+    table = commands.add_parser("table", help="Read a table that an upsert or a stream keeps.")
+    table.set_defaults(run=_read_table)
+    table.add_argument("path")
+    for command in (query, table):
+        command.add_argument("--output", help="a new Parquet folder; default: show the first rows")
     return parser
 
 
@@ -100,12 +113,21 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    query = all_queries()[options.name]
+    _save_or_show(spark, lambda: all_queries()[options.name](spark, options.data_dir), options)
+
+
+def _read_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    _save_or_show(spark, VersionedTable(spark, options.path).read, options)
+
+
+def _save_or_show(
+    spark: SparkSession, rows: Callable[[], DataFrame], options: argparse.Namespace
+) -> None:
     if options.output is None:
-        query(spark, options.data_dir).show(truncate=60)
+        rows().show(truncate=60)
         return
     with new_output(spark, options.output) as draft:
-        query(spark, options.data_dir).write.parquet(draft)
+        rows().write.parquet(draft)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,10 +140,10 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         if parameter.annotation is not DataFrame:
             return value
         if parameter.name == "transaction_lines":
-            return stream_lines(spark, value)
-        arrives_as_stream = _is_stream(job) and parameter.name != "catalog"
-        read = stream_table if arrives_as_stream else read_checked
-        return read(spark, value, _TABLES[parameter.name])
+            return stream_lines(spark, value, options.files_per_batch)
+        if _is_stream(job) and parameter.name != "catalog":
+            return stream_table(spark, value, _TABLES[parameter.name], options.files_per_batch)
+        return read_checked(spark, value, _TABLES[parameter.name])
 
     outcome = job(*map(argument, inspect.signature(job).parameters.values()))
     if isinstance(outcome, StreamJob):
@@ -137,5 +159,9 @@ def _is_stream(job: Callable) -> bool:
     return inspect.signature(job).return_annotation is StreamJob
 
 
+def _description(function: Callable) -> str:
+    return inspect.getdoc(function).replace("`", "")
+
+
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    return _description(function).splitlines()[0]

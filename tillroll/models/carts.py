@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.analytics.facts import SALE, tagged_facts
 from tillroll.analytics.journeys import CART_LIFETIME, actions, cart_outcomes, payments
 from tillroll.analytics.pricing import with_list_price
 from tillroll.functions.clock import wall_clock
@@ -26,10 +27,8 @@ def cart_conversion(
     passed by the cutoff. ``converted`` is what really happened, for judging the model.
     """
     carts = materialize(cart_outcomes(activity, transactions))
-    steps = (
-        actions(activity, ADD_TO_CART)
-        .withColumn("is_sale", F.lit(0))
-        .unionByName(payments(transactions).withColumn("is_sale", F.lit(1)), allowMissingColumns=True)
+    steps = tagged_facts(actions(activity, ADD_TO_CART), payments(transactions)).withColumn(
+        "is_sale", (F.col("source") == SALE).cast("int")
     )
     amounts = {"user_carts": 1 - F.col("is_sale"), "user_sales": F.col("is_sale")}
     with_user = with_history(

@@ -39,7 +39,8 @@ def predict_categories(products: DataFrame, training: DataFrame) -> DataFrame:
         return F.round(log_odds * 1e6).cast("long")
 
     expected = _SMOOTHING * F.col("size") / overall["products"]
-    model = join_lookup(words(training).groupBy("word", "category").count(), sizes, ["category"]).select(
+    word_counts = words(training).groupBy("word", "category").count()
+    model = join_lookup(word_counts, sizes, ["category"]).select(
         "word",
         F.col("category").alias("predicted_category"),
         "size",

@@ -18,7 +18,7 @@ _PROFILE_PURCHASES = 100
 
 
 def hourly_demand_forecast(transactions: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
-    """Each category's ``forecast`` purchases per hour from ``cutoff`` on, beside the ``actual`` ones.
+    """Each category's ``forecast`` and ``actual`` purchases per hour from ``cutoff`` on.
 
     The forecast multiplies three things learned before the cutoff: the category's recent daily
     level, the shop's weekday pattern, and the category's hours of the day, which lean on the shop's
@@ -44,9 +44,9 @@ def hourly_demand_forecast(transactions: DataFrame, cutoff: date, days: int = 14
         F.sum("actual").alias("purchases"),
         F.array(*by_hour).alias("by_hour"),
     )
-    hour_share = (
-        F.zeroifnull(F.get("by_hour", "hour")) + _PROFILE_PURCHASES * F.get(F.lit(hour_shares), "hour")
-    ) / (F.col("purchases") + _PROFILE_PURCHASES)
+    borrowed = _PROFILE_PURCHASES * F.get(F.lit(hour_shares), "hour")
+    in_hour = F.zeroifnull(F.get("by_hour", "hour")) + borrowed
+    hour_share = in_hour / (F.col("purchases") + _PROFILE_PURCHASES)
     weekday_factor = F.get(F.lit(weekday_factors), F.col("day") % 7)
     return (
         categories.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

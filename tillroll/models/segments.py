@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.engagement import actions_per_user
 from tillroll.functions.keys import present
 from tillroll.sources.tables import Shop
-from tillroll.storage.scratch import materialize_measured
+from tillroll.storage.scratch import materialize
 
 _COUNTS = ("browses", "carts", "purchases")
 
@@ -19,23 +19,30 @@ def user_segments(activity: DataFrame, segments: int = 4, seed: int = 0) -> Data
     Most users share their three counts with many others, so k-means runs on the distinct points,
     weighted by their users. Segments are numbered from the quietest to the busiest.
     """
-    counted = actions_per_user(activity.where(present("user_id"))).select("user_id", *_COUNTS)
-    users, found = materialize_measured(counted, users=F.count("*"))
-    if not found["users"]:
-        return users.withColumn("segment", F.lit(0))
+    counted = actions_per_user(activity.where(present("user_id")))
+    users = materialize(counted.select("user_id", *_COUNTS))
     point = [F.log1p(name) for name in _COUNTS]
-    points = users.groupBy(*_COUNTS).count().withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=5e-3).fit(points)
+    features = array_to_vector(F.array(*point))
+    points = users.groupBy(*_COUNTS).count().withColumn("features", features)
     distances = F.array(
         *(
             sum((value - float(middle)) ** 2 for value, middle in zip(point, centre))
-            for centre in sorted(model.clusterCenters(), key=sum)
+            for centre in sorted(_centres(points, segments, seed), key=sum)
         )
     )
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return users.withColumn("segment", nearest.cast("int"))
 
 
+def _centres(points: DataFrame, segments: int, seed: int) -> list:
+    """With no more points than segments there is nothing to cluster, and each is its own."""
+    some = [row.features for row in points.take(segments + 1)]
+    if len(some) <= segments:
+        return some or [[0.0] * len(_COUNTS)]
+    k_means = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=5e-3)
+    return k_means.fit(points).clusterCenters()
+
+
 def user_segments_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's place among four behaviour segments."""
     return user_segments(Shop(spark, data_dir).activity)

@@ -11,7 +11,7 @@ _STEPS_PER_JOB = 5
 
 
 def transition_shares(edges: DataFrame) -> DataFrame:
-    """Add to ``source, target, weight`` the source's ``out_weight`` and the edge's ``share`` of it."""
+    """Add to each edge its source's ``out_weight``, and the ``share`` of it that the edge has."""
     totals = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     share = F.coalesce(F.try_divide("weight", "out_weight"), F.lit(0.0))
     return join_lookup(edges, totals, ["source"]).withColumn("share", share)

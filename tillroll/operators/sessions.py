@@ -38,7 +38,8 @@ def merge_spans(spans: DataFrame, key: str, gap: timedelta, *measures: Column) -
     ``measures`` are applied in two stages, so each must keep its column's name and be able to take
     its own output, as a sum or a maximum can.
     """
-    merged = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *measures]
+    extent = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+    merged = [*extent, *measures]
     slots = spans.groupBy(key, time_slot(F.col("started_at"), gap).alias("slot")).agg(*merged)
     numbered = _number(slots, key, "started_at", "ended_at", gap)
     return numbered.groupBy(key, "session_no").agg(*merged).drop("session_no")

@@ -123,8 +123,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join possibly skewed facts to a dimension, in the way that `lookup_joiner` picks.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Unless a bound on its ``size`` in
-    bytes is already known, the dimension is stored and measured first.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Unless a bound on its ``size``
+    in bytes is already known, the dimension is stored and measured first.
     """
     if size is None:
         dimension, size = materialize_sized(dimension)

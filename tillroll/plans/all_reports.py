@@ -70,5 +70,6 @@ def headlines(reports: dict[str, DataFrame]) -> DataFrame:
 
 def all_reports_run_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all four reports, as read back after one run."""
-    tables = map(Shop(spark, data_dir).path, ("user_activity", "shop_transactions", "product_catalog"))
+    names = "user_activity", "shop_transactions", "product_catalog"
+    tables = map(Shop(spark, data_dir).path, names)
     return headlines(run_all_reports(spark, *tables, scratch_output(spark)))

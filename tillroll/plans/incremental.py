@@ -77,9 +77,8 @@ def upsert_transactions(transactions: DataFrame, table: str) -> DataFrame:
         )
 
     stored = VersionedTable(transactions.sparkSession, table, "bucket")
-    stored.merge(
-        transactions.select(*TRANSACTIONS.names, id_bucket("transaction_id").alias("bucket")), winners
-    )
+    changes = transactions.select(*TRANSACTIONS.names, id_bucket("transaction_id").alias("bucket"))
+    stored.merge(changes, winners)
     return stored.read().select(*TRANSACTIONS.names)
 
 

@@ -41,7 +41,7 @@ def ingest_activity(spark: SparkSession, folder: str, table: str) -> Ingested:
 
 
 def ingest_transactions(spark: SparkSession, folder: str, table: str) -> Ingested:
-    """Load a folder's new transaction files, honouring quotes. Lines need a revenue to be loaded."""
+    """Load a folder's new transaction files, honouring quotes. A line must have a revenue."""
     lines = records.parse_transactions(stream_lines(spark, folder), quoted=True)
     judged = lines.withColumn("verdict", records.revenue_verdict())
     return _load(judged, records.TRANSACTION_FIELDS, table)
@@ -76,7 +76,8 @@ def ingest_catalog(spark: SparkSession, catalog: str, table: str, strict: bool =
         products = records.latest_products(entries)
         products.write.parquet(draft)
         set_aside(bad_entries, draft)
-    return Ingested(spark.read.schema(products.schema).parquet(table), read_quarantine(spark, table))
+    stored = spark.read.schema(products.schema).parquet(table)
+    return Ingested(stored, read_quarantine(spark, table))
 
 
 def ingest_activity_csv_query(spark: SparkSession, data_dir: str) -> DataFrame:

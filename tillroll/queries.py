@@ -12,7 +12,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The ``*_query`` functions, which take a session and a folder of tables, without that suffix."""
+    """The ``*_query`` functions of a session and a folder of tables, named without that suffix."""
     modules = (
         importlib.import_module(module.name)
         for package in (analytics, plans, streaming, models)

@@ -21,17 +21,11 @@ def export_csv(
     """Write results in order to `EXPORT_FILE` in a folder.
 
     All tasks share the sorting, encoding and writing, and their finished pieces are then joined.
-    ``single_file=False`` leaves the pieces, which in name order are the same bytes.
+    ``single_file=False`` makes it a folder of those pieces, which in name order are the same bytes.
     """
     spark = results.sparkSession
-
-    def write_pieces(pieces: str) -> None:
+    output = files.joined_output if single_file else files.new_output
+    with output(spark, f"{folder}/{EXPORT_FILE}") as pieces:
         records = results.orderBy(*order_by).select(csv_record(*RESULT_COLUMNS))
         records.write.text(pieces, lineSep=LINE_END)
         files.create_text(spark, f"{pieces}/header.txt", EXPORT_HEADER + LINE_END)
-
-    if single_file:
-        with files.joined_output(spark, f"{folder}/{EXPORT_FILE}") as draft:
-            write_pieces(draft)
-    else:
-        write_pieces(folder)

@@ -8,6 +8,7 @@ folders called ``file_name=<name>``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.arrivals import arriving_files
 from tillroll.storage.scratch import materialize
 
 
@@ -24,8 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the files that land in a folder, each file once."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    text = spark.readStream.options(**options).text(folder)
+    text = arriving_files(spark, files_per_batch).text(folder)
     return text.select(_file_name(text), F.col("value").alias("line"))
 
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from tillroll.schemas import MONEY_TOTAL, RESULT_COLUMNS
 
-_NUMBER_TYPES = "BIGINT|DECIMAL|DOUBLE"
-
 
 def read_report(
     spark: SparkSession, folder: str, line_format: str, columns: Mapping[str, str]
@@ -30,6 +28,10 @@ def _has_type(value: Column, types: str) -> Column:
     return F.schema_of_variant(value).rlike(f"^(?:{types})")
 
 
+def _is_amount(value: Column) -> Column:
+    return _has_type(value, "BIGINT|DECIMAL|DOUBLE") & value.try_cast(MONEY_TOTAL).isNotNull()
+
+
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the ``part-*`` files in a folder, decoded into `RESULT_COLUMNS`.
 
@@ -53,8 +55,8 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
         & (F.size("items") == 3)
         & _has_type(F.col("key"), "STRING")
         & _has_type(name, "STRING")
-        & _has_type(revenue, _NUMBER_TYPES)
-        & (price.isNull() | _has_type(price, f"{_NUMBER_TYPES}|VOID"))
+        & _is_amount(revenue)
+        & (price.isNull() | _has_type(price, "VOID") | _is_amount(price))
     )
     return lines.select(
         F.col("key").try_cast("string").alias("category"),
@@ -76,6 +78,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         header=True,
         multiLine=True,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         lineSep="\n",
     )
     return records.select(

@@ -8,8 +8,12 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -86,16 +90,19 @@ def joined_output(spark: SparkSession, path: str) -> Iterator[str]:
         file_system, location = _locate(spark, folder)
         found = (status.getPath() for status in file_system.listStatus(location) if status.getLen())
         pieces = sorted((piece for piece in found if piece.getName()[0] not in "_."), key=str)
-        can_link = file_system.hasPathCapability(location, "fs.capability.paths.concat")
-        (_link if can_link and len(pieces) > 1 else _copy)(spark, pieces, draft)
+        if pieces and file_system.hasPathCapability(location, "fs.capability.paths.concat"):
+            _link(spark, pieces, f"{folder}/_joined")
+            rename(spark, f"{folder}/_joined", draft)
+        else:
+            _copy(spark, pieces, draft)
 
 
 def _link(spark: SparkSession, pieces: list, path: str) -> None:
-    first, *others = pieces
-    rest = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(others))
-    rest[:] = others
-    _locate(spark, path)[0].concat(first, rest)
-    rename(spark, str(first), path)
+    file_system, location = _locate(spark, path)
+    array = spark.sparkContext._gateway.new_array(_path_class(spark), len(pieces))
+    array[:] = pieces
+    file_system.create(location, False).close()
+    file_system.concat(location, array)
 
 
 def _copy(spark: SparkSession, pieces: list, path: str) -> None:

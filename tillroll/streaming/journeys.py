@@ -128,12 +128,12 @@ def _paid_carts(with_carts: DataFrame, with_sales: DataFrame, within: timedelta)
 
 def stream_dedup_activity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct action once, after all activity has streamed in."""
-    return replay(distinct_activity, Shop(spark, data_dir).activity).drop("bucket")
+    return replay(distinct_activity, Shop(spark, data_dir).activity)
 
 
 def stream_user_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' visits, after all activity has streamed in."""
-    return replay(user_sessions, Shop(spark, data_dir).activity).drop("end_week")
+    return replay(user_sessions, Shop(spark, data_dir).activity)
 
 
 def stream_cart_purchases_query(spark: SparkSession, data_dir: str) -> DataFrame:

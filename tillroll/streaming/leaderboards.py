@@ -31,7 +31,7 @@ def trending_products(
 ) -> StreamJob:
     """Keep the ``k`` products with the most interactions in each sliding window current.
 
-    A window lasts ``hours``, and ``slides`` windows start in that time. These share one row of state
+    A window lasts ``hours``, and ``slides`` windows start in that time. They share one row of state
     per product, so the shuffle and the state do not grow with the number of slides.
     """
     length, first_start = timedelta(hours=hours), F.col("first_start")
@@ -56,7 +56,7 @@ def trending_products(
 
 
 def _leaderboard(counts: DataFrame, period: str, subject: str, k: int, output: str) -> StreamJob:
-    """Counts only rise, so the new leaders are among the old ones and those that a batch changed."""
+    """Counts only rise, so the new leaders are among the old ones and those a batch changed."""
     board = VersionedTable(counts.sparkSession, output)
 
     def leaders(rows: DataFrame) -> DataFrame:
@@ -64,7 +64,8 @@ def _leaderboard(counts: DataFrame, period: str, subject: str, k: int, output: s
         return ranked.select(period, "rank", subject, "interactions")
 
     def rerank(rows: DataFrame) -> DataFrame:
-        return leaders(rows.groupBy(period, subject).agg(F.max("interactions").alias("interactions")))
+        newest = rows.groupBy(period, subject).agg(F.max("interactions").alias("interactions"))
+        return leaders(newest)
 
     def update(changed: DataFrame, progress: dict) -> None:
         board.merge(leaders(changed), rerank, progress)

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillroll.session import session_settings
+from tillroll.sources.arrivals import stream_table
 from tillroll.sources.deliveries import in_loads
 from tillroll.storage.scratch import scratch_folder, scratch_output
 from tillroll.storage.versioned import VersionedTable
@@ -56,6 +56,7 @@ def updating(
     """A job that calls ``update(batch, progress)``, which must commit ``progress`` to ``table``.
 
     After a stop Spark runs the last batch again, and the table's progress shows whether to skip it.
+    The job's result is the table without its partition column.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -66,15 +67,19 @@ def updating(
         else:
             update(batch, progress)
 
+    def result() -> DataFrame:
+        return table.read().drop(table.partition_by) if table.partition_by else table.read()
+
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
-    return StreamJob(table.spark, writer, table.path, table.read)
+    return StreamJob(table.spark, writer, table.path, result)
 
 
 def appending(stream: DataFrame, output: str, *partition_by: str) -> StreamJob:
     """A job that appends the stream's rows to a Parquet table, through Spark's file sink."""
     spark = stream.sparkSession
     writer = stream.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
-    return StreamJob(spark, writer, output, lambda: spark.read.schema(stream.schema).parquet(output))
+    reader = spark.read.schema(stream.schema)
+    return StreamJob(spark, writer, output, lambda: reader.parquet(output))
 
 
 def has_reached(table: VersionedTable, progress: dict) -> bool:
@@ -82,16 +87,8 @@ def has_reached(table: VersionedTable, progress: dict) -> bool:
     return table.progress().get("batch", -1) >= progress["batch"]
 
 
-def stream_table(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, each file once."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
-
-
 def replay(define: Callable[..., StreamJob], *tables: DataFrame, loads: int = 2) -> DataFrame:
-    """Land the tables' deliveries load by load, restarting ``define(*streams, output)`` for each."""
+    """Land the tables' deliveries in loads, restarting ``define(*streams, output)`` for each."""
     spark = tables[0].sparkSession
     folders = [scratch_folder(spark, "landing") for _ in tables]
     streams = [stream_table(spark, folder, table.schema) for folder, table in zip(folders, tables)]

@@ -19,7 +19,7 @@ from tillroll.streaming.runner import StreamJob, replay, updating
 
 
 def peak_hours(transaction_lines: DataFrame, output: str) -> StreamJob:
-    """Keep hourly purchases and each category's peak hour current from raw lines, skipping bad ones.
+    """Keep hourly purchases and each category's peak hour current, skipping bad lines.
 
     The state is 24 counts per category, so each batch stores the whole result anew.
     """
@@ -49,12 +49,11 @@ def category_conversion(
     )
 
     def combine(rows: DataFrame) -> DataFrame:
+        keys = "event_date", "category"
         return (
-            rows.groupBy("event_date", "category")
+            rows.groupBy(*keys)
             .agg(*summed_totals())
-            .select(
-                "event_date", "category", "interactions", "sales", conversion_rate(), "total_revenue"
-            )
+            .select(*keys, "interactions", "sales", conversion_rate(), "total_revenue")
         )
 
     def update(batch: DataFrame, progress: dict) -> None:
