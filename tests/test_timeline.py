@@ -73,7 +73,7 @@ def test_nearby_events_count_up_to_both_ends(spark, before, either_size):
 
     probes, events = table(spark, SCHEMA, PROBES), table(spark, SCHEMA, EVENTS)
     found = with_nearby_flag(probes, events, ["key"], "time", before, LIMIT)
-    assert_same_rows(found, [(*probe, matched(*probe)) for probe in PROBES])
+    assert_same_rows(found, [(*probe, matched(*probe)) for probe in set(PROBES)])
 
 
 @pytest.mark.parametrize("inclusive", [True, False])

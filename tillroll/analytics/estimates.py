@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.catalog import with_catalog_category
@@ -17,9 +17,16 @@ from tillroll.storage.scratch import materialize
 # Sketch sizes as powers of two. Each gives a standard error of about 1%.
 _HLL_BITS = 13
 _THETA_BITS = 13
+# A quantile sketch of this size is off by under 0.04% in rank 99 times in 100.
+_KLL_SIZE = 8192
 _MERGE_GROUPS = 256
 
 
+def _in_merge_groups(rows: DataFrame, key: str) -> GroupedData:
+    """The first of two stages, so that no task has to merge a key's sketch from every split."""
+    return rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(key, "group")
+
+
 def approx_product_reach(activity: DataFrame, transactions: DataFrame) -> DataFrame:
     """Estimated distinct ``visitors`` and ``buyers`` of each product, and the ratio of the two."""
 
@@ -69,36 +76,41 @@ def approx_active_users(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_revenue_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Each category's median, 90th and 99th percentile sale, within ``1 / accuracy`` in rank."""
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    found = F.percentile_approx(F.col("revenue").cast("double"), list(shares.values()), accuracy)
+def approx_revenue_quantiles(transactions: DataFrame) -> DataFrame:
+    """Each category's median, 90th and 99th percentile sale, within a thousandth in rank."""
+    merged = F.kll_merge_agg_double("sketch", _KLL_SIZE)
+    quantiles = (
+        F.kll_sketch_get_quantile_double(merged, F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    )
     return (
-        transactions.where(present("revenue"))
+        _in_merge_groups(transactions.where(present("revenue")), "category")
+        .agg(
+            F.count("*").alias("sales"),
+            F.kll_sketch_agg_double(F.col("revenue").cast("double"), _KLL_SIZE).alias("sketch"),
+        )
         .groupBy("category")
-        .agg(F.count("*").alias("sales"), *(found[n].alias(name) for n, name in enumerate(shares)))
+        .agg(F.sum("sales").alias("sales"), *quantiles)
     )
 
 
 def approx_heavy_hitters(activity: DataFrame, share: float = 0.002) -> DataFrame:
     """The users and products that hold ``share`` of the rows or more, with estimated counts.
 
-    None under half that share appears. A frequent-items sketch is off by at most a sixteenth of the
-    share, and the cut is made at three quarters of it. Sketches are merged in two stages, so no
-    task has to take one from every split of the input.
+    None under half that share appears: a frequent-items sketch is off by at most a sixteenth of the
+    share, and the cut is made at three quarters of it.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(32 / share)
     ids = (
         activity.select(F.col("user_id").alias("user"), F.col("product_id").alias("product"))
         .unpivot([], ["user", "product"], "kind", "id")
         .where(present("id"))
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
     )
     sketch = F.call_function("approx_top_k_accumulate", F.col("id"), F.lit(tracked))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
     return (
-        ids.groupBy("kind", "merge_group")
+        _in_merge_groups(ids, "kind")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("kind")
         .agg(merged.alias("sketch"), F.sum("rows").alias("rows"))
@@ -115,9 +127,10 @@ def approx_audience_overlap(transactions: DataFrame) -> DataFrame:
     the rows of the result.
     """
     sketches = materialize(
-        transactions.where(present("user_id", "category"))
-        .groupBy("category")
+        _in_merge_groups(transactions.where(present("user_id", "category")), "category")
         .agg(F.theta_sketch_agg("user_id", _THETA_BITS).alias("buyers"))
+        .groupBy("category")
+        .agg(F.theta_union_agg("buyers", _THETA_BITS).alias("buyers"))
     )
     audiences, last = running_totals(sketches, ["category"], {"place": F.lit(1)})
     later_places = F.sequence(F.col("place") + 1, F.lit(last["place"]))

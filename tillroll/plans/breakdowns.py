@@ -13,7 +13,7 @@ from tillroll.functions.measures import money_as_double
 from tillroll.plans.reports import Report, convert_files, restore_fact_files, sum_revenue
 from tillroll.sinks.quarantine import set_aside
 from tillroll.sinks.reports import write_columns
-from tillroll.sources.archive import restore_files
+from tillroll.sources.archive import restore_lines
 from tillroll.sources.records import read_timed_purchases
 from tillroll.sources.tables import Shop
 from tillroll.storage.files import new_output
@@ -63,11 +63,11 @@ def category_conversion_job_query(spark: SparkSession, data_dir: str) -> DataFra
 
 def hourly_purchases_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's purchases by hour in the archived transaction files."""
-    transactions = restore_files(Shop(spark, data_dir).transaction_lines)
+    transactions = restore_lines(Shop(spark, data_dir).transaction_lines)
     return run_hourly_purchases(spark, transactions, scratch_output(spark)).rows
 
 
 def product_revenue_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's total and average revenue in the archived transaction files."""
-    transactions = restore_files(Shop(spark, data_dir).transaction_lines)
+    transactions = restore_lines(Shop(spark, data_dir).transaction_lines)
     return money_as_double(run_product_revenue(spark, transactions, scratch_output(spark)).rows)

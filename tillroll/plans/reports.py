@@ -21,7 +21,7 @@ from tillroll.sinks import reports
 from tillroll.sinks.export import export_csv
 from tillroll.sinks.quarantine import fail_on_any, set_aside
 from tillroll.sources import records
-from tillroll.sources.archive import restore_files, restore_ordered_files
+from tillroll.sources.archive import restore_files, restore_lines, restore_ordered_files
 from tillroll.sources.lines import read_lines, read_ordered_lines
 from tillroll.sources.records import BAD_PRICE, BAD_REVENUE, SHORT_LINE
 from tillroll.sources.results import read_report
@@ -160,14 +160,14 @@ def restore_fact_files(shop: Shop) -> list[str]:
     """The folders of a shop's archived activity and transaction files, restored as text."""
     return side_by_side(
         shop.spark,
-        lambda: restore_files(shop.activity_lines),
+        lambda: restore_lines(shop.activity_lines),
         lambda: restore_files(shop.transaction_lines),
     )
 
 
 def engaged_users_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engagement report of the archived activity files."""
-    activity = restore_files(Shop(spark, data_dir).activity_lines)
+    activity = restore_lines(Shop(spark, data_dir).activity_lines)
     return run_engaged_users(spark, activity, scratch_output(spark)).rows
 
 
@@ -180,7 +180,7 @@ def product_conversion_job_query(spark: SparkSession, data_dir: str) -> DataFram
 
 def peak_hour_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak-hour report of the archived transaction files."""
-    transactions = restore_files(Shop(spark, data_dir).transaction_lines)
+    transactions = restore_lines(Shop(spark, data_dir).transaction_lines)
     return run_peak_hours(spark, transactions, scratch_output(spark)).rows
 
 
@@ -189,7 +189,7 @@ def top_products_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     inputs = side_by_side(
         spark,
-        lambda: restore_files(shop.transaction_lines),
+        lambda: restore_lines(shop.transaction_lines),
         lambda: restore_ordered_files(shop.product_lines),
     )
     report = run_top_products(spark, *inputs, scratch_output(spark), strict=False)

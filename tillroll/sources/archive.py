@@ -12,8 +12,15 @@ from tillroll.storage.scratch import scratch_folder
 _PIECE_BITS = 20
 
 
+def restore_lines(archive: DataFrame) -> str:
+    """Write archived lines to a new scratch folder, for jobs that ignore order and file names."""
+    folder = scratch_folder(archive.sparkSession, "files")
+    archive.select("line").write.mode("append").text(folder)
+    return folder
+
+
 def restore_files(archive: DataFrame) -> str:
-    """Write archived lines back to text files in scratch space, in any order, with no shuffle."""
+    """Like `restore_lines`, keeping each line's file name. Nothing is shuffled."""
     folder = scratch_folder(archive.sparkSession, "files")
     archive.select("file_name", "line").write.mode("append").partitionBy("file_name").text(folder)
     return folder

@@ -2,23 +2,26 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.session import session_settings
+from tillroll.session import session_settings, side_by_side
 from tillroll.sources.arrivals import stream_table
 from tillroll.sources.deliveries import in_loads
 from tillroll.storage.scratch import scratch_folder, scratch_output
 from tillroll.storage.versioned import VersionedTable
 
-# State that grows with the data belongs on disk, with only its changes uploaded per batch.
-_STATE_ON_DISK = {
+_STREAM_SETTINGS = {
+    # State that grows with the data belongs on disk, with only its changes uploaded per batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A task can then write loaded and quarantined rows at once, without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
 
@@ -38,7 +41,7 @@ class StreamJob:
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else only until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer.trigger(**trigger)
-        with session_settings(self.spark, _STATE_ON_DISK):
+        with session_settings(self.spark, _STREAM_SETTINGS):
             return writer.start(checkpointLocation=f"{self.output}/_checkpoint")
 
     def catch_up(self) -> DataFrame:
@@ -94,7 +97,7 @@ def replay(define: Callable[..., StreamJob], *tables: DataFrame, loads: int = 2)
     streams = [stream_table(spark, folder, table.schema) for folder, table in zip(folders, tables)]
     job = define(*streams, scratch_output(spark))
     for load in in_loads(*tables, loads=loads):
-        for folder, rows in zip(folders, load):
-            rows.write.mode("append").parquet(folder)
+        writers = (rows.write.mode("append").parquet for rows in load)
+        side_by_side(spark, *map(partial, writers, folders))
         job.start().awaitTermination()
     return job.result()
