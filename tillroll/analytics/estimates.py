@@ -44,10 +44,7 @@ def approx_product_reach(activity: DataFrame, transactions: DataFrame) -> DataFr
 
 
 def daily_user_summaries(activity: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per day and catalog category, the exact interactions and a sketch of the users, 4 KB at most.
-
-    Summaries of further deliveries can simply be appended, even for days that already have one.
-    """
+    """Per day and catalog category, the exact interactions and a sketch of the users of 8 KB."""
     known = activity.where(present("user_id", "activity_ts"))
     return (
         with_catalog_category(known, catalog)
@@ -59,6 +56,13 @@ def daily_user_summaries(activity: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def merge_user_summaries(summaries: DataFrame, *period: str) -> DataFrame:
+    """One summary per period and category, in which a user of several summaries counts once."""
+    return summaries.groupBy(*period, "category").agg(
+        F.sum("interactions").alias("interactions"), F.hll_union_agg("users").alias("users")
+    )
+
+
 def approx_active_users(summaries: DataFrame) -> DataFrame:
     """Estimated distinct users per category and day, week and month, from the summaries alone."""
     starts = {"day": F.col("day"), "week": week_start("day"), "month": month_start("day")}
@@ -66,14 +70,9 @@ def approx_active_users(summaries: DataFrame) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
         for grain, start in starts.items()
     ]
-    return (
-        summaries.select("*", F.inline(F.array(*periods)))
-        .groupBy("grain", "period_start", "category")
-        .agg(
-            F.sum("interactions").alias("interactions"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("active_users"),
-        )
-    )
+    in_periods = summaries.select("*", F.inline(F.array(*periods)))
+    merged = merge_user_summaries(in_periods, "grain", "period_start")
+    return merged.withColumn("active_users", F.hll_sketch_estimate("users")).drop("users")
 
 
 def approx_revenue_quantiles(transactions: DataFrame) -> DataFrame:
@@ -157,12 +156,6 @@ def approx_product_reach_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_product_reach(shop.activity, shop.transactions)
 
 
-def approx_active_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated active users per category and period, by way of stored daily summaries."""
-    shop = Shop(spark, data_dir)
-    return approx_active_users(materialize(daily_user_summaries(shop.activity, shop.catalog)))
-
-
 def approx_revenue_quantiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and upper quantiles of the revenue of a sale, per category."""
     return approx_revenue_quantiles(Shop(spark, data_dir).transactions)

@@ -37,6 +37,7 @@ _JOBS = {
     "upsert-catalog": incremental.upsert_catalog,
     "upsert-transactions": incremental.upsert_transactions,
     "add-conversion-totals": incremental.add_to_conversion_totals,
+    "add-user-summaries": incremental.add_to_user_summaries,
     "backfill-daily-sales": incremental.backfill_daily_sales,
     "catalog-history": incremental.write_catalog_history,
     "stream-peak-hours": sales.peak_hours,

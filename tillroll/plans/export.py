@@ -20,15 +20,12 @@ log = logging.getLogger(__name__)
 DAMAGED_LINE = "damaged_line"
 
 
-def _result_order() -> list:
-    return ["category", F.desc("total_revenue"), "product_name", "price"]
-
-
 def save_results(results: DataFrame, output: str) -> None:
     """Write rows of category, name, revenue and price as JSON part files in a new folder."""
+    order = ["category", F.desc("total_revenue"), "product_name", "price"]
     with new_output(results.sparkSession, output) as draft:
         named = results.fillna("", ["category", "product_name"])
-        write_report(named, draft, result_line(), _result_order())
+        write_report(named, draft, result_line(), order)
 
 
 def merge_result_files(
@@ -36,17 +33,18 @@ def merge_result_files(
 ) -> Report:
     """Merge a folder's ``part-*`` files into a CSV, by category and then highest revenue.
 
-    Damaged lines are counted and quarantined. Lines are only ever decoded as JSON.
+    Equal revenues keep their saved order. Lines are only ever decoded as JSON, and damaged ones are
+    counted and quarantined.
     """
     with new_output(spark, output) as draft:
         lines = materialize(read_results(spark, results))
-        intact = lines.where(~F.col("damaged")).select(*RESULT_COLUMNS)
+        intact = lines.where(~F.col("damaged"))
         rejects = lines.where("damaged").withColumn("reason", F.lit(DAMAGED_LINE))
         _, damaged = side_by_side(
             spark,
-            lambda: export_csv(intact, draft, _result_order(), single_file),
+            lambda: export_csv(intact, draft, single_file),
             lambda: set_aside(rejects, draft),
         )
     if damaged:
         log.warning("skipped %d damaged lines in %s", damaged, results)
-    return Report(intact, {"damaged_lines": damaged})
+    return Report(intact.select(*RESULT_COLUMNS), {"damaged_lines": damaged})

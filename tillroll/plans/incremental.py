@@ -16,6 +16,11 @@ from tillroll.analytics.conversion import (
     conversion_of,
     partial_product_totals,
 )
+from tillroll.analytics.estimates import (
+    approx_active_users,
+    daily_user_summaries,
+    merge_user_summaries,
+)
 from tillroll.functions.keys import id_bucket, present
 from tillroll.functions.measures import money_as_double, total
 from tillroll.schemas import MONEY_TOTAL, TRANSACTIONS
@@ -97,6 +102,18 @@ def add_to_conversion_totals(activity: DataFrame, transactions: DataFrame, table
     return conversion_of(totals.read())
 
 
+def add_to_user_summaries(activity: DataFrame, catalog: DataFrame, table: str) -> DataFrame:
+    """Add new deliveries to stored daily sketches of users, and return the active users."""
+    summaries = VersionedTable(activity.sparkSession, table)
+
+    def add(progress: dict, new: DataFrame) -> None:
+        changes = daily_user_summaries(new, catalog)
+        summaries.merge(changes, lambda rows: merge_user_summaries(rows, "day"), progress)
+
+    _apply_once(summaries, add, activity)
+    return approx_active_users(summaries.read())
+
+
 def backfill_daily_sales(transactions: DataFrame, table: str) -> DataFrame:
     """Add new deliveries to a table of sales per day and category, and return it.
 
@@ -189,6 +206,12 @@ def incremental_product_conversion_query(spark: SparkSession, data_dir: str) ->
     return _replayed(add_to_conversion_totals, shop.activity, shop.transactions)
 
 
+def approx_active_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated active users per category and period, by way of stored daily summaries."""
+    shop = Shop(spark, data_dir)
+    return add_to_user_summaries(shop.activity, shop.catalog, scratch_output(spark))
+
+
 def daily_sales_backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily category sales after all deliveries, late rows included."""
     return _replayed(backfill_daily_sales, Shop(spark, data_dir).transactions)

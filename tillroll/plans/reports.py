@@ -24,7 +24,7 @@ from tillroll.sources import records
 from tillroll.sources.archive import restore_files, restore_lines, restore_ordered_files
 from tillroll.sources.lines import read_lines, read_ordered_lines
 from tillroll.sources.records import BAD_PRICE, BAD_REVENUE, SHORT_LINE
-from tillroll.sources.results import read_report
+from tillroll.sources.results import read_report, read_results
 from tillroll.sources.tables import Shop
 from tillroll.storage.files import new_output
 from tillroll.storage.scratch import materialize, materialize_measured, scratch_output
@@ -126,11 +126,8 @@ def run_top_products(
         ranked = best_sellers(sold.join(products, "product_id"), k)
         details = "product_id", "product_name", "total_revenue", "price"
         best = materialize(ranked.select(*order, *details))
-        side_by_side(
-            spark,
-            lambda: reports.write_report(best, f"{draft}/parts", reports.result_line(), order),
-            lambda: export_csv(best, f"{draft}/export", order),
-        )
+        reports.write_report(best, f"{draft}/parts", reports.result_line(), order)
+        export_csv(read_results(spark, f"{draft}/parts"), f"{draft}/export")
     return Report(best, {"parse_errors": parse_errors, "quarantined_entries": quarantined})
 
 

@@ -1,8 +1,7 @@
 """Product results as CSV for spreadsheets: a header, CRLF line ends and standard quoting."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.functions.formatting import csv_record
 from tillroll.schemas import RESULT_COLUMNS
@@ -15,10 +14,8 @@ LINE_END = "\r\n"
 EXPORT_FILE = "results.csv"
 
 
-def export_csv(
-    results: DataFrame, folder: str, order_by: Sequence[Column | str], single_file: bool = True
-) -> None:
-    """Write results in order to `EXPORT_FILE` in a folder.
+def export_csv(results: DataFrame, folder: str, single_file: bool = True) -> None:
+    """Write saved results to `EXPORT_FILE` in a folder: by category, revenue and ``line_id``.
 
     All tasks share the sorting, encoding and writing, and their finished pieces are then joined.
     ``single_file=False`` makes it a folder of those pieces, which in name order are the same bytes.
@@ -26,6 +23,6 @@ def export_csv(
     spark = results.sparkSession
     output = files.joined_output if single_file else files.new_output
     with output(spark, f"{folder}/{EXPORT_FILE}") as pieces:
-        records = results.orderBy(*order_by).select(csv_record(*RESULT_COLUMNS))
-        records.write.text(pieces, lineSep=LINE_END)
+        in_order = results.orderBy("category", F.desc("total_revenue"), "line_id")
+        in_order.select(csv_record(*RESULT_COLUMNS)).write.text(pieces, lineSep=LINE_END)
         files.create_text(spark, f"{pieces}/header.txt", EXPORT_HEADER + LINE_END)

@@ -12,35 +12,34 @@ from tillroll.sources.arrivals import arriving_files
 from tillroll.storage.scratch import materialize
 
 
-def _file_name(text: DataFrame) -> Column:
+def _name_and_line(text: DataFrame) -> list[Column]:
     name = "file_name" if "file_name" in text.columns else "_metadata.file_path"
-    return F.col(name).cast("string").alias("file_name")
+    return [F.col(name).cast("string").alias("file_name"), F.col("value").alias("line")]
+
+
+def place_in_files() -> Column:
+    """A ``line_id`` for the rows of a text scan, which orders by path and then within the file."""
+    position = F.monotonically_increasing_id().alias("position")
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", position).alias("line_id")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file, folder or glob, blank lines included."""
     text = spark.read.text(path)
-    return text.select(_file_name(text), F.col("value").alias("line"))
+    return text.select(*_name_and_line(text))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the files that land in a folder, each file once."""
     text = arriving_files(spark, files_per_batch).text(folder)
-    return text.select(_file_name(text), F.col("value").alias("line"))
+    return text.select(*_name_and_line(text))
 
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_lines`, with a ``line_id`` that orders by path and then by place in the file.
+    """Like `read_lines`, with each line's `place_in_files`.
 
     The ids are stored, because a second scan may split the files differently and so number the
     lines differently.
     """
     text = spark.read.text(path)
-    line_id = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
-    )
-    return materialize(
-        text.select(line_id.alias("line_id"), _file_name(text), F.col("value").alias("line"))
-    )
+    return materialize(text.select(place_in_files(), *_name_and_line(text)))

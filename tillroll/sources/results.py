@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import MONEY_TOTAL, RESULT_COLUMNS
+from tillroll.sources.lines import place_in_files
 
 
 def read_report(
@@ -45,6 +46,7 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
         F.try_parse_json(F.get(halves, 1)).try_cast("array<variant>").alias("items"),
     )
     lines = spark.read.text(folder, pathGlobFilter="part-*").select(
+        place_in_files(),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
         F.inline(F.array(decoded)),
@@ -64,6 +66,7 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
         revenue.try_cast(MONEY_TOTAL).alias("total_revenue"),
         price.try_cast(MONEY_TOTAL).alias("price"),
         (~F.coalesce(intact, F.lit(False))).alias("damaged"),
+        "line_id",
         "file_name",
         "line",
     )

@@ -97,7 +97,7 @@ class VersionedTable:
         touched = None
         if self.exists():
             touched = self.partitions_of(changes) if self.partition_by else None
-            changes = changes.unionByName(self.read(touched))
+            changes = changes.union(self.read(touched).select(*changes.columns))
         self.replace(combine(changes), touched, progress)
 
     def unused_loads(self) -> list[str]:

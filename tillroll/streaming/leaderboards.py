@@ -70,7 +70,7 @@ def _leaderboard(counts: DataFrame, period: str, subject: str, k: int, output: s
     def update(changed: DataFrame, progress: dict) -> None:
         board.merge(leaders(changed), rerank, progress)
 
-    return updating(counts, board, update, mode="update")
+    return updating(counts, board, update, is_aggregate=True)
 
 
 def top_products(transactions: DataFrame, entries: DataFrame, output: str, k: int = 3) -> StreamJob:

@@ -1,28 +1,28 @@
 """Starting streams whose every batch takes effect exactly once, and replaying tables into them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.session import session_settings, side_by_side
+from tillroll.session import session_settings, shuffle_partitions, side_by_side
 from tillroll.sources.arrivals import stream_table
 from tillroll.sources.deliveries import in_loads
 from tillroll.storage.scratch import scratch_folder, scratch_output
 from tillroll.storage.versioned import VersionedTable
 
-_STREAM_SETTINGS = {
-    # State that grows with the data belongs on disk, with only its changes uploaded per batch.
+# State that grows with the data belongs on disk, with only its changes uploaded per batch.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A task can then write loaded and quarantined rows at once, without sorting them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
+# A task that may keep a file open for each partition need not sort its rows first.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 @dataclass(frozen=True)
@@ -30,18 +30,20 @@ class StreamJob:
     """A stream that is ready to start, and the way to read its stored ``result``.
 
     The checkpoint lies inside the output folder, so that the two are kept or moved together.
+    ``settings`` hold for this stream alone.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     output: str
     result: Callable[[], DataFrame]
+    settings: Mapping[str, str]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else only until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer.trigger(**trigger)
-        with session_settings(self.spark, _STREAM_SETTINGS):
+        with session_settings(self.spark, self.settings):
             return writer.start(checkpointLocation=f"{self.output}/_checkpoint")
 
     def catch_up(self) -> DataFrame:
@@ -54,35 +56,45 @@ def updating(
     stream: DataFrame,
     table: VersionedTable,
     update: Callable[[DataFrame, dict], None],
-    mode: str = "append",
+    is_aggregate: bool = False,
 ) -> StreamJob:
     """A job that calls ``update(batch, progress)``, which must commit ``progress`` to ``table``.
 
     After a stop Spark runs the last batch again, and the table's progress shows whether to skip it.
-    The job's result is the table without its partition column.
+    The batch of an aggregate is its changed rows. The result leaves out the partition column.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         progress = {"batch": batch_id}
-        if has_reached(table, progress):
-            # The batch must still be computed, or the stream's own state would miss it.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not has_reached(table, progress):
             update(batch, progress)
+        elif is_aggregate:
+            # The batch must still be computed, or the aggregate's own state would miss it.
+            batch.write.format("noop").mode("append").save()
 
     def result() -> DataFrame:
         return table.read().drop(table.partition_by) if table.partition_by else table.read()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
-    return StreamJob(table.spark, writer, table.path, result)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    settings = _state_settings(table.spark) if is_aggregate else {}
+    return StreamJob(table.spark, writer, table.path, result, settings)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State on disk, in at most one store per core, since every store commits in every batch."""
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    stores = shuffle_partitions(spark)
+    if not may_grow:
+        stores = min(stores, spark.sparkContext.defaultParallelism)
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(stores)}
 
 
-def appending(stream: DataFrame, output: str, *partition_by: str) -> StreamJob:
-    """A job that appends the stream's rows to a Parquet table, through Spark's file sink."""
+def appending(stream: DataFrame, output: str, partition_by: str) -> StreamJob:
+    """A job that appends to a Parquet table of a few partitions, through Spark's file sink."""
     spark = stream.sparkSession
-    writer = stream.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
+    writer = stream.writeStream.format("parquet").option("path", output).partitionBy(partition_by)
     reader = spark.read.schema(stream.schema)
-    return StreamJob(spark, writer, output, lambda: reader.parquet(output))
+    return StreamJob(spark, writer, output, lambda: reader.parquet(output), _WRITE_UNSORTED)
 
 
 def has_reached(table: VersionedTable, progress: dict) -> bool:

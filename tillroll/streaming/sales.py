@@ -10,10 +10,11 @@ from tillroll.analytics.facts import fact_totals, summed_totals, tagged_facts
 from tillroll.analytics.timing import hourly_purchases, mark_peak_hours
 from tillroll.functions.keys import present
 from tillroll.functions.measures import conversion_rate, money_as_double
+from tillroll.operators.skew import join_lookup, materialize_sized
 from tillroll.sources.lines import stream_lines
 from tillroll.sources.records import is_timed_purchase, parse_transactions
 from tillroll.sources.tables import Shop
-from tillroll.storage.scratch import materialize, scratch_folder, scratch_output
+from tillroll.storage.scratch import scratch_folder, scratch_output
 from tillroll.storage.versioned import VersionedTable
 from tillroll.streaming.runner import StreamJob, replay, updating
 
@@ -21,15 +22,18 @@ from tillroll.streaming.runner import StreamJob, replay, updating
 def peak_hours(transaction_lines: DataFrame, output: str) -> StreamJob:
     """Keep hourly purchases and each category's peak hour current, skipping bad lines.
 
-    The state is 24 counts per category, so each batch stores the whole result anew.
+    The result is 24 counts per category, so each batch adds its own and stores it anew.
     """
     table = VersionedTable(transaction_lines.sparkSession, output)
-    counts = hourly_purchases(parse_transactions(transaction_lines).where(is_timed_purchase()))
 
-    def update(hourly: DataFrame, progress: dict) -> None:
-        table.replace(mark_peak_hours(hourly), progress=progress)
+    def combine(counts: DataFrame) -> DataFrame:
+        hourly = counts.groupBy("category", "hour").agg(F.sum("purchases").alias("purchases"))
+        return mark_peak_hours(hourly)
 
-    return updating(counts, table, update, mode="complete")
+    def update(purchases: DataFrame, progress: dict) -> None:
+        table.merge(hourly_purchases(purchases), combine, progress)
+
+    return updating(parse_transactions(transaction_lines).where(is_timed_purchase()), table, update)
 
 
 def category_conversion(
@@ -37,29 +41,26 @@ def category_conversion(
 ) -> StreamJob:
     """Keep daily conversion per category current; ``catalog`` is a static table.
 
-    A batch is summed per product and day before it meets the catalog. A join inside the stream
-    would send all rows of a best seller to one task.
+    A batch meets the catalog through `join_lookup`. A join inside the stream would send all rows of
+    a best seller to one task once the catalog is too large to broadcast.
     """
     table = VersionedTable(activity.sparkSession, output)
-    categories = materialize(current_categories(catalog))
+    categories, size = materialize_sized(current_categories(catalog))
+    keys = "event_date", "category"
     facts = (
         tagged_facts(activity, transactions)
         .where(present("event_ts"))
         .select(F.to_date("event_ts").alias("event_date"), "product_id", "source", "revenue")
     )
 
-    def combine(rows: DataFrame) -> DataFrame:
-        keys = "event_date", "category"
-        return (
-            rows.groupBy(*keys)
-            .agg(*summed_totals())
-            .select(*keys, "interactions", "sales", conversion_rate(), "total_revenue")
-        )
+    def combine(totals: DataFrame) -> DataFrame:
+        summed = totals.groupBy(*keys).agg(*summed_totals())
+        return summed.select(*keys, "interactions", "sales", conversion_rate(), "total_revenue")
 
     def update(batch: DataFrame, progress: dict) -> None:
-        per_product = batch.groupBy("event_date", "product_id").agg(*fact_totals())
-        placed = per_product.join(categories, "product_id", "left").fillna({"category": ""})
-        table.merge(combine(placed), combine, progress)
+        placed = join_lookup(batch, categories, ["product_id"], "left", size)
+        totals = placed.fillna({"category": ""}).groupBy(*keys).agg(*fact_totals())
+        table.merge(totals, combine, progress)
 
     return updating(facts, table, update)
 
