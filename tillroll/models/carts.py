@@ -2,20 +2,30 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.facts import SALE, tagged_facts
-from tillroll.analytics.journeys import CART_LIFETIME, actions, cart_outcomes, payments
+from tillroll.analytics.journeys import (
+    CART_LIFETIME,
+    USER_AND_PRODUCT,
+    actions,
+    cart_outcomes,
+    payments,
+)
 from tillroll.analytics.pricing import with_list_price
 from tillroll.functions.clock import wall_clock
 from tillroll.models.logistic import fit_probability
-from tillroll.operators.skew import join_lookup
+from tillroll.operators.skew import find_hot_keys, salted_join
 from tillroll.operators.timeline import with_history
 from tillroll.schemas import ADD_TO_CART
 from tillroll.sources.tables import Shop
 from tillroll.storage.scratch import materialize
 
+# Imagined earlier carts, half of them paid for, which keep a short history from looking extreme.
+_USER_PRIOR_CARTS = 4
+_PRODUCT_PRIOR_CARTS = 20
+
 
 def cart_conversion(
     activity: DataFrame, transactions: DataFrame, catalog: DataFrame, cutoff: date
@@ -26,46 +36,59 @@ def cart_conversion(
     carts compare with their sales, and the list price. Training carts are those whose whole day had
     passed by the cutoff. ``converted`` is what really happened, for judging the model.
     """
-    carts = materialize(cart_outcomes(activity, transactions))
-    steps = tagged_facts(actions(activity, ADD_TO_CART), payments(transactions)).withColumn(
-        "is_sale", (F.col("source") == SALE).cast("int")
-    )
-    amounts = {"user_carts": 1 - F.col("is_sale"), "user_sales": F.col("is_sale")}
-    with_user = with_history(
-        carts, steps, ["user_id"], "event_ts", amounts, last_seen="last_step_ts", inclusive=False
-    )
-    examples = materialize(
-        join_lookup(
-            with_user.withColumn("day", F.date_sub(F.to_date("event_ts"), 1)),
-            _product_state(steps, catalog),
-            ["product_id", "day"],
-        )
-    )
+    examples = materialize(_examples(activity, transactions, catalog))
+    user_rate = _sales_per_cart("user", _USER_PRIOR_CARTS)
     has_price = F.coalesce(F.col("price") > 0, F.lit(False))
     features = [
-        F.log((F.col("user_sales") + 2) / (F.col("user_carts") + 4)),
-        F.least((F.col("user_sales") + 2) / (F.col("user_carts") + 4), F.lit(1.0)),
-        F.log((F.col("product_sales") + 10) / (F.col("product_carts") + 20)),
+        F.log(user_rate),
+        F.least(user_rate, F.lit(1.0)),
+        F.log(_sales_per_cart("product", _PRODUCT_PRIOR_CARTS)),
         1 / (1 + F.col("user_carts")),
         F.when(has_price, F.log("price")).otherwise(0.0),
         has_price.cast("double"),
     ]
     decided = examples.where(F.col("event_ts") + CART_LIFETIME < wall_clock(cutoff))
     return examples.where(F.col("event_ts") >= wall_clock(cutoff)).select(
-        "user_id",
-        "product_id",
+        *USER_AND_PRODUCT,
         F.col("event_ts").alias("cart_ts"),
         "converted",
         fit_probability(decided, features, "converted").alias("probability"),
     )
 
 
+def _sales_per_cart(subject: str, prior_carts: int) -> Column:
+    return (F.col(f"{subject}_sales") + prior_carts / 2) / (F.col(f"{subject}_carts") + prior_carts)
+
+
+def _step_counts(subject: str) -> dict[str, Column]:
+    is_sale = F.col("is_sale").cast("int")
+    return {f"{subject}_carts": 1 - is_sale, f"{subject}_sales": is_sale}
+
+
+def _examples(activity: DataFrame, transactions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every cart with its outcome, its user's history and its product's state that morning."""
+    facts = tagged_facts(actions(activity, ADD_TO_CART), payments(transactions))
+    is_sale = (F.col("source") == SALE).alias("is_sale")
+    steps = materialize(facts.select(*USER_AND_PRODUCT, "event_ts", is_sale))
+    carts = materialize(cart_outcomes(steps.where(~F.col("is_sale")), steps.where("is_sale")))
+    with_user = with_history(
+        carts, steps, ["user_id"], "event_ts", _step_counts("user"), "last_step", inclusive=False
+    )
+    # The stored carts have the same product days as these rows, and are cheaper to sample.
+    hot = find_hot_keys(carts.withColumn("day", _eve()), ["product_id", "day"])
+    return salted_join(with_user.withColumn("day", _eve()), _product_state(steps, catalog), hot)
+
+
+def _eve() -> Column:
+    return F.date_sub(F.to_date("event_ts"), 1)
+
+
 def _product_state(steps: DataFrame, catalog: DataFrame) -> DataFrame:
     """A product's carts, sales and price at the end of each ``day`` before one with a step."""
     so_far = Window.partitionBy("product_id").orderBy("day")
-    counts = {"product_carts": 1 - F.col("is_sale"), "product_sales": F.col("is_sale")}
+    counts = _step_counts("product")
     eves = (
-        steps.groupBy("product_id", F.date_sub(F.to_date("event_ts"), 1).alias("day"))
+        steps.groupBy("product_id", _eve().alias("day"))
         .agg(*(F.sum(count).alias(name) for name, count in counts.items()))
         .withColumns({name: F.sum(name).over(so_far) - F.col(name) for name in counts})
     )

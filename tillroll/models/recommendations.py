@@ -82,7 +82,8 @@ def _popularity(touched: DataFrame) -> DataFrame:
 
 
 def _affinities(activity: DataFrame) -> DataFrame:
-    affinity = F.col("weight") / (F.col("out_weight") + _DOUBT)
+    """The share of a product's co-views that another has, where the first may be chance."""
+    affinity = (F.col("weight") - 1) / (F.col("out_weight") + _DOUBT)
     return (
         transition_shares(materialize(co_views(activity)))
         .select("source", F.col("target").alias("product_id"), affinity.alias("affinity"))

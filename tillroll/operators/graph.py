@@ -17,6 +17,14 @@ def transition_shares(edges: DataFrame) -> DataFrame:
     return join_lookup(edges, totals, ["source"]).withColumn("share", share)
 
 
+def _stored_by(edges: DataFrame, end: str) -> DataFrame:
+    """Store edges with a node's together, so that every step's sums are done before its shuffle.
+
+    Rebalancing splits the edges of a hub over several tasks.
+    """
+    return materialize(edges.hint("rebalance", end).sortWithinPartitions(end))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """The weighted PageRank ``score`` of every ``node`` of ``source, target, weight``.
 
@@ -37,7 +45,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
         .agg(F.sum("weight").alias("weight")),
         nodes=F.count_if(is_loop),
     )
-    moves = materialize(transition_shares(looped).select("source", "target", "share"))
+    moves = _stored_by(transition_shares(looped).select("source", "target", "share"), "target")
     join_scores = lookup_joiner(moves, ["source"], size["nodes"] * _BYTES_PER_NODE)
     scores = moves.where(is_loop).select("source", F.lit(1.0).alias("score"))
     jump, mass, settled = 1 - damping, 1.0, size["nodes"] == 0
@@ -66,7 +74,7 @@ def reach_probability(edges: DataFrame, steps: int) -> DataFrame:
     ``edges`` has ``source, target, weight`` and a boolean ``wins``. A null target ends the walk,
     and a winning edge must have one. Each source's ``out_weight`` is returned too.
     """
-    moves = materialize(transition_shares(materialize(edges)))
+    moves = _stored_by(transition_shares(materialize(edges)), "source")
 
     def step(outcomes: DataFrame) -> DataFrame:
         value = F.coalesce("probability", F.col("wins").cast("double"))
