@@ -29,16 +29,16 @@ def test_loads_may_be_reversed_stopped_and_resubmitted(spark, awkward_shop, tmp_
     job, inputs = JOBS[name]
     everything = [getattr(Shop(spark, awkward_shop), table) for table in inputs]
     oldest, _, newest = in_loads(*everything, loads=3)
-    stored = VersionedTable(spark, str(tmp_path))
+    path = str(tmp_path)
 
-    job(*newest, stored.path)
-    before = rows_of(stored.read())
+    job(*newest, path)
+    before = rows_of(VersionedTable(spark, path).read())
     with stopped_before_commit(tmp_path):
-        job(*oldest, stored.path)
-    assert rows_of(stored.read()) == before
+        job(*oldest, path)
+    assert rows_of(VersionedTable(spark, path).read()) == before
 
-    job(*oldest, stored.path)
-    result = job(*everything, stored.path)
+    job(*oldest, path)
+    result = job(*everything, path)
     assert_matches_sql(money_as_double(result), crosscheck_sql(name), awkward_shop)
 
 

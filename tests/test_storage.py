@@ -69,12 +69,21 @@ def test_a_table_without_a_finished_load_cannot_be_read(spark, tmp_path):
         stored.read()
 
 
-def test_the_latest_of_many_loads_counts(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path))
-    for load in range(9):
-        stored.append(spark.range(load, load + 1, numPartitions=1), {"load": load})
-        assert stored.progress() == {"load": load}
-    assert rows_of(stored.read()) == list(zip(range(9)))
+def test_many_small_loads_are_gathered_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.storage.versioned._MOST_LOADS_PER_PARTITION", 3)
+    for load in range(5):
+        stored = VersionedTable(spark, str(tmp_path), "day")
+        stored.append(days(spark, ("2024-01-01", load)))
+    assert rows_of(stored.read().select("amount")) == list(zip(range(5)))
+    assert len(stored.read().inputFiles()) == 2
+
+
+def test_of_two_writers_the_second_fails_and_undoes_nothing(spark, tmp_path):
+    first, second = VersionedTable(spark, str(tmp_path)), VersionedTable(spark, str(tmp_path))
+    first.append(spark.range(1))
+    with pytest.raises(FileExistsError):
+        second.append(spark.range(5))
+    assert rows_of(VersionedTable(spark, str(tmp_path)).read()) == [(0,)]
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
@@ -95,6 +104,7 @@ def test_a_stopped_load_is_invisible_and_listed_as_unused(spark, tmp_path):
     stored.replace(days(spark, ("2024-01-01", 1)), progress={"load": 1})
     with stopped_before_commit(tmp_path):
         stored.replace(days(spark, ("2024-01-01", 2)), progress={"load": 2})
-    assert (rows_of(stored.read().select("amount")), stored.progress()) == ([(1,)], {"load": 1})
+    for view in (stored, VersionedTable(spark, str(tmp_path))):
+        assert (rows_of(view.read().select("amount")), view.progress()) == ([(1,)], {"load": 1})
     (unused,) = stored.unused_loads()
     assert rows_of(spark.read.parquet(unused).select("amount")) == [(2,)]

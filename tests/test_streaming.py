@@ -56,23 +56,25 @@ def test_rows_in_any_order_and_a_crash_change_nothing(spark, awkward_shop, tmp_p
         define = partial(define, catalog=shop.catalog)
     tables = [getattr(shop, table) for table in names]
     inboxes = [Inbox(spark, tmp_path / n, table.schema) for n, table in zip(names, tables)]
-    job = define(*(inbox.stream for inbox in inboxes), str(output))
+
+    def run_anew():
+        return define(*(inbox.stream for inbox in inboxes), str(output)).catch_up()
 
     def deliver(third: int) -> None:
         for inbox, table in zip(inboxes, tables):
             inbox.deliver(table.where(F.pmod(F.hash(*table.columns), F.lit(3)) == third))
 
     deliver(0)
-    job.catch_up()
+    run_anew()
     deliver(1)
     with stopped_before_commit(output, StreamingQueryException):
-        job.catch_up()
-    job.catch_up()
+        run_anew()
+    run_anew()
     # Without its entry in Spark's log, the stored batch looks as if a crash had cut it short.
     for entry in ("1", ".1.crc"):
         (output / "_checkpoint/commits" / entry).unlink()
     deliver(2)
-    assert_matches_sql(money_as_double(job.catch_up()), crosscheck_sql(name), awkward_shop)
+    assert_matches_sql(money_as_double(run_anew()), crosscheck_sql(name), awkward_shop)
 
 
 def test_a_late_row_joins_two_visits_across_the_end_of_a_week(spark, tmp_path):

@@ -163,9 +163,9 @@ def undated_sales(spark: SparkSession, table: str) -> VersionedTable:
 def _apply_once(table: VersionedTable, apply: Callable[..., None], *loads: DataFrame) -> None:
     """Call ``apply`` with the progress to record and the deliveries that ``table`` still lacks."""
     applied = set(table.progress().get("deliveries", []))
-    new = [day for day in delivery_dates(*loads) if day.isoformat() not in applied]
+    new = [day for day in delivery_dates(*loads) if day not in applied]
     if new or not table.exists():
-        progress = {"deliveries": sorted(applied.union(day.isoformat() for day in new))}
+        progress = {"deliveries": sorted(applied.union(new))}
         apply(progress, *(load.where(F.col("file_date").isin(new)) for load in loads))
 
 

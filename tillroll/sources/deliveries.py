@@ -1,17 +1,16 @@
 """Loaded tables cut back into the deliveries that brought them, to replay their history."""
 
 from collections.abc import Iterator
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def delivery_dates(*tables: DataFrame) -> list[date]:
-    """The distinct ``file_date`` values of the tables, in order; at most one per calendar day."""
+def delivery_dates(*tables: DataFrame) -> list[str]:
+    """The tables' distinct ``file_date`` values as text, in order; the calendar bounds them."""
     dates = reduce(DataFrame.union, (table.select("file_date") for table in tables))
-    return sorted(row.file_date for row in dates.distinct().collect())
+    return sorted(row.file_date.isoformat() for row in dates.distinct().collect())
 
 
 def in_loads(*tables: DataFrame, loads: int = 2) -> Iterator[list[DataFrame]]:

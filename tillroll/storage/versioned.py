@@ -2,10 +2,7 @@
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,50 +13,59 @@ from tillroll.storage import files
 
 # Rebalancing merges these shares while they are tiny, and splits them further when they are large.
 _WRITERS_PER_PARTITION = 16
+_MOST_LOADS_PER_PARTITION = 64
 
 
-@dataclass(frozen=True)
 class VersionedTable:
-    """A stored table for incremental jobs, with one writer at a time.
+    """A stored table for incremental jobs, as it was when opened plus the loads made through it.
 
     Overwriting Parquet in place breaks the table if the job stops halfway. So every load goes to a
     new ``load=<id>`` folder, and counts only once a small file under ``_versions`` lists it. That
-    file also holds the job's ``progress``, so data and bookkeeping cannot drift apart. Partition
-    values must be dates or integers, never null. ``small_partitions`` says that one file is always
-    enough for a partition.
+    file also holds the job's ``progress``, so data and bookkeeping cannot drift apart. If another
+    writer got there first, the load fails with `FileExistsError` and can be run again.
+
+    Partition values must be dates or integers, never null. ``small_partitions`` says that one file
+    is always enough for a partition.
     """
 
-    spark: SparkSession
-    path: str
-    partition_by: str | None = None
-    small_partitions: bool = False
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        small_partitions: bool = False,
+    ):
+        self.spark = spark
+        self.path = path
+        self.partition_by = partition_by
+        self.small_partitions = small_partitions
+        self._version = self._latest_version()
 
     def exists(self) -> bool:
         """Whether any load has finished."""
-        return self._latest()["number"] > 0
+        return self._version["number"] > 0
 
     def progress(self) -> dict:
         """What the last finished load recorded about itself."""
-        return self._latest()["progress"]
+        return self._version["progress"]
 
     def partitions(self) -> list[str]:
         """The values of the partition column, as they appear in folder names."""
-        return sorted(self._latest()["folders"])
+        return sorted(self._version["folders"])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
         return [str(value) for (value,) in rows.select(self.partition_by).distinct().collect()]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only of those given."""
-        version = self._latest()
-        if not version["number"]:
+        """The rows of all partitions, or only of those given."""
+        if not self.exists():
             raise FileNotFoundError(f"no load of {self.path} has finished")
-        schema = StructType.fromJson(version["schema"])
+        schema, folders = StructType.fromJson(self._version["schema"]), self._version["folders"]
         paths = [
             f"{self.path}/{folder}"
-            for partition in (version["folders"] if partitions is None else partitions)
-            for folder in version["folders"].get(partition, [])
+            for partition in (folders if partitions is None else partitions)
+            for folder in folders.get(partition, [])
         ]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -67,25 +73,12 @@ class VersionedTable:
         return reader.parquet(*paths).select(*schema.names)
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self.replace(rows, partitions=[], progress=progress)
-
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[str] | None = None, progress: dict | None = None
-    ) -> None:
-        """Put ``rows`` in the place of the whole table, or only of the given partitions."""
-        latest = self._latest()
-        retired = set(latest["folders"] if partitions is None else partitions)
-        folders = {key: held for key, held in latest["folders"].items() if key not in retired}
-        for partition, folder in self._write(rows).items():
-            folders.setdefault(partition, []).append(folder)
-        version = {
-            "number": latest["number"] + 1,
-            "schema": rows.schema.jsonValue(),
-            "folders": folders,
-            "progress": progress or {},
-        }
-        files.create_text(self.spark, self._version_file(version["number"]), json.dumps(version))
+        """Add ``rows``, and rewrite any partition that many small loads have left in pieces."""
+        loads = self._version["folders"].items()
+        scattered = [key for key, folders in loads if len(folders) >= _MOST_LOADS_PER_PARTITION]
+        if scattered:
+            rows = rows.unionByName(self.read(scattered))
+        self.replace(rows, scattered, progress)
 
     def merge(
         self,
@@ -100,12 +93,31 @@ class VersionedTable:
             changes = changes.union(self.read(touched).select(*changes.columns))
         self.replace(combine(changes), touched, progress)
 
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[str] | None = None, progress: dict | None = None
+    ) -> None:
+        """Put ``rows`` in the place of the whole table, or only of the given partitions."""
+        before = self._version["folders"]
+        retired = set(before if partitions is None else partitions)
+        folders = {key: held for key, held in before.items() if key not in retired}
+        for partition, folder in self._write(rows).items():
+            folders[partition] = [*folders.get(partition, []), folder]
+        version = {
+            "number": self._version["number"] + 1,
+            "schema": rows.schema.jsonValue(),
+            "folders": folders,
+            "progress": progress or {},
+        }
+        name = f"{self.path}/_versions/{version['number']:012d}.json"
+        files.create_text(self.spark, name, json.dumps(version))
+        self._version = version
+
     def unused_loads(self) -> list[str]:
         """Load folders with no current rows, which retention may remove while no load runs."""
-        held = self._latest()["folders"].values()
+        held = self._latest_version()["folders"].values()
         in_use = {folder.split("/")[0] for folders in held for folder in folders}
-        loads = [name for name in files.list_names(self.spark, self.path) if name[:5] == "load="]
-        return [f"{self.path}/{load}" for load in loads if load not in in_use]
+        unused = (name for name in files.list_names(self.spark, self.path) if name not in in_use)
+        return [f"{self.path}/{name}" for name in unused if name.startswith("load=")]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         load = f"load={uuid.uuid4()}"
@@ -125,17 +137,9 @@ class VersionedTable:
         shared_out = rows.withColumn("_share", share)
         return shared_out.hint("rebalance", self.partition_by, "_share").drop("_share")
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:012d}.json"
-
-    def _latest(self) -> dict:
-        """Versions are numbered without gaps, so a binary search replaces listing them all."""
-
-        def is_missing(number: int) -> bool:
-            return not files.exists(self.spark, self._version_file(number))
-
-        beyond = next(2**power for power in count() if is_missing(2**power))
-        number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-        if not number:
+    def _latest_version(self) -> dict:
+        folder = f"{self.path}/_versions"
+        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
+        if not names:
             return {"number": 0, "folders": {}, "progress": {}}
-        return json.loads(files.read_text(self.spark, self._version_file(number)))
+        return json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}"))

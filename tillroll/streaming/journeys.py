@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.facts import ACTION, SALE, tagged_facts
 from tillroll.analytics.journeys import SESSION_GAP, USER_AND_PRODUCT, actions, payments
-from tillroll.functions.clock import time_slot, week_start
+from tillroll.functions.clock import month_start, time_slot, week_start
 from tillroll.functions.keys import id_bucket, present
 from tillroll.functions.measures import money_as_double
 from tillroll.operators.sessions import merge_spans
@@ -79,7 +79,7 @@ def cart_purchases(
     count. A stream-stream join would put every copy of a row through one task and its state.
     """
     spark, moment = activity.sparkSession, F.col("event_ts")
-    pairs = VersionedTable(spark, output)
+    pairs = VersionedTable(spark, output, "month")
     arrived = VersionedTable(spark, f"{output}/arrived", "week")
     events = tagged_facts(actions(activity, ADD_TO_CART), payments(transactions)).select(
         "source", "log_id", "transaction_id", *USER_AND_PRODUCT, moment, "revenue"
@@ -97,7 +97,8 @@ def cart_purchases(
         near, is_new = arrived.read(weeks), F.col("batch") == progress["batch"]
         new, old = near.where(is_new), near.where(~is_new)
         found = _paid_carts(new, near, within).union(_paid_carts(old, new, within))
-        pairs.append(count_off(found, F.col("copies"), "copy").drop("copies", "copy"), progress)
+        each_pair = count_off(found, F.col("copies"), "copy").drop("copies", "copy")
+        pairs.append(each_pair.withColumn("month", month_start("cart_ts")), progress)
 
     return updating(events, pairs, update)
 
