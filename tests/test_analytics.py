@@ -58,6 +58,13 @@ def test_the_earliest_of_two_equally_busy_hours_is_the_peak(spark):
     assert rows_of(timing.peak_purchase_hour(sold)) == [("A", 9, 2)]
 
 
+def test_a_promotion_and_an_outage_stand_out_but_a_busy_weekday_does_not(spark):
+    counts = {day: 30 if day % 7 == 5 else 3 for day in range(40)} | {3: 50, 29: 11, 30: 10, 33: 0}
+    rows = [(1, None, after(days=day)) for day, count in counts.items() for _ in range(count)]
+    found = timing.unusual_sales_days(sales(spark, rows)).drop("category", "deviation")
+    assert rows_of(found) == [(date(2024, 1, 30), 11, 3.0), (date(2024, 2, 3), 0, 30.0)]
+
+
 def test_revenue_is_exact_where_doubles_would_lose_the_cents(spark):
     amounts = ["9000000000000000.00", "0.01", "-9000000000000000.00", None]
     found = revenue.product_revenue(sales(spark, [(1, amount, None) for amount in amounts]))
@@ -102,6 +109,14 @@ def test_a_sale_is_priced_by_the_entry_of_its_day_even_if_that_has_no_price(spar
     assert rows_of(pricing.list_price_variance(sold, entries)) == [(1, 2, 2, 20, 16, 4)]
 
 
+def test_the_day_of_a_price_change_counts_as_after_it(spark):
+    prices = [("10", 1), ("8", 3), (None, 8), ("9", 9)]
+    entries = catalog(spark, [(1, "", "A", price, date(2024, 1, day)) for price, day in prices])
+    sold = sales(spark, [(1, "8", after(days=day)) for day in (-0.5, 0, 2, 3.5, 4)])
+    found = pricing.price_change_impact(activity(spark, []), sold, entries, days=2)
+    assert rows_of(found) == [(1, date(2024, 1, 3), 10, 8, 0, 1, 8, 0, 2, 16)]
+
+
 def test_elasticity_compares_a_product_only_with_itself(spark):
     sold = [(1, 1, "8"), (1, 4, "16"), (2, 1, "800"), (2, 4, "1600"), (3, 50, "99999")]
     found = pricing.price_elasticity(transactions(spark, [(1, "A", *sale, None) for sale in sold]))
@@ -120,6 +135,12 @@ def test_the_median_gap_lies_between_the_middle_two(spark):
     assert rows_of(customers.repeat_purchase_gaps(sold)) == [("A", 1, 1, 4, 4.0, 2.5)]
 
 
+def test_a_purchase_is_credited_to_the_product_that_opened_the_visit(spark):
+    steps = [("Browse", 7, 0), ("Purchase", 2, 30), ("Browse", 7, 61)]
+    log = activity(spark, [(1, step, product, after(minutes=at)) for step, product, at in steps])
+    assert rows_of(journeys.entry_product_visits(log)) == [(7, 2, 1, 1, 0.5, 0.5)]
+
+
 def test_the_funnel_needs_its_steps_in_order(spark):
     minutes_of_steps = {1: (0, 0, 0), 2: (0, 2, 1), 3: (1, 0, 2)}
     rows = [

@@ -37,6 +37,11 @@ def test_a_report_takes_its_options_and_refuses_to_run_twice(run, tmp_path, caps
     assert "already exists" in capsys.readouterr().err
 
 
+def test_a_missing_input_is_named(run, tmp_path, capsys):
+    assert run("peak-hours", tmp_path / "absent.csv", tmp_path / "out") == 1
+    assert "absent.csv" in capsys.readouterr().err and not (tmp_path / "out").exists()
+
+
 def test_bad_input_is_an_error_unless_the_run_is_lenient(run, tmp_path, capsys):
     (tmp_path / "in.csv").write_text("1,u,Audio,p,1,abc\n")
     command = "product-conversion", tmp_path / "in.csv", tmp_path / "in.csv", tmp_path / "out"

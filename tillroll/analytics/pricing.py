@@ -1,9 +1,10 @@
-"""What was paid per unit, against list prices and against other sales of the same product."""
+"""Prices: what was paid against the list and against other sales, and how demand responds."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.analytics.catalog import latest_entries
+from tillroll.analytics.catalog import catalog_history, latest_entries
+from tillroll.analytics.facts import fact_totals, tagged_facts
 from tillroll.functions.keys import present
 from tillroll.functions.measures import money_as_double, total
 from tillroll.operators.ranking import lower_median
@@ -110,6 +111,43 @@ def price_elasticity(transactions: DataFrame) -> DataFrame:
     )
 
 
+def price_change_impact(
+    activity: DataFrame, transactions: DataFrame, catalog: DataFrame, days: int = 14
+) -> DataFrame:
+    """Each change of a list price, with the product's figures for ``days`` before and from then on.
+
+    A price that appears or disappears is no change. The periods of close changes may overlap, and
+    those at either end of the data are cut short.
+    """
+    by_version = Window.partitionBy("product_id").orderBy("valid_from")
+    changes = catalog_history(catalog).select(
+        "product_id",
+        F.col("valid_from").alias("day"),
+        F.lag("price").over(by_version).alias("old_price"),
+        F.col("price").alias("new_price"),
+    )
+    daily = (
+        tagged_facts(activity, transactions)
+        .where(present("product_id", "event_ts"))
+        .groupBy("product_id", F.to_date("event_ts").alias("day"))
+        .agg(*fact_totals())
+    )
+    periods = {"before": F.col("offset") < 0, "after": F.col("offset") >= 0}
+    figures = (
+        total(F.when(in_period, F.col(name))).alias(f"{name}_{period}")
+        for period, in_period in periods.items()
+        for name in ("interactions", "sales", "total_revenue")
+    )
+    return (
+        changes.where(F.col("old_price") != F.col("new_price"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))))
+        .withColumns({"change_date": F.col("day"), "day": F.date_add("day", "offset")})
+        .join(daily, ["product_id", "day"], "left")
+        .groupBy("product_id", "change_date", "old_price", "new_price")
+        .agg(*figures)
+    )
+
+
 def list_price_variance_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue against its list price on the day of sale."""
     shop = Shop(spark, data_dir)
@@ -124,3 +162,9 @@ def unit_price_outliers_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_elasticity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity in a sale responds to its unit price, per category."""
     return price_elasticity(Shop(spark, data_dir).transactions)
+
+
+def price_change_impact_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic, sales and revenue in the two weeks before and after each change of a list price."""
+    shop = Shop(spark, data_dir)
+    return money_as_double(price_change_impact(shop.activity, shop.transactions, shop.catalog))

@@ -1,4 +1,4 @@
-"""When people buy. Hours are wall-clock hours as recorded, with all dates pooled."""
+"""When people buy. Times are wall-clock times as recorded, and an hour pools all dates."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillroll.analytics.facts import fact_totals, tagged_facts
 from tillroll.functions.clock import iso_weekday
 from tillroll.functions.keys import present
-from tillroll.functions.measures import conversion_rate, money_as_double
+from tillroll.functions.measures import conversion_rate, money_as_double, total
 from tillroll.sources.tables import Shop
+from tillroll.storage.scratch import materialize_measured
 
 
 def hourly_purchases(transactions: DataFrame) -> DataFrame:
@@ -49,6 +50,35 @@ def conversion_by_weekday_hour(activity: DataFrame, transactions: DataFrame) ->
     )
 
 
+def unusual_sales_days(transactions: DataFrame, weeks: int = 4, limit: float = 4.0) -> DataFrame:
+    """The days on which a category sold far more or less than usual, as in a promotion or outage.
+
+    ``usual_sales`` is its mean on that weekday over the previous ``weeks``, so a category is judged
+    once it is that old, and also on days without sales. ``deviation``, which must reach ``limit``
+    either way, is the difference in units of the chance variation of such a count.
+    """
+    daily, overall = materialize_measured(
+        transactions.where(present("transaction_ts"))
+        .groupBy("category", F.unix_date(F.to_date("transaction_ts")).alias("day"))
+        .count(),
+        last_day=F.max("day"),
+    )
+    delay, usual = F.col("delay"), F.col("usual_sales")
+    return (
+        daily.withColumn("first_day", F.min("day").over(Window.partitionBy("category")))
+        .withColumn("delay", F.explode(F.lit([7 * week for week in range(weeks + 1)])))
+        .withColumn("day", F.col("day") + delay)
+        .where(F.col("day").between(F.col("first_day") + 7 * weeks, F.lit(overall["last_day"])))
+        .groupBy("category", F.date_from_unix_date("day").alias("sale_date"))
+        .agg(
+            total(F.when(delay == 0, F.col("count"))).alias("sales"),
+            (total(F.when(delay > 0, F.col("count"))) / weeks).alias("usual_sales"),
+        )
+        .withColumn("deviation", (F.col("sales") - usual) / F.sqrt(usual + 1))
+        .where(F.abs("deviation") >= limit)
+    )
+
+
 def hourly_purchases_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's purchases in every hour of the day."""
     return hourly_purchases(Shop(spark, data_dir).transactions)
@@ -63,3 +93,8 @@ def conversion_by_weekday_hour_query(spark: SparkSession, data_dir: str) -> Data
     """Traffic, sales and conversion for every hour of the week."""
     shop = Shop(spark, data_dir)
     return money_as_double(conversion_by_weekday_hour(shop.activity, shop.transactions))
+
+
+def unusual_sales_days_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a category's sales jumped or collapsed against that weekday's usual level."""
+    return unusual_sales_days(Shop(spark, data_dir).transactions)

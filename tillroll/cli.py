@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
@@ -60,7 +61,7 @@ _TABLES = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit code is 1 if the input is refused or the output exists."""
+    """Run one command. It exits with 1 if an input is missing or refused, or the output exists."""
     options = _parser().parse_args(argv)
     if options.command == "queries":
         for name, query in sorted(all_queries().items()):
@@ -68,7 +69,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     try:
         options.run(spark or build_session(options.master), options)
-    except (BadInputError, FileExistsError, FileNotFoundError) as error:
+    except (BadInputError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
     return 0
