@@ -1,6 +1,7 @@
 """The shortcuts through bulk baskets give exactly what pairing everything gives."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ from tests.shops import write_shop
 from tests.support import FIRST_DAY, assert_matches_sql, rows_of, transactions
 from tillroll.analytics import baskets
 from tillroll.crosscheck import crosscheck_sql
+from tillroll.session import side_by_side
 from tillroll.sources.tables import Shop
 
 
@@ -35,13 +37,13 @@ def reseller_shop(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("ordinary_size", [0, 6])
-@pytest.mark.parametrize(
-    "analysis", [baskets.bought_together, baskets.product_families, baskets.frequent_baskets]
-)
-def test_bulk_baskets_change_no_result(spark, reseller_shop, analysis, ordinary_size):
+def test_bulk_baskets_change_no_result(spark, reseller_shop, ordinary_size):
     gathered = baskets.daily_baskets(Shop(spark, reseller_shop).transactions, ordinary_size)
     assert gathered.bulk
-    assert_matches_sql(analysis(gathered), crosscheck_sql(analysis.__name__), reseller_shop)
+    analyses = baskets.bought_together, baskets.product_families, baskets.frequent_baskets
+    results = side_by_side(spark, *(partial(analysis, gathered) for analysis in analyses))
+    for analysis, result in zip(analyses, results):
+        assert_matches_sql(result, crosscheck_sql(analysis.__name__), reseller_shop)
 
 
 def test_copies_of_a_row_do_not_make_a_basket_bulk(spark):
