@@ -101,6 +101,13 @@ def salted_join(
     return facts.withColumn("salt", salt).join(copies, [*hot.keys, "salt"], how).drop("salt")
 
 
+def can_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether this many bytes are within the session's broadcast threshold."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return size <= int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def lookup_joiner(
     facts: DataFrame, keys: Sequence[str], dimension_bytes: int, how: str = "inner"
 ) -> Callable[[DataFrame], DataFrame]:
@@ -108,7 +115,7 @@ def lookup_joiner(
 
     Up to the session's broadcast threshold it broadcasts; beyond it, it salts the hot keys.
     """
-    if dimension_bytes <= _broadcast_limit(facts.sparkSession):
+    if can_broadcast(facts.sparkSession, dimension_bytes):
         return lambda dimension: facts.join(F.broadcast(dimension), list(keys), how)
     hot = find_hot_keys(facts, keys)
     return lambda dimension: salted_join(facts, dimension, hot, how)
@@ -146,9 +153,3 @@ def _size(value: Column, kind: DataType) -> Column:
         held = F.aggregate(value, F.lit(0), lambda size, item: size + _size(item, kind.elementType))
         return 24 + F.coalesce(held, F.lit(0))
     return F.lit(24 if isinstance(kind, DecimalType) else 8)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

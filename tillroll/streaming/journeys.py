@@ -11,7 +11,7 @@ from tillroll.functions.clock import month_start, time_slot, week_start
 from tillroll.functions.keys import id_bucket, present
 from tillroll.functions.measures import money_as_double
 from tillroll.operators.sessions import merge_spans
-from tillroll.operators.skew import count_off
+from tillroll.operators.skew import can_broadcast, count_off
 from tillroll.schemas import ADD_TO_CART, PURCHASE
 from tillroll.sources.records import ACTIVITY_FIELDS
 from tillroll.sources.tables import Shop
@@ -20,6 +20,8 @@ from tillroll.streaming.runner import StreamJob, has_reached, replay, updating
 
 CHECKOUT_TIME = timedelta(hours=1)
 
+_BYTES_PER_ID = 16
+
 
 def distinct_activity(activity: DataFrame, output: str) -> StreamJob:
     """Append each action to a table the first time it arrives, however late its copies come.
@@ -33,8 +35,7 @@ def distinct_activity(activity: DataFrame, output: str) -> StreamJob:
     def update(batch: DataFrame, progress: dict) -> None:
         rows = batch.withColumn("is_new", F.lit(True))
         if table.exists():
-            seen = table.read(table.partitions_of(batch))
-            rows = rows.unionByName(seen.withColumn("is_new", F.lit(False)))
+            rows = rows.unionByName(_maybe_seen(table, batch).withColumn("is_new", F.lit(False)))
         distinct = rows.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
         table.append(distinct.where("is_new").drop("is_new"), progress)
 
@@ -42,6 +43,17 @@ def distinct_activity(activity: DataFrame, output: str) -> StreamJob:
     return updating(bucketed, table, update)
 
 
+def _maybe_seen(table: VersionedTable, batch: DataFrame) -> DataFrame:
+    """The stored actions that a batch could repeat, picked out without shuffling the table."""
+    count, least, greatest, buckets = batch.agg(
+        F.count("*"), F.min("log_id"), F.max("log_id"), F.collect_set("bucket")
+    ).first()
+    stored = table.read(map(str, buckets)).where(F.col("log_id").between(least, greatest))
+    if not can_broadcast(table.spark, count * _BYTES_PER_ID):
+        return stored
+    return stored.join(F.broadcast(batch.select("log_id")), "log_id", "left_semi")
+
+
 def user_sessions(activity: DataFrame, output: str, gap: timedelta = SESSION_GAP) -> StreamJob:
     """Keep users' visits current. A late row may extend a stored visit or join two into one.
 
