@@ -45,16 +45,15 @@ def recommend_products(activity: DataFrame, cutoff: date, k: int = 10) -> DataFr
     )
     popular, popular_size = materialize_sized(_popularity(touched))
 
-    tastes = join_lookup(touched, users, ["user_id"], size=users_size).select(
-        "user_id",
-        F.col("product_id").alias("source"),
-        (F.col("interest") / F.col("all_interest")).alias("taste"),
+    sources = touched.withColumnRenamed("product_id", "source")
+    tastes = join_lookup(sources, users, ["user_id"], size=users_size).select(
+        "user_id", "source", (F.col("interest") / F.col("all_interest")).alias("taste")
     )
     ties = join_lookup(affinities, popular.drop("place"), ["product_id"], size=popular_size)
     places = count_off(users, F.col("products") + k, "place")
     favourites = join_lookup(places, popular, ["place"], size=popular_size)
     candidates = (
-        join_lookup(tastes, ties, ["source"])
+        join_lookup(tastes, ties, ["source"], keyed_like=sources)
         .unionByName(favourites, allowMissingColumns=True)
         .unionByName(touched, allowMissingColumns=True)
     )

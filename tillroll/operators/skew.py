@@ -109,15 +109,20 @@ def can_broadcast(spark: SparkSession, size: int) -> bool:
 
 
 def lookup_joiner(
-    facts: DataFrame, keys: Sequence[str], dimension_bytes: int, how: str = "inner"
+    facts: DataFrame,
+    keys: Sequence[str],
+    size: int,
+    how: str = "inner",
+    keyed_like: DataFrame | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
-    """A function that joins ``facts`` to any dimension of at most the given size.
+    """A function that joins ``facts`` to any dimension of at most ``size`` bytes.
 
-    Up to the session's broadcast threshold it broadcasts; beyond it, it salts the hot keys.
+    Up to the session's broadcast threshold it broadcasts; beyond it, it salts the hot keys. Where
+    the facts are costly to compute twice, ``keyed_like`` is a cheaper table to find those keys in.
     """
-    if can_broadcast(facts.sparkSession, dimension_bytes):
+    if can_broadcast(facts.sparkSession, size):
         return lambda dimension: facts.join(F.broadcast(dimension), list(keys), how)
-    hot = find_hot_keys(facts, keys)
+    hot = find_hot_keys(facts if keyed_like is None else keyed_like, keys)
     return lambda dimension: salted_join(facts, dimension, hot, how)
 
 
@@ -127,6 +132,7 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     size: int | None = None,
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join possibly skewed facts to a dimension, in the way that `lookup_joiner` picks.
 
@@ -135,7 +141,7 @@ def join_lookup(
     """
     if size is None:
         dimension, size = materialize_sized(dimension)
-    return lookup_joiner(facts, keys, size, how)(dimension)
+    return lookup_joiner(facts, keys, size, how, keyed_like)(dimension)
 
 
 def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
