@@ -28,6 +28,12 @@ def test_a_query_is_shown_or_saved(run, spark, awkward_shop, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
 
 
+def test_only_a_model_takes_a_cutoff(run, awkward_shop, capsys):
+    assert run("query", "hourly_demand_forecast", awkward_shop, "--cutoff", "2024-03-01") == 0
+    assert "2024-03-01 00:00:00" in capsys.readouterr().out
+    assert run("query", "product_revenue", awkward_shop, "--cutoff", "2024-03-01") == 1
+
+
 def test_a_report_takes_its_options_and_refuses_to_run_twice(run, tmp_path, capsys):
     (tmp_path / "log.csv").write_text("1,ann\n2,bo\n3,cy\n")
     command = "engaged-users", tmp_path / "log.csv", tmp_path / "out", "--k", 2, "--keep-ties"

@@ -4,6 +4,8 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(run=_run_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="a model's first day to predict")
     table = commands.add_parser("table", help="Read a table that an upsert or a stream keeps.")
     table.set_defaults(run=_read_table)
     table.add_argument("path")
@@ -110,12 +113,23 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name)
     elif parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **optional)
-    elif parameter.annotation in (int, str):
+    elif parameter.annotation is timedelta:
+        command.add_argument(flag, type=_minutes, metavar="MINUTES", **optional)
+    else:
         command.add_argument(flag, type=parameter.annotation, **optional)
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    _save_or_show(spark, lambda: all_queries()[options.name](spark, options.data_dir), options)
+    query = partial(all_queries()[options.name], spark, options.data_dir)
+    if options.cutoff:
+        if "cutoff" not in inspect.signature(query).parameters:
+            raise BadInputError(f"{options.name} takes no cutoff")
+        query = partial(query, cutoff=options.cutoff)
+    _save_or_show(spark, query, options)
 
 
 def _read_table(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -138,7 +152,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     def argument(parameter: inspect.Parameter):
         if parameter.annotation is SparkSession:
             return spark
-        value = getattr(options, parameter.name, parameter.default)
+        value = getattr(options, parameter.name)
         if parameter.annotation is not DataFrame:
             return value
         if parameter.name == "transaction_lines":

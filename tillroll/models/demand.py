@@ -73,6 +73,7 @@ def _shop_patterns(history: DataFrame) -> tuple[list[float], list[float], int]:
         .collect()
     )
     first_day = min((cell.first_day for cell in cells), default=-1)
+    # Every hour starts with one imagined purchase, so that none is ruled out.
     by_weekday, by_hour = Counter(), Counter(range(_HOURS))
     for cell in cells:
         by_weekday[cell.weekday] += cell.purchases

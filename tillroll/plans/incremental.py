@@ -24,7 +24,7 @@ from tillroll.analytics.estimates import (
 from tillroll.functions.keys import id_bucket, present
 from tillroll.functions.measures import money_as_double, total
 from tillroll.schemas import MONEY_TOTAL, TRANSACTIONS
-from tillroll.session import side_by_side
+from tillroll.session import session_settings, side_by_side
 from tillroll.sources.deliveries import delivery_dates, in_loads
 from tillroll.sources.tables import Shop
 from tillroll.storage.files import new_output
@@ -41,6 +41,8 @@ _PRECEDENCE = (
     "user_id",
     "category",
 )
+# By default a task sorts all its rows once it has met 128 days and categories. These take 32 MB.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
 def upsert_catalog(entries: DataFrame, table: str) -> DataFrame:
@@ -110,7 +112,8 @@ def add_to_user_summaries(activity: DataFrame, catalog: DataFrame, table: str) -
         changes = daily_user_summaries(new, catalog)
         summaries.merge(changes, lambda rows: merge_user_summaries(rows, "day"), progress)
 
-    _apply_once(summaries, add, activity)
+    with session_settings(activity.sparkSession, _SKETCHES_IN_MEMORY):
+        _apply_once(summaries, add, activity)
     return approx_active_users(summaries.read())
 
 

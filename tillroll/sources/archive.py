@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.storage.scratch import scratch_folder
 
-_PIECE_BITS = 20
+_PIECE_BITS = 16
 
 
 def restore_lines(archive: DataFrame) -> str:
@@ -29,8 +29,8 @@ def restore_files(archive: DataFrame) -> str:
 def restore_ordered_files(archive: DataFrame) -> str:
     """Like `restore_files`, so that `read_ordered_lines` meets the lines in ``line_id`` order.
 
-    A piece holds consecutive lines of one file, about a million at most. Its folder is named after
-    its first line, in a form that sorts as text.
+    A piece holds consecutive lines of one file, 65,536 at most. Its folder is named after its first
+    line, in a form that sorts as text.
     """
     block = Window.partitionBy(F.shiftright("line_id", _PIECE_BITS)).orderBy("line_id")
     starts_piece = ~F.col("file_name").eqNullSafe(F.lag("file_name").over(block))
