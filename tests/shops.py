@@ -19,7 +19,7 @@ HOT_PRODUCT = 3
 _USERS = [None, -5, 0, 2**62, *range(1, 14), *[HOT_USER] * 8]
 _PRODUCTS = [None, -2, 0, 2**40, -(2**63), *range(1, 12), *[HOT_PRODUCT] * 7]
 _TYPES = [*["Browse"] * 5, *["AddToCart"] * 3, *["Purchase"] * 2, "browse", " Purchase", "", None]
-_CATEGORIES = ["Audio", "Audio", "audio", "Garden ", "Café", "Café", "Ａ", "😀", "", None]
+_CATEGORIES = ["Audio", "Audio", "audio", "Garden ", "Café", "Cafe\u0301", "Ａ", "😀", "", None]
 _NAMES = ["Oak desk", "oak DESK", 'Cable, 3" long', " tab\there ", "a\r\nb\nc\rd", "台灯\\", "", None]
 _QUANTITIES = [1, 1, 1, 2, 3, 0, -1, 2**31 - 1, None]
 _AMOUNTS = ["10.00", "10.00", "20.00", "9.99", "0.01", "0.00", "-10.00", "1000.00", None]

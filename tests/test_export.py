@@ -16,8 +16,9 @@ from tillroll.sinks.export import EXPORT_FILE
 from tillroll.sinks.quarantine import read_quarantine
 from tillroll.sources.results import read_export
 
-PIECES = ["", "a", " ", ",", '"', "\\", "\t", "\n", "\r", "#", "😀", " ", "\x00", "null"]
-TEXTS = sorted({first + second for first, second in product(PIECES, repeat=2)}) + ["long" * 5000]
+PIECES = ["", "a", " ", ",", '"', "\\", "\t", "\n", "\r", "#", "😀", "\u2028", "\x00", "null"]
+TEXTS = sorted({first + second for first, second in product([*PIECES, "\r\n"], repeat=2)})
+TEXTS.append('many "lines",\r\n' * 1000)
 RESULTS = [
     (category, name, Decimal(revenue), price and Decimal(price))
     for text in TEXTS
@@ -46,7 +47,8 @@ def test_the_csv_holds_every_result_intact_and_in_order(spark, saved, tmp_path,
     in_order = sorted(RESULTS, key=lambda result: result[0])
     assert header == ["Category", "ProductName", "TotalRevenue", "Price"]
     assert records == [["" if value is None else str(value) for value in row] for row in in_order]
-    assert rows_of(read_export(spark, str(tmp_path / "out" / EXPORT_FILE))) == rows_of(RESULTS)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert rows_of(read_export(spark, str(tmp_path / "out" / EXPORT_FILE))) == rows_of(RESULTS)
     assert report.counters == {"damaged_lines": 0}
 
 

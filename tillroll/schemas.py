@@ -22,6 +22,10 @@ TRANSACTION_HEADER = "TransactionID"
 # What a saved product result consists of, in part files and in their CSV export.
 RESULT_COLUMNS = ("category", "product_name", "total_revenue", "price")
 
+# The header line and line end that readers of the CSV export expect.
+EXPORT_HEADER = "Category,ProductName,TotalRevenue,Price"
+EXPORT_LINE_END = "\r\n"
+
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(38, 2)
 

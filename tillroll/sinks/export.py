@@ -4,13 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.formatting import csv_record
-from tillroll.schemas import RESULT_COLUMNS
+from tillroll.schemas import EXPORT_HEADER, EXPORT_LINE_END, RESULT_COLUMNS
 from tillroll.storage import files
 
-# The header line and line end that readers of the export expect.
-EXPORT_HEADER = "Category,ProductName,TotalRevenue,Price"
-LINE_END = "\r\n"
-
 EXPORT_FILE = "results.csv"
 
 
@@ -24,5 +20,5 @@ def export_csv(results: DataFrame, folder: str, single_file: bool = True) -> Non
     output = files.joined_output if single_file else files.new_output
     with output(spark, f"{folder}/{EXPORT_FILE}") as pieces:
         in_order = results.orderBy("category", F.desc("total_revenue"), "line_id")
-        in_order.select(csv_record(*RESULT_COLUMNS)).write.text(pieces, lineSep=LINE_END)
-        files.create_text(spark, f"{pieces}/header.txt", EXPORT_HEADER + LINE_END)
+        in_order.select(csv_record(*RESULT_COLUMNS)).write.text(pieces, lineSep=EXPORT_LINE_END)
+        files.create_text(spark, f"{pieces}/header.txt", EXPORT_HEADER + EXPORT_LINE_END)

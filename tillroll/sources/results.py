@@ -6,7 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schemas import MONEY_TOTAL, RESULT_COLUMNS
+from tillroll.functions.evaluation import once_per_row
+from tillroll.functions.fields import field, quoted_fields, unquote
+from tillroll.operators.ranking import running_totals
+from tillroll.schemas import EXPORT_HEADER, EXPORT_LINE_END, MONEY_TOTAL, RESULT_COLUMNS
 from tillroll.sources.lines import place_in_files
 
 
@@ -73,20 +76,30 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a CSV export of product results, with their text intact."""
-    # Told to expect CRLF, the parser would also rewrite the CRLFs inside quoted text.
-    records = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in RESULT_COLUMNS),
-        header=True,
-        multiLine=True,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        lineSep="\n",
+    """The records of a CSV export of product results, with their text intact.
+
+    Spark's CSV reader would take a file with quoted line breaks in a single task.
+    """
+    lines = spark.read.text(path, lineSep=EXPORT_LINE_END).select(place_in_files(), "value")
+    records = _whole_records(lines).where(F.col("value") != EXPORT_HEADER)
+    kinds = "string", "string", MONEY_TOTAL, MONEY_TOTAL
+    return records.select(once_per_row(quoted_fields(F.col("value"))).alias("fields")).select(
+        *(
+            unquote(field(F.col("fields"), number)).try_cast(kind).alias(name)
+            for number, (name, kind) in enumerate(zip(RESULT_COLUMNS, kinds), start=1)
+        )
     )
-    return records.select(
-        F.coalesce("category", F.lit("")).alias("category"),
-        F.coalesce("product_name", F.lit("")).alias("product_name"),
-        F.col("total_revenue").cast(MONEY_TOTAL),
-        F.rtrim("price", F.lit("\r")).try_cast(MONEY_TOTAL).alias("price"),
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Rejoin broken records: lines with an odd number of quotes open and close one by turns."""
+    odd = F.regexp_count("value", F.lit('"')) % 2
+    counted, _ = running_totals(lines, ["line_id"], {"turns": odd})
+    is_fragment = (odd == 1) | (F.col("turns") % 2 == 1)
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"]
+    rejoined = (
+        counted.where(is_fragment)
+        .groupBy(F.ceil(F.col("turns") / 2))
+        .agg(F.array_join(in_order, EXPORT_LINE_END).alias("value"))
     )
+    return counted.where(~is_fragment).select("value").union(rejoined.select("value"))
