@@ -23,7 +23,7 @@ def test_steps_run_at_once_and_keep_their_callers_job_tags(spark):
 
     def step() -> set[str]:
         meeting.wait()
-        return context.getJobTags()
+        return set(context.getJobTags())
 
     context.addJobTag("nightly")
     try:
