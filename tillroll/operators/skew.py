@@ -18,7 +18,7 @@ from tillroll.storage.scratch import materialize_measured
 # The session setting for the number of rows below which a key is never worth splitting.
 HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
 
-_DEFAULT_HOT_KEY_ROWS = "20000"
+_DEFAULT_HOT_KEY_ROWS = 20_000
 _MIN_SAMPLED_ROWS = 100
 _SHORTEST_RUN = 1000
 
@@ -55,14 +55,16 @@ def count_off(rows: DataFrame, last: Column, name: str) -> DataFrame:
     return spread_out(runs, *runs.columns).withColumn(name, F.explode(numbers))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], least_rows: int | None = None) -> HotKeys:
     """The key values that would each fill over half of an average shuffle partition.
 
     There can be no more than twice as many as there are partitions. They are found in a sample,
-    which decides only where rows are processed and never what is computed.
+    which decides only where rows are processed and never what is computed. ``least_rows`` replaces
+    the default for the size below which a key is not split.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
-    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
+    default = str(least_rows or _DEFAULT_HOT_KEY_ROWS)
+    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, default))
     share = min(1.0, _MIN_SAMPLED_ROWS / least_rows)
     sample = rows.sample(share, seed=0).select(F.xxhash64(*keys).alias("hash"))
     largest = sample.rollup("hash").count().orderBy(F.desc("count")).limit(most + 1)

@@ -7,6 +7,8 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_TEMPORARY_FOLDERS: set[str] = set()
+
 
 def _path_class(spark: SparkSession):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -37,9 +39,20 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _TEMPORARY_FOLDERS.add(folder)
     return folder
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove early what `make_temporary_folder` made in this run. Any other path is refused."""
+    if folder not in _TEMPORARY_FOLDERS:
+        raise ValueError(f"{folder} is not a temporary folder of this run")
+    _TEMPORARY_FOLDERS.remove(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that must still be free."""
     file_system, location = _locate(spark, target)
