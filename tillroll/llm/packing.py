@@ -96,14 +96,15 @@ def cut_into_pieces(
     )
 
 
-def place_by_sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
+def place_by_sum_of_squares(
+    lengths: list[int], capacity: int, thrifty: bool = False
+) -> tuple[list[int], list[int]]:
     """For each piece in turn, the index of the piece that opened its bin, and its offset there.
 
     With ``n[g]`` open bins that have a gap of ``g``, a piece goes where the sum of all ``n[g]²``
-    ends up least; ties go to the tightest fit. A new bin is a choice only while fewer are open than
-    the total length needs in any case, or when the piece fits nowhere else.
+    ends up least; ties go to the tightest fit. That may be a new bin, kept for pieces that never
+    come. A ``thrifty`` run opens one only when the piece fits nowhere else.
     """
-    needed = -(-sum(lengths) // capacity)
     with_gap = np.zeros(capacity + 1, np.int64)
     bins_by_gap, bins, offsets = defaultdict(list), [], []
     for index, length in enumerate(lengths):
@@ -113,10 +114,10 @@ def place_by_sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int
             change = np.where(before > 0, 2 * (after - before) + 2, _NO_FIT)
             change[0] -= 1
             best = int(change.argmin())
-            if before[best] and (needed <= 0 or change[best] <= 2 * with_gap[gap - length] + 1):
+            if before[best] and (thrifty or change[best] <= 2 * with_gap[gap - length] + 1):
                 gap = length + best
         if gap == capacity:
-            chosen, needed = index, needed - 1
+            chosen = index
         else:
             chosen = bins_by_gap[gap].pop()
             with_gap[gap] -= 1
@@ -131,10 +132,12 @@ def place_by_sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, lot_size: int = 25_000) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset`` there, without gaps from 0.
 
-    Pieces are dealt at random into lots of about ``lot_size``, and each lot is packed on its own,
-    longest piece first. Every row is placed, repeated ones too. Which of two equally long pieces
-    gets which place is arbitrary, but is fixed once the pieces are stored, so a retried task gives
-    the same answer. A ``length`` that is null, under 1 or over the capacity gets a null place.
+    Pieces are dealt at random into lots of about ``lot_size``. Each lot is packed on its own,
+    longest piece first, by the plain rule and by the thrifty one, and takes the better result.
+
+    Every row is placed, repeated ones too. Which of two equally long pieces gets which place is
+    arbitrary, but is fixed once the pieces are stored, so a retried task gives the same answer. A
+    ``length`` that is null, under 1 or over the capacity gets a null place.
     """
     number = spare_name(pieces)
     stored = store(pieces.withColumn(number, F.monotonically_increasing_id()))
@@ -142,8 +145,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, lot_size: int = 25_
 
     def place(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by([("length", "descending"), ("number", "ascending")])
-        bins, offsets = place_by_sum_of_squares(lot["length"].to_pylist(), capacity)
-        numbers = lot["number"]
+        numbers, lengths = lot["number"], lot["length"].to_pylist()
+        runs = (place_by_sum_of_squares(lengths, capacity, thrifty) for thrifty in (False, True))
+        bins, offsets = min(runs, key=lambda run: len(set(run[0])))
         return pa.table({"number": numbers, "sequence_id": numbers.take(bins), "offset": offsets})
 
     dealt = stored.where(F.col("length").between(1, capacity)).select(
