@@ -164,6 +164,8 @@ def read_page(html: str, host: str) -> dict:
     """
     reader = _PageReader(host)
     reader.feed(_OVERLONG_NUMBER.sub(r"&#\1", html))
-    reader.close()
+    if not reader.rawdata.startswith("<"):
+        # What the parser still holds is text, and not the tag or comment in which a page broke off.
+        reader.close()
     reader.end_block()
     return {"nodes": reader.nodes, "blocks": reader.blocks}
