@@ -2,7 +2,8 @@
 
 Each word gets a likelihood in every language from its byte n-grams. A document is a mixture in
 which every word comes from one language. Expectation-maximisation estimates the proportions, and a
-further language is accepted only if it raises the likelihood by more than a penalty.
+further language is accepted only if it raises the likelihood by more than a penalty. One more
+component, ``und``, finds all n-grams equally likely, and so takes the words of unknown languages.
 """
 
 from collections import defaultdict
@@ -90,11 +91,13 @@ def train_language_model(
 
 
 def _word_likelihoods(words: Words, log_probabilities: np.ndarray) -> np.ndarray:
-    """Languages by words: each word's likelihood, relative to that in its likeliest language."""
+    """``und`` and the languages by words: each word's likelihood, relative to its greatest."""
     buckets = [each.astype(np.intp) for each in _ngram_buckets(words)]
-    firsts = offsets_of(words.ends - words.starts)[:-1]
+    lengths = words.ends - words.starts
+    firsts = offsets_of(lengths)[:-1]
     by_byte = (sum(map(table.take, buckets)) for table in log_probabilities)
-    logs = np.stack([np.add.reduceat(each, firsts) for each in by_byte]) / len(_ORDERS)
+    known = (np.add.reduceat(each, firsts) / len(_ORDERS) for each in by_byte)
+    logs = np.stack([-np.log(_BUCKETS) * lengths, *known], dtype=np.float32)
     return np.exp(logs - logs.max(axis=0)) + _LEAST_WORD_ODDS
 
 
@@ -147,12 +150,13 @@ def select_languages(
 def _identify(texts: pa.Array, names: list[str], tables: np.ndarray, penalty: float) -> pa.Array:
     readable = pc.match_substring_regex(texts, r"\pL").to_numpy(False) & bool(names)
     overall, selected = np.zeros((2, len(texts), len(names) + 1))
+    main = np.zeros(len(texts), np.int64)
     if readable.any():
         words = split_letters(texts.filter(readable))
         found = select_languages(_word_likelihoods(words, tables), np.diff(words.bounds), penalty)
-        overall[readable, 1:], selected[readable, 1:] = found[0].T, found[1].T
+        overall[readable], selected[readable] = found[0].T, found[1].T
+        main[readable] = 1 + found[0][1:].argmax(axis=0)
     labels = pa.array([UNDETERMINED, *names])
-    main = selected.argmax(axis=1)
     rows, used = np.nonzero(selected)
     order = np.lexsort((-selected[rows, used], rows))
     mixture = structs(lang=labels.take(used[order]), share=selected[rows, used][order])
@@ -168,10 +172,10 @@ def identify_languages(
 ) -> DataFrame:
     """Add each whole text's ``languages`` with their shares of its words, the largest first.
 
-    ``lang_pred`` is the first of them, and of tied ones the first in the alphabet. ``score`` is its
-    share when all languages compete, which is low for mixed text and for an unknown script. A
-    further language must gain ``penalty`` plus half the logarithm of the word count in log
-    likelihood.
+    A further language must gain ``penalty`` plus half the logarithm of the word count in log
+    likelihood. ``lang_pred`` is the learned language with the largest share when all compete, and
+    of tied ones the first in the alphabet. ``score`` is that share, which is low for mixed text and
+    near 0 for an unknown script.
 
     A null text, one without a letter, and any text under a model without languages are ``und`` with
     score 0. A row's result does not depend on any other row, and nothing is shuffled.
