@@ -64,3 +64,16 @@ def test_loads_hold_every_delivery_once_and_in_order(spark, awkward_shop):
     catalog = Shop(spark, awkward_shop).catalog
     loads = [delivery_dates(*load) for load in in_loads(catalog, loads=3)]
     assert len(loads) == 3 and sum(loads, []) == delivery_dates(catalog)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"daily_sales_backfill"}))
+def test_one_days_delivery_writes_no_more_than_it_brings(spark, sample_shop, tmp_path, name):
+    job, inputs = JOBS[name]
+    tables = [getattr(Shop(spark, sample_shop), table) for table in inputs]
+    is_last = F.col("file_date") == delivery_dates(*tables)[-1]
+    before = set(job(*(table.where(~is_last) for table in tables), str(tmp_path)).inputFiles())
+    result = job(*(table.where(is_last) for table in tables), str(tmp_path))
+    written = spark.read.parquet(*set(result.inputFiles()) - before).count()
+    key = result.columns[0]
+    brought = {row for table in tables for row in rows_of(table.where(is_last).select(key))}
+    assert before < set(result.inputFiles()) and written == len(brought) < result.count() / 3

@@ -7,8 +7,9 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, rows_of, stopped_before_commit, table
+from tillroll.operators.graph import connected_components
 from tillroll.storage import files, scratch
-from tillroll.storage.versioned import VersionedTable
+from tillroll.storage.versioned import Fold, VersionedTable
 
 
 def days(spark, *rows):
@@ -69,13 +70,42 @@ def test_a_table_without_a_finished_load_cannot_be_read(spark, tmp_path):
         stored.read()
 
 
-def test_many_small_loads_are_gathered_without_losing_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillroll.storage.versioned._MOST_LOADS_PER_PARTITION", 3)
-    for load in range(5):
+def test_small_loads_are_gathered_in_tiers_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.storage.versioned._LOADS_PER_TIER", 3)
+    for load in range(9):
         stored = VersionedTable(spark, str(tmp_path), "day")
         stored.append(days(spark, ("2024-01-01", load)))
-    assert rows_of(stored.read().select("amount")) == list(zip(range(5)))
-    assert len(stored.read().inputFiles()) == 2
+    assert rows_of(stored.read().select("amount")) == list(zip(range(9)))
+    sizes = stored.read().groupBy(F.input_file_name()).count().select("count")
+    assert rows_of(sizes) == [(1,), (4,), (4,)]
+
+
+def test_loads_are_folded_for_any_reader_also_after_being_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.storage.versioned._LOADS_PER_TIER", 2)
+    balances = Fold(["day"], {"amount": "sum(amount)"}, keep="amount != 0")
+    stored = VersionedTable(spark, str(tmp_path), fold=balances)
+    for amount in (5, 1, -2, -4):
+        stored.append(days(spark, ("2024-01-01", amount), ("2024-01-02", 1)))
+    assert rows_of(VersionedTable(spark, str(tmp_path)).read().select("amount")) == [(4,)]
+
+
+def test_only_superseded_loads_of_this_run_are_freed(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path))
+    (tmp_path / "load=of-another-run").mkdir()
+    for size in range(4):
+        stored.replace(spark.range(size))
+    stored.free_own_loads(versions=2)
+    assert len(list(tmp_path.glob("load=*"))) == 3 and stored.read().count() == 3
+    assert stored.unused_loads(versions=2) == [f"{tmp_path}/load=of-another-run"]
+    with pytest.raises(ValueError, match="not made by this run"):
+        files.remove_own_folder(spark, str(tmp_path))
+
+
+def test_a_loop_keeps_only_its_last_scratch_table(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    chain = spark.range(40).select(F.col("id").alias("source"), (F.col("id") + 1).alias("target"))
+    assert connected_components(chain).count() == 40 and len(set(root.iterdir()) - before) == 1
 
 
 def test_of_two_writers_the_second_fails_and_undoes_nothing(spark, tmp_path):

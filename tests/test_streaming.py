@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, the batches and the restarts."""
 
-from datetime import datetime
+import shutil
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.support import assert_matches_sql, rows_of, stopped_before_commit
 from tillroll.crosscheck import crosscheck_sql
+from tillroll.errors import BadInputError
 from tillroll.functions.measures import money_as_double
+from tillroll.operators.bloom import possible_matches
+from tillroll.plans.ingest import ingest_activity
 from tillroll.schemas import ACTIVITY, CATALOG, TRANSACTIONS
 from tillroll.session import session_settings
 from tillroll.sources.arrivals import stream_table
@@ -136,3 +140,82 @@ def test_a_running_stream_picks_up_raw_files_as_they_land(spark, tmp_path):
         assert peak_after("b.csv", [14]) == [(14, 2)]
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_dedup_activity", "stream_user_sessions", "stream_cart_purchases", "stream_top_products"],
+)
+def test_a_late_batch_shuffles_and_writes_only_its_own_keys(spark, tmp_path, monkeypatch, name):
+    def shop_of(ids) -> dict:
+        times = {n: datetime(2024, 1, 1) + timedelta(hours=n) for n in ids}
+        day = support.FIRST_DAY
+        rows = {
+            "activity": (ACTIVITY, [(n, n, "AddToCart", n, times[n], day) for n in ids]),
+            "transactions": (TRANSACTIONS, [(n, n, "A", n, 1, "1", times[n], day) for n in ids]),
+            "catalog": (CATALOG, [(n, n, "", "A", None, day) for n in ids]),
+        }
+        return {table: support.table(spark, *rows[table]) for table in JOBS[name][1]}
+
+    def run_on(shop: dict) -> set:
+        for table, rows in shop.items():
+            inboxes[table].deliver(rows)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            JOBS[name][0](*(each.stream for each in inboxes.values()), str(output)).catch_up()
+        return set(output.rglob("*.parquet"))
+
+    def counting(*arguments):
+        passed.append((matches := possible_matches(*arguments)).count())
+        return matches
+
+    history, output, passed = shop_of(range(2000)), tmp_path / "output", []
+    inboxes = {table: Inbox(spark, tmp_path / table, rows.schema) for table, rows in history.items()}
+    before = run_on(history)
+    for module in (journeys, leaderboards):
+        monkeypatch.setattr(module, "possible_matches", counting)
+    new_files = run_on(shop_of([0, 1999])) - before
+    assert 0 < sum(passed) < 40
+    assert sum(spark.read.parquet(str(path)).count() for path in new_files) < 12
+
+
+def test_a_late_row_finds_a_visit_that_ends_weeks_later(spark, tmp_path):
+    inbox, start = Inbox(spark, tmp_path / "in", ACTIVITY), datetime(2024, 1, 1)
+    job = journeys.user_sessions(inbox.stream, str(tmp_path / "out"))
+    times = [start + timedelta(minutes=30 * n) for n in range(1000)]
+    for arriving in (times, times[:1]):
+        inbox.deliver(support.activity(spark, [(1, "Browse", 5, time) for time in arriving]))
+        visits = job.catch_up()
+    assert rows_of(visits) == [(1, start, times[-1], 1001, False)]
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, tmp_path):
+    inbox, no_checkpoint = Inbox(spark, tmp_path / "in", ACTIVITY), shutil.ignore_patterns("_check*")
+    inbox.deliver(support.activity(spark, [(1, "Browse", 5, None)]))
+    journeys.distinct_activity(inbox.stream, str(tmp_path / "out")).catch_up()
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=no_checkpoint)
+    with pytest.raises(StreamingQueryException, match="not written with this checkpoint"):
+        journeys.distinct_activity(inbox.stream, str(tmp_path / "copy")).catch_up()
+
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/a.csv").write_text("1,u\n")
+    ingest_activity(spark, str(tmp_path / "raw"), str(tmp_path / "loaded"))
+    shutil.copytree(tmp_path / "loaded", tmp_path / "moved", ignore=no_checkpoint)
+    with pytest.raises(BadInputError, match="not the checkpoint"):
+        ingest_activity(spark, str(tmp_path / "raw"), str(tmp_path / "moved"))
+
+
+def test_state_keeps_the_configured_partitions_beyond_the_cores(spark, tmp_path):
+    inbox, stores = Inbox(spark, tmp_path / "in", ACTIVITY), spark.sparkContext.defaultParallelism + 1
+    inbox.deliver(support.activity(spark, [(1, "Browse", 5, "2024-01-01 09:00:00")]))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(stores)}):
+        leaderboards.top_users(inbox.stream, str(tmp_path / "out")).catch_up()
+    assert len(list(tmp_path.glob("out/_checkpoint/state/0/[0-9]*"))) == stores
+
+
+def test_a_row_trends_in_four_windows_whose_ends_are_excluded(spark, tmp_path):
+    inbox, day = Inbox(spark, tmp_path / "in", ACTIVITY), datetime(2024, 1, 2)
+    views = [(8, day), (8, day + timedelta(hours=5)), (7, day + timedelta(hours=6))]
+    inbox.deliver(support.activity(spark, [(1, "Browse", *view) for view in views]))
+    board = leaderboards.trending_products(inbox.stream, str(tmp_path / "out"), k=1).catch_up()
+    leaders = {-18: (8, 2), -12: (8, 2), -6: (8, 2), 0: (8, 2), 6: (7, 1)}
+    assert rows_of(board) == [(day + timedelta(hours=h), 1, *top) for h, top in leaders.items()]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import join_lookup, lookup_joiner, materialize_sized
-from tillroll.storage.scratch import materialize, materialize_measured
+from tillroll.storage.scratch import materialize, materialize_measured, release
 
 _BYTES_PER_NODE = 24
 _STEPS_PER_JOB = 5
@@ -48,7 +48,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     moves = _stored_by(transition_shares(looped).select("source", "target", "share"), "target")
     join_scores = lookup_joiner(moves, ["source"], size["nodes"] * _BYTES_PER_NODE)
     scores = moves.where(is_loop).select("source", F.lit(1.0).alias("score"))
-    jump, mass, settled = 1 - damping, 1.0, size["nodes"] == 0
+    jump, mass, settled, spent = 1 - damping, 1.0, size["nodes"] == 0, looped
     while not settled:
         for _ in range(_STEPS_PER_JOB):
             inflow = damping * F.sum(F.col("score") * F.col("share"))
@@ -63,7 +63,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
         scores, found = materialize_measured(
             scores, low=F.min("jump"), high=F.max("jump"), jump=F.avg("jump"), mass=F.sum("score")
         )
-        jump, mass = found["jump"], found["mass"]
+        release(spent)
+        jump, mass, spent = found["jump"], found["mass"], scores
         settled = found["high"] <= found["low"] * (1 + tolerance)
     return scores.select(F.col("source").alias("node"), (F.col("score") / mass).alias("score"))
 
@@ -119,9 +120,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.col("least").alias("low"),
             (F.col("moved") | moves).alias("moved"),
         )
+        spent = links
         links, state = materialize_measured(
             small_star.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")),
             links=F.count("*"),
             moved=F.count_if("moved"),
         )
+        release(spent)
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

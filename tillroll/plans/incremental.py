@@ -1,8 +1,9 @@
 """Stored tables that are kept current from new deliveries, without reading the history again.
 
 A delivery is all rows with one ``file_date``, and a load is any number of whole deliveries. Loads
-may come in any order or twice. Each rewrites only the partitions that it has rows for, and a stop
-halfway leaves the table as it was.
+may come in any order or twice, and a stop halfway leaves the table as it was. Tables with a row per
+product or transaction store each load's own changes and fold them together when they are read.
+Daily totals are small, and have the days that a load touches rewritten.
 """
 
 from collections.abc import Callable
@@ -11,17 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.catalog import DETAILS, catalog_history
-from tillroll.analytics.conversion import (
-    combine_product_totals,
-    conversion_of,
-    partial_product_totals,
-)
+from tillroll.analytics.conversion import conversion_of, partial_product_totals
 from tillroll.analytics.estimates import (
     approx_active_users,
     daily_user_summaries,
     merge_user_summaries,
 )
-from tillroll.functions.keys import id_bucket, present
+from tillroll.functions.keys import present
 from tillroll.functions.measures import money_as_double, total
 from tillroll.schemas import MONEY_TOTAL, TRANSACTIONS
 from tillroll.session import session_settings, side_by_side
@@ -29,10 +26,10 @@ from tillroll.sources.deliveries import delivery_dates, in_loads
 from tillroll.sources.tables import Shop
 from tillroll.storage.files import new_output
 from tillroll.storage.scratch import scratch_output
-from tillroll.storage.versioned import VersionedTable
+from tillroll.storage.versioned import Fold, VersionedTable
 
 # Of two rows with one transaction id, the greater in these columns wins; null is least.
-_PRECEDENCE = (
+PRECEDENCE = (
     "file_date",
     "revenue",
     "transaction_ts",
@@ -41,33 +38,36 @@ _PRECEDENCE = (
     "user_id",
     "category",
 )
+_NEWEST_ENTRY = Fold(
+    ["product_id"],
+    {
+        **{name: f"max_by({name}, entry_id)" for name in ("entry_id", *DETAILS)},
+        "first_file_date": "min(first_file_date)",
+    },
+)
+_WINNING_TRANSACTION = Fold(
+    ["transaction_id"],
+    {name: f"max(struct({', '.join(PRECEDENCE)})).{name}" for name in PRECEDENCE},
+)
+_PRODUCT_TOTALS = Fold(
+    ["product_id"],
+    {
+        "category": "coalesce(max(category), '')",
+        "interactions": "sum(interactions)",
+        "sales": "sum(sales)",
+        "total_revenue": f"sum(total_revenue)::{MONEY_TOTAL.simpleString()}",
+    },
+)
 # By default a task sorts all its rows once it has met 128 days and categories. These take 32 MB.
 _SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
 def upsert_catalog(entries: DataFrame, table: str) -> DataFrame:
     """Merge catalog entries into a product table and return it. The greatest ``entry_id`` wins."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("product_id", "bucket")
-            .agg(
-                F.max_by(F.struct("entry_id", *DETAILS), "entry_id").alias("entry"),
-                F.min("first_file_date").alias("first_file_date"),
-            )
-            .select("product_id", "entry.*", "first_file_date", "bucket")
-        )
-
-    products = VersionedTable(entries.sparkSession, table, "bucket")
-    changes = entries.select(
-        "product_id",
-        "entry_id",
-        *DETAILS,
-        F.col("file_date").alias("first_file_date"),
-        id_bucket("product_id").alias("bucket"),
-    )
-    products.merge(changes, newest)
-    return products.read().drop("bucket")
+    products = VersionedTable(entries.sparkSession, table, fold=_NEWEST_ENTRY)
+    first_file_date = F.col("file_date").alias("first_file_date")
+    products.append(entries.select("product_id", "entry_id", *DETAILS, first_file_date))
+    return products.read()
 
 
 def upsert_transactions(transactions: DataFrame, table: str) -> DataFrame:
@@ -75,30 +75,17 @@ def upsert_transactions(transactions: DataFrame, table: str) -> DataFrame:
 
     Resent rows vanish and the latest delivery's correction wins, always as a whole row.
     """
-
-    def winners(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("transaction_id", "bucket")
-            .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
-            .select("transaction_id", "winner.*", "bucket")
-        )
-
-    stored = VersionedTable(transactions.sparkSession, table, "bucket")
-    changes = transactions.select(*TRANSACTIONS.names, id_bucket("transaction_id").alias("bucket"))
-    stored.merge(changes, winners)
+    stored = VersionedTable(transactions.sparkSession, table, fold=_WINNING_TRANSACTION)
+    stored.append(transactions.select(*TRANSACTIONS.names))
     return stored.read().select(*TRANSACTIONS.names)
 
 
 def add_to_conversion_totals(activity: DataFrame, transactions: DataFrame, table: str) -> DataFrame:
     """Add new deliveries to stored totals per product, and return the conversion report."""
-    totals = VersionedTable(activity.sparkSession, table, "bucket")
-
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.coalesce(id_bucket("product_id"), F.lit(0)))
+    totals = VersionedTable(activity.sparkSession, table, fold=_PRODUCT_TOTALS)
 
     def add(progress: dict, *new: DataFrame) -> None:
-        changes = bucketed(partial_product_totals(*new))
-        totals.merge(changes, lambda rows: bucketed(combine_product_totals(rows)), progress)
+        totals.append(partial_product_totals(*new), progress)
 
     _apply_once(totals, add, activity, transactions)
     return conversion_of(totals.read())

@@ -7,7 +7,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-_TEMPORARY_FOLDERS: set[str] = set()
+_OWN_FOLDERS: set[str] = set()
 
 
 def _path_class(spark: SparkSession):
@@ -33,26 +33,37 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a uniquely named folder that is removed when the application ends."""
-    folder = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    _TEMPORARY_FOLDERS.add(folder)
+def new_own_folder(prefix: str) -> str:
+    """A path that nothing else has, for a folder that this run makes and may remove again."""
+    folder = f"{prefix}{uuid.uuid4()}"
+    _OWN_FOLDERS.add(folder)
     return folder
 
 
-def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Remove early what `make_temporary_folder` made in this run. Any other path is refused."""
-    if folder not in _TEMPORARY_FOLDERS:
-        raise ValueError(f"{folder} is not a temporary folder of this run")
-    _TEMPORARY_FOLDERS.remove(folder)
+def is_own_folder(folder: str) -> bool:
+    """Whether `new_own_folder` gave this path in this run."""
+    return folder in _OWN_FOLDERS
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of this run. Any other path is refused."""
+    if not is_own_folder(folder):
+        raise ValueError(f"{folder} was not made by this run")
+    _OWN_FOLDERS.remove(folder)
     file_system, location = _locate(spark, folder)
     file_system.delete(location, True)
     file_system.cancelDeleteOnExit(location)
 
 
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a uniquely named folder that is removed when the application ends, if not before."""
+    folder = new_own_folder(posixpath.join(parent, f"{prefix}-"))
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that must still be free."""
     file_system, location = _locate(spark, target)

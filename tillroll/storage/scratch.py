@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that `materialize` returned and that nothing will read again."""
     for table in tables:
-        files.remove_temporary_folder(table.sparkSession, _FOLDER_OF.pop(table))
+        files.remove_own_folder(table.sparkSession, _FOLDER_OF.pop(table))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -1,8 +1,8 @@
 """A Parquet table that is loaded again and again, where each load happens fully or not at all."""
 
 import json
-import uuid
 from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,23 @@ from tillroll.storage import files
 
 # Rebalancing merges these shares while they are tiny, and splits them further when they are large.
 _WRITERS_PER_PARTITION = 16
-_MOST_LOADS_PER_PARTITION = 64
+_LOADS_PER_TIER = 8
+
+
+@dataclass(frozen=True)
+class Fold:
+    """How the rows of one key combine: SQL aggregates by column, which accept their own results.
+
+    Combined rows that fail the condition ``keep`` are dropped.
+    """
+
+    keys: list[str]
+    aggregates: dict[str, str]
+    keep: str = "true"
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        aggregates = (F.expr(sql).alias(name) for name, sql in self.aggregates.items())
+        return rows.groupBy(*self.keys).agg(*aggregates).where(self.keep)
 
 
 class VersionedTable:
@@ -24,8 +40,9 @@ class VersionedTable:
     file also holds the job's ``progress``, so data and bookkeeping cannot drift apart. If another
     writer got there first, the load fails with `FileExistsError` and can be run again.
 
-    Partition values must be dates or integers, never null. ``small_partitions`` says that one file
-    is always enough for a partition.
+    With a ``fold``, a load stores only its own changes, and reading combines them. Partition values
+    must be dates or integers, never null. ``small_partitions`` says that one file is always enough
+    for a partition.
     """
 
     def __init__(
@@ -34,12 +51,16 @@ class VersionedTable:
         path: str,
         partition_by: str | None = None,
         small_partitions: bool = False,
+        fold: Fold | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.small_partitions = small_partitions
-        self._version = self._latest_version()
+        nothing = {"number": 0, "folders": {}, "progress": {}}
+        (self._version,) = self._latest_versions(1) or [nothing]
+        recorded = self._version.get("fold")
+        self.fold = fold or (recorded and Fold(**recorded))
 
     def exists(self) -> bool:
         """Whether any load has finished."""
@@ -57,28 +78,32 @@ class VersionedTable:
         """The partitions that ``rows`` fall into."""
         return [str(value) for (value,) in rows.select(self.partition_by).distinct().collect()]
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all partitions, or only of those given."""
-        if not self.exists():
-            raise FileNotFoundError(f"no load of {self.path} has finished")
-        schema, folders = StructType.fromJson(self._version["schema"]), self._version["folders"]
-        paths = [
-            f"{self.path}/{folder}"
-            for partition in (folders if partitions is None else partitions)
-            for folder in folders.get(partition, [])
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+    def read(
+        self,
+        partitions: Iterable[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of all partitions, or only of those given.
+
+        ``narrow`` sees the stored rows before they are folded, and must keep or drop whole keys.
+        """
+        return self._folded(narrow(self._scan(self._folders(partitions))))
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
-        """Add ``rows``, and rewrite any partition that many small loads have left in pieces."""
-        loads = self._version["folders"].items()
-        scattered = [key for key, folders in loads if len(folders) >= _MOST_LOADS_PER_PARTITION]
-        if scattered:
-            rows = rows.unionByName(self.read(scattered))
-        self.replace(rows, scattered, progress)
+        """Add ``rows``, at a cost that follows their number and not the size of the table.
+
+        Once a partition has gathered eight loads, they are rewritten as one, and so are eight of
+        those. A row is thus rewritten a logarithmic number of times.
+        """
+        tier_of, gathered, tiers = self._version.get("tiers", {}), [], {}
+        for partition, held in self._version["folders"].items():
+            newest = {tier_of.get(folder, 0) for folder in held[-_LOADS_PER_TIER:]}
+            if len(held) >= _LOADS_PER_TIER and len(newest) == 1:
+                gathered += held[-_LOADS_PER_TIER:]
+                tiers[partition] = newest.pop() + 1
+        if gathered:
+            rows = rows.unionByName(self._scan(gathered))
+        self._commit(self._folded(rows), gathered, progress, tiers)
 
     def merge(
         self,
@@ -97,31 +122,67 @@ class VersionedTable:
         self, rows: DataFrame, partitions: Iterable[str] | None = None, progress: dict | None = None
     ) -> None:
         """Put ``rows`` in the place of the whole table, or only of the given partitions."""
-        before = self._version["folders"]
-        retired = set(before if partitions is None else partitions)
-        folders = {key: held for key, held in before.items() if key not in retired}
+        self._commit(rows, self._folders(partitions), progress, {})
+
+    def unused_loads(self, versions: int = 1) -> list[str]:
+        """Load folders that none of the latest ``versions`` needs, those being written included."""
+        held = (each for kept in self._latest_versions(versions) for each in kept["folders"].values())
+        in_use = {folder.split("/")[0] for folders in held for folder in folders}
+        unused = (name for name in files.list_names(self.spark, self.path) if name not in in_use)
+        return [f"{self.path}/{name}" for name in unused if name.startswith("load=")]
+
+    def free_own_loads(self, versions: int = 1) -> None:
+        """Between loads, remove those `unused_loads` that this run wrote itself."""
+        for folder in filter(files.is_own_folder, self.unused_loads(versions)):
+            files.remove_own_folder(self.spark, folder)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self.fold(rows) if self.fold else rows
+
+    def _folders(self, partitions: Iterable[str] | None) -> list[str]:
+        held = self._version["folders"]
+        chosen = held if partitions is None else partitions
+        return [folder for partition in chosen for folder in held.get(partition, [])]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"no load of {self.path} has finished")
+        schema = StructType.fromJson(self._version["schema"])
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+
+    def _commit(
+        self, rows: DataFrame, retired: list[str], progress: dict | None, tiers: dict[str, int]
+    ) -> None:
+        """Write a load that replaces some folders. ``tiers`` says how often it has been gathered."""
+        gone, before = set(retired), self._version
+        tier_of = {key: tier for key, tier in before.get("tiers", {}).items() if key not in gone}
+        folders = {
+            partition: [folder for folder in held if folder not in gone]
+            for partition, held in before["folders"].items()
+            if not gone.issuperset(held)
+        }
         for partition, folder in self._write(rows).items():
-            folders[partition] = [*folders.get(partition, []), folder]
+            folders.setdefault(partition, []).append(folder)
+            if partition in tiers:
+                tier_of[folder] = tiers[partition]
         version = {
-            "number": self._version["number"] + 1,
+            "number": before["number"] + 1,
             "schema": rows.schema.jsonValue(),
+            "fold": self.fold and asdict(self.fold),
             "folders": folders,
+            "tiers": tier_of,
             "progress": progress or {},
         }
         name = f"{self.path}/_versions/{version['number']:012d}.json"
         files.create_text(self.spark, name, json.dumps(version))
         self._version = version
 
-    def unused_loads(self) -> list[str]:
-        """Load folders with no current rows, which retention may remove while no load runs."""
-        held = self._latest_version()["folders"].values()
-        in_use = {folder.split("/")[0] for folders in held for folder in folders}
-        unused = (name for name in files.list_names(self.spark, self.path) if name not in in_use)
-        return [f"{self.path}/{name}" for name in unused if name.startswith("load=")]
-
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        load = f"load={uuid.uuid4()}"
-        target = f"{self.path}/{load}"
+        target = files.new_own_folder(f"{self.path}/load=")
+        load = target.rpartition("/")[2]
         if self.partition_by is None:
             rows.write.parquet(target)
             return {"": load}
@@ -137,9 +198,7 @@ class VersionedTable:
         shared_out = rows.withColumn("_share", share)
         return shared_out.hint("rebalance", self.partition_by, "_share").drop("_share")
 
-    def _latest_version(self) -> dict:
+    def _latest_versions(self, count: int) -> list[dict]:
         folder = f"{self.path}/_versions"
         names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "folders": {}, "progress": {}}
-        return json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}"))
+        return [json.loads(files.read_text(self.spark, f"{folder}/{n}")) for n in names[-count:]]

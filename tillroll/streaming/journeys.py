@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.facts import ACTION, SALE, tagged_facts
@@ -10,23 +10,30 @@ from tillroll.analytics.journeys import SESSION_GAP, USER_AND_PRODUCT, actions,
 from tillroll.functions.clock import month_start, time_slot, week_start
 from tillroll.functions.keys import id_bucket, present
 from tillroll.functions.measures import money_as_double
+from tillroll.operators.bloom import possible_matches
 from tillroll.operators.sessions import merge_spans
-from tillroll.operators.skew import can_broadcast, count_off
+from tillroll.operators.skew import count_off
 from tillroll.schemas import ADD_TO_CART, PURCHASE
 from tillroll.sources.records import ACTIVITY_FIELDS
 from tillroll.sources.tables import Shop
-from tillroll.storage.versioned import VersionedTable
-from tillroll.streaming.runner import StreamJob, has_reached, replay, updating
+from tillroll.storage.scratch import materialize, materialize_measured, release
+from tillroll.storage.versioned import Fold, VersionedTable
+from tillroll.streaming.runner import StreamJob, apply_once, replay, updating
 
 CHECKOUT_TIME = timedelta(hours=1)
 
-_BYTES_PER_ID = 16
+# A visit is stored with the sign 1, and once more with -1 when a later row supersedes it.
+_STANDING_VISITS = Fold(
+    ["user_id", "started_at", "ended_at", "interactions", "converted", "end_week"],
+    {"sign": "sum(sign)"},
+    keep="sign != 0",
+)
 
 
 def distinct_activity(activity: DataFrame, output: str) -> StreamJob:
     """Append each action to a table the first time it arrives, however late its copies come.
 
-    The table is its own memory: a batch is checked against the id ranges that it has rows in.
+    The table is its own memory: a batch is compared with the stored rows that have its ids.
     ``dropDuplicates`` would hold a second copy of the whole log as state, and shuffle every copy of
     a row to one task.
     """
@@ -45,22 +52,24 @@ def distinct_activity(activity: DataFrame, output: str) -> StreamJob:
 
 def _maybe_seen(table: VersionedTable, batch: DataFrame) -> DataFrame:
     """The stored actions that a batch could repeat, picked out without shuffling the table."""
-    count, least, greatest, buckets = batch.agg(
-        F.count("*"), F.min("log_id"), F.max("log_id"), F.collect_set("bucket")
+    least, greatest, buckets = batch.agg(
+        F.min("log_id"), F.max("log_id"), F.collect_set("bucket")
     ).first()
     stored = table.read(map(str, buckets)).where(F.col("log_id").between(least, greatest))
-    if not can_broadcast(table.spark, count * _BYTES_PER_ID):
-        return stored
-    return stored.join(F.broadcast(batch.select("log_id")), "log_id", "left_semi")
+    return possible_matches(stored, batch, ["log_id"])
+
+
+def _weeks_between(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(week_start(first), week_start(last), F.lit(timedelta(weeks=1))))
 
 
 def user_sessions(activity: DataFrame, output: str, gap: timedelta = SESSION_GAP) -> StreamJob:
     """Keep users' visits current. A late row may extend a stored visit or join two into one.
 
-    Visits are partitioned by the week in which they end. One that ended more than ``gap`` before a
-    batch's earliest row cannot change, so the weeks before that are left alone.
+    Visits are partitioned by the week in which they end. A batch looks up its own users' visits in
+    the weeks that its rows can reach, and stores only those that it adds and that it supersedes.
     """
-    table = VersionedTable(activity.sparkSession, output, "end_week")
+    table = VersionedTable(activity.sparkSession, output, "end_week", fold=_STANDING_VISITS)
     moments = activity.where(present("user_id", "activity_ts")).select(
         "user_id",
         F.col("activity_ts").alias("started_at"),
@@ -70,16 +79,25 @@ def user_sessions(activity: DataFrame, output: str, gap: timedelta = SESSION_GAP
     )
     measures = F.sum("interactions").alias("interactions"), F.max("converted").alias("converted")
 
+    def visits_in_reach(spans: DataFrame, longest: timedelta) -> DataFrame:
+        reach = _weeks_between(F.col("started_at") - gap, F.col("started_at") + gap + longest)
+        weeks = table.partitions_of(spans.select(reach.alias("end_week")))
+        return table.read(weeks, lambda stored: possible_matches(stored, spans, ["user_id"]))
+
     def update(spans: DataFrame, progress: dict) -> None:
-        weeks = table.partitions()
-        if weeks:
-            (first_week,) = spans.agg(week_start(F.min("started_at") - gap)).first()
-            weeks = [week for week in weeks if first_week and week >= str(first_week)]
-            spans = spans.unionByName(table.read(weeks).drop("end_week"))
-        visits = merge_spans(spans, "user_id", gap, *measures)
-        table.replace(visits.withColumn("end_week", week_start("ended_at")), weeks, progress)
+        longest = table.progress().get("longest_days", 0)
+        before = visits_in_reach(spans, timedelta(longest)) if table.exists() else spans.limit(0)
+        before = before.select(*spans.columns)
+        after = merge_spans(spans.union(before), "user_id", gap, *measures)
+        signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+        changes, found = materialize_measured(
+            _STANDING_VISITS(signed.withColumn("end_week", week_start("ended_at"))),
+            days=F.max(F.datediff(F.to_date("ended_at"), F.to_date("started_at")) + 1),
+        )
+        table.append(changes, {**progress, "longest_days": max(longest, found["days"] or 0)})
+        release(changes)
 
-    return updating(moments, table, update)
+    return updating(moments, table, update, hidden=["sign"])
 
 
 def cart_purchases(
@@ -88,7 +106,8 @@ def cart_purchases(
     """Append each pair of a cart addition and a transaction for it, whichever arrives first.
 
     Rows wait for their partners in a table partitioned by week, equal ones as a single row with a
-    count. A stream-stream join would put every copy of a row through one task and its state.
+    count, and a batch meets only those of its own users and products. A stream-stream join would
+    put every copy of a row through one task and its state.
     """
     spark, moment = activity.sparkSession, F.col("event_ts")
     pairs = VersionedTable(spark, output, "month")
@@ -96,21 +115,20 @@ def cart_purchases(
     events = tagged_facts(actions(activity, ADD_TO_CART), payments(transactions)).select(
         "source", "log_id", "transaction_id", *USER_AND_PRODUCT, moment, "revenue"
     )
-    weeks_in_reach = F.sequence(
-        week_start(moment - within), week_start(moment + within), F.lit(timedelta(weeks=1))
-    )
+    weeks_in_reach = _weeks_between(moment - within, moment + within).alias("week")
 
     def update(batch: DataFrame, progress: dict) -> None:
-        if not has_reached(arrived, progress):
-            counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-            labels = {"batch": F.lit(progress["batch"]), "week": week_start(moment)}
-            arrived.append(counted.withColumns(labels), progress)
-        weeks = arrived.partitions_of(batch.select(F.explode(weeks_in_reach).alias("week")))
-        near, is_new = arrived.read(weeks), F.col("batch") == progress["batch"]
+        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+        labels = {"batch": F.lit(progress["batch"]), "week": week_start(moment)}
+        apply_once(arrived, progress, lambda: arrived.append(counted.withColumns(labels), progress))
+        in_reach = arrived.read(arrived.partitions_of(batch.select(weeks_in_reach)))
+        near = materialize(possible_matches(in_reach, batch, USER_AND_PRODUCT))
+        is_new = F.col("batch") == progress["batch"]
         new, old = near.where(is_new), near.where(~is_new)
         found = _paid_carts(new, near, within).union(_paid_carts(old, new, within))
         each_pair = count_off(found, F.col("copies"), "copy").drop("copies", "copy")
         pairs.append(each_pair.withColumn("month", month_start("cart_ts")), progress)
+        release(near)
 
     return updating(events, pairs, update)
 

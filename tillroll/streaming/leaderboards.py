@@ -1,19 +1,32 @@
 """Live rankings of users and products."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.catalog import DETAILS
 from tillroll.analytics.revenue import best_sellers
-from tillroll.functions.keys import id_bucket, present
+from tillroll.functions.keys import present
 from tillroll.functions.measures import money_as_double
+from tillroll.operators.bloom import possible_matches
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.schemas import MONEY_TOTAL
 from tillroll.sources.tables import Shop
-from tillroll.storage.versioned import VersionedTable
-from tillroll.streaming.runner import StreamJob, has_reached, replay, updating
+from tillroll.storage.scratch import materialize, release
+from tillroll.storage.versioned import Fold, VersionedTable
+from tillroll.streaming.runner import StreamJob, apply_once, replay, updating
+
+_PRODUCT_STATE = Fold(
+    ["product_id"],
+    {
+        "total_revenue": f"sum(total_revenue)::{MONEY_TOTAL.simpleString()}",
+        **{name: f"max_by({name}, entry_id)" for name in ("entry_id", *DETAILS)},
+    },
+)
+_LEADER_COLUMNS = ("product_id", "product_name", "total_revenue", "price")
 
 
 def top_users(activity: DataFrame, output: str, k: int = 10) -> StreamJob:
@@ -76,35 +89,53 @@ def _leaderboard(counts: DataFrame, period: str, subject: str, k: int, output: s
 def top_products(transactions: DataFrame, entries: DataFrame, output: str, k: int = 3) -> StreamJob:
     """Keep each category's ``k`` highest-revenue products current as sales and entries arrive.
 
-    A refund or a move to another category can demote a leader in favour of any other product. So
-    every product's total and current entry are stored as well, and ranked after each batch.
+    Each batch stores its own sums and entries, and ranks the products that it changed against the
+    old leaders. Only when a refund or a move demotes a leader can any other product take its place,
+    and only then is that category ranked in full.
     """
     spark = transactions.sparkSession
     board = VersionedTable(spark, output)
-    products = VersionedTable(spark, f"{output}/products", "bucket")
+    products = VersionedTable(spark, f"{output}/products", fold=_PRODUCT_STATE)
     changes = (
         transactions.where(present("product_id", "revenue"))
         .select("product_id", F.col("revenue").alias("total_revenue"))
         .unionByName(entries.select("product_id", "entry_id", *DETAILS), allowMissingColumns=True)
-        .withColumn("bucket", id_bucket("product_id"))
     )
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("product_id", "bucket").agg(
-            F.sum("total_revenue").cast(MONEY_TOTAL).alias("total_revenue"),
-            *(F.max_by(name, "entry_id").alias(name) for name in ("entry_id", *DETAILS)),
-        )
+    def current(narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        ranked = products.read(narrow=narrow).where(present("entry_id", "total_revenue"))
+        return ranked.select("category", *_LEADER_COLUMNS)
+
+    def ever_in(categories: DataFrame, stored: DataFrame) -> DataFrame:
+        listed = possible_matches(stored.where(present("entry_id")), categories, ["category"])
+        return possible_matches(stored, listed, ["product_id"])
 
     def update(batch: DataFrame, progress: dict) -> None:
-        if not has_reached(products, progress):
-            products.merge(batch, combine, progress)
-        best = best_sellers(products.read().where(present("entry_id", "total_revenue")), k)
-        columns = "category", "rank", "product_id", "product_name", "total_revenue", "price"
-        board.replace(best.select(*columns), progress=progress)
+        apply_once(products, progress, lambda: products.append(batch, progress))
+        rivals = changed = materialize(
+            current(lambda stored: possible_matches(stored, batch, ["product_id"]))
+        )
+        if board.exists():
+            leaders = board.read().drop("rank")
+            rivals = changed.unionByName(leaders.join(changed, "product_id", "left_anti"))
+            shaken = _with_demoted_leader(leaders, changed)
+            if not shaken.isEmpty():
+                rivals = rivals.union(current(partial(ever_in, shaken))).distinct()
+        best = best_sellers(rivals, k).select("category", "rank", *_LEADER_COLUMNS)
+        board.replace(best, progress=progress)
+        release(changed)
 
     return updating(changes, board, update)
 
 
+def _with_demoted_leader(leaders: DataFrame, changed: DataFrame) -> DataFrame:
+    """The categories of which a leader has lost revenue or has left."""
+    left = ~F.col("before.category").eqNullSafe(F.col("now.category"))
+    fell = F.col("now.total_revenue") < F.col("before.total_revenue")
+    compared = leaders.alias("before").join(changed.alias("now"), "product_id")
+    return compared.where(left | fell).select("before.category")
+
+
 def stream_top_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most engaged users, after all activity has streamed in."""
     return replay(top_users, Shop(spark, data_dir).activity)

@@ -1,15 +1,18 @@
 """Starting streams whose every batch takes effect exactly once, and replaying tables into them."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.session import session_settings, shuffle_partitions, side_by_side
+from tillroll.errors import BadInputError
+from tillroll.session import session_settings, side_by_side
 from tillroll.sources.arrivals import stream_table
 from tillroll.sources.deliveries import in_loads
+from tillroll.storage import files
 from tillroll.storage.scratch import scratch_folder, scratch_output
 from tillroll.storage.versioned import VersionedTable
 
@@ -23,6 +26,9 @@ _STATE_ON_DISK = {
 }
 # A task that may keep a file open for each partition need not sort its rows first.
 _WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+# Readers of a stream's table have so many batches to finish before the files they use are freed.
+_READABLE_VERSIONS = 10
+_CHECKPOINT = "_checkpoint"
 
 
 @dataclass(frozen=True)
@@ -41,10 +47,13 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else only until caught up."""
+        checkpoint, sink_log = f"{self.output}/{_CHECKPOINT}", f"{self.output}/_spark_metadata"
+        if files.list_names(self.spark, sink_log) and not files.exists(self.spark, checkpoint):
+            raise BadInputError(f"{self.output} holds rows, but not the checkpoint that wrote them")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer.trigger(**trigger)
         with session_settings(self.spark, self.settings):
-            return writer.start(checkpointLocation=f"{self.output}/_checkpoint")
+            return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the stored result."""
@@ -57,36 +66,27 @@ def updating(
     table: VersionedTable,
     update: Callable[[DataFrame, dict], None],
     is_aggregate: bool = False,
+    hidden: Sequence[str] = (),
 ) -> StreamJob:
     """A job that calls ``update(batch, progress)``, which must commit ``progress`` to ``table``.
 
     After a stop Spark runs the last batch again, and the table's progress shows whether to skip it.
-    The batch of an aggregate is its changed rows. The result leaves out the partition column.
+    The batch of an aggregate is its changed rows, and its state has one store per shuffle partition.
+    The result leaves out the partition column and the ``hidden`` ones.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        progress = {"batch": batch_id}
-        if not has_reached(table, progress):
-            update(batch, progress)
-        elif is_aggregate:
+        metadata = files.read_text(table.spark, f"{table.path}/{_CHECKPOINT}/metadata")
+        progress = {"stream": json.loads(metadata)["id"], "batch": batch_id}
+        if not apply_once(table, progress, partial(update, batch, progress)) and is_aggregate:
             # The batch must still be computed, or the aggregate's own state would miss it.
             batch.write.format("noop").mode("append").save()
 
     def result() -> DataFrame:
-        return table.read().drop(table.partition_by) if table.partition_by else table.read()
+        return table.read().drop(*filter(None, [table.partition_by, *hidden]))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    settings = _state_settings(table.spark) if is_aggregate else {}
-    return StreamJob(table.spark, writer, table.path, result, settings)
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State on disk, in at most one store per core, since every store commits in every batch."""
-    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    stores = shuffle_partitions(spark)
-    if not may_grow:
-        stores = min(stores, spark.sparkContext.defaultParallelism)
-    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(stores)}
+    return StreamJob(table.spark, writer, table.path, result, _STATE_ON_DISK if is_aggregate else {})
 
 
 def appending(stream: DataFrame, output: str, partition_by: str) -> StreamJob:
@@ -97,9 +97,20 @@ def appending(stream: DataFrame, output: str, partition_by: str) -> StreamJob:
     return StreamJob(spark, writer, output, lambda: reader.parquet(output), _WRITE_UNSORTED)
 
 
-def has_reached(table: VersionedTable, progress: dict) -> bool:
-    """Whether the table already holds the batch that ``progress`` stands for."""
-    return table.progress().get("batch", -1) >= progress["batch"]
+def apply_once(table: VersionedTable, progress: dict, commit: Callable[[], None]) -> bool:
+    """Call ``commit`` unless the table already holds this batch, and say whether it was called.
+
+    Batch numbers mean something only within one checkpoint. A new, foreign or older one is refused,
+    since its batches would be skipped or doubled unnoticed.
+    """
+    held = {"stream": progress["stream"], "batch": -1, **table.progress()}
+    if held["stream"] != progress["stream"] or progress["batch"] - held["batch"] not in (0, 1):
+        raise BadInputError(f"{table.path} was not written with this checkpoint: it is at {held}")
+    if held["batch"] == progress["batch"]:
+        return False
+    commit()
+    table.free_own_loads(_READABLE_VERSIONS)
+    return True
 
 
 def replay(define: Callable[..., StreamJob], *tables: DataFrame, loads: int = 2) -> DataFrame:
