@@ -43,3 +43,11 @@ def test_a_restart_makes_only_the_unfinished_reports(spark, tables, awkward_shop
     assert_matches_sql(headlines(reports), crosscheck_sql("all_reports_run"), awkward_shop)
     changed = finished ^ set(tmp_path.rglob("*.parquet"))
     assert {path.parent.name for path in changed} == {"conversion"}
+
+
+def test_a_folder_without_its_marker_is_made_again(spark, tables, awkward_shop, tmp_path):
+    (tmp_path / "conversion").mkdir()
+    (tmp_path / "conversion/_SUCCESS").touch()
+    reports = run_all_reports(spark, *tables, str(tmp_path))
+    assert_matches_sql(headlines(reports), crosscheck_sql("all_reports_run"), awkward_shop)
+    assert len(list(tmp_path.glob("_unfinished-conversion-*/_SUCCESS"))) == 1

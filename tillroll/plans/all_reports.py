@@ -1,5 +1,6 @@
 """All four standing reports from the loaded tables, in one run that can be restarted."""
 
+import uuid
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ _HEADLINES = {
     "peak_hour": ("peak_hour", "purchases"),
     "top_products": ("product_id", "total_revenue"),
 }
+_FINISHED = "_FINISHED"
 
 
 def run_all_reports(
@@ -29,8 +31,10 @@ def run_all_reports(
 ) -> dict[str, DataFrame]:
     """Write each report as Parquet to its own folder under ``output``, and return them by name.
 
-    The three tables' schemas are checked before anything is written. A report's folder appears only
-    when it is complete, so a restart keeps those that exist and makes the rest, side by side.
+    The three tables' schemas are checked before anything is written. A report counts only once a
+    ``_FINISHED`` file has been put into its folder, since an object store may stop halfway through
+    a move. A restart keeps those reports and makes the rest, side by side. What it finds of an
+    unfinished one is set aside, for inspection, under a name that begins with ``_unfinished``.
     """
     actions = read_checked(spark, activity, schemas.ACTIVITY)
     sales = read_checked(spark, transactions, schemas.TRANSACTIONS)
@@ -44,9 +48,12 @@ def run_all_reports(
 
     def finish(name: str) -> DataFrame:
         folder = f"{output}/{name}"
-        if not files.exists(spark, folder):
+        if not files.exists(spark, f"{folder}/{_FINISHED}"):
+            if files.exists(spark, folder):
+                files.rename(spark, folder, f"{output}/_unfinished-{name}-{uuid.uuid4()}")
             with files.new_output(spark, folder) as draft:
                 reports[name].write.parquet(draft)
+            files.create_text(spark, f"{folder}/{_FINISHED}", "")
         return spark.read.schema(reports[name].schema).parquet(folder)
 
     return dict(zip(reports, side_by_side(spark, *(partial(finish, name) for name in reports))))
