@@ -58,10 +58,12 @@ def test_the_earliest_of_two_equally_busy_hours_is_the_peak(spark):
     assert rows_of(timing.peak_purchase_hour(sold)) == [("A", 9, 2)]
 
 
-def test_a_promotion_and_an_outage_stand_out_but_a_busy_weekday_does_not(spark):
+def test_a_promotion_and_an_outage_stand_out_but_not_a_busy_weekday_or_the_future(spark):
     counts = {day: 30 if day % 7 == 5 else 3 for day in range(40)} | {3: 50, 29: 11, 30: 10, 33: 0}
     rows = [(1, None, after(days=day)) for day, count in counts.items() for _ in range(count)]
-    found = timing.unusual_sales_days(sales(spark, rows)).drop("category", "deviation")
+    stamped_ahead = (1, None, after(days=90))
+    sold = sales(spark, [*rows, stamped_ahead]).withColumn("file_date", F.lit(date(2024, 2, 9)))
+    found = timing.unusual_sales_days(sold).drop("category", "deviation")
     assert rows_of(found) == [(date(2024, 1, 30), 11, 3.0), (date(2024, 2, 3), 0, 30.0)]
 
 
@@ -113,8 +115,18 @@ def test_the_day_of_a_price_change_counts_as_after_it(spark):
     prices = [("10", 1), ("8", 3), (None, 8), ("9", 9)]
     entries = catalog(spark, [(1, "", "A", price, date(2024, 1, day)) for price, day in prices])
     sold = sales(spark, [(1, "8", after(days=day)) for day in (-0.5, 0, 2, 3.5, 4)])
+    sold = sold.withColumn("file_date", F.to_date("transaction_ts"))
     found = pricing.price_change_impact(activity(spark, []), sold, entries, days=2)
-    assert rows_of(found) == [(1, date(2024, 1, 3), 10, 8, 0, 1, 8, 0, 2, 16)]
+    assert rows_of(found) == [(1, date(2024, 1, 3), 10, 8, 0, 1, 8, 0, 2, 16, 2, 2)]
+
+
+def test_a_price_period_ends_where_the_deliveries_do(spark):
+    entries = catalog(spark, [(1, "", "A", "10", "2024-01-01"), (1, "", "A", "8", "2024-01-02")])
+    sold = sales(spark, [(1, "8", after(days=day)) for day in (-3, 0, 4, 9)])
+    log = activity(spark, [(1, "Browse", 1, None)]).withColumn("file_date", F.lit(date(2024, 1, 6)))
+    found = pricing.price_change_impact(log, sold, entries)
+    periods = found.select("days_before", "sales_before", "days_after", "sales_after")
+    assert rows_of(periods) == [(1, 1, 5, 1)]
 
 
 def test_elasticity_compares_a_product_only_with_itself(spark):
@@ -141,6 +153,13 @@ def test_a_purchase_is_credited_to_the_product_that_opened_the_visit(spark):
     assert rows_of(journeys.entry_product_visits(log)) == [(7, 2, 1, 1, 0.5, 0.5)]
 
 
+def test_a_null_product_opens_a_visit_only_where_no_other_does(spark):
+    rows = [(1, None, MONDAY), (1, 7, MONDAY), (2, None, MONDAY), (2, 7, after(seconds=1))]
+    log = activity(spark, [(user, "Browse", product, time) for user, product, time in rows])
+    found = journeys.entry_product_visits(log).select("product_id", "visits")
+    assert rows_of(found) == [(None, 1), (7, 1)]
+
+
 def test_the_funnel_needs_its_steps_in_order(spark):
     minutes_of_steps = {1: (0, 0, 0), 2: (0, 2, 1), 3: (1, 0, 2)}
     rows = [

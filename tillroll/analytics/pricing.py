@@ -116,9 +116,13 @@ def price_change_impact(
 ) -> DataFrame:
     """Each change of a list price, with the product's figures for ``days`` before and from then on.
 
-    A price that appears or disappears is no change. The periods of close changes may overlap, and
-    those at either end of the data are cut short.
+    A price that appears or disappears is no change. The periods of close changes may overlap. Only
+    days from the first to the last delivery of facts count, so a period at either end is shorter:
+    compare figures per day, by ``days_before`` and ``days_after``.
     """
+    delivered = activity.select("file_date").union(transactions.select("file_date"))
+    first, last = delivered.agg(F.min("file_date"), F.max("file_date")).first()
+    is_covered = F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     by_version = Window.partitionBy("product_id").orderBy("valid_from")
     changes = catalog_history(catalog).select(
         "product_id",
@@ -132,7 +136,9 @@ def price_change_impact(
         .groupBy("product_id", F.to_date("event_ts").alias("day"))
         .agg(*fact_totals())
     )
-    periods = {"before": F.col("offset") < 0, "after": F.col("offset") >= 0}
+    is_after = F.col("offset") >= 0
+    periods = {"before": is_covered & ~is_after, "after": is_covered & is_after}
+    lengths = (F.count_if(within).alias(f"days_{period}") for period, within in periods.items())
     figures = (
         total(F.when(in_period, F.col(name))).alias(f"{name}_{period}")
         for period, in_period in periods.items()
@@ -144,7 +150,7 @@ def price_change_impact(
         .withColumns({"change_date": F.col("day"), "day": F.date_add("day", "offset")})
         .join(daily, ["product_id", "day"], "left")
         .groupBy("product_id", "change_date", "old_price", "new_price")
-        .agg(*figures)
+        .agg(*figures, *lengths)
     )
 
 

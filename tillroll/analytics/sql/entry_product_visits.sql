@@ -1,5 +1,5 @@
 WITH visits AS (
-    SELECT first(product_id ORDER BY activity_ts, product_id NULLS FIRST) AS product_id,
+    SELECT first(product_id ORDER BY activity_ts, product_id NULLS LAST) AS product_id,
            count(*) AS interactions, count(*) FILTER (activity_type = 'Purchase') AS purchases
     FROM (${session_rows})
     GROUP BY user_id, session_no

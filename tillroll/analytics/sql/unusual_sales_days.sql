@@ -5,8 +5,9 @@ WITH sold AS (
     GROUP BY ALL
 ), calendar AS (
     SELECT category, min(day) AS first_day,
-           unnest(generate_series(min(day), (SELECT max(day) FROM sold), INTERVAL 1 DAY))::DATE
-               AS sale_date
+           unnest(generate_series(
+               min(day), (SELECT max(file_date) FROM shop_transactions), INTERVAL 1 DAY
+           ))::DATE AS sale_date
     FROM sold
     GROUP BY category
 ), judged AS (

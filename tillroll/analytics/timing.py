@@ -55,13 +55,14 @@ def unusual_sales_days(transactions: DataFrame, weeks: int = 4, limit: float = 4
 
     ``usual_sales`` is its mean on that weekday over the previous ``weeks``, so a category is judged
     once it is that old, and also on days without sales. ``deviation``, which must reach ``limit``
-    either way, is the difference in units of the chance variation of such a count.
+    either way, is the difference in units of the chance variation of such a count. The last day
+    judged is that of the last delivery, whatever later times its rows may claim.
     """
     daily, overall = materialize_measured(
-        transactions.where(present("transaction_ts"))
-        .groupBy("category", F.unix_date(F.to_date("transaction_ts")).alias("day"))
-        .count(),
-        last_day=F.max("day"),
+        transactions.groupBy("category", F.unix_date(F.to_date("transaction_ts")).alias("day")).agg(
+            F.count("*").alias("count"), F.max(F.unix_date("file_date")).alias("delivered")
+        ),
+        last_day=F.max("delivered"),
     )
     delay, usual = F.col("delay"), F.col("usual_sales")
     return (
