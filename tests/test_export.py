@@ -41,7 +41,7 @@ def saved(spark, tmp_path_factory) -> str:
 
 
 def test_the_csv_holds_every_result_intact_and_in_order(spark, saved, tmp_path, either_size):
-    report = merge_result_files(spark, saved, str(tmp_path / "out"))
+    report = merge_result_files(spark, saved, str(tmp_path / "out"), single_file=True)
     with open(tmp_path / "out" / EXPORT_FILE, newline="", encoding="utf-8") as file:
         header, *records = csv.reader(file)
     in_order = sorted(RESULTS, key=lambda result: result[0])
@@ -52,10 +52,11 @@ def test_the_csv_holds_every_result_intact_and_in_order(spark, saved, tmp_path,
     assert report.counters == {"damaged_lines": 0}
 
 
-def test_the_pieces_of_an_export_are_the_same_bytes(spark, saved, tmp_path):
-    merge_result_files(spark, saved, str(tmp_path / "whole"))
+def test_by_default_the_same_bytes_stay_in_pieces(spark, saved, tmp_path, monkeypatch):
+    merge_result_files(spark, saved, str(tmp_path / "whole"), single_file=True)
+    monkeypatch.delattr("tillroll.storage.files._copy")
     with session_settings(spark, LARGE_DATA_SETTINGS):
-        merge_result_files(spark, saved, str(tmp_path / "pieces"), single_file=False)
+        merge_result_files(spark, saved, str(tmp_path / "pieces"))
     pieces = [path.read_bytes() for path in sorted(tmp_path.glob(f"pieces/{EXPORT_FILE}/[!._]*"))]
     assert len(pieces) > 2 and b"".join(pieces) == (tmp_path / "whole" / EXPORT_FILE).read_bytes()
 

@@ -22,10 +22,10 @@ def partial_product_totals(activity: DataFrame, transactions: DataFrame) -> Data
     return facts.groupBy("product_id", "category").agg(*fact_totals())
 
 
-def combine_product_totals(partials: DataFrame) -> DataFrame:
+def combine_product_totals(partials: DataFrame, *also_by: str) -> DataFrame:
     """One row per product, under the greatest category that it was sold in, or ``''``."""
     category = F.coalesce(F.max("category"), F.lit("")).alias("category")
-    return partials.groupBy("product_id").agg(category, *summed_totals())
+    return partials.groupBy("product_id", *also_by).agg(category, *summed_totals())
 
 
 def conversion_of(product_totals: DataFrame) -> DataFrame:
@@ -40,13 +40,6 @@ def product_conversion(activity: DataFrame, transactions: DataFrame) -> DataFram
     return conversion_of(combine_product_totals(partial_product_totals(activity, transactions)))
 
 
-def conversion_of_summed_sales(activity: DataFrame, sales: DataFrame) -> DataFrame:
-    """`product_conversion` for ``sales`` that are already summed per product and category."""
-    interactions = activity.groupBy("product_id").agg(F.count("*").alias("interactions"))
-    partials = interactions.unionByName(sales, allowMissingColumns=True)
-    return conversion_of(combine_product_totals(partials))
-
-
 def conversion_per_category(products: DataFrame) -> DataFrame:
     """`product_conversion` rolled up to categories, as a ratio of sums."""
     return (

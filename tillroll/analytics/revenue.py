@@ -43,14 +43,24 @@ def listed_product_revenue(transactions: DataFrame, products: DataFrame) -> Data
 
 
 def top_products_by_category(transactions: DataFrame, catalog: DataFrame, k: int = 3) -> DataFrame:
-    """Each catalog category's ``k`` highest-revenue products, with their share of the category."""
+    """Each catalog category's ``k`` highest-revenue products, with their share of the category.
+
+    A category's total travels as one more row, ranked first, so both tables are read once.
+    """
     listed = listed_product_revenue(transactions, current_products(catalog))
-    categories = listed.groupBy(F.col("category").alias("whole_category")).agg(
-        F.sum("total_revenue").alias("category_revenue")
+    product = F.struct("product_id", "product_name", "price", "avg_revenue")
+    with_totals = (
+        listed.withColumn("product", F.explode(F.array(product, F.lit(None))))
+        .groupBy("category", "product")
+        .agg(F.sum("total_revenue").alias("total_revenue"))
     )
+    order = [F.isnotnull("product"), F.desc("total_revenue"), "product.product_id"]
+    whole = F.first("total_revenue").over(Window.partitionBy("category").orderBy("rank"))
     return (
-        best_sellers(listed, k)
-        .join(categories, F.col("category").eqNullSafe(F.col("whole_category")))
+        top_k_per_group(with_totals, ["category"], order, k + 1)
+        .select("*", "product.*", whole.alias("category_revenue"))
+        .withColumn("rank", F.col("rank") - 1)
+        .where(F.col("rank") > 0)
         .select(
             "category",
             "rank",

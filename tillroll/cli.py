@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 from tillroll.errors import BadInputError
-from tillroll.plans import all_reports, breakdowns, export, incremental, ingest, reports
+from tillroll.plans import all_reports, breakdowns, closing, export, incremental, ingest, reports
 from tillroll.queries import all_queries
 from tillroll.session import build_session
 from tillroll.sources.arrivals import stream_table
@@ -43,6 +43,7 @@ _JOBS = {
     "add-user-summaries": incremental.add_to_user_summaries,
     "backfill-daily-sales": incremental.backfill_daily_sales,
     "catalog-history": incremental.write_catalog_history,
+    "close-months": closing.close_months,
     "stream-peak-hours": sales.peak_hours,
     "stream-category-conversion": sales.category_conversion,
     "stream-top-users": leaderboards.top_users,
@@ -101,6 +102,10 @@ def _parser() -> argparse.ArgumentParser:
     table = commands.add_parser("table", help="Read a table that an upsert or a stream keeps.")
     table.set_defaults(run=_read_table)
     table.add_argument("path")
+    unused = commands.add_parser("unused-loads", help="List a table's folders that may be removed.")
+    unused.set_defaults(run=_list_unused_loads)
+    unused.add_argument("path")
+    unused.add_argument("--versions", type=int, default=1, help="latest versions to keep readable")
     for command in (query, table):
         command.add_argument("--output", help="a new Parquet folder; default: show the first rows")
     return parser
@@ -115,6 +120,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **optional)
     elif parameter.annotation is timedelta:
         command.add_argument(flag, type=_minutes, metavar="MINUTES", **optional)
+    elif parameter.annotation is date:
+        command.add_argument(flag, type=date.fromisoformat, **optional)
     else:
         command.add_argument(flag, type=parameter.annotation, **optional)
 
@@ -136,6 +143,11 @@ def _read_table(spark: SparkSession, options: argparse.Namespace) -> None:
     _save_or_show(spark, VersionedTable(spark, options.path).read, options)
 
 
+def _list_unused_loads(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in VersionedTable(spark, options.path).unused_loads(options.versions):
+        print(folder)
+
+
 def _save_or_show(
     spark: SparkSession, rows: Callable[[], DataFrame], options: argparse.Namespace
 ) -> None:

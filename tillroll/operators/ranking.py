@@ -1,4 +1,4 @@
-"""Exact rankings, running totals and medians in which no task sorts a whole table or group."""
+"""Exact rankings, running totals and medians in which no task sorts a large table or group."""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -11,6 +11,14 @@ from tillroll.storage.scratch import materialize
 Order = Sequence[Column | str]
 
 _BAND_BITS = 12
+_ONE_TASK_ROWS = 200_000
+
+
+def in_order(rows: DataFrame, order_by: Order, count: int | None = None) -> DataFrame:
+    """Sorted rows. If their ``count`` is known to be small, nothing is sampled or shuffled."""
+    if count is not None and count <= _ONE_TASK_ROWS:
+        return rows.coalesce(1).sortWithinPartitions(*order_by)
+    return rows.orderBy(*order_by)
 
 
 def top_k(rows: DataFrame, order_by: Order, k: int) -> DataFrame:

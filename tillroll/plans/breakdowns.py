@@ -10,8 +10,7 @@ from tillroll.analytics.conversion import conversion_per_category
 from tillroll.analytics.revenue import with_average_revenue
 from tillroll.analytics.timing import hourly_purchases
 from tillroll.functions.measures import money_as_double
-from tillroll.plans.reports import Report, convert_files, restore_fact_files, sum_revenue
-from tillroll.sinks.quarantine import set_aside
+from tillroll.plans.reports import Report, report_conversion, restore_fact_files, sum_revenue
 from tillroll.sinks.reports import write_columns
 from tillroll.sources.archive import restore_lines
 from tillroll.sources.records import read_timed_purchases
@@ -27,12 +26,13 @@ def run_category_conversion(
 
     A sale whose revenue is not an amount fails a strict run, and is quarantined by a lenient one.
     """
-    with new_output(spark, output) as draft:
-        products, bad_sales = convert_files(spark, activity, transactions, strict)
+
+    def write(products: DataFrame, _: int, folder: str) -> DataFrame:
         categories = conversion_per_category(products)
-        write_columns(categories, draft, ["category"])
-        quarantined = 0 if strict else set_aside(bad_sales, draft, copies="sales")
-    return Report(categories, {"quarantined_sales": quarantined})
+        write_columns(categories, folder, ["category"])
+        return categories
+
+    return report_conversion(spark, activity, transactions, output, strict, write)
 
 
 def run_hourly_purchases(spark: SparkSession, transactions: str, output: str) -> Report:

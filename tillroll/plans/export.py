@@ -29,20 +29,22 @@ def save_results(results: DataFrame, output: str) -> None:
 
 
 def merge_result_files(
-    spark: SparkSession, results: str, output: str, single_file: bool = True
+    spark: SparkSession, results: str, output: str, single_file: bool = False
 ) -> Report:
     """Merge a folder's ``part-*`` files into a CSV, by category and then highest revenue.
 
     Equal revenues keep their saved order. Lines are only ever decoded as JSON, and damaged ones are
-    counted and quarantined.
+    counted and quarantined. The CSV is a folder of pieces to be read in name order. ``single_file``
+    joins them, which copies every byte through this process unless the file system can link files.
     """
     with new_output(spark, output) as draft:
         lines = materialize(read_results(spark, results))
         intact = lines.where(~F.col("damaged"))
+        in_order = intact.orderBy("category", F.desc("total_revenue"), "line_id")
         rejects = lines.where("damaged").withColumn("reason", F.lit(DAMAGED_LINE))
         _, damaged = side_by_side(
             spark,
-            lambda: export_csv(intact, draft, single_file),
+            lambda: export_csv(in_order, draft, single_file),
             lambda: set_aside(rejects, draft),
         )
     if damaged:

@@ -5,17 +5,19 @@ only when it is complete. Every input path may be a file, a folder or a glob.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.analytics.conversion import conversion_of_summed_sales
+from tillroll.analytics.conversion import combine_product_totals, conversion_of
 from tillroll.analytics.engagement import top_engaged_users, top_users_distinct_counts
 from tillroll.analytics.quality import fatal_lines
 from tillroll.analytics.revenue import best_sellers
 from tillroll.analytics.timing import peak_purchase_hour
 from tillroll.functions.measures import money_as_double, total
+from tillroll.operators.ranking import in_order, top_k
 from tillroll.session import side_by_side
 from tillroll.sinks import reports
 from tillroll.sinks.export import export_csv
@@ -23,7 +25,7 @@ from tillroll.sinks.quarantine import fail_on_any, set_aside
 from tillroll.sources import records
 from tillroll.sources.archive import restore_files, restore_lines, restore_ordered_files
 from tillroll.sources.lines import read_lines, read_ordered_lines
-from tillroll.sources.records import BAD_PRICE, BAD_REVENUE, SHORT_LINE
+from tillroll.sources.records import ACCEPTED, BAD_PRICE, BAD_REVENUE, SHORT_LINE
 from tillroll.sources.results import read_report, read_results
 from tillroll.sources.tables import Shop
 from tillroll.storage.files import new_output
@@ -68,25 +70,45 @@ def run_product_conversion(
 
     A sale whose revenue is not an amount fails a strict run, and is quarantined by a lenient one.
     """
-    with new_output(spark, output) as draft:
-        products, bad_sales = convert_files(spark, activity, transactions, strict)
-        line = reports.conversion_line(revenue_label)
-        reports.write_report(products, draft, line, ["product_id"])
-        quarantined = 0 if strict else set_aside(bad_sales, draft, copies="sales")
-    return Report(products, {"quarantined_sales": quarantined})
+    line = reports.conversion_line(revenue_label)
 
+    def write(products: DataFrame, count: int, folder: str) -> DataFrame:
+        reports.write_report(products, folder, line, ["product_id"], count)
+        return products
 
-def convert_files(
-    spark: SparkSession, activity: str, transactions: str, strict: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Each product's conversion figures from raw files, and the sales whose revenue is bad."""
-    lines = records.read_transactions(spark, transactions)
-    sales = materialize(records.summed_sales(lines, "product_id", "category"))
-    bad_sales = records.rejected(sales, BAD_REVENUE)
-    if strict:
-        fail_on_any(bad_sales)
-    actions = records.read_activity(spark, activity, min_fields=4)
-    return materialize(conversion_of_summed_sales(actions, records.accepted(sales))), bad_sales
+    return report_conversion(spark, activity, transactions, output, strict, write)
+
+
+def report_conversion(
+    spark: SparkSession,
+    activity: str,
+    transactions: str,
+    output: str,
+    strict: bool,
+    write: Callable[[DataFrame, int, str], DataFrame],
+) -> Report:
+    """Sum both kinds of raw files in one pass, and have ``write`` make a report of the products.
+
+    It gets their conversion figures, a bound on their number and a folder, and returns its rows.
+    """
+    with new_output(spark, output) as draft:
+        lines = records.read_transactions(spark, transactions)
+        interactions = (
+            records.read_activity(spark, activity, min_fields=4)
+            .groupBy("product_id", F.lit(ACCEPTED).alias("verdict"))
+            .agg(F.count("*").alias("interactions"))
+        )
+        sales = records.summed_sales(lines, "product_id", "category")
+        partials = sales.unionByName(interactions, allowMissingColumns=True)
+        totals, counted = materialize_measured(
+            combine_product_totals(partials, "verdict", "file_name", "line"), count=F.count("*")
+        )
+        bad_sales = records.rejected(totals, BAD_REVENUE)
+        if strict:
+            fail_on_any(bad_sales)
+        rows = write(conversion_of(records.accepted(totals)), counted["count"], draft)
+        quarantined = 0 if strict else set_aside(bad_sales, draft, copies="sales")
+    return Report(rows, {"quarantined_sales": quarantined})
 
 
 def run_peak_hours(spark: SparkSession, transactions: str, output: str) -> Report:
@@ -112,22 +134,30 @@ def run_top_products(
     are counted. A bad catalog line fails a strict run, and is quarantined by a lenient one.
     """
     order = ["category", "rank"]
+
+    def publish(ranked: DataFrame, folder: str) -> DataFrame:
+        details = "product_id", "product_name", "total_revenue", "price"
+        best, counted = materialize_measured(ranked.select(*order, *details), count=F.count("*"))
+        reports.write_report(best, f"{folder}/parts", reports.result_line(), order, **counted)
+        saved = in_order(read_results(spark, f"{folder}/parts"), ["line_id"], **counted)
+        export_csv(saved, f"{folder}/export", single_file=True)
+        return best
+
     with new_output(spark, output) as draft:
-        entries = records.parse_products(read_ordered_lines(spark, catalog))
+        (sold, parse_errors), entries = side_by_side(
+            spark,
+            lambda: sum_revenue(spark, transactions),
+            lambda: materialize(records.parse_products(read_ordered_lines(spark, catalog))),
+        )
         bad_entries = records.rejected(entries, SHORT_LINE, BAD_PRICE)
         if strict:
             fail_on_any(bad_entries)
-        (sold, parse_errors), products, quarantined = side_by_side(
+        ranked = best_sellers(sold.join(records.latest_products(entries), "product_id"), k)
+        best, quarantined = side_by_side(
             spark,
-            lambda: sum_revenue(spark, transactions),
-            lambda: materialize(records.latest_products(entries)),
+            lambda: publish(ranked, draft),
             lambda: 0 if strict else set_aside(bad_entries, draft),
         )
-        ranked = best_sellers(sold.join(products, "product_id"), k)
-        details = "product_id", "product_name", "total_revenue", "price"
-        best = materialize(ranked.select(*order, *details))
-        reports.write_report(best, f"{draft}/parts", reports.result_line(), order)
-        export_csv(read_results(spark, f"{draft}/parts"), f"{draft}/export")
     return Report(best, {"parse_errors": parse_errors, "quarantined_entries": quarantined})
 
 
@@ -168,6 +198,14 @@ def engaged_users_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_engaged_users(spark, activity, scratch_output(spark)).rows
 
 
+def top_engaged_users_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most engaged users of the archived activity files, keeping those who tie."""
+    activity = restore_lines(Shop(spark, data_dir).activity_lines)
+    report = run_engaged_users(spark, activity, scratch_output(spark), k=10, keep_ties=True)
+    ranked = top_k(report.rows, [F.desc("interactions"), "user_id"], k=10)
+    return ranked.select("rank", "user_id", "interactions")
+
+
 def product_conversion_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lenient conversion report of the archived activity and transaction files."""
     inputs = restore_fact_files(Shop(spark, data_dir))

@@ -1,7 +1,6 @@
 """Product results as CSV for spreadsheets: a header, CRLF line ends and standard quoting."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.functions.formatting import csv_record
 from tillroll.schemas import EXPORT_HEADER, EXPORT_LINE_END, RESULT_COLUMNS
@@ -10,15 +9,14 @@ from tillroll.storage import files
 EXPORT_FILE = "results.csv"
 
 
-def export_csv(results: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Write saved results to `EXPORT_FILE` in a folder: by category, revenue and ``line_id``.
+def export_csv(in_order: DataFrame, folder: str, single_file: bool = False) -> None:
+    """Write sorted results to `EXPORT_FILE` in a folder.
 
-    All tasks share the sorting, encoding and writing, and their finished pieces are then joined.
-    ``single_file=False`` makes it a folder of those pieces, which in name order are the same bytes.
+    All tasks share the encoding and writing, so it is a folder of pieces that are the CSV in name
+    order. ``single_file`` joins them into one file, which is for results of a bounded size.
     """
-    spark = results.sparkSession
+    spark = in_order.sparkSession
     output = files.joined_output if single_file else files.new_output
     with output(spark, f"{folder}/{EXPORT_FILE}") as pieces:
-        in_order = results.orderBy("category", F.desc("total_revenue"), "line_id")
         in_order.select(csv_record(*RESULT_COLUMNS)).write.text(pieces, lineSep=EXPORT_LINE_END)
         files.create_text(spark, f"{pieces}/header.txt", EXPORT_HEADER + EXPORT_LINE_END)

@@ -1,11 +1,10 @@
 """The line formats of the text reports, and their writer."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.formatting import json_array, json_value
+from tillroll.operators.ranking import Order, in_order
 
 # The report formats that downstream readers expect: a key, a tab and a text.
 ENGAGEMENT_FORMAT = "%s\t%s"
@@ -39,12 +38,12 @@ def result_line() -> Column:
 
 
 def write_report(
-    rows: DataFrame, folder: str, line: Column, order_by: Sequence[Column | str]
+    rows: DataFrame, folder: str, line: Column, order_by: Order, count: int | None = None
 ) -> None:
     """Write one line per row to a new folder whose part files, taken by name, are in order."""
-    rows.orderBy(*order_by).select(line).write.text(folder)
+    in_order(rows, order_by, count).select(line).write.text(folder)
 
 
-def write_columns(rows: DataFrame, folder: str, order_by: Sequence[Column | str]) -> None:
+def write_columns(rows: DataFrame, folder: str, order_by: Order) -> None:
     """Like `write_report`, where a line is all the columns with tabs between them."""
     write_report(rows, folder, F.concat_ws("\t", *rows.columns), order_by)
