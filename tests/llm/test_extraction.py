@@ -83,6 +83,16 @@ def test_markup_settles_what_entropy_cannot(spark):
     assert texts_of(spark, rows) == [wanted] * 3
 
 
+def test_the_title_tells_an_article_from_longer_comments_without_names(spark):
+    def page(number: int) -> str:
+        replies = "".join(f"<div class=c><p>{words(10 * number + n, 30)}</div>" for n in range(3))
+        article = f"<div class=b><h1>Title {number}</h1></div><p>{words(number + 100, 40)}"
+        return f"<h1>Our site</h1><div><div class=a>{article}</div><div>{replies}</div></div>"
+
+    rows = [(f"http://a.test/{number}", page(number)) for number in range(4)]
+    assert texts_of(spark, rows) == [f"Title {n} {words(n + 100, 40)}" for n in range(4)]
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_shop):
     def article(source: str) -> str:
         inner = re.search(r"<article>(.*)</article>", source, re.DOTALL)[1]

@@ -17,13 +17,14 @@ from tillroll.llm.batches import batch_udf
 from tillroll.llm.columns import spare_name, text_of, with_fields
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.groups import store
-from tillroll.llm.markup import FURNITURE, LANDMARK, PAGE_TREE, PROSE, read_page
+from tillroll.llm.markup import FURNITURE, LANDMARK, PAGE_TREE, PROSE, TITLE, read_page
 from tillroll.llm.urls import host_of
 from tillroll.operators.skew import join_lookup
 
 _ATTENUATION = 0.9
 _LANDMARK_WEIGHT = 10
 _LEAST_WORTH = 0.01
+_LEAST_ARTICLE_SHARE = 0.2
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
@@ -88,6 +89,24 @@ def _branch_importance(
     return importance
 
 
+def _lineage(node: int, parents: list[int]) -> list[int]:
+    """A node and its ancestors, up to the root."""
+    lineage = [node]
+    while lineage[-1]:
+        lineage.append(parents[lineage[-1]])
+    return lineage
+
+
+def _around_title(title: int, parents: list[int], worth: np.ndarray) -> int:
+    """The smallest branch that holds a title and a fair share of the page's other content."""
+    totals = worth.tolist()
+    totals[title] = 0
+    for node in range(len(parents) - 1, 0, -1):
+        totals[parents[node]] += totals[node]
+    enough = _LEAST_ARTICLE_SHARE * totals[0]
+    return next(node for node in _lineage(title, parents) if totals[node] >= enough)
+
+
 def _article_blocks(node: dict, block: dict, threshold: float, use_hints: bool) -> np.ndarray:
     """Which blocks of one page stay. Its nodes and blocks come as columns."""
     parents, role, numbers = node["parent"].tolist(), node["role"], np.arange(len(node["role"]))
@@ -101,16 +120,18 @@ def _article_blocks(node: dict, block: dict, threshold: float, use_hints: bool)
     variety = (1 - _ATTENUATION ** (node["styles"] - 1)) * node["presentation"]
     importance = _branch_importance(parents, chars, worth, variety)
 
+    titles = worth * ((role == TITLE) & (importance >= threshold) & use_hints)
+    if titles.any() and not (landmark & ~furniture).any():
+        landmark = numbers == _around_title(int(titles.argmax()), parents, worth)
+
     # Bare paragraphs, lists and headings belong to the box around them. The richest box is the
     # article's body, which stays whole even if the site repeats some of it.
     box = numbers.copy()
-    for each in np.flatnonzero(role == PROSE):
+    for each in np.flatnonzero((role == PROSE) | (role == TITLE)):
         box[each] = box[parents[each]] or each
     weight = np.where(_inherited(landmark, parents), _LANDMARK_WEIGHT, 1)
-    spine = [int(np.bincount(box, worth * weight).argmax())]
+    spine = _lineage(int(np.bincount(box, worth * weight).argmax()), parents)
     in_body = box == spine[0]
-    while spine[-1]:
-        spine.append(parents[spine[-1]])
     root = next((each for each in spine if landmark[each]), 0)
 
     noisy = importance < threshold * worth[in_body].sum() / max(chars[in_body].sum(), 1)
@@ -136,7 +157,8 @@ def extract_main_text(
     A branch goes if its importance is below ``threshold`` times that of the article's body; link
     text has none. Entropy cannot tell reader comments from an article, nor judge a host's only
     page. So with ``use_hints``, what the markup itself calls navigation, adverts, comments and the
-    like goes too, as does all that lies outside an ``article`` or ``main`` around the body.
+    like goes too. So does all outside the ``article`` or ``main`` around the body, or on a page
+    without those, outside the element that holds both its title and text.
 
     Character references are decoded, white space becomes one space, and blocks are joined in page
     order. Null or empty html gives empty text, broken html is read as far as it goes, and pages

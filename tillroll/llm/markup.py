@@ -7,8 +7,8 @@ from html.parser import HTMLParser
 
 import xxhash
 
-# What markup says of an element: nothing, that it is bare prose, the article, or page furniture.
-NEUTRAL, PROSE, LANDMARK, FURNITURE = range(4)
+# What markup says of an element: nothing, or that it is bare prose, a title, the article, or other.
+NEUTRAL, PROSE, TITLE, LANDMARK, FURNITURE = range(5)
 
 PAGE_TREE = (
     "struct<nodes: array<struct<path: long, parent: int, role: int, style: long>>,"
@@ -107,6 +107,8 @@ class _PageReader(HTMLParser):
                 role = FURNITURE
             elif tag in _LANDMARKS or attributes.get("role") in _LANDMARKS:
                 role = LANDMARK
+            elif tag == "h1":
+                role = TITLE
             else:
                 role = PROSE if tag in _PROSE and not names else NEUTRAL
             self._node_at[path] = len(self.nodes)
