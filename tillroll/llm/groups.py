@@ -9,13 +9,17 @@ from tillroll.operators.skew import HotKeys, find_hot_keys
 from tillroll.session import session_settings, shuffle_partitions
 from tillroll.storage.scratch import materialize
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts and its results are held several times over, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _LEAST_HOT_ROWS = 200
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared scratch folder, and drop the shuffle files that led to them."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 

@@ -6,6 +6,7 @@ which a data loader can map straight into an array.
 """
 
 from collections import defaultdict
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,18 @@ _WORDS_PER_CALL = 200
 _NO_FIT = np.iinfo(np.int64).max
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """The token bytes of each word. Many go into one call, and the offsets part them again."""
+    encoded = []
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
+        found = tokenizer.encode(" ".join(some), add_special_tokens=False)
+        word_starts = offsets_of([len(word) + 1 for word in some])
+        bounds = np.searchsorted([start for start, _ in found.offsets], word_starts)
+        encoded += packed(bounds, np.array(found.ids, "<u4")).to_numpy(False).tolist()
+    return encoded
+
+
 class _Encoder:
     """A tokenizer that encodes each distinct word once, if it ignores the space between words."""
 
@@ -36,23 +49,13 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(partial(_encode_words, self._tokenizer))
         probe = " one of the\twords,\n\nand  2 more. "
         self._by_word = self._encode(probe) == b"".join(map(self._encode, probe.split()))
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-            found = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            word_starts = offsets_of([len(word) + 1 for word in some])
-            bounds = np.searchsorted([start for start, _ in found.offsets], word_starts)
-            encoded += packed(bounds, np.array(found.ids, "<u4")).to_numpy(False).tolist()
-        return encoded
-
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token bytes of each text."""
         if not self._by_word:
