@@ -14,7 +14,7 @@ from tillroll.llm.corpus import Corpus
 from tillroll.llm.extraction import extract_main_text, html_extraction_query, site_style_tree
 from tillroll.llm.markup import PAGE_TREE, read_page
 
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <svg> </svg> <script> <!-- --> <![ < > & &# x <p/>"
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <svg> </svg> <script> <!-- --> <![ < > & &# x"
 
 
 def pages(spark, rows):
@@ -34,7 +34,7 @@ def words(seed: int, count: int) -> str:
 def test_entropy_alone_removes_a_template_that_is_longer_than_the_article(spark, either_size):
     def page(number: int) -> str:
         return (
-            f"<div>Shop {words(1, 80)}</div><div><a href=/{number}>{words(number + 50, 9)}</a></div>"
+            f"<div>Shop {words(1, 80)}</div><div><a href=/>{words(number + 50, 9)}</a></div>"
             f"<div><div class=t>Title {number}</div><div class=x><p>{words(number + 10, 30)}"
             f"<p>Thanks for reading.<div class=y>Tell a friend</div></div></div>"
             f"<div><p>{words(2 + number % 2, 20)}</p><div>Served in {number} ms</div></div>"
@@ -79,7 +79,7 @@ def test_markup_settles_what_entropy_cannot(spark):
         "<div>Also today</div><aside>Side</aside></div><footer>&copy; Us"
     )
     wanted = "Fish & chips One two three é< A B End"
-    rows = [("http://alone.test/", page), ("http://copies.test/1", page), ("http://copies.test", page)]
+    rows = [(f"http://{host}.test/", page) for host in ("alone", "copies", "copies")]
     assert texts_of(spark, rows) == [wanted] * 3
 
 

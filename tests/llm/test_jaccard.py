@@ -17,7 +17,8 @@ from tests.llm.support import (
     shingles,
     with_extras,
 )
-from tests.support import LARGE_DATA_SETTINGS, rows_of
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, rows_of
+from tillroll.crosscheck import crosscheck_sql
 from tillroll.llm import jaccard
 from tillroll.llm.jaccard import drop_near_duplicates, jaccard_join
 from tillroll.llm.signatures import prefix_signatures
@@ -76,6 +77,11 @@ def test_components_and_links_are_those_of_all_pairs(spark, percent, options, sp
         assert rows_of(joined.select(*COLUMNS)) == all_pairs(texts, percent)
 
 
+def test_the_sample_corpus_agrees_with_sql(spark, sample_shop):
+    found = jaccard.jaccard_join_query(spark, sample_shop)
+    assert_matches_sql(found, crosscheck_sql("near_duplicate_groups"), sample_shop)
+
+
 @settings(max_examples=1500, deadline=None, database=None)
 @given(st.integers(1, 300), st.integers(30, 100), st.integers(0, 2**32))
 def test_similar_sets_always_share_a_signature(common, percent, seed):

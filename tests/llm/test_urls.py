@@ -69,7 +69,8 @@ def test_false_hits_of_the_filter_never_block(spark, either_size, max_bytes, fal
 def test_an_empty_list_blocks_nothing_and_repeated_rows_stay(spark):
     nothing = build_block_list(pages(spark, []))
     twice = table(spark, "page_id long, url string", [(None, "http://a.test/")] * 2)
-    assert [row["verdict"] for row in records(filter_urls(twice, nothing), "page_id")] == ["allow"] * 2
+    rows = records(filter_urls(twice, nothing), "page_id")
+    assert [row["verdict"] for row in rows] == ["allow"] * 2
     assert records(filter_urls(pages(spark, []), nothing), "page_id") == []
 
 

@@ -38,13 +38,12 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     def feature(path: Column, value: Column, chars: Column) -> Column:
         return F.struct(path.alias("path"), value.alias("value"), chars.alias("chars"))
 
+    def text_feature(block: Column) -> Column:
+        path = F.col("nodes")[block["node"]]["path"]
+        return feature(path, F.xxhash64(block["text"]), F.length(block["text"]))
+
     styles = F.transform("nodes", lambda node: feature(node["path"], node["style"], F.lit(0)))
-    texts = F.transform(
-        "blocks",
-        lambda block: feature(
-            F.col("nodes")[block["node"]]["path"], F.xxhash64(block["text"]), F.length(block["text"])
-        ),
-    )
+    texts = F.transform("blocks", text_feature)
     counts = (
         pages.select(F.inline(F.concat(styles, texts)))
         .groupBy("path", "value", "chars")

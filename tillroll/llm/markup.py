@@ -42,9 +42,9 @@ _ENDED_BY = {
 # Words in a class, id or role by which sites commonly name what is not the article.
 _FURNITURE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe"
-    " widget".split()
+    " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo related replies share sidebar social sponsor"
+    " sponsored subscribe widget".split()
 )
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -91,7 +91,7 @@ class _PageReader(HTMLParser):
         return self._open.pop().tag
 
     def _node_for(self, tag: str, attributes: dict) -> int:
-        """Siblings with one tag and name share a node, but for bare boxes, which only order tells."""
+        """Siblings with one tag and name share a node. Bare boxes are told apart by position."""
         around = self._open[-1]
         label = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
         names = {name.lower() for name in _NAME.findall(_STATE_CLASS.sub("", label))}

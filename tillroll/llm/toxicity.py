@@ -64,7 +64,7 @@ def _margin_cache(toxic: bytes, ordinary: bytes) -> WordCache:
 
 
 def _evidence(texts: pa.Array, margins: WordCache) -> np.ndarray:
-    """Texts by margins: the logarithm of one more than the most windows in a stretch to reach it."""
+    """Texts by margins: ``log1p`` of the most windows in one stretch that reach the margin."""
     words = split_letters(texts)
     distinct, places = words.distinct()
     by_window = np.array(margins.look_up(distinct), np.int64)[places]
