@@ -5,12 +5,14 @@ from functools import partial
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.shops import write_shop
 from tests.support import FIRST_DAY, assert_matches_sql, rows_of, transactions
 from tillroll.analytics import baskets
 from tillroll.crosscheck import crosscheck_sql
-from tillroll.session import side_by_side
+from tillroll.operators import cooccurrence
+from tillroll.session import session_settings, side_by_side
 from tillroll.sources.tables import Shop
 
 
@@ -37,7 +39,8 @@ def reseller_shop(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("ordinary_size", [0, 6])
-def test_bulk_baskets_change_no_result(spark, reseller_shop, ordinary_size):
+def test_bulk_baskets_change_no_result(spark, reseller_shop, ordinary_size, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "_TILE_SIDE", 16)
     gathered = baskets.daily_baskets(Shop(spark, reseller_shop).transactions, ordinary_size)
     assert gathered.bulk
     analyses = baskets.bought_together, baskets.product_families, baskets.frequent_baskets
@@ -58,3 +61,22 @@ def test_baskets_with_billions_of_pairs_are_not_paired(spark):
     assert rows_of(companions) == [(0, 2, size - 1), (1, 2, size - 1), (2, 2, size - 1), (3, 2, 3)]
     families = baskets.product_families(gathered).groupBy("family_id", "family_size").count()
     assert rows_of(families) == [(0, size, size)]
+
+
+def test_the_pairs_of_one_bulk_basket_are_spread_over_all_tasks(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        items = baskets.daily_baskets(transactions(spark, sales_of([range(3000)]))).bulk.items
+        tasks = cooccurrence.pair_up(items, items).select(F.spark_partition_id().alias("task"))
+        pairs = [count for _, count in rows_of(tasks.groupBy("task").count())]
+    assert sum(pairs) == 3000 * 2999 and len(pairs) >= 7 and max(pairs) < sum(pairs) / 3
+
+
+def test_a_set_is_frequent_from_five_baskets_on(spark):
+    contents = [[2, 9, 10]] * 5 + [[2, 9, 9]] + [[2, 4]] * 4
+    found = baskets.frequent_baskets(baskets.daily_baskets(transactions(spark, sales_of(contents))))
+    assert rows_of(found) == [
+        ("2,10", 2, 5, 0.5),
+        ("2,9", 2, 6, 0.6),
+        ("2,9,10", 3, 5, 0.5),
+        ("9,10", 2, 5, 0.5),
+    ]

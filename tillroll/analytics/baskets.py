@@ -22,7 +22,7 @@ from tillroll.operators.graph import connected_components
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.operators.skew import join_lookup, materialize_sized
 from tillroll.sources.tables import Shop
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, release
 
 _FIRST_PARTNERS = 32
 _WIDENING = 4
@@ -151,17 +151,20 @@ def frequent_baskets(baskets: Baskets, min_baskets: int = 5) -> DataFrame:
     steps = materialize(baskets.holding(pairs))
 
     found = [pairs.select(F.array(*PAIR).alias("products"), "baskets")]
-    held = steps.select("basket", F.array(*PAIR).alias("products"))
+    held, spent = steps.select("basket", F.array(*PAIR).alias("products")), []
     while True:
         grown = materialize(
             held.withColumn("product_id", F.element_at("products", -1))
             .join(steps, ["basket", "product_id"])
             .select("basket", F.array_append("products", F.col(PAIR[1])).alias("products"))
         )
+        release(*spent)
+        spent = [grown]
         frequent, size = materialize_sized(
             grown.groupBy("products").agg(F.count("*").alias("baskets")).where(is_frequent)
         )
         if not size:
+            release(steps, grown, frequent)
             break
         found.append(frequent)
         held = join_lookup(grown, frequent, ["products"], "left_semi", size)
