@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import activity, assert_same_rows, catalog, rows_of, transactions
 from tillroll.analytics import conversion, engagement, journeys, paths, pricing, revenue, timing
+from tillroll.analytics.attribution import revenue_attribution
 from tillroll.analytics.catalog import catalog_coverage, category_conflicts
 from tillroll.analytics.facts import tagged_product_events
 
@@ -146,13 +147,23 @@ def test_a_browse_counts_up_to_the_instant_of_the_sale(spark):
 def test_a_purchase_matches_a_sale_within_five_minutes_across_midnight(spark):
     logged = activity(spark, [(1, "Purchase", product, at("23:58")) for product in (5, 6)])
     times = {5: at("00:03", day=2), 6: at("00:03:01", day=2)}
-    paid = transactions(spark, [(1, "A", product, 1, None, time) for product, time in times.items()])
+    paid = transactions(spark, [(1, "A", product, 1, None, times[product]) for product in times])
     assert rows_of(journeys.purchase_log_reconciliation(logged.union(logged), paid)) == [
         ("log_only", 1, 1, 6, at("23:58")),
         ("transaction_only", 1, 1, 6, times[6]),
     ]
 
 
+def test_a_sale_is_shared_by_the_products_browsed_up_to_a_week_before(spark):
+    views = [(5, at("09:00")), (5, at("08:00")), (6, at("09:00", day=8)), (7, at("08:59"))]
+    browsed = activity(spark, [(1, "Browse", *view) for view in views])
+    orders = [(1, 5, "9", "09:00"), (1, None, "4", "09:01")]
+    orders += [(2, 5, "3", "09:00"), (1, 5, "0", "09:00")]
+    rows = [(user, "A", product, 1, paid, at(clock, 8)) for user, product, paid, clock in orders]
+    found = revenue_attribution(browsed, transactions(spark, rows))
+    assert rows_of(found) == [(None, 1, 3, 0), (5, 1, 4.5, 0), (6, 2, 8.5, 4.5)]
+
+
 def test_an_outlier_lies_beyond_five_times_the_lower_median(spark):
     units = [(1, "0.19"), (1, "0.20"), (3, "3.02"), (1, "2.00"), (1, "5.00"), (2, "10.02")]
     rows = [(1, *sale) for sale in [*units, (0, "9"), (1, "-9")]] + [(2, *s) for s in units[:4]]
