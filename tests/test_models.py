@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from tests import support
 from tests.support import assert_matches_sql, connect, rows_of
+from tillroll.analytics.paths import co_views
 from tillroll.crosscheck import crosscheck_sql
 from tillroll.models import carts, categories, churn, demand, recommendations, segments, substitutes
+from tillroll.operators.cooccurrence import PAIR
 from tillroll.sources.tables import Shop
+from tillroll.storage.scratch import materialize
 
 CUTOFF = date(2024, 6, 3)
 
@@ -146,6 +149,33 @@ def test_recommendations_come_from_the_past_alone(spark, awkward_shop):
     assert now == then
 
 
+def test_recommendations_are_the_best_by_all_ties_even_of_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_FIRST_STRONG_AFFINITY", 1 / 8)
+    random, size = Random(6), 120
+    visits = [[random.randrange(1, size), 0, *random.sample(range(1, 30), 2)] for _ in range(500)]
+    visits += [[0], list(range(size - 4))]
+    views = [
+        (user, "Browse", product, datetime(2024, 1, 1) + timedelta(minutes=step))
+        for user, visit in enumerate(visits)
+        for step, product in enumerate(visit)
+    ]
+    weights, touches = np.zeros((size, size)), np.zeros((len(visits), size))
+    for user, visit in enumerate(visits):
+        np.add.at(touches[user], visit, 1)
+        np.add.at(weights, (visit[:-1] + visit[1:], visit[1:] + visit[:-1]), 1)
+    affinity = np.maximum(weights - 1, 0) / (weights.sum(axis=1, keepdims=True) + 10)
+    taste = np.log1p(touches) / np.log1p(touches).sum(axis=1, keepdims=True)
+    scores = taste @ affinity + 2 * (touches > 0).sum(axis=0) / (touches > 0).sum()
+
+    found = recommendations.recommend_products(support.activity(spark, views), CUTOFF)
+    offered = defaultdict(list)
+    for user, _, product, score in rows_of(found):
+        assert score == pytest.approx(scores[user, product]) and not touches[user, product]
+        offered[user].append(score)
+    for user, own in enumerate(touches):
+        assert offered[user] == pytest.approx(sorted(scores[user, own == 0], reverse=True)[:10])
+
+
 def test_segments(spark, shop, is_learnable):
     result = segments.user_segments_query(spark, shop).toArrow()
     counts = f"""SELECT user_id, browses, carts, purchases
@@ -218,3 +248,15 @@ def test_substitutes_stay_within_their_aisle_despite_a_best_seller(spark):
     pairs = rows_of(found.where("product_id > 0").select("product_id", "similar_product_id"))
     assert len(pairs) == 6 * 8 * 3
     assert all(product // 100 == substitute // 100 for product, substitute in pairs)
+
+
+def test_the_search_finds_nearly_all_of_the_exactly_nearest(spark, large_shop):
+    pairs = materialize(co_views(Shop(spark, large_shop).activity).toDF(*PAIR, "weight"))
+    vectors = materialize(substitutes.product_vectors(pairs))
+    products, matrix = map(np.array, zip(*rows_of(vectors)))
+    cosines = matrix @ matrix.T
+    np.fill_diagonal(cosines, -1)
+    fifth_best = dict(zip(products, np.sort(cosines)[:, -5]))
+    found = rows_of(substitutes.nearest_products(vectors, pairs, k=5))
+    hits = sum(similarity > fifth_best[product] - 1e-6 for product, _, _, similarity in found)
+    assert hits >= 0.98 * 5 * len(products)

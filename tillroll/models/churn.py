@@ -12,18 +12,24 @@ from tillroll.models.logistic import fit_probability
 from tillroll.sources.tables import Shop
 from tillroll.storage.scratch import materialize
 
-_TRAINING_PERIODS = 2
-
 
 def user_churn(
-    activity: DataFrame, transactions: DataFrame, cutoff: date, horizon_days: int = 28
+    activity: DataFrame,
+    transactions: DataFrame,
+    cutoff: date,
+    horizon_days: int = 28,
+    training_periods: int | None = None,
 ) -> DataFrame:
     """For each user active before ``cutoff``, the ``probability`` of no activity in the horizon.
 
-    The model learns by asking the same question at earlier cutoffs, whose answers were all known by
-    this one. ``churned`` is what really happened, for judging it.
+    The model learns by asking the same question at earlier cutoffs, one horizon apart, whose
+    answers were all known by this one. They go back to the first delivery, unless
+    ``training_periods`` gives their number. ``churned`` is what really happened, for judging it.
     """
-    cutoffs = [cutoff - timedelta(horizon_days * back) for back in range(_TRAINING_PERIODS + 1)]
+    if training_periods is None:
+        first_delivery = activity.agg(F.min("file_date")).first()[0] or cutoff
+        training_periods = max((cutoff - first_delivery).days // horizon_days, 1)
+    cutoffs = [cutoff - timedelta(horizon_days * back) for back in range(training_periods + 1)]
     users = materialize(_snapshots(activity, transactions, cutoffs, horizon_days))
     visit_rate = F.col("active_days") / (F.col("tenure") + 7)
     features = [

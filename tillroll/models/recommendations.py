@@ -1,8 +1,15 @@
-"""Products to show a user next."""
+"""Products to show a user next.
+
+A best seller is tied to much of the catalog and touched by most users, so following all ties would
+pair users with the whole catalog. Instead, strong ties and popular products give candidates and a
+bound on the score of all others (Fagin et al., "Optimal Aggregation Algorithms for Middleware",
+2003). Only users for whom that bound is not yet low enough search more widely.
+"""
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.paths import co_views
@@ -14,70 +21,143 @@ from tillroll.operators.ranking import running_totals, top_k_per_group
 from tillroll.operators.skew import count_off, join_lookup, materialize_sized
 from tillroll.session import side_by_side
 from tillroll.sources.tables import Shop
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, release
 
 # Imagined co-views that lead nowhere, so that a product seen twice does not vouch for anything.
 _DOUBT = 10
-# A weaker tie than this says nothing that popularity does not, so a product has at most 50 ties.
-_LEAST_AFFINITY = 0.02
 _POPULARITY_WEIGHT = 2.0
+# Scores are added as whole numbers, which give the same sum in any order and so keep their ties.
 _POINTS = 1e15
 
+_FIRST_STRONG_AFFINITY = 1 / 256
+_FIRST_FAVOURITES_PER_PLACE = 3
+_WIDENING = 8
+
+Sized = tuple[DataFrame, int]
+
 
 def recommend_products(activity: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
     """For each user active before ``cutoff``, the ``k`` best products that they have not touched.
 
-    A product's ``score`` is its affinity to the user's own products, learned from what is viewed in
-    succession, plus a share for its popularity. The result is the exact top ``k`` of the whole
-    catalog by that score: a product with no affinity can only win on popularity, and enough of the
-    most popular are scored that ``k`` remain after the user's own are struck out.
+    A product's ``score`` is the sum of its affinities to the user's own products, each weighted by
+    its share of their interest, plus twice its share of all users' touches. Affinity is learned
+    from what is viewed in succession, and every tie counts, however weak. The result is the exact
+    top ``k`` of the whole catalog by that score; ties go to the least product.
     """
     is_past = F.col("activity_ts") < wall_clock(cutoff)
     past = activity.where(present("user_id", "product_id") & is_past)
     interests = past.groupBy("user_id", "product_id").agg(F.log1p(F.count("*")).alias("interest"))
-    touched, affinities = side_by_side(
-        activity.sparkSession, lambda: materialize(interests), lambda: _affinities(past)
+    touched, ties = side_by_side(
+        activity.sparkSession,
+        lambda: materialize(interests),
+        lambda: materialize_sized(_affinities(past)),
     )
-    users, users_size = materialize_sized(
-        touched.groupBy("user_id").agg(
-            F.count("*").alias("products"), F.sum("interest").alias("all_interest")
-        )
+    tastes, popular = side_by_side(
+        activity.sparkSession,
+        lambda: _tastes(touched),
+        lambda: materialize_sized(_popularity(touched)),
     )
-    popular, popular_size = materialize_sized(_popularity(touched))
+    scores, reach, any_open = [], 1, True
+    while any_open:
+        settled, (tastes, any_open) = _search(tastes, ties, popular, k, reach)
+        scores.append(settled)
+        reach *= _WIDENING
+    score = (F.col("points") / _POINTS).alias("score")
+    return reduce(DataFrame.union, scores).select("user_id", "rank", "product_id", score)
+
+
+def _points(score: Column) -> Column:
+    return (score * _POINTS).cast("long")
 
-    sources = touched.withColumnRenamed("product_id", "source")
-    tastes = join_lookup(sources, users, ["user_id"], size=users_size).select(
-        "user_id", "source", (F.col("interest") / F.col("all_interest")).alias("taste")
+
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(scores, ["user_id"], [F.desc("points"), "product_id"], k)
+
+
+def _search(
+    tastes: DataFrame, sized_ties: Sized, sized_popular: Sized, k: int, reach: int
+) -> tuple[DataFrame, Sized]:
+    """One pass: the exact best products of the users that it settles, and the others' tastes.
+
+    A source's ``slack`` is the most that any of its weak ties can add to a score.
+    """
+    (ties, ties_size), (popular, popular_size) = sized_ties, sized_popular
+    is_strong = F.col("affinity") >= _FIRST_STRONG_AFFINITY / reach
+    gain = _points(F.col("taste") * F.col("affinity"))
+    weak_limits = ties.where(~is_strong).groupBy("source").agg(F.max("affinity").alias("affinity"))
+    sources, sources_size = materialize_sized(
+        join_lookup(tastes, weak_limits, ["source"], "left", ties_size).select(
+            "user_id", "source", "taste", F.zeroifnull(gain).alias("slack")
+        )
     )
-    ties = join_lookup(affinities, popular.drop("place"), ["product_id"], size=popular_size)
-    places = count_off(users, F.col("products") + k, "place")
+    last_place = F.count("*") + k * _FIRST_FAVOURITES_PER_PLACE * reach
+    users = sources.groupBy("user_id").agg(last_place.alias("place"), F.sum("slack").alias("slack"))
+
+    lasts = users.select("user_id", F.col("place").alias("last"))
+    places = count_off(lasts, F.col("last"), "place")
+    own = sources.select("user_id", F.col("source").alias("product_id"), F.lit(True).alias("own"))
     favourites = join_lookup(places, popular, ["place"], size=popular_size)
-    candidates = (
-        join_lookup(tastes, ties, ["source"], keyed_like=sources)
+    found = materialize(
+        join_lookup(sources, ties.where(is_strong), ["source"], size=ties_size)
         .unionByName(favourites, allowMissingColumns=True)
-        .unionByName(touched, allowMissingColumns=True)
+        .unionByName(own, allowMissingColumns=True)
+        .groupBy("user_id", "product_id")
+        .agg(total(gain).alias("points"), total("slack").alias("known"), F.max("own").alias("own"))
+        .where(F.isnull("own"))
     )
-    # Whole numbers add up to the same score in any order, so a rerun cannot reorder a tie.
-    points = (F.col("taste") * F.col("affinity") * _POINTS).cast("long")
-    score = total(points) / _POINTS + _POPULARITY_WEIGHT * F.max("popularity")
-    scores = (
-        candidates.groupBy("user_id", "product_id")
-        .agg(score.alias("score"), F.count("interest").alias("touches"))
-        .where(F.col("touches") == 0)
+    candidates = join_lookup(found, popular, ["product_id"], size=popular_size).select(
+        "user_id", "product_id", "known", (F.col("points") + F.col("popularity")).alias("points")
     )
-    best = top_k_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], k)
-    return best.select("user_id", "rank", "product_id", "score")
+
+    bars = _best(candidates, k).groupBy("user_id").agg(F.min("points").alias("bar"))
+    others_lose = F.coalesce(F.col("popularity") + F.col("slack") < F.col("bar"), F.lit(True))
+    verdicts, verdicts_size = materialize_sized(
+        join_lookup(users, popular, ["place"], "left", popular_size)
+        .join(bars, "user_id")
+        .select("user_id", "slack", "bar", (others_lose | (F.col("slack") == 0)).alias("settled"))
+    )
+
+    def exact_best() -> DataFrame:
+        contenders = materialize(
+            join_lookup(candidates, verdicts.where("settled"), ["user_id"], size=verdicts_size)
+            .where(F.col("points") + F.col("slack") - F.col("known") >= F.col("bar"))
+            .select("user_id", "product_id", "points")
+        )
+        loose = join_lookup(contenders, sources.where("slack > 0"), ["user_id"], size=sources_size)
+        weak = join_lookup(loose, ties.where(~is_strong), ["source", "product_id"], size=ties_size)
+        parts = contenders.union(weak.select("user_id", "product_id", gain))
+        sums = parts.groupBy("user_id", "product_id").agg(F.sum("points").alias("points"))
+        best = materialize(_best(sums, k))
+        release(contenders)
+        return best
+
+    def open_tastes() -> Sized:
+        unsettled = verdicts.where(~F.col("settled"))
+        theirs = join_lookup(sources, unsettled, ["user_id"], "left_semi", verdicts_size)
+        return materialize_sized(theirs.drop("slack"))
+
+    best, remaining = side_by_side(tastes.sparkSession, exact_best, open_tastes)
+    release(sources, found, verdicts)
+    return best, remaining
+
+
+def _tastes(touched: DataFrame) -> DataFrame:
+    """The share of each user's interest that each of their products, a ``source``, has."""
+    users = touched.groupBy("user_id").agg(F.sum("interest").alias("all_interest"))
+    taste = (F.col("interest") / F.col("all_interest")).alias("taste")
+    source = F.col("product_id").alias("source")
+    return join_lookup(touched, users, ["user_id"]).select("user_id", source, taste)
 
 
 def _popularity(touched: DataFrame) -> DataFrame:
-    """Each product's share of all touches, and its ``place`` by that."""
+    """The points that each product gets for its share of all touches, and its ``place`` by that."""
     placed, overall = running_totals(
         touched.groupBy("product_id").count(),
         [F.desc("count"), "product_id"],
         {"place": F.lit(1), "touches": F.col("count")},
     )
-    share = F.col("count") / overall["touches"]
-    return placed.select("product_id", "place", share.alias("popularity"))
+    points = _points(_POPULARITY_WEIGHT * F.col("count") / overall["touches"])
+    return placed.select("product_id", "place", points.alias("popularity"))
 
 
 def _affinities(activity: DataFrame) -> DataFrame:
@@ -85,8 +165,8 @@ def _affinities(activity: DataFrame) -> DataFrame:
     affinity = (F.col("weight") - 1) / (F.col("out_weight") + _DOUBT)
     return (
         transition_shares(materialize(co_views(activity)))
+        .where(F.col("weight") > 1)
         .select("source", F.col("target").alias("product_id"), affinity.alias("affinity"))
-        .where(F.col("affinity") >= _LEAST_AFFINITY)
     )
 
 
