@@ -32,6 +32,7 @@ JOBS = {
     "stream_category_conversion": (sales.category_conversion, ["activity", "transactions"]),
     "stream_peak_hour_files": (sales.peak_hours, ["transaction_lines"]),
 }
+WITH_HISTORY = [*list(JOBS)[:3], "stream_top_products"]
 
 
 class Inbox:
@@ -142,10 +143,7 @@ def test_a_running_stream_picks_up_raw_files_as_they_land(spark, tmp_path):
         running.stop()
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["stream_dedup_activity", "stream_user_sessions", "stream_cart_purchases", "stream_top_products"],
-)
+@pytest.mark.parametrize("name", WITH_HISTORY)
 def test_a_late_batch_shuffles_and_writes_only_its_own_keys(spark, tmp_path, monkeypatch, name):
     def shop_of(ids) -> dict:
         times = {n: datetime(2024, 1, 1) + timedelta(hours=n) for n in ids}
@@ -169,7 +167,7 @@ def test_a_late_batch_shuffles_and_writes_only_its_own_keys(spark, tmp_path, mon
         return matches
 
     history, output, passed = shop_of(range(2000)), tmp_path / "output", []
-    inboxes = {table: Inbox(spark, tmp_path / table, rows.schema) for table, rows in history.items()}
+    inboxes = {table: Inbox(spark, tmp_path / table, history[table].schema) for table in history}
     before = run_on(history)
     for module in (journeys, leaderboards):
         monkeypatch.setattr(module, "possible_matches", counting)
@@ -189,7 +187,8 @@ def test_a_late_row_finds_a_visit_that_ends_weeks_later(spark, tmp_path):
 
 
 def test_a_table_without_its_checkpoint_is_refused(spark, tmp_path):
-    inbox, no_checkpoint = Inbox(spark, tmp_path / "in", ACTIVITY), shutil.ignore_patterns("_check*")
+    inbox = Inbox(spark, tmp_path / "in", ACTIVITY)
+    no_checkpoint = shutil.ignore_patterns("_checkpoint")
     inbox.deliver(support.activity(spark, [(1, "Browse", 5, None)]))
     journeys.distinct_activity(inbox.stream, str(tmp_path / "out")).catch_up()
     shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=no_checkpoint)
@@ -205,7 +204,8 @@ def test_a_table_without_its_checkpoint_is_refused(spark, tmp_path):
 
 
 def test_state_keeps_the_configured_partitions_beyond_the_cores(spark, tmp_path):
-    inbox, stores = Inbox(spark, tmp_path / "in", ACTIVITY), spark.sparkContext.defaultParallelism + 1
+    inbox = Inbox(spark, tmp_path / "in", ACTIVITY)
+    stores = spark.sparkContext.defaultParallelism + 1
     inbox.deliver(support.activity(spark, [(1, "Browse", 5, "2024-01-01 09:00:00")]))
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(stores)}):
         leaderboards.top_users(inbox.stream, str(tmp_path / "out")).catch_up()

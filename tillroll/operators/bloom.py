@@ -1,7 +1,6 @@
 """Picking out the stored rows that a batch may concern, before anything is shuffled."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +20,10 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     """
     words = min(wanted.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
     word = F.pmod(F.xxhash64(*keys), F.lit(words))
-    source, one = F.hash(*keys), F.lit(1).cast("long")
-    bits = (F.call_function("shiftleft", one, F.shiftright(source, 6 * n)) for n in range(_BITS_SET))
-    mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+    mask, one = F.lit(0), F.lit(1).cast("long")
+    for bit in range(_BITS_SET):
+        place = F.shiftright(F.hash(*keys), 6 * bit).bitwiseAND(63)
+        mask = mask.bitwiseOR(F.call_function("shiftleft", one, place))
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
     return rows.join(F.broadcast(bloom), passes, "left_semi")

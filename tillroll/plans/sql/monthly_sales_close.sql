@@ -1,6 +1,8 @@
 WITH closes AS (
     SELECT close_month, lead(close_month) OVER (ORDER BY close_month) AS next_close
-    FROM (SELECT DISTINCT date_trunc('month', file_date)::DATE AS close_month FROM shop_transactions)
+    FROM (
+        SELECT DISTINCT date_trunc('month', file_date)::DATE AS close_month FROM shop_transactions
+    )
 ), standing AS (
     SELECT close_month, next_close, date_trunc('month', transaction_ts)::DATE AS sale_month,
            category, revenue

@@ -126,7 +126,8 @@ class VersionedTable:
 
     def unused_loads(self, versions: int = 1) -> list[str]:
         """Load folders that none of the latest ``versions`` needs, those being written included."""
-        held = (each for kept in self._latest_versions(versions) for each in kept["folders"].values())
+        kept = self._latest_versions(versions)
+        held = (folders for version in kept for folders in version["folders"].values())
         in_use = {folder.split("/")[0] for folders in held for folder in folders}
         unused = (name for name in files.list_names(self.spark, self.path) if name not in in_use)
         return [f"{self.path}/{name}" for name in unused if name.startswith("load=")]
@@ -151,12 +152,13 @@ class VersionedTable:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return reader.parquet(*paths).select(*schema.names)
 
     def _commit(
         self, rows: DataFrame, retired: list[str], progress: dict | None, tiers: dict[str, int]
     ) -> None:
-        """Write a load that replaces some folders. ``tiers`` says how often it has been gathered."""
+        """Write a load that replaces some folders. ``tiers`` counts its rows' gatherings."""
         gone, before = set(retired), self._version
         tier_of = {key: tier for key, tier in before.get("tiers", {}).items() if key not in gone}
         folders = {

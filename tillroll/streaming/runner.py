@@ -71,8 +71,8 @@ def updating(
     """A job that calls ``update(batch, progress)``, which must commit ``progress`` to ``table``.
 
     After a stop Spark runs the last batch again, and the table's progress shows whether to skip it.
-    The batch of an aggregate is its changed rows, and its state has one store per shuffle partition.
-    The result leaves out the partition column and the ``hidden`` ones.
+    The batch of an aggregate is its changed rows, and its state has one store per shuffle
+    partition. The result leaves out the partition column and the ``hidden`` ones.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +86,8 @@ def updating(
         return table.read().drop(*filter(None, [table.partition_by, *hidden]))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    return StreamJob(table.spark, writer, table.path, result, _STATE_ON_DISK if is_aggregate else {})
+    settings = _STATE_ON_DISK if is_aggregate else {}
+    return StreamJob(table.spark, writer, table.path, result, settings)
 
 
 def appending(stream: DataFrame, output: str, partition_by: str) -> StreamJob:
