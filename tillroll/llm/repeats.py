@@ -26,7 +26,7 @@ from tillroll.storage.scratch import release
 
 _LINE_BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
 _ANCHORS = "array<struct<hash: long, word: int>>"
-_UNITS = "array<struct<high: long, low: long, start: int, end: int>>"
+_UNITS = "array<struct<high: long, low: int, first: int, size: int>>"
 _CUT = "struct<text: string, removed: array<struct<start: int, end: int>>>"
 
 
@@ -92,11 +92,16 @@ def _line_runs(words: Words, units: Units) -> np.ndarray:
     return np.stack([edges[:-1], edges[1:]])[:, np.diff(edges) >= units.min_words]
 
 
+def _in_batch(words: Words, numbers: pa.Array) -> np.ndarray:
+    """Lists of word numbers within each text, as numbers among all of the words."""
+    text_firsts = np.repeat(words.bounds[:-1], numbers.value_lengths().fill_null(0).to_numpy())
+    return text_firsts + numbers.flatten().to_numpy()
+
+
 def _passage_runs(words: Words, shared: pa.Array, units: Units) -> np.ndarray:
     """The passages around shared anchors, and whole texts, which stand for those of a copy."""
     anchored = np.zeros(len(words.starts), bool)
-    text_firsts = np.repeat(words.bounds[:-1], shared.value_lengths().fill_null(0).to_numpy())
-    anchored[text_firsts + shared.flatten().to_numpy()] = True
+    anchored[_in_batch(words, shared)] = True
     near = _over_next(anchored, units.passage_words - units.anchor_words + 1, np.maximum)
     firsts = np.flatnonzero(near & _run_fits(words, units.passage_words))
     wholes = np.stack([words.bounds[:-1], words.bounds[1:]])
@@ -105,29 +110,24 @@ def _passage_runs(words: Words, shared: pa.Array, units: Units) -> np.ndarray:
 
 
 def _units(texts: pa.Array, shared: pa.Array, units: Units) -> pa.Array:
-    """Each text's units: a 128-bit digest of their normalised words, and their original bytes."""
-    words = split_words(texts)
+    """Each text's units: a 96-bit digest of their normalised words, and which words these are."""
+    words = _normalised(texts)
     runs = _line_runs(words, units)
     if units.passage_words:
         runs = np.hstack([runs, _passage_runs(words, shared, units)])
     firsts, ends = runs[:, np.argsort(runs[0])]
-    hashes = _normalised(texts).hashes().data
+    hashes = words.hashes().data
     digests = (xxhash.xxh3_128_digest(hashes[a:b]) for a, b in zip(firsts.tolist(), ends.tolist()))
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
     bounds = np.searchsorted(firsts, words.bounds)
-    origins = np.repeat(words.origins[:-1], np.diff(bounds))
-    start, end = (np.stack([words.starts[firsts], words.ends[ends - 1]]) - origins).astype(np.int32)
-    return lists(bounds, structs(high=high, low=low, start=start, end=end))
-
-
-def _without(text: bytes, spans: list[tuple[int, int]]) -> dict:
-    """Cut sorted byte spans. Of the two gaps around a cut, the one with more line breaks stays."""
-    pieces, done = [], 0
-    for start, end in spans:
-        if not pieces or text[done:start].strip():
-            pieces.append([done, start])
-        done = max(done, end)
-    pieces.append([done, len(text)])
+    in_text = firsts - np.repeat(words.bounds[:-1], np.diff(bounds))
+    low, first, size = np.stack([low, in_text, ends - firsts]).astype(np.int32)
+    return lists(bounds, structs(high=high, low=low, first=first, size=size))
+
+
+def _without(text: bytes, starts: list[int], ends: list[int]) -> dict:
+    """Cut spans of bytes. Of the two gaps around a cut, the one with more line breaks stays."""
+    pieces = [list(piece) for piece in zip([0, *ends], [*starts, len(text)])]
     for left, right in zip(pieces, pieces[1:]):
         before, after = text[slice(*left)], text[slice(*right)]
         gap_start, gap_end = left[0] + len(before.rstrip()), right[1] - len(after.lstrip())
@@ -142,13 +142,19 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> dict:
     return {"text": "".join(parts[::2]), "removed": list(zip(offsets[::2], offsets[1::2]))}
 
 
-def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    rows = zip(texts.cast(pa.binary()).to_pylist(), starts.to_pylist(), ends.to_pylist())
+def _cut(texts: pa.Array, firsts: pa.Array, sizes: pa.Array) -> pa.Array:
+    """Each text without the given runs of words; null if there are none."""
+    words, results = split_words(texts), []
+    opened, count = _in_batch(words, firsts), len(words.starts) + 1
+    closed = opened + sizes.flatten().to_numpy()
+    gone = np.cumsum(np.bincount(opened, None, count) - np.bincount(closed, None, count)) > 0
+    raw = texts.cast(pa.binary()).to_pylist()
+    for text, origin, first, end in zip(raw, words.origins, words.bounds, words.bounds[1:]):
+        edges = first + np.flatnonzero(np.diff(gone[first:end], prepend=False, append=False))
+        starts, ends = words.starts[edges[::2]] - origin, words.ends[edges[1::2] - 1] - origin
+        results.append(_without(text, starts.tolist(), ends.tolist()) if len(edges) else None)
     span = pa.struct({"start": pa.int32(), "end": pa.int32()})
-    return pa.array(
-        [_without(text, list(zip(start, end))) if start else None for text, start, end in rows],
-        pa.struct({"text": pa.string(), "removed": pa.list_(span)}),
-    )
+    return pa.array(results, pa.struct({"text": pa.string(), "removed": pa.list_(span)}))
 
 
 def _shared_anchors(texts: DataFrame, units: Units) -> DataFrame:
@@ -166,7 +172,9 @@ def _shared_anchors(texts: DataFrame, units: Units) -> DataFrame:
 def _stored_units(texts: DataFrame, units: Units) -> DataFrame:
     def stored(rows: DataFrame) -> DataFrame:
         found = batch_udf(lambda *columns: _units(*columns, units), _UNITS)("text", "shared")
-        return store(rows.select("owner", F.inline_outer(found)).dropna(subset="high"))
+        listed = rows.select("owner", F.inline_outer(found)).dropna(subset="high")
+        place = F.struct("owner", "first").alias("place")
+        return store(listed.select("high", "low", "size", place))
 
     if not units.passage_words:
         return stored(texts.withColumn("shared", F.lit(None).cast("array<int>")))
@@ -185,11 +193,12 @@ def remove_repeats(
     """Cut from each text the units that occur earlier in it or in a text of an earlier rank.
 
     Units are equal if their words are, whatever the case, Unicode form and spacing. Rows rank by
-    ``rank_by``, ascending with nulls last, and then by a hash of their text. Rows that agree in both
-    are one document and get the same result. Every row comes back: ``text_col`` is what remains,
-    ``removed`` lists the cuts as ``start`` and ``end`` in code points of the original text, and
-    ``removed_chars`` is their total. Null and empty texts stay as they are, and a text of any
-    length is compared whole.
+    ``rank_by``, ascending with nulls last, and then by a hash of their text. Rows that agree in
+    both are one document and get the same result.
+
+    Every row comes back: ``text_col`` is what remains, ``removed`` lists the cuts as ``start`` and
+    ``end`` in code points of the original text, and ``removed_chars`` is their total. Null and
+    empty texts stay as they are, and a text of any length is compared whole.
     """
     text = text_of(text_col)
     ranks = (part for rank in rank_by for part in (F.isnull(rank), F.coalesce(rank)))
@@ -198,23 +207,23 @@ def remove_repeats(
         F.xxhash64(text).alias("content"),
     )
     found = _stored_units(docs.select(owner.alias("owner"), text.alias("text")), units)
-
-    def position(byte: str) -> Column:
-        return F.struct("owner", F.col(byte).alias("byte"))
-
     key = spare_name(docs)
     keyed = docs.withColumn(key, owner)
     name = spare_name(keyed)
+
+    # Within one text, a unit is a repeat only if it begins after its first occurrence has ended.
+    moved_back = F.col("place").withField("first", F.col("place.first") - F.col("size"))
     later = store(
-        with_group_totals(found, ["high", "low"], first_end=F.min(position("end")))
-        .where(position("start") >= F.col("first_end"))
-        .groupBy(F.col("owner").alias(key))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(name))
+        with_group_totals(found, ["high", "low"], earliest=F.min("place"))
+        .where(moved_back >= F.col("earliest"))
+        .groupBy(F.col("place.owner").alias(key))
+        .agg(F.collect_set(F.struct("place.first", "size")).alias(name))
     )
     release(found)
 
-    spans = F.col(name)
-    cut = batch_udf(_cut, _CUT)(F.when(spans.isNotNull(), text), spans["start"], spans["end"])
+    runs = F.col(name)
+    affected = F.when(runs.isNotNull(), text).otherwise("")
+    cut = batch_udf(_cut, _CUT)(affected, runs["first"], runs["size"])
     result = F.col(name)
     removed = F.coalesce(result["removed"], F.array())
     total = F.aggregate(removed, F.lit(0), lambda so_far, span: so_far + span.end - span.start)
