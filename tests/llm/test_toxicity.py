@@ -36,7 +36,7 @@ def model(spark):
 
 
 def test_each_dictionary_holds_the_words_of_its_own_kind(model):
-    assert sorted(model.toxic.decode().split()) == sorted(INSULTS)
+    assert set(model.toxic.decode().split()) == {*INSULTS, "|"}
     assert b" tamiko " in model.ordinary and b"snarf" not in model.ordinary
 
 

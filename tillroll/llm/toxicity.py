@@ -28,7 +28,9 @@ from tillroll.storage.scratch import release
 
 _MARGINS = (2, 3, 4, 5, 6)
 _STRETCH_WINDOWS = 256
-_LEVEL = 6
+_LEVEL = 9
+# A long mark between words makes a whole word much cheaper to cite than its letters within another.
+_BETWEEN = b" | "
 # Zstandard stores a block that it cannot shrink as it is, which would hide a short window's margin.
 _PADDING = bytes(32)
 
@@ -57,7 +59,7 @@ def _margin_cache(toxic: bytes, ordinary: bytes) -> WordCache:
     with_toxic, with_ordinary = compressor(toxic), compressor(ordinary)
 
     def margins(words: list[bytes]) -> list[int]:
-        windows = (b" %b %b" % (word, _PADDING) for word in words)
+        windows = (_BETWEEN + word + _BETWEEN + _PADDING for word in words)
         return [len(with_ordinary(window)) - len(with_toxic(window)) for window in windows]
 
     return WordCache(margins)
@@ -115,7 +117,7 @@ def _marks_toxic(toxic: Column, ordinary: Column, usual_share: float) -> Column:
 
 def _content(words: list[bytes], size: int) -> bytes:
     """Raw dictionary content. The first words go to its end, where they are cheapest to cite."""
-    return b" " * 8 + b" ".join(reversed(words))[-size:] + b" " * 8
+    return _BETWEEN * 8 + _BETWEEN.join(reversed(words))[-size:] + _BETWEEN * 8
 
 
 def _train_dictionaries(examples: DataFrame, size: int) -> tuple[list[bytes], bytes]:
@@ -158,7 +160,7 @@ def _train_dictionaries(examples: DataFrame, size: int) -> tuple[list[bytes], by
 
     def commonest(rows: DataFrame, count: str, *columns: str) -> list[dict]:
         ranked = rows.where(F.col(count) > 0).orderBy(F.desc(count), "word")
-        return ranked.limit(size // 6).select("word", *columns).toArrow().to_pylist()
+        return ranked.limit(size // 8).select("word", *columns).toArrow().to_pylist()
 
     toxic, ordinary = commonest(toxic_words, in_toxic, "models"), commonest(counts, in_ordinary)
     release(counts)
@@ -171,7 +173,7 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 10_000,
-    dictionary_bytes: int = 1 << 18,
+    dictionary_bytes: int = 320_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
