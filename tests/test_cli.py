@@ -8,6 +8,7 @@ from tillroll.crosscheck import crosscheck_sql
 from tillroll.functions.measures import money_as_double
 from tillroll.queries import all_queries
 from tillroll.sources.tables import Shop
+from tillroll.storage.versioned import VersionedTable
 
 
 @pytest.fixture
@@ -61,6 +62,7 @@ def test_bad_input_is_an_error_unless_the_run_is_lenient(run, tmp_path, capsys):
     "command, table, statement",
     [
         ("upsert-catalog", "catalog", "catalog_upsert"),
+        ("close-months", "transactions", "monthly_sales_close"),
         ("stream-top-users", "activity", "stream_top_users"),
     ],
 )
@@ -71,5 +73,14 @@ def test_a_stored_table_is_kept_and_copied_out(
     assert run("table", tmp_path / "stored") == 1
     assert run(command, tmp_path / "in", tmp_path / "stored") == 0
     assert run("table", tmp_path / "stored", "--output", tmp_path / "copy") == 0
-    copy = spark.read.parquet(str(tmp_path / "copy")).drop("bucket")
+    copy = spark.read.parquet(str(tmp_path / "copy"))
     assert_matches_sql(money_as_double(copy), crosscheck_sql(statement), awkward_shop)
+
+
+def test_the_folders_that_a_table_no_longer_needs_are_listed(run, spark, tmp_path, capsys):
+    stored = VersionedTable(spark, str(tmp_path))
+    for size in (1, 2, 3):
+        stored.replace(spark.range(size))
+    assert run("unused-loads", tmp_path, "--versions", 2) == 0
+    (folder,) = capsys.readouterr().out.split()
+    assert spark.read.parquet(folder).count() == 1

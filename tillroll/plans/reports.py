@@ -106,8 +106,11 @@ def report_conversion(
         bad_sales = records.rejected(totals, BAD_REVENUE)
         if strict:
             fail_on_any(bad_sales)
-        rows = write(conversion_of(records.accepted(totals)), counted["count"], draft)
-        quarantined = 0 if strict else set_aside(bad_sales, draft, copies="sales")
+        rows, quarantined = side_by_side(
+            spark,
+            lambda: write(conversion_of(records.accepted(totals)), counted["count"], draft),
+            lambda: 0 if strict else set_aside(bad_sales, draft, copies="sales"),
+        )
     return Report(rows, {"quarantined_sales": quarantined})
 
 

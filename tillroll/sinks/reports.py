@@ -40,8 +40,8 @@ def result_line() -> Column:
 def write_report(
     rows: DataFrame, folder: str, line: Column, order_by: Order, count: int | None = None
 ) -> None:
-    """Write one line per row to a new folder whose part files, taken by name, are in order."""
-    in_order(rows, order_by, count).select(line).write.text(folder)
+    """Write one line per row to a draft folder, whose part files are then in order by name."""
+    in_order(rows, order_by, count).select(line).write.mode("append").text(folder)
 
 
 def write_columns(rows: DataFrame, folder: str, order_by: Order) -> None:
