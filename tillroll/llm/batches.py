@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 
 Made = TypeVar("Made")
 
+# A batch of texts and its results are held several times over, in the JVM and in Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _SLICE_SIZE = 1 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand Python 4 MB at a time and not 64, unless the session has its own limit."""
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def slices(column: pa.Array, size: int = _SLICE_SIZE) -> Iterator[slice]:
     """Runs of rows with about ``size`` bytes or list items each. No value is ever cut."""
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
@@ -28,6 +37,8 @@ def batch_udf(
     """A column function that hands Arrow arrays to ``function``, sliced by the first of them."""
 
     def apply(*columns: pa.Array) -> pa.Array:
+        # Workers are reused, and would keep the most memory that any earlier job needed.
+        pa.default_memory_pool().release_unused()
         parts = [function(*(each[rows] for each in columns)) for rows in slices(columns[0], size)]
         return pa.concat_arrays(parts)
 
@@ -80,17 +91,26 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 
 class WordCache:
-    """Remembers a costly function of words across batches, and starts afresh when it is full."""
+    """Remembers a costly function of words across batches, and starts afresh when it is full.
 
-    def __init__(self, compute: Callable[[list], list], max_bytes: int = 1 << 27):
+    Words and values stay in Arrow arrays, which take a quarter of the memory of a dictionary.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 1 << 26):
         self._compute, self._max_bytes = compute, max_bytes
-        self._known, self._bytes = {}, 0
+        self._known = self._computed(pa.array([], pa.binary()))
+
+    def _computed(self, words: pa.Array) -> pa.Table:
+        return pa.table({"word": words, "value": self._compute(words)})
 
-    def look_up(self, words: list) -> list:
+    def look_up(self, words: pa.Array) -> pa.Array:
         """The value of each of some distinct words."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._compute(new)))
-        self._bytes += 100 * len(new) + 4 * sum(map(len, new))
-        return list(map(self._known.__getitem__, words))
+        if self._known.get_total_buffer_size() > self._max_bytes:
+            self._known = self._known.schema.empty_table()
+        places = pc.index_in(self._known["word"], words)
+        hits, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[hits] = False
+        new = self._computed(words.filter(is_new))
+        found = pa.concat_tables([self._known.filter(places.is_valid()), new])["value"]
+        self._known = pa.concat_tables([self._known, new])
+        return found.combine_chunks().take(np.argsort(np.append(hits, np.flatnonzero(is_new))))

@@ -5,21 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import SMALL_BATCHES
 from tillroll.operators.skew import HotKeys, find_hot_keys
 from tillroll.session import session_settings, shuffle_partitions
 from tillroll.storage.scratch import materialize
 
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch of texts and its results are held several times over, in the JVM and in Python.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LEAST_HOT_ROWS = 200
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared scratch folder, and drop the shuffle files that led to them."""
-    with session_settings(rows.sparkSession, _STEP_SETTINGS):
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES | SMALL_BATCHES):
         return materialize(rows)
 
 

@@ -30,16 +30,16 @@ _WORDS_PER_CALL = 200
 _NO_FIT = np.iinfo(np.int64).max
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     """The token bytes of each word. Many go into one call, and the offsets part them again."""
-    encoded = []
+    encoded = [pa.array([], pa.binary())]
     for first in range(0, len(words), _WORDS_PER_CALL):
-        some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
+        some = words[first : first + _WORDS_PER_CALL].view(pa.string()).to_numpy(False)
         found = tokenizer.encode(" ".join(some), add_special_tokens=False)
         word_starts = offsets_of([len(word) + 1 for word in some])
         bounds = np.searchsorted([start for start, _ in found.offsets], word_starts)
-        encoded += packed(bounds, np.array(found.ids, "<u4")).to_numpy(False).tolist()
-    return encoded
+        encoded.append(packed(bounds, np.array(found.ids, "<u4")))
+    return pa.concat_arrays(encoded)
 
 
 class _Encoder:
@@ -62,7 +62,7 @@ class _Encoder:
             return pa.array(map(self._encode, texts.to_pylist()), pa.binary())
         words = split_words(texts)
         distinct, places = words.distinct()
-        in_order = pa.array(self._cache.look_up(distinct), pa.binary()).take(places)
+        in_order = self._cache.look_up(distinct).take(places)
         return pc.binary_join(lists(words.bounds, in_order), b"")
 
 

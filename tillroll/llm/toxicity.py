@@ -58,9 +58,10 @@ def _margin_cache(toxic: bytes, ordinary: bytes) -> WordCache:
 
     with_toxic, with_ordinary = compressor(toxic), compressor(ordinary)
 
-    def margins(words: list[bytes]) -> list[int]:
-        windows = (_BETWEEN + word + _BETWEEN + _PADDING for word in words)
-        return [len(with_ordinary(window)) - len(with_toxic(window)) for window in windows]
+    def margins(words: pa.Array) -> pa.Array:
+        windows = (_BETWEEN + word + _BETWEEN + _PADDING for word in words.to_numpy(False))
+        saved = [len(with_ordinary(window)) - len(with_toxic(window)) for window in windows]
+        return pa.array(saved, pa.int32())
 
     return WordCache(margins)
 
@@ -69,7 +70,7 @@ def _evidence(texts: pa.Array, margins: WordCache) -> np.ndarray:
     """Texts by margins: ``log1p`` of the most windows in one stretch that reach the margin."""
     words = split_letters(texts)
     distinct, places = words.distinct()
-    by_window = np.array(margins.look_up(distinct), np.int64)[places]
+    by_window = margins.look_up(distinct).to_numpy()[places]
     most = np.zeros((len(_MARGINS), len(texts)), np.int64)
     for row, margin in zip(most, _MARGINS):
         hits = np.flatnonzero(by_window >= margin)
@@ -100,7 +101,7 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     words = split_letters(texts)
     distinct, places = words.distinct()
     each = [np.unique(some) for some in np.split(places, words.bounds[1:-1])]
-    spelled = pa.array(distinct, pa.binary()).take(np.concatenate(each))
+    spelled = distinct.take(np.concatenate(each))
     return lists(offsets_of([len(some) for some in each]), spelled)
 
 

@@ -35,11 +35,11 @@ class Words(NamedTuple):
         mixed = scramble(values + left.view(np.uint64) * _ODD)
         return scramble(np.add.reduceat(mixed, offsets_of(chunks)[:-1]))
 
-    def distinct(self) -> tuple[list[bytes], np.ndarray]:
+    def distinct(self) -> tuple[pa.BinaryArray, np.ndarray]:
         """The distinct words, and each word's place among them."""
         spelled = packed(offsets_of(self.ends - self.starts), self.data[self.in_word])
         encoded = spelled.dictionary_encode()
-        return encoded.dictionary.to_numpy(False).tolist(), encoded.indices.to_numpy()
+        return encoded.dictionary, encoded.indices.to_numpy()
 
 
 def split_words(texts: pa.Array, byte_map: bytes | None = None) -> Words:
