@@ -4,11 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before
 corpus folder. All but the last return the columns that they were given, further ones included, and
 an empty table stays empty. Each result is written as Parquet to the shared checkpoint folder and
 read again, so a lost executor costs no more than part of one stage.
+
+The stages share executors whose heap the joins fill. So those that return a plan with Python in it
+also lower the session's limit on Arrow batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import use_small_batches
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.groups import store
 from tillroll.llm.jaccard import drop_near_duplicates
@@ -24,6 +28,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Null and empty texts stay, and repeated rows share their fate. Without labels, all rows stay.
     """
+    use_small_batches(spark)
     return drop_toxic(docs, train_toxicity_model(docs, Corpus(spark, sf_dir).labels))
 
 
@@ -32,6 +37,7 @@ def reject_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     A null ``lang`` only keeps a row out of the training, and repeated rows share their fate.
     """
+    use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -49,6 +55,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A document that loses all its words goes. Null and empty texts stay as they are, and repeated
     rows are cut alike.
     """
+    use_small_batches(spark)
     cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
     left = cut.where((F.col("removed_chars") == 0) | F.col("text").rlike(r"\S"))
     length = F.length("text").cast("long")
