@@ -23,7 +23,7 @@ from tillroll.llm.groups import hot_keys, store, with_group_totals
 from tillroll.llm.shingle_counts import shared_shingles
 from tillroll.llm.signatures import CLASS_LIMITS, prefix_signatures
 from tillroll.operators.graph import connected_components
-from tillroll.operators.skew import salted_join
+from tillroll.operators.skew import salted_join, spread_out
 from tillroll.storage.scratch import release
 
 _BLOCK_SHINGLES = 1 << 16
@@ -89,7 +89,7 @@ def _cohorts(sets: DataFrame, index: DataFrame, percent: int, block_shingles: in
 
 
 def _block_pairs(sets: DataFrame, index: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """The ``left`` and ``right`` texts of every two blocks whose cohorts share a signature."""
+    """The texts of every two ``blocks`` whose cohorts share a signature, or of one with itself."""
     settled = F.col("clique") | (F.col("members") == F.col("copies"))
     cohort = F.struct(F.col("cohort").alias("name"), "parts", settled.alias("settled"))
     holders = index.join(cohorts, "node").select("signature", cohort.alias("left")).distinct()
@@ -100,21 +100,20 @@ def _block_pairs(sets: DataFrame, index: DataFrame, cohorts: DataFrame) -> DataF
         .select("left", "right")
         .distinct()
     )
-    blocks = (
-        sets.join(cohorts.select("node", "cohort", "part"), "node")
-        .groupBy(F.struct("cohort", "part").alias("block"))
-        .agg(F.collect_list(F.struct("node", "copies", "size", "shingles")).alias("texts"))
-    )
     for side in ("left", "right"):
         parts = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col(side)["parts"] - 1)))
         block = F.struct(F.col(side)["name"].alias("cohort"), "part")
         pairs = parts.withColumn(side, block).drop("part").hint("rebalance")
-    return (
-        pairs.where(left <= right)
-        .join(blocks.toDF("left", "left_texts"), "left")
-        .join(blocks.toDF("right", "right_texts"), "right")
-        .select(F.col("left_texts").alias("left"), F.col("right_texts").alias("right"))
+    wanted = pairs.where(left <= right).select(F.array_distinct(F.array(left, right)).alias("pair"))
+    blocks = (
+        sets.join(cohorts.select("node", "cohort", "part"), "node")
+        .groupBy("cohort", "part")
+        .agg(F.collect_list(F.struct("node", "copies", "size", "shingles")).alias("texts"))
     )
+    halves = wanted.select("pair", F.inline("pair")).join(blocks, ["cohort", "part"])
+    filled = spread_out(halves, "pair").groupBy("pair").agg(F.collect_list("texts").alias("blocks"))
+    # Hashing may leave a part of a cohort without any text.
+    return filled.where(F.size("blocks") == F.size("pair")).select("blocks")
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -160,12 +159,12 @@ def _verify(left: pa.StructArray, right: pa.StructArray, percent: int) -> pa.Rec
 
 
 def _links(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """Stored rows of ``node, links, least``. Summed, they count each node's links to other texts."""
+    """Stored rows of ``node, links, least``. Summed, they count a node's links to other texts."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch["left"], batch["right"])
-            yield pa.concat_batches([_verify(a.values, b.values, percent) for a, b in pairs])
+            pairs = ((blocks[0].values, blocks[-1].values) for blocks in batch["blocks"])
+            yield pa.concat_batches([_verify(*pair, percent) for pair in pairs])
 
     postings = sets.select("node", F.explode("signatures").alias("signature"))
     holders = with_group_totals(postings, ["signature"], pivot=F.min("node"), last=F.max("node"))
@@ -192,8 +191,8 @@ def jaccard_join(
     """Link every two rows whose sets of shingles have a Jaccard similarity of ``percent`` or more.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead
-    to, its own included), ``n_links`` (the other rows that it is linked with), the ``digest`` of its
-    text, and ``is_first``: whether it has the least id, and then digest, of its component.
+    to, its own included), ``n_links`` (the other rows that it is linked with), the ``digest`` of
+    its text, and ``is_first``: whether it has the least id, and then digest, of its component.
 
     Whole texts count, with A to Z in lower case. One with fewer words than a shingle is a single
     shingle, and a null or blank one is linked with nothing. Every row is a document, whether its id
@@ -219,12 +218,12 @@ def jaccard_join(
         .join(connected_components(edges), "node", "left")
         .join(sets.select("node", "digest"), "node")
     )
-    has_words = F.col("size") > 0
+    n_links = F.when(F.col("size") > 0, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0)
     by_text = texts.join(linked, "digest", "left").select(
         "digest",
         F.col("size").alias("n_shingles"),
         F.coalesce(F.coalesce("component", "node").cast("string"), F.hex("digest")).alias("group"),
-        F.when(has_words, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0).alias("n_links"),
+        n_links.alias("n_links"),
     )
     rows = store(salted_join(members.drop("bytes"), by_text, copied))
     release(members, texts, sets, links)
