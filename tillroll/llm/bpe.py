@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.evaluation import once_per_row
 from tillroll.llm.batches import batch_udf, lists, offsets_of, packed, per_worker, ranges
 from tillroll.llm.columns import text_of
 from tillroll.llm.corpus import Corpus, tokenizer_file
@@ -155,7 +156,7 @@ def encode(
         return _encode_texts(texts, pattern, merges())
 
     to_ids = batch_udf(encode_texts, "array<int>", _REPLAY_BYTES)
-    return docs.withColumn(ids_col, to_ids(text_of(text_col)))
+    return docs.withColumn(ids_col, once_per_row(to_ids(text_of(text_col))))
 
 
 def _spellings(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
