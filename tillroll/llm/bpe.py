@@ -10,6 +10,7 @@ import base64
 import hashlib
 import heapq
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
@@ -17,11 +18,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.evaluation import once_per_row
-from tillroll.llm.batches import batch_udf, lists, offsets_of, packed, per_worker, ranges
+from tillroll.llm.batches import batch_udf, lists, offsets_of, packed, per_worker, ranges, structs
 from tillroll.llm.columns import text_of
 from tillroll.llm.corpus import Corpus, tokenizer_file
 
@@ -29,6 +30,7 @@ from tillroll.llm.corpus import Corpus, tokenizer_file
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REPLAY_BYTES = 12 << 20
+_DECODE_IDS = 1 << 18
 _NONE = -1
 
 
@@ -141,6 +143,15 @@ def _encode_texts(texts: pa.Array, pattern: str, merges: _Merges) -> pa.ListArra
     return lists(in_order.offsets.to_numpy()[first_words], in_order.values)
 
 
+def _token_ids(spark: SparkSession, vocabulary: Vocabulary, text_col: str) -> Column:
+    merges, pattern = per_worker(spark, _Merges, vocabulary.ranks), vocabulary.pattern
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        return _encode_texts(texts, pattern, merges())
+
+    return batch_udf(encode_texts, "array<int>", _REPLAY_BYTES)(text_of(text_col))
+
+
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids"
 ) -> DataFrame:
@@ -150,13 +161,8 @@ def encode(
     first. There are no special tokens. A null or empty text has no ids, and a row's ids do not
     depend on any other row.
     """
-    merges, pattern = per_worker(docs.sparkSession, _Merges, vocabulary.ranks), vocabulary.pattern
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        return _encode_texts(texts, pattern, merges())
-
-    to_ids = batch_udf(encode_texts, "array<int>", _REPLAY_BYTES)
-    return docs.withColumn(ids_col, once_per_row(to_ids(text_of(text_col))))
+    ids = _token_ids(docs.sparkSession, vocabulary, text_col)
+    return docs.withColumn(ids_col, once_per_row(ids))
 
 
 def _spellings(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +172,17 @@ def _spellings(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), np.uint8), offsets_of([len(each) for each in tokens])
 
 
+def _decode_ids(arrays: pa.Array, data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    unused = len(starts) - 2
+    ids = arrays.flatten().fill_null(unused).to_numpy()
+    ids = np.where((ids < 0) | (ids > unused), unused, ids)
+    sizes = np.diff(starts)[ids]
+    bounds = offsets_of(arrays.value_lengths().fill_null(0).to_numpy())
+    decoded = packed(offsets_of(sizes)[bounds], data[ranges(starts[ids], sizes)])
+    broken = np.diff(np.searchsorted(np.flatnonzero(sizes == 0), bounds)) > 0
+    return decoded.take(pa.array(np.arange(len(arrays)), mask=broken))
+
+
 def decode(
     rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", bytes_col: str = "decoded"
 ) -> DataFrame:
@@ -174,34 +191,31 @@ def decode(
     A null or empty array gives no bytes. One with a null or unknown id gives null.
     """
     spellings = per_worker(rows.sparkSession, _spellings, vocabulary.ranks)
+    to_bytes = batch_udf(lambda arrays: _decode_ids(arrays, *spellings()), "binary", _DECODE_IDS)
+    return rows.withColumn(bytes_col, to_bytes(ids_col))
 
-    def decode_ids(arrays: pa.Array) -> pa.Array:
-        data, starts = spellings()
-        unused = len(starts) - 2
-        ids = arrays.flatten().fill_null(unused).to_numpy()
-        ids = np.where((ids < 0) | (ids > unused), unused, ids)
-        sizes = np.diff(starts)[ids]
-        bounds = offsets_of(arrays.value_lengths().fill_null(0).to_numpy())
-        decoded = packed(offsets_of(sizes)[bounds], data[ranges(starts[ids], sizes)])
-        broken = np.diff(np.searchsorted(np.flatnonzero(sizes == 0), bounds)) > 0
-        return decoded.take(pa.array(np.arange(len(arrays)), mask=broken))
-
-    return rows.withColumn(bytes_col, batch_udf(decode_ids, "binary", 1 << 18)(ids_col))
 
-
-def _ids_sha256(arrays: pa.Array) -> pa.Array:
-    ids = (each.values.to_numpy().astype("<u4") for each in arrays)
-    return pa.array([hashlib.sha256(each).hexdigest() for each in ids], pa.string())
+def _sha256(values: Iterable) -> pa.Array:
+    return pa.array([hashlib.sha256(each).hexdigest() for each in values], pa.string())
 
 
 def bpe_round_trip_query(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of their decoding."""
+    """Each document's number of tokens, and digests of its ids and of their decoding.
+
+    Encoding and decoding share one Python worker, so the ids never cross to the JVM and back.
+    """
     vocabulary = Vocabulary.from_file(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return decode(encode(Corpus(spark, data_dir).documents, vocabulary), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        batch_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    spellings = per_worker(spark, _spellings, vocabulary.ranks)
+
+    def digest(arrays: pa.Array) -> pa.Array:
+        return structs(
+            n_tokens=arrays.value_lengths().cast(pa.int64()),
+            ids_sha256=_sha256(each.values.to_numpy().astype("<u4") for each in arrays),
+            decoded_sha256=_sha256(_decode_ids(arrays, *spellings()).to_pylist()),
+        )
+
+    kind = "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>"
+    digests = batch_udf(digest, kind, _DECODE_IDS)(_token_ids(spark, vocabulary, "text"))
+    return Corpus(spark, data_dir).documents.select("doc_id", F.inline(F.array(digests)))
