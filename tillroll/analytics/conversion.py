@@ -1,16 +1,17 @@
 """How often interest turns into a sale: transaction rows per activity row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.catalog import with_catalog_category
 from tillroll.analytics.facts import SALE, fact_totals, summed_totals, tagged_facts
-from tillroll.analytics.revenue import best_sellers, product_revenue
-from tillroll.analytics.timing import peak_purchase_hour
 from tillroll.functions.keys import present
 from tillroll.functions.measures import conversion_rate, money_as_double
 from tillroll.sources.tables import Shop
 
+# The facets by which the scorecard sums a category's rows.
+_USER, _HOUR, _PRODUCT = range(3)
+
 
 def partial_product_totals(activity: DataFrame, transactions: DataFrame) -> DataFrame:
     """Totals per product and category of sale.
@@ -60,23 +61,42 @@ def category_conversion(activity: DataFrame, transactions: DataFrame) -> DataFra
 def category_scorecard(
     activity: DataFrame, transactions: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    """Engagement, conversion, revenue, peak hour and best product of each catalog category."""
-    facts = with_catalog_category(tagged_facts(activity, transactions), catalog)
-    totals = (
-        facts.groupBy("category", "user_id")
+    """Engagement, conversion, revenue, peak hour and best product of each catalog category.
+
+    Both tables are read once. Every row counts towards its user, and a sale also towards its hour
+    and its product. Ties go to the least hour and the least product.
+    """
+    facet, key = F.col("facet"), F.col("key")
+    facets = F.when(F.col("source") == SALE, F.lit([_USER, _HOUR, _PRODUCT]))
+    key_of_facet = (
+        F.when(facet == _USER, F.col("user_id"))
+        .when(facet == _HOUR, F.hour("event_ts"))
+        .when(present("revenue"), F.col("product_id"))
+    )
+
+    def users_with(count: str) -> Column:
+        return F.count_if((facet == _USER) & present("key") & (F.col(count) > 0))
+
+    def summed(measure: str) -> Column:
+        return F.sum(F.when(facet == _USER, F.col(measure))).alias(measure)
+
+    def leader(among: int, measure: str) -> Column:
+        standing = F.struct(-F.col(measure), key)
+        return F.min(F.when((facet == among) & present("key"), standing))["key"]
+
+    return (
+        with_catalog_category(tagged_facts(activity, transactions), catalog)
+        .withColumn("facet", F.explode(facets.otherwise(F.lit([_USER]))))
+        .groupBy("category", "facet", key_of_facet.alias("key"))
         .agg(*fact_totals())
         .groupBy("category")
         .agg(
-            F.count_if(present("user_id") & (F.col("interactions") > 0)).alias("active_users"),
-            F.count_if(present("user_id") & (F.col("sales") > 0)).alias("buyers"),
-            *summed_totals(),
+            *map(summed, ("interactions", "sales", "total_revenue")),
+            users_with("interactions").alias("active_users"),
+            users_with("sales").alias("buyers"),
+            leader(_HOUR, "sales").cast("int").alias("peak_hour"),
+            leader(_PRODUCT, "total_revenue").alias("top_product_id"),
         )
-    )
-    sales = facts.where(F.col("source") == SALE).withColumnRenamed("event_ts", "transaction_ts")
-    best = best_sellers(product_revenue(sales.where(present("product_id")), "category"), k=1)
-    return (
-        totals.join(peak_purchase_hour(sales), "category", "left")
-        .join(best.select("category", "product_id"), "category", "left")
         .select(
             "category",
             "interactions",
@@ -86,7 +106,7 @@ def category_scorecard(
             conversion_rate(),
             "total_revenue",
             "peak_hour",
-            F.col("product_id").alias("top_product_id"),
+            "top_product_id",
         )
     )
 

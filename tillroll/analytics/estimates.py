@@ -27,18 +27,36 @@ def _in_merge_groups(rows: DataFrame, key: str) -> GroupedData:
     return rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(key, "group")
 
 
-def approx_product_reach(activity: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Estimated distinct ``visitors`` and ``buyers`` of each product, and the ratio of the two."""
+def _distinct_from_registers(rank: str) -> Column:
+    """An aggregate over the used registers of a HyperLogLog sketch, without bias at any size.
+
+    After Ertl, "New cardinality estimation algorithms for HyperLogLog sketches", 2017.
+    """
+    registers = 1 << _HLL_BITS
+    unused = 1 - F.count(rank) / registers
+    for_unused = sum((F.pow(unused, 2**k) * 2 ** (k - 1) for k in range(1, _HLL_BITS + 6)), unused)
+    weight = registers * for_unused + F.sum(F.pow(0.5, rank))
+    return F.zeroifnull(F.round(registers**2 / math.log(4) / weight).cast("long"))
 
-    def users(source: str) -> Column:
-        user = F.when(F.col("source") == source, F.col("user_id"))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(user, _HLL_BITS))
 
+def approx_product_reach(activity: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Estimated distinct ``visitors`` and ``buyers`` of each product, and the ratio of the two.
+
+    A product's HyperLogLog sketch is a row per used register, so both passes are hash aggregates.
+    With sketch objects, a task would sort all of its rows once it had met 128 products.
+    """
+    hashed = F.xxhash64("user_id")
+    register = F.shiftrightunsigned(hashed, 64 - _HLL_BITS).cast("short").alias("register")
+    rest = hashed.bitwiseOR(1 << 64 - _HLL_BITS)
+    lowest_set_bit = F.bit_count(rest.bitwiseXOR(rest - 1)).cast("byte")
+    counted = {"visitors": F.col("source") == ACTION, "buyers": F.col("source") == SALE}
     return (
         tagged_facts(activity, transactions)
         .where(present("user_id", "product_id"))
+        .groupBy("product_id", register)
+        .agg(*(F.max(F.when(rows, lowest_set_bit)).alias(name) for name, rows in counted.items()))
         .groupBy("product_id")
-        .agg(users(ACTION).alias("visitors"), users(SALE).alias("buyers"))
+        .agg(*(_distinct_from_registers(name).alias(name) for name in counted))
         .withColumn("buyer_rate", ratio("buyers", "visitors"))
     )
 
