@@ -12,8 +12,9 @@ from tillroll.functions.keys import id_bucket, present
 from tillroll.functions.measures import money_as_double
 from tillroll.operators.bloom import possible_matches
 from tillroll.operators.sessions import merge_spans
-from tillroll.operators.skew import count_off
+from tillroll.operators.skew import HotKeys, count_off, find_hot_keys, spread_out
 from tillroll.schemas import ADD_TO_CART, PURCHASE
+from tillroll.session import shuffle_partitions
 from tillroll.sources.records import ACTIVITY_FIELDS
 from tillroll.sources.tables import Shop
 from tillroll.storage.scratch import materialize, materialize_measured, release
@@ -22,6 +23,9 @@ from tillroll.streaming.runner import StreamJob, apply_once, replay, updating
 
 CHECKOUT_TIME = timedelta(hours=1)
 
+# Pairs grow with the square of a user's rows for one product; so many can make a million.
+_BUSY_ROWS = 2000
+
 # A visit is stored with the sign 1, and once more with -1 when a later row supersedes it.
 _STANDING_VISITS = Fold(
     ["user_id", "started_at", "ended_at", "interactions", "converted", "end_week"],
@@ -125,7 +129,8 @@ def cart_purchases(
         near = materialize(possible_matches(in_reach, batch, USER_AND_PRODUCT))
         is_new = F.col("batch") == progress["batch"]
         new, old = near.where(is_new), near.where(~is_new)
-        found = _paid_carts(new, near, within).union(_paid_carts(old, new, within))
+        busy = find_hot_keys(near, USER_AND_PRODUCT, _BUSY_ROWS)
+        found = paid_carts(new, near, within, busy).union(paid_carts(old, new, within, busy))
         each_pair = count_off(found, F.col("copies"), "copy").drop("copies", "copy")
         pairs.append(each_pair.withColumn("month", month_start("cart_ts")), progress)
         release(near)
@@ -133,17 +138,30 @@ def cart_purchases(
     return updating(events, pairs, update)
 
 
-def _paid_carts(with_carts: DataFrame, with_sales: DataFrame, within: timedelta) -> DataFrame:
-    """The time slot is in the join key, so a very busy user and product spread over many tasks."""
-    slot = time_slot(F.col("event_ts"), within)
-    carts = with_carts.where(F.col("source") == ACTION).withColumn("slot", slot)
-    sales = with_sales.where(F.col("source") == SALE).withColumn(
-        "slot", F.explode(F.array(slot, slot - 1))
+def paid_carts(
+    with_carts: DataFrame, with_sales: DataFrame, within: timedelta, busy: HotKeys
+) -> DataFrame:
+    """Each cart addition of one table with the sales of another that follow it in time.
+
+    Rows meet by user, product and time slot. The carts of a ``busy`` user and product are also
+    dealt into lanes, each with a copy of the sales, so that even one slot spreads over all tasks.
+    """
+    slot, keys = time_slot(F.col("event_ts"), within), [*USER_AND_PRODUCT, "slot", "lane"]
+    lanes = F.when(busy.match, shuffle_partitions(with_carts.sparkSession)).otherwise(1)
+    carts = with_carts.where(F.col("source") == ACTION).withColumns(
+        {"slot": slot, "lane": F.pmod(F.hash("log_id", "event_ts"), lanes)}
+    )
+    sales = (
+        with_sales.where(F.col("source") == SALE)
+        .withColumn("slot", F.explode(F.array(slot, slot - 1)))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     )
+    if busy:
+        carts, sales = (spread_out(side, *keys).hint("merge") for side in (carts, sales))
     carted_at, paid_at = F.col("cart.event_ts"), F.col("sale.event_ts")
     return (
         carts.alias("cart")
-        .join(sales.alias("sale"), [*USER_AND_PRODUCT, "slot"])
+        .join(sales.alias("sale"), keys)
         .where(paid_at.between(carted_at, carted_at + within))
         .select(
             "cart.log_id",
