@@ -93,6 +93,29 @@ def test_the_title_tells_an_article_from_longer_comments_without_names(spark):
     assert texts_of(spark, rows) == [f"Title {n} {words(n + 100, 40)}" for n in range(4)]
 
 
+def test_an_article_survives_frames_that_are_named_like_furniture(spark):
+    side, talk = "<div class=sidebar><p>{other}</div>", "<div id=comments><article>{other}</div>"
+    templates = [
+        "<form id=page><nav>Menu</nav><article><h1>{title}</h1><p>{body}</article>" + side,
+        "<div class='layout sidebar-left'><div><h1>{title}</h1><p>{body}</div>" + side + talk,
+        "<main class=content-with-sidebar><h1>{title}</h1><p>{body}</main>" + talk,
+        "<div class='widget blog'><div class=post><h1>{title}</h1><p>{body}</div></div>" + talk,
+        "<main><article class=share-enabled><header><h1>{title}</h1></header><p>{body}</article>",
+        "<header>Us</header><div class=post><header><h1>{title}</h1></header><p>{body}</div>",
+        "<article><h1>{title}</h1><p>{body}<span class=ad><span>Buy</span> now</span></article>",
+        "<div><h2>{title}</h2><p>{body}</div>" + side + talk,
+        "<div><h1>{title}</h1><p>{body}</div><div class=widget><article><h1>{other}</h1></div>",
+    ]
+    rows, wanted = [], []
+    for site, template in enumerate(templates):
+        for number in range(3):
+            parts = {"title": f"Title {number}", "body": words(number, 40)}
+            page = template.format(**parts, other=words(number + 9, 60))
+            rows += [(f"http://{host}.test/", page) for host in (site, f"alone{site}-{number}")]
+            wanted += [" ".join(parts.values())] * 2
+    assert texts_of(spark, rows) == wanted
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_shop):
     def article(source: str) -> str:
         inner = re.search(r"<article>(.*)</article>", source, re.DOTALL)[1]

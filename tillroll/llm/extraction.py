@@ -17,7 +17,7 @@ from tillroll.llm.batches import batch_udf
 from tillroll.llm.columns import spare_name, text_of, with_fields
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.groups import store
-from tillroll.llm.markup import FURNITURE, LANDMARK, PAGE_TREE, PROSE, TITLE, read_page
+from tillroll.llm.markup import FURNITURE, LANDMARK, PAGE_TREE, PANEL, PROSE, TITLE, read_page
 from tillroll.llm.urls import host_of
 from tillroll.operators.skew import join_lookup
 
@@ -96,12 +96,34 @@ def _lineage(node: int, parents: list[int]) -> list[int]:
     return lineage
 
 
-def _around_title(title: int, parents: list[int], worth: np.ndarray) -> int:
-    """The smallest branch that holds a title and a fair share of the page's other content."""
-    totals = worth.tolist()
-    totals[title] = 0
+def _branch_totals(values: np.ndarray, parents: list[int]) -> np.ndarray:
+    """The sum of a value over each node and all below it."""
+    totals = values.astype(float).tolist()
     for node in range(len(parents) - 1, 0, -1):
         totals[parents[node]] += totals[node]
+    return np.array(totals)
+
+
+def _furniture(node: dict, worth: np.ndarray, threshold: float) -> np.ndarray:
+    """The nodes within what the markup calls furniture.
+
+    Some sites wrap a whole page in a form, or name its frame after the sidebar in it. So where no
+    article or title is left outside, the panels stay that hold one and most of the page's content.
+    """
+    parents, role = node["parent"].tolist(), node["role"]
+    suspect = _inherited((role == FURNITURE) | (role == PANEL), parents)
+    signs = (role == LANDMARK) | ((role == TITLE) & (node["content"] >= threshold))
+    if _branch_totals(worth * ~suspect, parents)[signs].any():
+        return suspect
+    certain = _inherited(role == FURNITURE, parents)
+    held, held_signs = (_branch_totals(each * ~certain, parents) for each in (worth, signs))
+    frames = (held_signs > 0) & (2 * held > held[0])
+    return _inherited(certain | ((role == PANEL) & ~frames), parents)
+
+
+def _around_title(title: int, parents: list[int], worth: np.ndarray) -> int:
+    """The smallest branch that holds a title and a fair share of the page's other content."""
+    totals = _branch_totals(worth * (np.arange(len(worth)) != title), parents)
     enough = _LEAST_ARTICLE_SHARE * totals[0]
     return next(node for node in _lineage(title, parents) if totals[node] >= enough)
 
@@ -109,13 +131,13 @@ def _around_title(title: int, parents: list[int], worth: np.ndarray) -> int:
 def _article_blocks(node: dict, block: dict, threshold: float, use_hints: bool) -> np.ndarray:
     """Which blocks of one page stay. Its nodes and blocks come as columns."""
     parents, role, numbers = node["parent"].tolist(), node["role"], np.arange(len(node["role"]))
-    furniture = _inherited((role == FURNITURE) & use_hints, parents)
     landmark = (role == LANDMARK) & use_hints
     chars, linked = (
-        np.bincount(block["node"], block[name], len(role)) * ~furniture
-        for name in ("chars", "link_chars")
+        np.bincount(block["node"], block[name], len(role)) for name in ("chars", "link_chars")
     )
     worth = (chars - linked) * np.maximum(node["content"], _LEAST_WORTH) + 1e-6 * chars
+    furniture = _furniture(node, worth, threshold) & use_hints
+    chars, worth = chars * ~furniture, worth * ~furniture
     variety = (1 - _ATTENUATION ** (node["styles"] - 1)) * node["presentation"]
     importance = _branch_importance(parents, chars, worth, variety)
 
@@ -157,7 +179,8 @@ def extract_main_text(
     text has none. Entropy cannot tell reader comments from an article, nor judge a host's only
     page. So with ``use_hints``, what the markup itself calls navigation, adverts, comments and the
     like goes too. So does all outside the ``article`` or ``main`` around the body, or on a page
-    without those, outside the element that holds both its title and text.
+    without those, outside the element that holds both its title and text. A form or a frame around
+    the article is not mistaken for such a part.
 
     Character references are decoded, white space becomes one space, and blocks are joined in page
     order. Null or empty html gives empty text, broken html is read as far as it goes, and pages

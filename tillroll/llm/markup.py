@@ -8,7 +8,8 @@ from html.parser import HTMLParser
 import xxhash
 
 # What markup says of an element: nothing, or that it is bare prose, a title, the article, or other.
-NEUTRAL, PROSE, TITLE, LANDMARK, FURNITURE = range(5)
+# A panel is furniture too, unless it turns out to frame the article, like ``class="sidebar-left"``.
+NEUTRAL, PROSE, TITLE, LANDMARK, FURNITURE, PANEL = range(6)
 
 PAGE_TREE = (
     "struct<nodes: array<struct<path: long, parent: int, role: int, style: long>>,"
@@ -39,12 +40,14 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Words in a class, id or role by which sites commonly name what is not the article.
-_FURNITURE_NAMES = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation"
-    " newsletter notice pagination popup promo related replies share sidebar social sponsor"
-    " sponsored subscribe widget".split()
+# Words in a class, id or role by which sites commonly name the article and what is not the article.
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
+_ADVERT_NAMES = set("ad ads adsbygoogle advert advertisement promo sponsor sponsored".split())
+_PANEL_NAMES = set("ads banner footer menu nav navbar share sidebar social widget".split())
+_FURNITURE_NAMES = (_ADVERT_NAMES | _PANEL_NAMES).union(
+    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies"
+    " masthead modal navigation newsletter notice pagination popup related replies"
+    " subscribe".split()
 )
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -57,13 +60,34 @@ def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh64_intdigest(text.encode(), seed) >> 1
 
 
+def _names(attributes: dict) -> set[str]:
+    label = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+    return {name.lower() for name in _NAME.findall(_STATE_CLASS.sub("", label))}
+
+
+def _role(tag: str, names: set[str], declared: str | None, in_article: bool) -> int:
+    own_heading = tag == "header" and (in_article or names & _ARTICLE_NAMES)
+    hints = names & _FURNITURE_NAMES
+    if hints - _PANEL_NAMES or (tag in _FURNITURE and tag != "form" and not own_heading):
+        return FURNITURE
+    if "main" in (tag, declared):
+        return LANDMARK
+    if hints or tag == "form":
+        return PANEL
+    if "article" in (tag, declared):
+        return LANDMARK
+    if tag == "h1":
+        return TITLE
+    return PROSE if tag in _PROSE and not names else NEUTRAL
+
+
 @dataclass
 class _Open:
     """An element whose end is still to come, and the node that its text belongs to."""
 
     tag: str
     node: int
-    in_landmark: bool = False
+    in_article: bool = False
     unseen: bool = False
     children: Counter = field(default_factory=Counter)
 
@@ -90,11 +114,9 @@ class _PageReader(HTMLParser):
         self._open_tags[self._open[-1].tag] -= 1
         return self._open.pop().tag
 
-    def _node_for(self, tag: str, attributes: dict) -> int:
+    def _open_block(self, tag: str, attributes: dict) -> _Open:
         """Siblings with one tag and name share a node. Bare boxes are told apart by position."""
-        around = self._open[-1]
-        label = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-        names = {name.lower() for name in _NAME.findall(_STATE_CLASS.sub("", label))}
+        around, names = self._open[-1], _names(attributes)
         key = " ".join([tag, *sorted(names)])
         if not names and (tag in _BOXES or tag == "td"):
             around.children[tag] += 1
@@ -102,18 +124,12 @@ class _PageReader(HTMLParser):
         parent = self.nodes[around.node]
         parent["style"], path = _hash(key, parent["style"]), _hash(key, parent["path"])
         if path not in self._node_at:
-            own_heading = tag == "header" and around.in_landmark
-            if names & _FURNITURE_NAMES or (tag in _FURNITURE and not own_heading):
-                role = FURNITURE
-            elif tag in _LANDMARKS or attributes.get("role") in _LANDMARKS:
-                role = LANDMARK
-            elif tag == "h1":
-                role = TITLE
-            else:
-                role = PROSE if tag in _PROSE and not names else NEUTRAL
+            role = _role(tag, names, attributes.get("role"), around.in_article)
             self._node_at[path] = len(self.nodes)
             self.nodes.append({"path": path, "parent": around.node, "role": role, "style": 0})
-        return self._node_at[path]
+        node = self._node_at[path]
+        is_article = self.nodes[node]["role"] == LANDMARK or tag == "article"
+        return _Open(tag, node, around.in_article or is_article or bool(names & _ARTICLE_NAMES))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         attributes = dict(attrs)
@@ -128,11 +144,11 @@ class _PageReader(HTMLParser):
             while tag in _ENDED_BY.get(self._open[-1].tag, ()):
                 self._close()
         around = self._open[-1]
-        if tag in _UNSEEN or hidden or around.unseen:
+        inline_advert = attributes and tag not in _BLOCKS and _names(attributes) & _ADVERT_NAMES
+        if tag in _UNSEEN or hidden or around.unseen or inline_advert:
             opened = _Open(tag, around.node, unseen=True)
         elif tag in _BLOCKS:
-            node = self._node_for(tag, attributes)
-            opened = _Open(tag, node, around.in_landmark or self.nodes[node]["role"] == LANDMARK)
+            opened = self._open_block(tag, attributes)
         else:
             self._in_link |= tag == "a" and "href" in attributes
             return
