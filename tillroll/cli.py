@@ -11,8 +11,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.errors import BadInputError
-from tillroll.plans import all_reports, breakdowns, closing, export, incremental, ingest, reports
+from tillroll.errors import BadInputError, UnfinishedErasureError
+from tillroll.plans import (
+    all_reports,
+    breakdowns,
+    closing,
+    erasure,
+    export,
+    incremental,
+    ingest,
+    reports,
+    retention,
+)
 from tillroll.queries import all_queries
 from tillroll.session import build_session
 from tillroll.sources.arrivals import stream_table
@@ -44,6 +54,9 @@ _JOBS = {
     "backfill-daily-sales": incremental.backfill_daily_sales,
     "catalog-history": incremental.write_catalog_history,
     "close-months": closing.close_months,
+    "retain-activity": retention.retain_activity,
+    "store-facts": erasure.store_facts,
+    "erase-dormant-users": erasure.erase_dormant_users,
     "stream-peak-hours": sales.peak_hours,
     "stream-category-conversion": sales.category_conversion,
     "stream-top-users": leaderboards.top_users,
@@ -62,9 +75,18 @@ _TABLES = {
     "catalog": schemas.CATALOG,
 }
 
+# Failures that the user can mend, and so gets a message for instead of a traceback.
+_MENDABLE = (
+    AnalysisException,
+    BadInputError,
+    FileExistsError,
+    FileNotFoundError,
+    UnfinishedErasureError,
+)
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. It exits with 1 if an input is missing or refused, or the output exists."""
+    """Run one command. It exits with 1 on bad input, existing output or an unfinished erasure."""
     options = _parser().parse_args(argv)
     if options.command == "queries":
         for name, query in sorted(all_queries().items()):
@@ -72,7 +94,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     try:
         options.run(spark or build_session(options.master), options)
-    except (BadInputError, FileExistsError, FileNotFoundError, AnalysisException) as error:
+    except _MENDABLE as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
     return 0

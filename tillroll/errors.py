@@ -3,3 +3,11 @@
 
 class BadInputError(ValueError):
     """A line or a table schema that a job refuses to work with."""
+
+
+class UnfinishedErasureError(RuntimeError):
+    """Erased ids are gone from the tables, but may still lie in ``folders`` of earlier runs."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__("\n".join(["to finish the erasure, remove these folders:", *folders]))
+        self.folders = folders

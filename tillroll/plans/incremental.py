@@ -87,7 +87,7 @@ def add_to_conversion_totals(activity: DataFrame, transactions: DataFrame, table
     def add(progress: dict, *new: DataFrame) -> None:
         totals.append(partial_product_totals(*new), progress)
 
-    _apply_once(totals, add, activity, transactions)
+    apply_new_deliveries(totals, add, activity, transactions)
     return conversion_of(totals.read())
 
 
@@ -100,7 +100,7 @@ def add_to_user_summaries(activity: DataFrame, catalog: DataFrame, table: str) -
         summaries.merge(changes, lambda rows: merge_user_summaries(rows, "day"), progress)
 
     with session_settings(activity.sparkSession, _SKETCHES_IN_MEMORY):
-        _apply_once(summaries, add, activity)
+        apply_new_deliveries(summaries, add, activity)
     return approx_active_users(summaries.read())
 
 
@@ -137,10 +137,11 @@ def backfill_daily_sales(transactions: DataFrame, table: str) -> DataFrame:
     def quarantine(progress: dict, new: DataFrame) -> None:
         undated.append(new, progress)
 
+    without_time = transactions.where(~present("transaction_ts"))
     side_by_side(
         spark,
-        lambda: _apply_once(undated, quarantine, transactions.where(~present("transaction_ts"))),
-        lambda: _apply_once(daily, add, transactions),
+        lambda: apply_new_deliveries(undated, quarantine, without_time),
+        lambda: apply_new_deliveries(daily, add, transactions),
     )
     return daily.read()
 
@@ -150,7 +151,9 @@ def undated_sales(spark: SparkSession, table: str) -> VersionedTable:
     return VersionedTable(spark, f"{table}/quarantine")
 
 
-def _apply_once(table: VersionedTable, apply: Callable[..., None], *loads: DataFrame) -> None:
+def apply_new_deliveries(
+    table: VersionedTable, apply: Callable[..., None], *loads: DataFrame
+) -> None:
     """Call ``apply`` with the progress to record and the deliveries that ``table`` still lacks."""
     applied = set(table.progress().get("deliveries", []))
     new = [day for day in delivery_dates(*loads) if day not in applied]
@@ -167,7 +170,7 @@ def write_catalog_history(catalog: DataFrame, output: str) -> DataFrame:
     return spark.read.schema(history.schema).parquet(output)
 
 
-def _replayed(job: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+def replayed(job: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
     """Run a job on all deliveries, load by load, from an empty table; return its last result."""
     table = scratch_output(tables[0].sparkSession)
     results = [job(*load, table) for load in in_loads(*tables)]
@@ -176,7 +179,7 @@ def _replayed(job: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
 
 def catalog_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product table after all catalog deliveries."""
-    return _replayed(upsert_catalog, Shop(spark, data_dir).catalog)
+    return replayed(upsert_catalog, Shop(spark, data_dir).catalog)
 
 
 def catalog_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,13 +190,13 @@ def catalog_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions after all deliveries, resends and corrections."""
-    return _replayed(upsert_transactions, Shop(spark, data_dir).transactions)
+    return replayed(upsert_transactions, Shop(spark, data_dir).transactions)
 
 
 def incremental_product_conversion_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored conversion totals after all deliveries."""
     shop = Shop(spark, data_dir)
-    return _replayed(add_to_conversion_totals, shop.activity, shop.transactions)
+    return replayed(add_to_conversion_totals, shop.activity, shop.transactions)
 
 
 def approx_active_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,4 +207,4 @@ def approx_active_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily category sales after all deliveries, late rows included."""
-    return _replayed(backfill_daily_sales, Shop(spark, data_dir).transactions)
+    return replayed(backfill_daily_sales, Shop(spark, data_dir).transactions)

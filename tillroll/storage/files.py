@@ -40,16 +40,29 @@ def new_own_folder(prefix: str) -> str:
     return folder
 
 
+def own_partitions(spark: SparkSession, folder: str) -> list[str]:
+    """The partitions that this run has just written to its folder, and may remove one by one."""
+    _require_own(folder)
+    names = [name for name in list_names(spark, folder) if "=" in name]
+    _OWN_FOLDERS.update(f"{folder}/{name}" for name in names)
+    return names
+
+
 def is_own_folder(folder: str) -> bool:
-    """Whether `new_own_folder` gave this path in this run."""
+    """Whether `new_own_folder` or `own_partitions` gave this path in this run."""
     return folder in _OWN_FOLDERS
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder of this run. Any other path is refused."""
+def _require_own(folder: str) -> None:
     if not is_own_folder(folder):
         raise ValueError(f"{folder} was not made by this run")
-    _OWN_FOLDERS.remove(folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of this run. Any other path is refused."""
+    _require_own(folder)
+    inside = [each for each in _OWN_FOLDERS.copy() if each.startswith(f"{folder}/")]
+    _OWN_FOLDERS.difference_update([folder, *inside])
     file_system, location = _locate(spark, folder)
     file_system.delete(location, True)
     file_system.cancelDeleteOnExit(location)

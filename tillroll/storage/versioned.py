@@ -124,13 +124,27 @@ class VersionedTable:
         """Put ``rows`` in the place of the whole table, or only of the given partitions."""
         self._commit(rows, self._folders(partitions), progress, {})
 
+    def drop(self, partitions: Iterable[str]) -> None:
+        """Take whole partitions out of the table, without reading or writing any row."""
+        gone, held = set(partitions), self._version["folders"]
+        self._publish(folders={name: folders for name, folders in held.items() if name not in gone})
+
     def unused_loads(self, versions: int = 1) -> list[str]:
-        """Load folders that none of the latest ``versions`` needs, those being written included."""
+        """Folders that none of the latest ``versions`` needs, those being written included.
+
+        They are whole loads, or the superseded partitions of a load that is still in use.
+        """
         kept = self._latest_versions(versions)
         held = (folders for version in kept for folders in version["folders"].values())
-        in_use = {folder.split("/")[0] for folders in held for folder in folders}
-        unused = (name for name in files.list_names(self.spark, self.path) if name not in in_use)
-        return [f"{self.path}/{name}" for name in unused if name.startswith("load=")]
+        needed = {folder for folders in held for folder in folders}
+        in_use, unused = {folder.split("/")[0] for folder in needed}, []
+        for load in files.list_names(self.spark, self.path):
+            if load.startswith("load=") and load not in in_use:
+                unused.append(load)
+            elif load in in_use and load not in needed:
+                names = files.list_names(self.spark, f"{self.path}/{load}")
+                unused += sorted({f"{load}/{name}" for name in names if "=" in name} - needed)
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def free_own_loads(self, versions: int = 1) -> None:
         """Between loads, remove those `unused_loads` that this run wrote itself."""
@@ -170,14 +184,16 @@ class VersionedTable:
             folders.setdefault(partition, []).append(folder)
             if partition in tiers:
                 tier_of[folder] = tiers[partition]
-        version = {
-            "number": before["number"] + 1,
-            "schema": rows.schema.jsonValue(),
-            "fold": self.fold and asdict(self.fold),
-            "folders": folders,
-            "tiers": tier_of,
-            "progress": progress or {},
-        }
+        self._publish(
+            schema=rows.schema.jsonValue(),
+            fold=self.fold and asdict(self.fold),
+            folders=folders,
+            tiers=tier_of,
+            progress=progress or {},
+        )
+
+    def _publish(self, **changes) -> None:
+        version = {**self._version, **changes, "number": self._version["number"] + 1}
         name = f"{self.path}/_versions/{version['number']:012d}.json"
         files.create_text(self.spark, name, json.dumps(version))
         self._version = version
@@ -189,8 +205,8 @@ class VersionedTable:
             rows.write.parquet(target)
             return {"": load}
         self._gathered(rows).write.parquet(target, partitionBy=self.partition_by)
-        names = files.list_names(self.spark, target)
-        return {name.partition("=")[2]: f"{load}/{name}" for name in names if "=" in name}
+        names = files.own_partitions(self.spark, target)
+        return {name.partition("=")[2]: f"{load}/{name}" for name in names}
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a partition gets neither a file from every task nor one huge one."""
