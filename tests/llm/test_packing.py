@@ -45,6 +45,16 @@ def test_pieces_are_the_tokenizers_ids_cut_at_the_limit(spark, name):
     assert [piece["length"] for piece in pieces] == list(map(len, ids))
 
 
+def test_spellings_that_share_a_stem_keep_the_tokenizers_ids(spark):
+    draw, path = random.Random(1), tokenizer_file("word_bpe_49k.json")
+    signs = "aaJsSéÉİΣ日1'.,!  \u030c\u0958\u00a0\x1c"
+    texts = ["".join(draw.choices(signs, k=draw.randrange(30))) for _ in range(5000)]
+    wanted = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    pieces = records(cut_into_pieces(numbered(spark, texts).coalesce(1), path))
+    found = [np.frombuffer(piece["token_bytes"], "<u4").tolist() for piece in pieces]
+    assert found == [[*each.ids, 0] for each in wanted]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.integers(1, 12), max_size=60))
 def test_each_piece_goes_where_the_sum_of_squares_is_least(lengths):

@@ -5,9 +5,10 @@ Bin Packing", 2006). Token ids travel as ``token_bytes``: little-endian unsigned
 which a data loader can map straight into an array.
 """
 
+import os
 from collections import defaultdict
-from functools import partial
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.batches import WordCache, batch_udf, lists, offsets_of, packed, per_worker
+from tillroll.llm.batches import (
+    WordCache,
+    batch_udf,
+    lists,
+    offsets_of,
+    packed,
+    per_worker,
+    unpacked,
+)
 from tillroll.llm.columns import spare_name, text_of, with_fields
 from tillroll.llm.corpus import Corpus, tokenizer_file
 from tillroll.llm.groups import store
@@ -26,44 +35,79 @@ from tillroll.operators.skew import spread_out
 SEQUENCE_LENGTH = 2048
 
 _ID_BYTES = 4
-_WORDS_PER_CALL = 200
+_WORDS_PER_CALL = 500
+# Letters and then ASCII punctuation. The last letter must be one that normalising leaves whole,
+# since an accent that it splits off would join the punctuation.
+_PLAIN_WORD = r"^\pL*[A-Za-zÀ-ÖØ-öø-ÿα-ωа-я][[:punct:]]*$"
 _NO_FIT = np.iinfo(np.int64).max
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """The token bytes of each word. Many go into one call, and the offsets part them again."""
-    encoded = [pa.array([], pa.binary())]
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL].view(pa.string()).to_numpy(False)
-        found = tokenizer.encode(" ".join(some), add_special_tokens=False)
-        word_starts = offsets_of([len(word) + 1 for word in some])
-        bounds = np.searchsorted([start for start, _ in found.offsets], word_starts)
-        encoded.append(packed(bounds, np.array(found.ids, "<u4")))
-    return pa.concat_arrays(encoded)
+def _stems_and_rests(words: pa.Array) -> pa.Array:
+    """Two parts of each word in turn: a plain word's letters in lower case, and what is left."""
+    words = words.view(pa.string())
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    stem_bytes = pc.if_else(is_plain, pc.binary_length(pc.ascii_rtrim(words, punctuation)), 0)
+    edges = np.repeat(offsets_of(pc.binary_length(words).to_numpy()), 2)[:-1]
+    edges[1::2] += stem_bytes.to_numpy()
+    spelled = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    return packed(edges, np.frombuffer(spelled.buffers()[2], np.uint8))
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word once, if it ignores the space between words."""
+    """A tokenizer that encodes each distinct word once, whatever its case and closing marks.
+
+    That suits tokenizers that ignore case and the space between words. Others get whole texts.
+    """
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(partial(_encode_words, self._tokenizer))
-        probe = " one of the\twords,\n\nand  2 more. "
-        self._by_word = self._encode(probe) == b"".join(map(self._encode, probe.split()))
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        ids = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[list(ids.values())] = [token.endswith(suffix) for token in ids]
+        self._cache = WordCache(self._encode_parts)
+        probe = pa.array([f" One of THE\twords,\n\nand  2 more{punctuation} "])
+        self._by_word = self._encode_by_word(probe).equals(self._encode_each(probe))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        found = (
+            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            for text in texts.to_pylist()
+        )
+        return pa.array([np.array(ids, "<u4").tobytes() for ids in found], pa.binary())
+
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
+        """Many go into one call. If each has one token that ends a word, those part them again."""
+        together = pc.binary_join(lists(np.array([0, len(stems)]), stems), " ")
+        ids = unpacked(self._encode_each(together), np.dtype("<u4"))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(stems):
+            return self._encode_each(stems)
+        return packed(np.append(0, ends), ids)
+
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        parts = parts.view(pa.string())
+        is_stem = pc.utf8_is_alpha(parts).to_numpy(False) & self._ends_word.any()
+        stems = parts.filter(is_stem)
+        calls = (stems[at : at + _WORDS_PER_CALL] for at in range(0, len(stems), _WORDS_PER_CALL))
+        encoded = [self._encode_each(parts.filter(~is_stem)), *map(self._encode_stems, calls)]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_stem, kind="stable")))
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        distinct, places = words.distinct()
+        parts = _stems_and_rests(distinct).dictionary_encode()
+        by_part = self._cache.look_up(parts.dictionary).take(parts.indices)
+        by_word = pc.binary_join(lists(np.arange(0, len(parts) + 1, 2), by_part), b"")
+        return pc.binary_join(lists(words.bounds, by_word.take(places)), b"")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token bytes of each text."""
-        if not self._by_word:
-            return pa.array(map(self._encode, texts.to_pylist()), pa.binary())
-        words = split_words(texts)
-        distinct, places = words.distinct()
-        in_order = self._cache.look_up(distinct).take(places)
-        return pc.binary_join(lists(words.bounds, in_order), b"")
+        return self._encode_by_word(texts) if self._by_word else self._encode_each(texts)
 
 
 def cut_into_pieces(
