@@ -16,16 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
-from tillroll.llm.batches import (
-    WordCache,
-    batch_udf,
-    lists,
-    offsets_of,
-    packed,
-    per_worker,
-    unpacked,
-)
+from tillroll.llm.batches import WordCache, batch_udf, lists, offsets_of, packed, per_worker
 from tillroll.llm.columns import spare_name, text_of, with_fields
 from tillroll.llm.corpus import Corpus, tokenizer_file
 from tillroll.llm.groups import store
@@ -35,10 +28,12 @@ from tillroll.operators.skew import spread_out
 SEQUENCE_LENGTH = 2048
 
 _ID_BYTES = 4
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 2000
 # Letters and then ASCII punctuation. The last letter must be one that normalising leaves whole,
 # since an accent that it splits off would join the punctuation.
 _PLAIN_WORD = r"^\pL*[A-Za-zÀ-ÖØ-öø-ÿα-ωа-я][[:punct:]]*$"
+# Letters that need neither normalising nor splitting, which cost a tokenizer a third of its time.
+_READY_STEM = "^[a-zß-öø-ÿα-ωа-я]+$"
 _NO_FIT = np.iinfo(np.int64).max
 
 
@@ -65,12 +60,15 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._bare = Tokenizer(self._tokenizer.model)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bare.pre_tokenizer = Sequence([CharDelimiterSplit(" "), as_bytes])
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
         ids = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(ids.values()) + 1, bool)
         self._ends_word[list(ids.values())] = [token.endswith(suffix) for token in ids]
         self._cache = WordCache(self._encode_parts)
-        probe = pa.array([f" One of THE\twords,\n\nand  2 more{punctuation} "])
+        probe = pa.array([f" One of THE\twords,\n\nand  2 cafés{punctuation} "])
         self._by_word = self._encode_by_word(probe).equals(self._encode_each(probe))
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
@@ -82,8 +80,8 @@ class _Encoder:
 
     def _encode_stems(self, stems: pa.Array) -> pa.Array:
         """Many go into one call. If each has one token that ends a word, those part them again."""
-        together = pc.binary_join(lists(np.array([0, len(stems)]), stems), " ")
-        ids = unpacked(self._encode_each(together), np.dtype("<u4"))
+        together = pc.binary_join(lists(np.array([0, len(stems)]), stems), " ").to_pylist()
+        ids = np.array(self._bare.encode_batch_fast(together)[0].ids, "<u4")
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(stems):
             return self._encode_each(stems)
@@ -91,7 +89,8 @@ class _Encoder:
 
     def _encode_parts(self, parts: pa.Array) -> pa.Array:
         parts = parts.view(pa.string())
-        is_stem = pc.utf8_is_alpha(parts).to_numpy(False) & self._ends_word.any()
+        is_stem = pc.match_substring_regex(parts, _READY_STEM).to_numpy(False)
+        is_stem = is_stem & self._ends_word.any()
         stems = parts.filter(is_stem)
         calls = (stems[at : at + _WORDS_PER_CALL] for at in range(0, len(stems), _WORDS_PER_CALL))
         encoded = [self._encode_each(parts.filter(~is_stem)), *map(self._encode_stems, calls)]
