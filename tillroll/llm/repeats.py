@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import batch_udf, lists, structs
+from tillroll.llm.batches import batch_udf, lists, offsets_of, ranges, structs
 from tillroll.llm.columns import spare_name, text_of
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.groups import store, with_group_totals
@@ -26,20 +26,24 @@ from tillroll.storage.scratch import release
 
 _LINE_BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
 _ANCHORS = "array<struct<hash: long, word: int>>"
-_UNITS = "array<struct<high: long, low: int, first: int, size: int>>"
+_UNITS = "array<struct<high: long, low: int, first: int, size: int, brief: boolean>>"
 _CUT = "struct<text: string, removed: array<struct<start: int, end: int>>>"
 
 
 @dataclass(frozen=True)
 class Units:
-    """What is compared: lines or paragraphs of ``min_words`` or more, and passages anywhere.
+    """What is compared: all lines or paragraphs that are not blank, and passages anywhere.
 
-    Shorter lines, such as "Yes.", repeat by chance. ``passage_words=None`` compares no passages.
+    Brief, rare lines such as "Yes." repeat by chance. So a line's repeats stay if it reaches none
+    of ``min_words``, ``min_chars`` and ``min_occurrences`` in the corpus; ``min_words=1`` spares
+    nothing. ``passage_words=None`` compares no passages.
     """
 
     kind: str = "line"
     min_words: int = 5
     passage_words: int | None = 50
+    min_chars: int = 20
+    min_occurrences: int = 10
 
     def __post_init__(self):
         if self.kind not in _LINE_BREAKS_BETWEEN:
@@ -85,11 +89,23 @@ def _anchors(texts: pa.Array, units: Units) -> pa.Array:
 
 
 def _line_runs(words: Words, units: Units) -> np.ndarray:
-    """The first word and the end of each line or paragraph that is long enough."""
+    """The first word and the end of each line or paragraph that is not blank."""
     after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     firsts, breaks = np.unique(after_breaks, return_counts=True)
     edges = np.union1d(firsts[breaks >= _LINE_BREAKS_BETWEEN[units.kind]], words.bounds)
-    return np.stack([edges[:-1], edges[1:]])[:, np.diff(edges) >= units.min_words]
+    return np.stack([edges[:-1], edges[1:]])
+
+
+def _are_brief(words: Words, runs: np.ndarray, units: Units) -> np.ndarray:
+    """Whether each run has few words and, with one blank between them, few code points."""
+    brief = runs[1] - runs[0] < units.min_words
+    firsts, ends = runs[:, brief]
+    lengths = words.ends[ends - 1] - words.starts[firsts]
+    at = ranges(words.starts[firsts], lengths)
+    begins_char = words.in_word[at] & (words.data[at] & 0xC0 != 0x80)
+    chars = np.add.reduceat(begins_char, offsets_of(lengths)[:-1]) + (ends - firsts - 1)
+    brief[brief] = chars < units.min_chars
+    return brief
 
 
 def _in_batch(words: Words, numbers: pa.Array) -> np.ndarray:
@@ -113,16 +129,19 @@ def _units(texts: pa.Array, shared: pa.Array, units: Units) -> pa.Array:
     """Each text's units: a 96-bit digest of their normalised words, and which words these are."""
     words = _normalised(texts)
     runs = _line_runs(words, units)
+    brief = _are_brief(words, runs, units)
     if units.passage_words:
         runs = np.hstack([runs, _passage_runs(words, shared, units)])
-    firsts, ends = runs[:, np.argsort(runs[0])]
+    order = np.argsort(runs[0])
+    firsts, ends = runs[:, order]
+    brief = np.pad(brief, (0, len(order) - len(brief)))[order]
     hashes = words.hashes().data
     digests = (xxhash.xxh3_128_digest(hashes[a:b]) for a, b in zip(firsts.tolist(), ends.tolist()))
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
     bounds = np.searchsorted(firsts, words.bounds)
     in_text = firsts - np.repeat(words.bounds[:-1], np.diff(bounds))
     low, first, size = np.stack([low, in_text, ends - firsts]).astype(np.int32)
-    return lists(bounds, structs(high=high, low=low, first=first, size=size))
+    return lists(bounds, structs(high=high, low=low, first=first, size=size, brief=brief))
 
 
 def _without(text: bytes, starts: list[int], ends: list[int]) -> dict:
@@ -174,7 +193,7 @@ def _stored_units(texts: DataFrame, units: Units) -> DataFrame:
         found = batch_udf(lambda *columns: _units(*columns, units), _UNITS)("text", "shared")
         listed = rows.select("owner", F.inline_outer(found)).dropna(subset="high")
         place = F.struct("owner", "first").alias("place")
-        return store(listed.select("high", "low", "size", place))
+        return store(listed.select("high", "low", "size", "brief", place))
 
     if not units.passage_words:
         return stored(texts.withColumn("shared", F.lit(None).cast("array<int>")))
@@ -194,7 +213,7 @@ def remove_repeats(
 
     Units are equal if their words are, whatever the case, Unicode form and spacing. Rows rank by
     ``rank_by``, ascending with nulls last, and then by a hash of their text. Rows that agree in
-    both are one document and get the same result.
+    both are one document and get the same result. `Units` says which repeats stay as mere chance.
 
     Every row comes back: ``text_col`` is what remains, ``removed`` lists the cuts as ``start`` and
     ``end`` in code points of the original text, and ``removed_chars`` is their total. Null and
@@ -211,15 +230,21 @@ def remove_repeats(
     keyed = docs.withColumn(key, owner)
     name = spare_name(keyed)
 
+    # Equal rows are one document, so they must not make its brief lines look frequent.
+    brief = store(found.where("brief").distinct())
+    counted = found.where(~F.col("brief")).union(brief)
+    by_chance = F.col("brief") & (F.col("occurrences") < units.min_occurrences)
+    totals = {"earliest": F.min("place"), "occurrences": F.count("*")}
+
     # Within one text, a unit is a repeat only if it begins after its first occurrence has ended.
     moved_back = F.col("place").withField("first", F.col("place.first") - F.col("size"))
     later = store(
-        with_group_totals(found, ["high", "low"], earliest=F.min("place"))
-        .where(moved_back >= F.col("earliest"))
+        with_group_totals(counted, ["high", "low"], **totals)
+        .where((moved_back >= F.col("earliest")) & ~by_chance)
         .groupBy(F.col("place.owner").alias(key))
         .agg(F.collect_set(F.struct("place.first", "size")).alias(name))
     )
-    release(found)
+    release(found, brief)
 
     runs = F.col(name)
     affected = F.when(runs.isNotNull(), text).otherwise("")
