@@ -12,7 +12,7 @@ import pytest
 from tests.support import LARGE_DATA_SETTINGS, rows_of, table
 from tillroll.plans.export import merge_result_files, save_results
 from tillroll.session import session_settings
-from tillroll.sinks.export import EXPORT_FILE
+from tillroll.sinks.export import EXPORT_FILE, export_csv
 from tillroll.sinks.quarantine import read_quarantine
 from tillroll.sources.results import read_export
 
@@ -61,6 +61,19 @@ def test_by_default_the_same_bytes_stay_in_pieces(spark, saved, tmp_path, monkey
     assert len(pieces) > 2 and b"".join(pieces) == (tmp_path / "whole" / EXPORT_FILE).read_bytes()
 
 
+def test_executors_write_the_single_file_byte_for_byte(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("tillroll.storage.files._copy")
+    schema = "category string, product_name string, total_revenue decimal(38,2), price decimal(9,2)"
+    rows = spark.createDataFrame([("\ufeffmarked", "", Decimal(1), None), *RESULTS], schema)
+    small = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.maxRecordsPerFile": "70"}
+    with session_settings(spark, small):
+        export_csv(rows, str(tmp_path / "whole [1]"), single_file=True)
+        export_csv(rows, str(tmp_path / "pieces"))
+    pieces = [path.read_bytes() for path in sorted(tmp_path.glob(f"pieces/{EXPORT_FILE}/[!._]*"))]
+    whole = (tmp_path / "whole [1]" / EXPORT_FILE).read_bytes()
+    assert len(pieces) > 2 and whole == b"".join(pieces) and "\ufeffmarked" in whole.decode()
+
+
 def test_damaged_lines_are_quarantined_and_other_files_ignored(spark, tmp_path):
     intact = '"Caf\\u00e9"\t["Mug", 1.25e2, 3]'
     damaged = [

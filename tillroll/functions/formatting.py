@@ -19,13 +19,13 @@ def csv_record(*names: str) -> Column:
     """Columns as one CSV record, in which null is an empty field and empty text is ``""``.
 
     Spark's CSV writer is not used because it rewrites line breaks inside quoted text to match the
-    record separator.
+    record separator. A leading U+FEFF is quoted, since readers drop it from the start of a file.
     """
 
     def encoded(name: str) -> Column:
         text = F.col(name).cast("string")
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        needs_quotes = text.rlike(r'[",\r\n]|^\s|\s\z|^\z')
+        needs_quotes = text.rlike(r'[",\r\n]|^[\s\uFEFF]|\s\z|^\z')
         return F.coalesce(F.when(needs_quotes, quoted), text, F.lit(""))
 
     return F.concat_ws(",", *map(encoded, names))

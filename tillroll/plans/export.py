@@ -35,7 +35,7 @@ def merge_result_files(
 
     Equal revenues keep their saved order. Lines are only ever decoded as JSON, and damaged ones are
     counted and quarantined. The CSV is a folder of pieces to be read in name order. ``single_file``
-    joins them, which copies every byte through this process unless the file system can link files.
+    joins them, which takes every line through one task unless the file system can link files.
     """
     with new_output(spark, output) as draft:
         lines = materialize(read_results(spark, results))

@@ -143,7 +143,7 @@ def run_top_products(
         best, counted = materialize_measured(ranked.select(*order, *details), count=F.count("*"))
         reports.write_report(best, f"{folder}/parts", reports.result_line(), order, **counted)
         saved = in_order(read_results(spark, f"{folder}/parts"), ["line_id"], **counted)
-        export_csv(saved, f"{folder}/export", single_file=True)
+        export_csv(saved, f"{folder}/export", single_file=True, few_rows=True)
         return best
 
     with new_output(spark, output) as draft:

@@ -1,5 +1,7 @@
 """Product results as CSV for spreadsheets: a header, CRLF line ends and standard quoting."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillroll.functions.formatting import csv_record
@@ -9,14 +11,18 @@ from tillroll.storage import files
 EXPORT_FILE = "results.csv"
 
 
-def export_csv(in_order: DataFrame, folder: str, single_file: bool = False) -> None:
+def export_csv(
+    in_order: DataFrame, folder: str, single_file: bool = False, few_rows: bool = False
+) -> None:
     """Write sorted results to `EXPORT_FILE` in a folder.
 
     All tasks share the encoding and writing, so it is a folder of pieces that are the CSV in name
-    order. ``single_file`` joins them into one file, which is for results of a bounded size.
+    order. ``single_file`` joins them into one file, in one task unless the file system can link
+    them. ``few_rows`` promises a bounded result, which this process joins without another job.
     """
     spark = in_order.sparkSession
-    output = files.joined_output if single_file else files.new_output
+    joined = partial(files.joined_output, line_end=None if few_rows else EXPORT_LINE_END)
+    output = joined if single_file else files.new_output
     with output(spark, f"{folder}/{EXPORT_FILE}") as pieces:
         in_order.select(csv_record(*RESULT_COLUMNS)).write.text(pieces, lineSep=EXPORT_LINE_END)
         files.create_text(spark, f"{pieces}/header.txt", EXPORT_HEADER + EXPORT_LINE_END)

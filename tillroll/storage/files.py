@@ -1,11 +1,13 @@
 """Folder and small-file operations on any file system that Spark can reach."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _OWN_FOLDERS: set[str] = set()
 
@@ -116,11 +118,13 @@ def new_output(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 @contextmanager
-def joined_output(spark: SparkSession, path: str) -> Iterator[str]:
+def joined_output(spark: SparkSession, path: str, line_end: str | None = None) -> Iterator[str]:
     """Like `new_output`, but yield a folder whose files, in name order, become one file.
 
-    A file system that can, such as HDFS, links their blocks without moving any data. On others the
-    bytes are streamed through a small buffer.
+    A file system that can, such as HDFS, links their blocks without moving any data. On others an
+    executor writes the file, given the ``line_end`` that closes every line of the pieces; none may
+    begin with a byte order mark. Without one, the bytes pass through this process, which is only
+    for files of a bounded size.
     """
     with new_output(spark, path) as draft, _draft_beside(spark, path) as folder:
         yield folder
@@ -130,6 +134,8 @@ def joined_output(spark: SparkSession, path: str) -> Iterator[str]:
         if pieces and file_system.hasPathCapability(location, "fs.capability.paths.concat"):
             _link(spark, pieces, f"{folder}/_joined")
             rename(spark, f"{folder}/_joined", draft)
+        elif pieces and line_end:
+            rename(spark, _write_as_one(spark, pieces, f"{folder}/_joined", line_end), draft)
         else:
             _copy(spark, pieces, draft)
 
@@ -142,6 +148,20 @@ def _link(spark: SparkSession, pieces: list, path: str) -> None:
     file_system.concat(location, array)
 
 
+def _write_as_one(spark: SparkSession, pieces: list, folder: str, line_end: str) -> str:
+    """Have one task write the pieces' lines, in order, to a new folder; return its only file."""
+    unglobbed = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(piece)) for piece in pieces]
+    position = F.monotonically_increasing_id().alias("position")
+    lines = spark.read.text(unglobbed, lineSep=line_end).select(
+        "_metadata.file_name", "_metadata.file_block_start", position, "value"
+    )
+    # A scan takes its splits by size, so their order has to be restored.
+    in_order = lines.coalesce(1).sortWithinPartitions("file_name", "file_block_start", "position")
+    in_order.select("value").write.option("maxRecordsPerFile", 0).text(folder, lineSep=line_end)
+    (name,) = (name for name in list_names(spark, folder) if name.startswith("part-"))
+    return f"{folder}/{name}"
+
+
 def _copy(spark: SparkSession, pieces: list, path: str) -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as joined:
