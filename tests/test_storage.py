@@ -1,5 +1,6 @@
 """Outputs and stored tables appear whole or not at all, and scratch space is shared."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -70,18 +71,20 @@ def test_a_table_without_a_finished_load_cannot_be_read(spark, tmp_path):
         stored.read()
 
 
-def test_small_loads_are_gathered_in_tiers_without_losing_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillroll.storage.versioned._LOADS_PER_TIER", 3)
+def test_small_loads_are_compacted_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.storage.versioned._LOADS_BEFORE_COMPACTION", 3)
     for load in range(9):
         stored = VersionedTable(spark, str(tmp_path), "day")
         stored.append(days(spark, ("2024-01-01", load)))
     assert rows_of(stored.read().select("amount")) == list(zip(range(9)))
     sizes = stored.read().groupBy(F.input_file_name()).count().select("count")
-    assert rows_of(sizes) == [(1,), (4,), (4,)]
+    assert rows_of(sizes) == [(1,), (1,), (7,)]
+    recorded = json.loads(max(tmp_path.glob("_versions/[0-9]*.json")).read_text())
+    assert recorded.keys() == {"number", "folders", "progress", "schema", "fold"}
 
 
 def test_loads_are_folded_for_any_reader_also_after_being_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillroll.storage.versioned._LOADS_PER_TIER", 2)
+    monkeypatch.setattr("tillroll.storage.versioned._LOADS_BEFORE_COMPACTION", 2)
     balances = Fold(["day"], {"amount": "sum(amount)"}, keep="amount != 0")
     stored = VersionedTable(spark, str(tmp_path), fold=balances)
     for amount in (5, 1, -2, -4):

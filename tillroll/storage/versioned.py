@@ -13,7 +13,8 @@ from tillroll.storage import files
 
 # Rebalancing merges these shares while they are tiny, and splits them further when they are large.
 _WRITERS_PER_PARTITION = 16
-_LOADS_PER_TIER = 8
+# Compaction rewrites a whole partition, so it has to be rare.
+_LOADS_BEFORE_COMPACTION = 64
 
 
 @dataclass(frozen=True)
@@ -90,20 +91,16 @@ class VersionedTable:
         return self._folded(narrow(self._scan(self._folders(partitions))))
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
-        """Add ``rows``, at a cost that follows their number and not the size of the table.
+        """Add ``rows`` in a folder of their own.
 
-        Once a partition has gathered eight loads, they are rewritten as one, and so are eight of
-        those. A row is thus rewritten a logarithmic number of times.
+        A load that finds 64 folders in a partition also compacts it: they are read, folded by
+        key and written to the new folder.
         """
-        tier_of, gathered, tiers = self._version.get("tiers", {}), [], {}
-        for partition, held in self._version["folders"].items():
-            newest = {tier_of.get(folder, 0) for folder in held[-_LOADS_PER_TIER:]}
-            if len(held) >= _LOADS_PER_TIER and len(newest) == 1:
-                gathered += held[-_LOADS_PER_TIER:]
-                tiers[partition] = newest.pop() + 1
-        if gathered:
-            rows = rows.unionByName(self._scan(gathered))
-        self._commit(self._folded(rows), gathered, progress, tiers)
+        held = self._version["folders"]
+        crowded = (name for name in held if len(held[name]) >= _LOADS_BEFORE_COMPACTION)
+        if compacted := self._folders(crowded):
+            rows = rows.unionByName(self._scan(compacted))
+        self._commit(self._folded(rows), compacted, progress)
 
     def merge(
         self,
@@ -122,7 +119,7 @@ class VersionedTable:
         self, rows: DataFrame, partitions: Iterable[str] | None = None, progress: dict | None = None
     ) -> None:
         """Put ``rows`` in the place of the whole table, or only of the given partitions."""
-        self._commit(rows, self._folders(partitions), progress, {})
+        self._commit(rows, self._folders(partitions), progress)
 
     def drop(self, partitions: Iterable[str]) -> None:
         """Take whole partitions out of the table, without reading or writing any row."""
@@ -169,12 +166,9 @@ class VersionedTable:
         paths = (f"{self.path}/{folder}" for folder in folders)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _commit(
-        self, rows: DataFrame, retired: list[str], progress: dict | None, tiers: dict[str, int]
-    ) -> None:
-        """Write a load that replaces some folders. ``tiers`` counts its rows' gatherings."""
+    def _commit(self, rows: DataFrame, retired: list[str], progress: dict | None) -> None:
+        """Write a load that replaces some folders."""
         gone, before = set(retired), self._version
-        tier_of = {key: tier for key, tier in before.get("tiers", {}).items() if key not in gone}
         folders = {
             partition: [folder for folder in held if folder not in gone]
             for partition, held in before["folders"].items()
@@ -182,13 +176,10 @@ class VersionedTable:
         }
         for partition, folder in self._write(rows).items():
             folders.setdefault(partition, []).append(folder)
-            if partition in tiers:
-                tier_of[folder] = tiers[partition]
         self._publish(
             schema=rows.schema.jsonValue(),
             fold=self.fold and asdict(self.fold),
             folders=folders,
-            tiers=tier_of,
             progress=progress or {},
         )
 
