@@ -53,6 +53,18 @@ def before(shop: Shop, day: date) -> tuple:
     )
 
 
+def visits_around_a_best_seller(spark):
+    """200 users who view product 0 among three others, and a crawler that views most products."""
+    random = Random(8)
+    visits = [[random.randrange(1, 90), 0, *random.sample(range(1, 25), 2)] for _ in range(200)]
+    views = [
+        (user, "Browse", product, datetime(2024, 1, 1) + timedelta(minutes=step))
+        for user, visit in enumerate([*visits, random.sample(range(90), 70)])
+        for step, product in enumerate(visit)
+    ]
+    return support.activity(spark, views)
+
+
 def test_cart_conversion(spark, shop, is_learnable):
     result = carts.cart_conversion_model_query(spark, shop).toArrow()
     later_carts = f"FROM ({crosscheck_sql('cart_outcomes')}) WHERE cart_ts >= '{CUTOFF}'"
@@ -176,6 +188,18 @@ def test_recommendations_are_the_best_by_all_ties_even_of_a_hub(spark, monkeypat
         assert offered[user] == pytest.approx(sorted(scores[user, own == 0], reverse=True)[:10])
 
 
+def test_recommendations_are_the_same_in_portions_and_lanes(spark, monkeypatch):
+    activity = visits_around_a_best_seller(spark)
+    at_once = rows_of(recommendations.recommend_products(activity, CUTOFF, k=3))
+    monkeypatch.setattr(recommendations, "_FIRST_STRONG_AFFINITY", 1 / 64)
+    monkeypatch.setattr(recommendations, "_FIRST_MOST_CONTENDERS_PER_PLACE", 1)
+    monkeypatch.setattr(recommendations, "_LANE_OFFERS", 50)
+    monkeypatch.setattr(recommendations, "_PORTION_OFFERS", 10_000)
+    monkeypatch.setattr(recommendations, "_PORTION_PROBES", 300)
+    assert len(at_once) == 201 * 3
+    assert rows_of(recommendations.recommend_products(activity, CUTOFF, k=3)) == at_once
+
+
 def test_segments(spark, shop, is_learnable):
     result = segments.user_segments_query(spark, shop).toArrow()
     counts = f"""SELECT user_id, browses, carts, purchases

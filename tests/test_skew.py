@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, plan_of, rows_of, table
 from tillroll.operators import skew
 from tillroll.session import session_settings
+from tillroll.storage.scratch import materialize
 
 ROWS = 300_000
 
@@ -57,6 +58,13 @@ def test_a_dimension_is_broadcast_only_up_to_the_sessions_limit(spark, facts, di
     assert [is_broadcast(limit) for limit in ("1MB", "10k", "-1")] == [True, False, False]
 
 
+def test_tables_that_are_small_only_on_disk_are_not_broadcast(spark):
+    compressible = spark.range(500, numPartitions=1).withColumn("text", F.repeat(F.lit("a"), 5_000))
+    facts = materialize(compressible.toDF("id", "note"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        assert "Broadcast" not in plan_of(skew.join_lookup(facts, compressible, ["id"]))
+
+
 def test_the_measured_size_is_that_in_memory_not_on_disk(spark):
     compressible = spark.range(100).select(F.array(F.struct(F.repeat(F.lit("é"), 5_000))))
     assert skew.materialize_sized(compressible.toDF("nested"))[1] >= 100 * 10_000

@@ -4,12 +4,15 @@ A best seller is tied to much of the catalog and touched by most users, so follo
 pair users with the whole catalog. Instead, strong ties and popular products give candidates and a
 bound on the score of all others (Fagin et al., "Optimal Aggregation Algorithms for Middleware",
 2003). Only users for whom that bound is not yet low enough search more widely.
+
+The candidates far outnumber the activity rows. They travel to their user's task in lists, for a
+portion of the users at a time, and only those that can still win leave that task.
 """
 
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.paths import co_views
@@ -17,11 +20,12 @@ from tillroll.functions.clock import wall_clock
 from tillroll.functions.keys import present
 from tillroll.functions.measures import total
 from tillroll.operators.graph import transition_shares
+from tillroll.operators.portions import freeing_shuffles, portions
 from tillroll.operators.ranking import running_totals, top_k_per_group
-from tillroll.operators.skew import count_off, join_lookup, materialize_sized
+from tillroll.operators.skew import count_off, join_lookup, materialize_sized, spread_out
 from tillroll.session import side_by_side
 from tillroll.sources.tables import Shop
-from tillroll.storage.scratch import materialize, release
+from tillroll.storage.scratch import materialize, materialize_in_turn, release
 
 # Imagined co-views that lead nowhere, so that a product seen twice does not vouch for anything.
 _DOUBT = 10
@@ -31,8 +35,16 @@ _POINTS = 1e15
 
 _FIRST_STRONG_AFFINITY = 1 / 256
 _FIRST_FAVOURITES_PER_PLACE = 3
+_FIRST_MOST_CONTENDERS_PER_PLACE = 25
 _WIDENING = 8
 
+_PAGE_PLACES = 10
+_LANE_OFFERS = 100_000
+_PORTION_OFFERS = 48_000_000
+_PORTION_PROBES = 30_000_000
+# Stands for the popularity of a product that the user has touched, and so rules it out.
+_OWN = -1
+
 Sized = tuple[DataFrame, int]
 
 
@@ -47,21 +59,22 @@ def recommend_products(activity: DataFrame, cutoff: date, k: int = 10) -> DataFr
     is_past = F.col("activity_ts") < wall_clock(cutoff)
     past = activity.where(present("user_id", "product_id") & is_past)
     interests = past.groupBy("user_id", "product_id").agg(F.log1p(F.count("*")).alias("interest"))
-    touched, ties = side_by_side(
-        activity.sparkSession,
-        lambda: materialize(interests),
-        lambda: materialize_sized(_affinities(past)),
-    )
-    tastes, popular = side_by_side(
-        activity.sparkSession,
-        lambda: _tastes(touched),
-        lambda: materialize_sized(_popularity(touched)),
-    )
-    scores, reach, any_open = [], 1, True
-    while any_open:
-        settled, (tastes, any_open) = _search(tastes, ties, popular, k, reach)
-        scores.append(settled)
-        reach *= _WIDENING
+    with freeing_shuffles(activity.sparkSession):
+        touched, ties = side_by_side(
+            activity.sparkSession,
+            lambda: materialize(interests),
+            lambda: materialize_sized(_affinities(past)),
+        )
+        tastes, popular = side_by_side(
+            activity.sparkSession,
+            lambda: _tastes(touched),
+            lambda: materialize_sized(_popularity(touched)),
+        )
+        scores, reach, any_open = [], 1, True
+        while any_open:
+            settled, (tastes, any_open) = _search(tastes, ties, popular, k, reach)
+            scores.append(settled)
+            reach *= _WIDENING
     score = (F.col("points") / _POINTS).alias("score")
     return reduce(DataFrame.union, scores).select("user_id", "rank", "product_id", score)
 
@@ -70,6 +83,10 @@ def _points(score: Column) -> Column:
     return (score * _POINTS).cast("long")
 
 
+def _gain() -> Column:
+    return _points(F.col("taste") * F.col("affinity"))
+
+
 def _best(scores: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(scores, ["user_id"], [F.desc("points"), "product_id"], k)
 
@@ -79,68 +96,146 @@ def _search(
 ) -> tuple[DataFrame, Sized]:
     """One pass: the exact best products of the users that it settles, and the others' tastes.
 
-    A source's ``slack`` is the most that any of its weak ties can add to a score.
+    A source's ``slack`` is the most that any of its weak ties can add to a score. Each contender
+    is looked up among the weak ties of each such source, so a user with very many contenders waits
+    for a pass with less slack.
     """
     (ties, ties_size), (popular, popular_size) = sized_ties, sized_popular
     is_strong = F.col("affinity") >= _FIRST_STRONG_AFFINITY / reach
-    gain = _points(F.col("taste") * F.col("affinity"))
-    weak_limits = ties.where(~is_strong).groupBy("source").agg(F.max("affinity").alias("affinity"))
+    limits = ties.groupBy("source").agg(
+        F.max(F.when(~is_strong, F.col("affinity"))).alias("affinity"),
+        F.count_if(is_strong).alias("strong_ties"),
+    )
     sources, sources_size = materialize_sized(
-        join_lookup(tastes, weak_limits, ["source"], "left", ties_size).select(
-            "user_id", "source", "taste", F.zeroifnull(gain).alias("slack")
+        join_lookup(tastes, limits, ["source"], "left", ties_size).select(
+            "user_id", "source", "taste", "strong_ties", F.zeroifnull(_gain()).alias("slack")
         )
     )
-    last_place = F.count("*") + k * _FIRST_FAVOURITES_PER_PLACE * reach
-    users = sources.groupBy("user_id").agg(last_place.alias("place"), F.sum("slack").alias("slack"))
-
-    lasts = users.select("user_id", F.col("place").alias("last"))
-    places = count_off(lasts, F.col("last"), "place")
-    own = sources.select("user_id", F.col("source").alias("product_id"), F.lit(True).alias("own"))
-    favourites = join_lookup(places, popular, ["place"], size=popular_size)
-    found = materialize(
-        join_lookup(sources, ties.where(is_strong), ["source"], size=ties_size)
-        .unionByName(favourites, allowMissingColumns=True)
-        .unionByName(own, allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(total(gain).alias("points"), total("slack").alias("known"), F.max("own").alias("own"))
-        .where(F.isnull("own"))
-    )
-    candidates = join_lookup(found, popular, ["product_id"], size=popular_size).select(
-        "user_id", "product_id", "known", (F.col("points") + F.col("popularity")).alias("points")
+    pages = F.ceil((F.count("*") + k * _FIRST_FAVOURITES_PER_PLACE * reach) / _PAGE_PLACES)
+    users, users_size = materialize_sized(
+        sources.groupBy("user_id").agg(
+            (pages * _PAGE_PLACES).alias("place"),
+            (pages * _PAGE_PLACES + F.count("*") + total("strong_ties")).alias("offered"),
+            F.sum("slack").alias("all_slack"),
+            F.count_if(F.col("slack") > 0).alias("loose_sources"),
+        )
     )
+    strong = ties.where(is_strong)
+    found = _shortlists(sources, (users, users_size), strong, sized_popular, k, reach)
 
-    bars = _best(candidates, k).groupBy("user_id").agg(F.min("points").alias("bar"))
-    others_lose = F.coalesce(F.col("popularity") + F.col("slack") < F.col("bar"), F.lit(True))
+    bars = _best(found, k).groupBy("user_id").agg(F.min("points").alias("bar"))
+    contenders = materialize(
+        join_lookup(found, bars, ["user_id"], size=users_size).where("ceiling >= bar")
+    )
+    contests = contenders.groupBy("user_id", "bar").count()
+    others_lose = F.coalesce(F.col("popularity") + F.col("all_slack") < F.col("bar"), F.lit(True))
+    are_few = F.col("count") <= k * _FIRST_MOST_CONTENDERS_PER_PLACE * reach
     verdicts, verdicts_size = materialize_sized(
         join_lookup(users, popular, ["place"], "left", popular_size)
-        .join(bars, "user_id")
-        .select("user_id", "slack", "bar", (others_lose | (F.col("slack") == 0)).alias("settled"))
+        .join(contests.hint("merge"), "user_id")
+        .select(
+            "user_id",
+            (F.col("count") * F.col("loose_sources")).alias("probes"),
+            ((others_lose & are_few) | (F.col("all_slack") == 0)).alias("settled"),
+        )
     )
 
-    def exact_best() -> DataFrame:
-        contenders = materialize(
-            join_lookup(candidates, verdicts.where("settled"), ["user_id"], size=verdicts_size)
-            .where(F.col("points") + F.col("slack") - F.col("known") >= F.col("bar"))
-            .select("user_id", "product_id", "points")
-        )
-        loose = join_lookup(contenders, sources.where("slack > 0"), ["user_id"], size=sources_size)
+    def of_users(rows: DataFrame, verdict: str) -> DataFrame:
+        return join_lookup(rows, verdicts.where(verdict), ["user_id"], "left_semi", verdicts_size)
+
+    def exact_best_in(portion: Column) -> DataFrame:
+        final = of_users(contenders.where(portion).drop("ceiling", "bar"), "settled")
+        loose_sources = sources.where(portion & (F.col("slack") > 0))
+        loose = join_lookup(final, loose_sources, ["user_id"], size=sources_size)
         weak = join_lookup(loose, ties.where(~is_strong), ["source", "product_id"], size=ties_size)
-        parts = contenders.union(weak.select("user_id", "product_id", gain))
-        sums = parts.groupBy("user_id", "product_id").agg(F.sum("points").alias("points"))
-        best = materialize(_best(sums, k))
-        release(contenders)
-        return best
+        parts = final.union(weak.select("user_id", "product_id", _gain()))
+        return _best(parts.groupBy("user_id", "product_id").agg(F.sum("points").alias("points")), k)
+
+    def exact_best() -> DataFrame:
+        probes = verdicts.where("settled").agg(total("probes")).first()[0]
+        parts = portions(probes, _PORTION_PROBES, "user_id")
+        return materialize_in_turn([exact_best_in(portion) for portion in parts])
 
     def open_tastes() -> Sized:
-        unsettled = verdicts.where(~F.col("settled"))
-        theirs = join_lookup(sources, unsettled, ["user_id"], "left_semi", verdicts_size)
-        return materialize_sized(theirs.drop("slack"))
+        return materialize_sized(of_users(sources.select(*tastes.columns), "NOT settled"))
 
     best, remaining = side_by_side(tastes.sparkSession, exact_best, open_tastes)
-    release(sources, found, verdicts)
+    release(sources, users, found, contenders, verdicts)
     return best, remaining
 
 
+def _shortlists(
+    sources: DataFrame,
+    sized_users: Sized,
+    strong_ties: DataFrame,
+    sized_popular: Sized,
+    k: int,
+    reach: int,
+) -> DataFrame:
+    """Offer users their sources' strong ties and pages of favourites; keep what may still win."""
+    (users, users_size), (popular, popular_size) = sized_users, sized_popular
+    listed = F.collect_list(F.struct("product_id", "affinity", "popularity")).alias("offers")
+    untied = popular.withColumn("affinity", F.lit(0.0))
+    own = untied.withColumns({"source": F.col("product_id"), "popularity": F.lit(_OWN)})
+    (tied, tied_size), (paged, paged_size) = side_by_side(
+        sources.sparkSession,
+        lambda: materialize_sized(
+            join_lookup(strong_ties, popular, ["product_id"], size=popular_size)
+            .unionByName(own)
+            .groupBy("source", F.pmod(F.xxhash64("product_id"), F.lit(reach)).alias("page"))
+            .agg(listed)
+            .drop("page")
+        ),
+        lambda: materialize_sized(
+            untied.groupBy(F.ceil(F.col("place") / _PAGE_PLACES).alias("page")).agg(listed)
+        ),
+    )
+    offered = users.agg(total("offered")).first()[0]
+    parts = portions(offered, _PORTION_OFFERS, "user_id")
+
+    def shortlist(portion: Column) -> DataFrame:
+        chosen, theirs = users.where(portion), sources.where(portion)
+        owned = join_lookup(theirs, chosen, ["user_id"], size=users_size)
+        by_ties = join_lookup(owned, tied, ["source"], size=tied_size, keyed_like=theirs)
+        pages = count_off(chosen, F.ceil(F.col("place") / _PAGE_PLACES), "page")
+        favourites = join_lookup(pages, paged, ["page"], size=paged_size)
+        offers = by_ties.unionByName(favourites, allowMissingColumns=True)
+        return _able_to_win(offers, offered // len(parts), k)
+
+    found = materialize_in_turn([shortlist(portion) for portion in parts])
+    release(tied, paged)
+    return found
+
+
+def _able_to_win(offers: DataFrame, offered: int, k: int) -> DataFrame:
+    """Sum lists of ``offers`` to ``points``, and the ``ceiling`` that weak ties could lift them to.
+
+    A product goes if ``k`` others have more points than its ceiling. The products of a user with
+    very many offers, such as a crawler, are dealt into lanes, each of which makes its own cut.
+    """
+    lanes = F.ceil(F.col("offered") / _LANE_OFFERS)
+    pieces = F.when(lanes > 1, F.transform("offers", lambda offer: F.array(offer)))
+    in_lanes = (
+        offers.withColumn("offers", F.explode(pieces.otherwise(F.array("offers"))))
+        .withColumn("lane", F.pmod(F.xxhash64(F.col("offers")[0]["product_id"]), lanes))
+        .select("user_id", "lane", "all_slack", "taste", "slack", "offers")
+    )
+    points = total(_gain()) + F.min("popularity")
+    ceiling = points + F.max("all_slack") - total("slack")
+    best_first = Window.partitionBy("user_id", "lane").orderBy(F.desc("points"))
+    bar = F.nth_value("points", k).over(best_first.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        spread_out(in_lanes, "user_id", "lane", work=offered)
+        .select("*", F.inline("offers"))
+        .groupBy("user_id", "lane", "product_id")
+        .agg(points.alias("points"), ceiling.alias("ceiling"), F.min("popularity").alias("least"))
+        .where(F.col("least") != _OWN)
+        .withColumn("bar", bar)
+        .where("bar IS NULL OR ceiling >= bar")
+        .select("user_id", "product_id", "points", "ceiling")
+    )
+
+
 def _tastes(touched: DataFrame) -> DataFrame:
     """The share of each user's interest that each of their products, a ``source``, has."""
     users = touched.groupBy("user_id").agg(F.sum("interest").alias("all_interest"))
