@@ -16,7 +16,9 @@ from tillroll.analytics.paths import co_views
 from tillroll.crosscheck import crosscheck_sql
 from tillroll.models import carts, categories, churn, demand, recommendations, segments, substitutes
 from tillroll.operators.cooccurrence import PAIR
+from tillroll.session import session_settings
 from tillroll.sources.tables import Shop
+from tillroll.storage import scratch
 from tillroll.storage.scratch import materialize
 
 CUTOFF = date(2024, 6, 3)
@@ -274,6 +276,28 @@ def test_substitutes_stay_within_their_aisle_despite_a_best_seller(spark):
     assert all(product // 100 == substitute // 100 for product, substitute in pairs)
 
 
+def test_substitutes_are_the_same_in_portions(spark, monkeypatch):
+    activity = visits_around_a_best_seller(spark)
+    at_once = rows_of(substitutes.similar_products(activity))
+    monkeypatch.setattr(substitutes, "_PORTION_VECTORS", 700)
+    assert len(at_once) == 5 * activity.select("product_id").distinct().count()
+    support.assert_same_rows(substitutes.similar_products(activity), at_once)
+
+
+def test_the_search_for_substitutes_keeps_no_table_of_a_finished_pass(spark, tmp_path, monkeypatch):
+    points = np.random.default_rng(3).normal(size=(12, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    schema = "product_id long, vector array<float>"
+    vectors = support.table(spark, schema, enumerate(points.tolist()))
+    chain = spark.range(11).select("id", F.col("id") + 1).toDF(*PAIR)
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
+    with session_settings(spark, support.LARGE_DATA_SETTINGS):
+        found = rows_of(substitutes.nearest_products(vectors, chain, k=2))
+    exact = np.argsort(-points @ points.T)[:, 1:3]
+    assert [other for _, _, other, _ in found] == list(exact.flat)
+    assert len(list(tmp_path.iterdir())) <= 2
+
+
 def test_the_search_finds_nearly_all_of_the_exactly_nearest(spark, large_shop):
     pairs = materialize(co_views(Shop(spark, large_shop).activity).toDF(*PAIR, "weight"))
     vectors = materialize(substitutes.product_vectors(pairs))
