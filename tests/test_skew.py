@@ -78,6 +78,12 @@ def test_per_key_steps_see_every_row_once(facts):
     assert_same_rows(skew.per_key(facts, ["key"], steps), steps(facts))
 
 
+def test_per_key_tasks_do_not_grow_with_the_table(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for size in (1_000_000, 4_000_000):
+            assert largest_task(skew.per_key(spark.range(size), ["id"], lambda rows: rows)) < ROWS
+
+
 def test_a_long_count_is_complete_and_shared_between_tasks(spark):
     lengths = [1, 1000, 1001, 2_000_003]
     counted = skew.count_off(table(spark, "n long", zip(lengths)), F.col("n"), "number")

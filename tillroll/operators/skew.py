@@ -27,10 +27,14 @@ _TASK_ROWS = 250_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the oversized values of some key columns. False if there are none."""
+    """Hashes of the oversized values of some key columns. False if there are none.
+
+    ``table_rows`` is about the number of rows among which they were sought, or 0 if unknown.
+    """
 
     keys: Sequence[str]
     hashes: Sequence[int]
+    table_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -73,8 +77,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], least_rows: int | None =
     sample = rows.sample(share, seed=0).select(F.xxhash64(*keys).alias("hash"))
     largest = sample.rollup("hash").count().orderBy(F.desc("count")).limit(most + 1)
     counts = dict(largest.collect())
-    floor = max(share * least_rows, counts.pop(None, 0) / most)
-    return HotKeys(keys, sorted(value for value, count in counts.items() if count >= floor))
+    sampled = counts.pop(None, 0)
+    floor = max(share * least_rows, sampled / most)
+    hashes = sorted(value for value, count in counts.items() if count >= floor)
+    return HotKeys(keys, hashes, ceil(sampled / share))
 
 
 def per_key(
@@ -84,9 +90,13 @@ def per_key(
 
     Ordinary keys are shuffled once, after which every step runs in place. Hot keys go through the
     steps on their own, pre-aggregated and shuffled by each step's finer key.
+
+    Every step holds its task's rows in memory, so a large table gets tasks by its number of rows.
     """
     hot = find_hot_keys(rows, keys)
-    ordinary = steps(rows.where(~hot.match).repartition(*keys))
+    rest, work = rows.where(~hot.match), hot.table_rows
+    dealt = spread_out(rest, *keys, work=work) if work > _TASK_ROWS else rest.repartition(*keys)
+    ordinary = steps(dealt)
     return ordinary.unionByName(steps(rows.where(hot.match))) if hot else ordinary
 
 
