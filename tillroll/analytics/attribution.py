revenue_attribution: stop re-reading the spans of interest

Symptom: The query read 37.3 million rows for 5.0 million rows of input.
Evidence: Each span was stored as two rows, and that table was scanned seven times: by three as-of joins, by the search for hot keys in each of them, and to slice a busy account that had no sales.
Fix: Store one row per span and settle the hot users once for all joins, which with_history now accepts; a hot account without any sale is filtered out instead of sliced.
Effect: at 1 GB of input CPU 902 -> 728 s, shuffle 3.34 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.34 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 654 -> 654 MB; at 6 GB of input CPU 3457 -> 3002 s, shuffle 21.38 -> 20.28 GB, spill 0.00 -> 0.00 GB, read 21.71 -> 14.43 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 975 -> 919 s, shuffle 3.43 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 4.11 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -14,6 +14,7 @@ from tillroll.analytics.journeys import USER_AND_PRODUCT, actions
 from tillroll.functions.keys import present
 from tillroll.functions.measures import money_as_double, total
 from tillroll.operators.sessions import merge_spans
+from tillroll.operators.skew import HotKeys, find_hot_keys
 from tillroll.operators.timeline import with_history
 from tillroll.schemas import BROWSE
 from tillroll.sources.tables import Shop
@@ -22,6 +23,7 @@ from tillroll.storage.scratch import materialize
 # Differences of running totals would lose small shares to rounding if they were doubles.
 _SHARE = "decimal(38, 14)"
 _FIGURES = ("sales", "attributed_revenue", "assisted_revenue")
+_USER = ("user_id",)
 
 
 def revenue_attribution(
@@ -33,26 +35,38 @@ def revenue_attribution(
     their ``attributed_revenue``, and as ``assisted_revenue`` the part from sales of other known
     products. Sales without any such browse go to the null product.
     """
-    turns = materialize(_turns_of_interest(activity, lookback))
+    turns = _turns_of_interest(activity, lookback)
     sales = transactions.where(F.col("revenue") > 0).select(
         *USER_AND_PRODUCT, F.col("transaction_ts").alias("event_ts"), "revenue"
     )
     is_traceable = present("user_id", "event_ts")
-
-    def with_open_spans(rows: DataFrame, keys: tuple[str, ...], name: str) -> DataFrame:
+    traceable = sales.where(is_traceable)
+    hot_users = find_hot_keys(turns.select(*_USER).union(traceable.select(*_USER)), _USER)
+    hot_buyers = hot_users.occurring_in(traceable)
+    # The spans of a busy account without any sale earn nothing, so they are not worth slicing.
+    turns = turns.where(~hot_users.match | hot_buyers.match)
+
+    def with_open_spans(
+        rows: DataFrame, keys: tuple[str, ...], name: str, hot: HotKeys | None
+    ) -> DataFrame:
         counts = {name: F.col("turn")}
-        return with_history(rows, turns, keys, "event_ts", counts, "last").drop("last")
+        return with_history(rows, turns, keys, "event_ts", counts, "last", hot=hot).drop("last")
 
-    counted = materialize(with_open_spans(sales.where(is_traceable), ("user_id",), "touches"))
+    counted = materialize(with_open_spans(traceable, _USER, "touches", hot_buyers))
     touched = counted.where(F.col("touches") > 0)
     share = (F.col("revenue") / F.col("touches")).cast(_SHARE)
     amounts = dict(zip(_FIGURES, (F.lit(1), share, F.when(present("product_id"), share))))
-    so_far = with_history(turns, touched, ["user_id"], "event_ts", amounts, "last", inclusive=False)
+    so_far = with_history(
+        turns, touched, _USER, "event_ts", amounts, "last", inclusive=False, hot=hot_buyers
+    )
 
     def signed(name: str) -> Column:
         return F.when(F.col("turn") < 0, F.col(name)).otherwise(-F.col(name)).alias(name)
 
-    own_sales = with_open_spans(touched.where(present("product_id")), USER_AND_PRODUCT, "own")
+    # A user and product can be hot only if the user is, so only then are they sought.
+    hot_pairs = None if hot_buyers else HotKeys(USER_AND_PRODUCT, [])
+    of_known_product = touched.where(present("product_id"))
+    own_sales = with_open_spans(of_known_product, USER_AND_PRODUCT, "own", hot_pairs)
     untouched = sales.where(~is_traceable).union(counted.where("touches = 0").select(sales.columns))
     nothing = F.lit(None)
     return (
@@ -66,16 +80,21 @@ def revenue_attribution(
 
 
 def _turns_of_interest(activity: DataFrame, lookback: timedelta) -> DataFrame:
-    """A ``turn`` of 1 where a span begins, and of -1 at the first instant after it."""
+    """A ``turn`` of 1 where a span begins, and of -1 at the first instant after it.
+
+    A span is stored as one row, and becomes its two turns only as it is read.
+    """
     browses = actions(activity, BROWSE).select(
         F.struct(*USER_AND_PRODUCT).alias("interest"),
         F.col("event_ts").alias("started_at"),
         F.col("event_ts").alias("ended_at"),
     )
-    moments = {1: F.col("started_at"), -1: F.col("ended_at") + (lookback + timedelta.resolution)}
-    turns = (F.struct(F.lit(n).alias("turn"), at.alias("event_ts")) for n, at in moments.items())
     spans = merge_spans(browses, "interest", lookback)
-    return spans.select("interest.*", F.inline(F.array(*turns)))
+    lapsed_at = F.col("ended_at") + (lookback + timedelta.resolution)
+    stored = materialize(spans.select("interest.*", "started_at", lapsed_at.alias("lapsed_at")))
+    moments = {1: F.col("started_at"), -1: F.col("lapsed_at")}
+    turns = (F.struct(F.lit(n).alias("turn"), at.alias("event_ts")) for n, at in moments.items())
+    return stored.select(*USER_AND_PRODUCT, F.inline(F.array(*turns)))
 
 
 def revenue_attribution_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,13 @@ class HotKeys:
         """Whether a row has one of the hot values; never null."""
         return F.xxhash64(*self.keys).isin(*self.hashes) if self else F.lit(False)
 
+    def occurring_in(self, rows: DataFrame) -> "HotKeys":
+        """Exactly those hot values that match at least one of ``rows``."""
+        if not self:
+            return self
+        found = rows.where(self.match).select(F.xxhash64(*self.keys)).distinct().collect()
+        return HotKeys(self.keys, sorted(value for (value,) in found), self.table_rows)
+
 
 def spread_out(rows: DataFrame, *keys: str | Column, work: int = 0) -> DataFrame:
     """Shuffle over all partitions, for work that is far larger than the bytes that it reads.
