@@ -103,6 +103,38 @@ def test_a_cart_finds_an_earlier_delivered_sale_in_the_next_week(spark, tmp_path
     assert rows_of(job.catch_up().select("log_id", "transaction_id")) == [(0, 0), (0, 0)]
 
 
+def rows_read_by(job) -> int:
+    """Catch up, and count the rows taken from the landed files, each as often as it was read."""
+    run = job.start()
+    run.awaitTermination()
+    return sum(progress.numInputRows for progress in run.recentProgress)
+
+
+def test_carts_and_sales_are_read_once_and_their_nulls_never_match(spark, tmp_path):
+    carts, paid = Inbox(spark, tmp_path / "a", ACTIVITY), Inbox(spark, tmp_path / "b", TRANSACTIONS)
+    job = journeys.cart_purchases(carts.stream, paid.stream, str(tmp_path / "out"))
+    noon = datetime(2024, 1, 1, 12)
+    events = [(1, 5, noon), (None, 5, noon), (1, None, noon), (1, 5, None)]
+    added = support.activity(spark, [(user, "AddToCart", p, time) for user, p, time in events])
+    sold = support.transactions(spark, [(user, "A", p, 1, None, time) for user, p, time in events])
+    for arriving, pairs in [(0, 0), (8, 4), (0, 4), (8, 16)]:
+        for inbox, rows in ((carts, added), (paid, sold)):
+            inbox.deliver(rows.union(rows).limit(arriving).coalesce(1))
+        read = rows_read_by(job)
+        assert rows_of(job.result()) == [(0, 0, 1, 5, noon, noon, None)] * pairs
+        assert read == 2 * arriving
+
+
+def test_a_stop_before_the_first_pairs_count_does_not_double_them(spark, tmp_path):
+    carts, paid = Inbox(spark, tmp_path / "a", ACTIVITY), Inbox(spark, tmp_path / "b", TRANSACTIONS)
+    define = partial(journeys.cart_purchases, carts.stream, paid.stream, str(tmp_path / "out"))
+    carts.deliver(support.activity(spark, [(1, "AddToCart", 5, "2024-01-01 09:00:00")]))
+    paid.deliver(support.transactions(spark, [(1, "A", 5, 1, "2", "2024-01-01 09:30:00")]))
+    with stopped_before_commit(tmp_path / "out", StreamingQueryException):
+        define().catch_up()
+    assert define().catch_up().count() == 1
+
+
 def test_a_refund_or_a_move_displaces_a_leading_product(spark, tmp_path):
     paid, listed = Inbox(spark, tmp_path / "a", TRANSACTIONS), Inbox(spark, tmp_path / "b", CATALOG)
     job = leaderboards.top_products(paid.stream, listed.stream, str(tmp_path / "out"), k=1)

stream_cart_purchases: read each batch of landed files once

Symptom: The query read 39.2 million rows for 5.0 million rows of input.
Evidence: Every batch, browses included, was scanned four times: to store it, to list its weeks, and to size and fill a Bloom filter. Its carts and sales were then fetched back from the history table, even in the first batch.
Fix: Keep the batch's counted carts and sales in a scratch table, work from that, and look only for earlier rows in the history; possible_matches accepts a row count that is already known.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 799 -> 634 s, shuffle 2.52 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 2.90 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 2921 -> 2333 s, shuffle 15.52 -> 14.08 GB, spill 0.00 -> 0.00 GB, read 33.05 -> 17.13 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 985 -> 789 s, shuffle 3.81 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 2.72 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,14 +11,18 @@ _KEYS_PER_WORD = 2
 _MOST_WORDS = 1 << 23
 
 
-def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possible_matches(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int | None = None
+) -> DataFrame:
     """All ``rows`` whose keys occur in ``wanted``, null being a value, and very few others.
 
     It is a Bloom filter in which a key's bits share one word, so it is a small table and a
     broadcast join. Up to 16 million keys, about one other row in a thousand passes. ``wanted`` is
-    read twice, and its keys must have the same types.
+    read twice, or once if its number of rows is given, and its keys must have the same types.
     """
-    words = min(wanted.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    if wanted_count is None:
+        wanted_count = wanted.count()
+    words = min(wanted_count // _KEYS_PER_WORD + 1, _MOST_WORDS)
     word = F.pmod(F.xxhash64(*keys), F.lit(words))
     mask, one = F.lit(0), F.lit(1).cast("long")
     for bit in range(_BITS_SET):

@@ -121,19 +121,28 @@ def cart_purchases(
     )
     weeks_in_reach = _weeks_between(moment - within, moment + within).alias("week")
 
+    def waiting_for(new: DataFrame, count: int, batch_no: int) -> DataFrame:
+        in_reach = arrived.read(arrived.partitions_of(new.select(weeks_in_reach)))
+        # After a stop, the table may already hold the batch itself.
+        earlier = in_reach.where(F.col("batch") < batch_no).select(*new.columns)
+        return possible_matches(earlier, new, USER_AND_PRODUCT, count)
+
     def update(batch: DataFrame, progress: dict) -> None:
         counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+        # Every use of the batch would read all its files again, browses included.
+        new, measured = materialize_measured(counted, count=F.count("*"))
+        old, scratch = new.limit(0), [new]
+        if arrived.exists():
+            old = materialize(waiting_for(new, measured["count"], progress["batch"]))
+            scratch.append(old)
         labels = {"batch": F.lit(progress["batch"]), "week": week_start(moment)}
-        apply_once(arrived, progress, lambda: arrived.append(counted.withColumns(labels), progress))
-        in_reach = arrived.read(arrived.partitions_of(batch.select(weeks_in_reach)))
-        near = materialize(possible_matches(in_reach, batch, USER_AND_PRODUCT))
-        is_new = F.col("batch") == progress["batch"]
-        new, old = near.where(is_new), near.where(~is_new)
+        apply_once(arrived, progress, lambda: arrived.append(new.withColumns(labels), progress))
+        near = new.union(old)
         busy = find_hot_keys(near, USER_AND_PRODUCT, _BUSY_ROWS)
         found = paid_carts(new, near, within, busy).union(paid_carts(old, new, within, busy))
         each_pair = count_off(found, F.col("copies"), "copy").drop("copies", "copy")
         pairs.append(each_pair.withColumn("month", month_start("cart_ts")), progress)
-        release(near)
+        release(*scratch)
 
     return updating(events, pairs, update)
 
