@@ -20,6 +20,7 @@ from tillroll.session import session_settings
 from tillroll.sources.arrivals import stream_table
 from tillroll.sources.lines import stream_lines
 from tillroll.sources.tables import Shop
+from tillroll.storage.versioned import VersionedTable
 from tillroll.streaming import journeys, leaderboards, sales
 
 JOBS = {
@@ -135,6 +136,49 @@ def test_a_stop_before_the_first_pairs_count_does_not_double_them(spark, tmp_pat
     assert define().catch_up().count() == 1
 
 
+def logged(spark, *actions: tuple):
+    """Activity from ``id, type`` rows that have no user, product or time."""
+    rows = [(log_id, None, kind, None, None, support.FIRST_DAY) for log_id, kind in actions]
+    return support.table(spark, ACTIVITY, rows)
+
+
+def test_actions_are_read_twice_at_most_and_higher_ids_are_not_sought(spark, tmp_path, monkeypatch):
+    def noting(stored, wanted, *arguments):
+        sought.extend(rows_of(wanted.select("log_id")))
+        return possible_matches(stored, wanted, *arguments)
+
+    inbox, sought = Inbox(spark, tmp_path / "in", ACTIVITY), []
+    monkeypatch.setattr(journeys, "possible_matches", noting)
+    job = journeys.distinct_activity(inbox.stream, str(tmp_path / "out"))
+    for ids, passes in [(range(10), 1), (range(9, 30), 2)]:
+        inbox.deliver(logged(spark, *((log_id, "Browse") for log_id in ids)))
+        assert rows_read_by(job) == passes * len(ids)
+    assert sought == [(9,)] and job.result().count() == 30
+
+
+def test_a_copy_is_dropped_also_after_batches_that_add_nothing_or_only_lower_ids(spark, tmp_path):
+    inbox, distinct = Inbox(spark, tmp_path / "in", ACTIVITY), set()
+    job = journeys.distinct_activity(inbox.stream, str(tmp_path / "out"))
+    low, zero, high = (-(2**63), None), (0, "Browse"), (2**63 - 1, None)
+    batches = [], [zero, zero], [zero, high], [zero], [], [low], [low, high, zero, (0, "browse")]
+    for arriving in batches:
+        inbox.deliver(logged(spark, *arriving))
+        distinct.update(arriving)
+        assert rows_of(job.catch_up().select("log_id", "activity_type")) == rows_of(distinct)
+
+
+def test_a_table_that_has_not_recorded_its_greatest_id_still_drops_copies(spark, tmp_path):
+    inbox, output = Inbox(spark, tmp_path / "in", ACTIVITY), str(tmp_path / "out")
+    inbox.deliver(logged(spark, (9, "Browse")))
+    journeys.distinct_activity(inbox.stream, output).catch_up()
+    stored = VersionedTable(spark, output, "bucket")
+    stored.replace(stored.read(), progress={"stream": stored.progress()["stream"], "batch": 0})
+    job = journeys.distinct_activity(inbox.stream, output)
+    for log_id in (1, 9):
+        inbox.deliver(logged(spark, (log_id, "Browse")))
+        assert rows_of(job.catch_up().select("log_id")) == [(1,), (9,)]
+
+
 def test_a_refund_or_a_move_displaces_a_leading_product(spark, tmp_path):
     paid, listed = Inbox(spark, tmp_path / "a", TRANSACTIONS), Inbox(spark, tmp_path / "b", CATALOG)
     job = leaderboards.top_products(paid.stream, listed.stream, str(tmp_path / "out"), k=1)

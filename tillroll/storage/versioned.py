@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,17 +90,18 @@ class VersionedTable:
         """
         return self._folded(narrow(self._scan(self._folders(partitions))))
 
-    def append(self, rows: DataFrame, progress: dict | None = None) -> None:
+    def append(self, rows: DataFrame, progress: dict | None = None, **measures: Column) -> None:
         """Add ``rows`` in a folder of their own.
 
         A load that finds 64 folders in a partition also compacts it: they are read, folded by
-        key and written to the new folder.
+        key and written to the new folder. ``measures`` are aggregates over that folder's rows,
+        taken during the write and recorded as part of the progress.
         """
         held = self._version["folders"]
         crowded = (name for name in held if len(held[name]) >= _LOADS_BEFORE_COMPACTION)
         if compacted := self._folders(crowded):
             rows = rows.unionByName(self._scan(compacted))
-        self._commit(self._folded(rows), compacted, progress)
+        self._commit(self._folded(rows), compacted, progress, **measures)
 
     def merge(
         self,
@@ -166,7 +167,9 @@ class VersionedTable:
         paths = (f"{self.path}/{folder}" for folder in folders)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _commit(self, rows: DataFrame, retired: list[str], progress: dict | None) -> None:
+    def _commit(
+        self, rows: DataFrame, retired: list[str], progress: dict | None, **measures: Column
+    ) -> None:
         """Write a load that replaces some folders."""
         gone, before = set(retired), self._version
         folders = {
@@ -174,13 +177,18 @@ class VersionedTable:
             for partition, held in before["folders"].items()
             if not gone.issuperset(held)
         }
-        for partition, folder in self._write(rows).items():
+        load = self._gathered(rows) if self.partition_by else rows
+        observation = Observation()
+        if measures:
+            load = load.observe(observation, *(each.alias(name) for name, each in measures.items()))
+        for partition, folder in self._write(load).items():
             folders.setdefault(partition, []).append(folder)
+        measured = observation.get if measures else {}
         self._publish(
             schema=rows.schema.jsonValue(),
             fold=self.fold and asdict(self.fold),
             folders=folders,
-            progress=progress or {},
+            progress=(progress or {}) | measured,
         )
 
     def _publish(self, **changes) -> None:
@@ -195,7 +203,7 @@ class VersionedTable:
         if self.partition_by is None:
             rows.write.parquet(target)
             return {"": load}
-        self._gathered(rows).write.parquet(target, partitionBy=self.partition_by)
+        rows.write.parquet(target, partitionBy=self.partition_by)
         names = files.own_partitions(self.spark, target)
         return {name.partition("=")[2]: f"{load}/{name}" for name in names}
 

@@ -37,30 +37,47 @@ _STANDING_VISITS = Fold(
 def distinct_activity(activity: DataFrame, output: str) -> StreamJob:
     """Append each action to a table the first time it arrives, however late its copies come.
 
-    The table is its own memory: a batch is compared with the stored rows that have its ids.
-    ``dropDuplicates`` would hold a second copy of the whole log as state, and shuffle every copy of
-    a row to one task.
+    The table is its own memory: a batch is compared with the stored rows that have its ids, and
+    ids above the greatest stored one need no lookup. ``dropDuplicates`` would hold a second copy of
+    the whole log as state, and shuffle every copy of a row to one task.
     """
     table = VersionedTable(activity.sparkSession, output, "bucket")
 
     def update(batch: DataFrame, progress: dict) -> None:
-        rows = batch.withColumn("is_new", F.lit(True))
+        rows, scratch = batch.withColumn("is_new", F.lit(True)), []
+        stored_up_to = F.lit(_greatest_id(table))
         if table.exists():
-            rows = rows.unionByName(_maybe_seen(table, batch).withColumn("is_new", F.lit(False)))
+            ids, extent = materialize_measured(
+                batch.where(F.col("log_id") <= stored_up_to).select("log_id", "bucket"),
+                count=F.count("*"),
+                least=F.min("log_id"),
+                greatest=F.max("log_id"),
+                buckets=F.collect_set("bucket"),
+            )
+            scratch.append(ids)
+            seen = _maybe_seen(table, ids, extent)
+            rows = rows.unionByName(seen.withColumn("is_new", F.lit(False)))
         distinct = rows.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
-        table.append(distinct.where("is_new").drop("is_new"), progress)
+        greatest_id = F.greatest(F.max("log_id"), stored_up_to)
+        table.append(distinct.where("is_new").drop("is_new"), progress, greatest_id=greatest_id)
+        release(*scratch)
 
     bucketed = activity.select(*ACTIVITY_FIELDS, id_bucket("log_id").alias("bucket"))
     return updating(bucketed, table, update)
 
 
-def _maybe_seen(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """The stored actions that a batch could repeat, picked out without shuffling the table."""
-    least, greatest, buckets = batch.agg(
-        F.min("log_id"), F.max("log_id"), F.collect_set("bucket")
-    ).first()
-    stored = table.read(map(str, buckets)).where(F.col("log_id").between(least, greatest))
-    return possible_matches(stored, batch, ["log_id"])
+def _greatest_id(table: VersionedTable) -> int | None:
+    """The greatest stored id, if any. The table is read only if its last load did not record it."""
+    if table.exists() and "greatest_id" not in table.progress():
+        return table.read().agg(F.max("log_id")).first()[0]
+    return table.progress().get("greatest_id")
+
+
+def _maybe_seen(table: VersionedTable, ids: DataFrame, extent: dict) -> DataFrame:
+    """The stored actions that may have one of the ids, picked out without shuffling the table."""
+    in_range = F.col("log_id").between(extent["least"], extent["greatest"])
+    stored = table.read(map(str, extent["buckets"])).where(in_range)
+    return possible_matches(stored, ids, ["log_id"], extent["count"])
 
 
 def _weeks_between(first: Column, last: Column) -> Column:
